@@ -1,0 +1,203 @@
+"""Which customers belong together: as one household, or as one person registered twice."""
+
+import unicodedata
+from collections.abc import Sequence
+from datetime import date
+from string import ascii_lowercase, ascii_uppercase
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starledger.functions.dates import date_key
+from starledger.functions.nulls import all_of
+from starledger.operators.components import connected_components, links_through
+from starledger.operators.frames import union_all
+from starledger.operators.incremental import with_keys_of
+from starledger.operators.joins import lookup
+from starledger.plans.dimensions import STATIC_DETAILS
+from starledger.runtime.scratch import materialize
+from starledger.sources.raw import read_sources
+from starledger.sources.schemas import CONTACT_DETAILS
+
+# Birth dates up to this one stand for "unknown".
+PLACEHOLDER_BIRTH_DATE = date(1900, 1, 1)
+
+# Lower-case Latin letters with accents, mapped to the letter under the accent.
+BASE_LETTERS = {
+    letter: base
+    for letter in map(chr, range(0xC0, 0x250))
+    if (base := unicodedata.normalize("NFD", letter)[0]) in ascii_lowercase
+}
+
+
+def details_ever_held(customers: DataFrame, history: DataFrame) -> DataFrame:
+    """Stack the current and all past contact details of the known customers."""
+    known_history = with_keys_of(history, customers, ["customer_id"])
+    return union_all(rows.select("customer_id", *CONTACT_DETAILS) for rows in (customers, known_history))
+
+
+def households(customers: DataFrame, history: DataFrame) -> DataFrame:
+    """Group customers over chains of shared emails and addresses, ignoring padding and A-Z case."""
+    def tidy(name: str) -> Column:
+        return F.translate(F.trim(name), ascii_uppercase, ascii_lowercase)
+
+    contacts = _contacts(
+        details_ever_held(customers, history),
+        email=[tidy("email")],
+        address=[tidy("address_line"), tidy("postcode")],
+    )
+    members = connected_components(links_through(contacts, "customer_id", ["kind", "contact"]))
+    members = members.select(F.col("child").alias("customer_id"), F.col("parent").alias("group_id"))
+    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    grouped = (
+        customers.select("customer_id")
+        .join(members, "customer_id", "left")
+        .withColumn("group_id", F.coalesce("group_id", "customer_id"))
+    )
+    return lookup(grouped, sizes, ["group_id"]).fillna({"group_size": 1})
+
+
+def same_person_links(customers: DataFrame, history: DataFrame) -> DataFrame:
+    """Link the registrations that look like one person, naming the ``rule`` behind each link.
+
+    Relatives and an adviser's clients share contacts too, so every rule needs the name and the
+    birth date to agree as well, and forgives a fault in only one of them:
+
+    - ``similar_name``: one typing error in the name; any shared email, address, postcode or city.
+    - ``similar_birth_date``: one wrong digit, or day and month swapped; a shared email or address.
+    - ``missing_birth_date``: no two known birth dates conflict; a shared email or address.
+
+    No pairs are compared. Each value is expanded into keys that it shares with exactly the values
+    near it, so matching is a grouping, however many customers share a contact.
+    """
+    evidence = materialize(_identity_evidence(customers, history))
+    is_personal, is_dated = F.col("kind").isin("email", "address"), F.col("born").isNotNull()
+    same_birth, same_name = ["born", "kind", "contact"], ["name", "kind", "contact"]
+
+    born_alike = _where_shared(evidence.where(is_dated), same_birth)
+    named_alike = materialize(_where_shared(evidence.where(is_personal), same_name))
+    unambiguous = (
+        named_alike.groupBy(same_name)
+        .agg((F.min("born").eqNullSafe(F.max("born")) & F.bool_or(~is_dated)).alias("agrees"))
+        .where("agrees")
+    )
+    candidates = {
+        "similar_name": (born_alike, same_birth, _name_keys()),
+        "similar_birth_date": (named_alike.where(is_dated), same_name, _birth_date_keys()),
+        "missing_birth_date": (
+            with_keys_of(named_alike, unambiguous, same_name), same_name, F.array(F.lit(""))
+        ),
+    }
+    keyed = union_all(
+        rows.select(
+            "customer_id",
+            F.lit(rule).alias("rule"),
+            F.to_json(F.struct(*block)).alias("block"),
+            F.explode(near_keys).alias("near_key"),
+        )
+        for rule, (rows, block, near_keys) in candidates.items()
+    )
+    links = links_through(materialize(keyed), "customer_id", ["rule", "block", "near_key"])
+    return links.select("child", "parent", "rule").distinct()
+
+
+def duplicate_registrations(customers: DataFrame, history: DataFrame) -> DataFrame:
+    """List every registration of a person who has several, under the least of their ids."""
+    links = materialize(same_person_links(customers, history))
+    first_ids = connected_components(links).toDF("customer_id", "first_id")
+    ends = links.select(F.explode(F.array("child", "parent")).alias("customer_id"), "rule")
+    matched = ends.groupBy("customer_id").agg(
+        F.array_join(F.sort_array(F.collect_set("rule")), ",").alias("matched_by")
+    )
+    return (
+        matched.join(first_ids, "customer_id", "left")
+        .join(customers, "customer_id")
+        .select(
+            "customer_id",
+            F.coalesce("first_id", "customer_id").alias("person_id"),
+            F.col("first_id").isNotNull().alias("is_duplicate"),
+            "matched_by",
+            *STATIC_DETAILS,
+        )
+    )
+
+
+def linked_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group customers into households through any chain of emails or addresses ever shared."""
+    return households(*read_sources(spark, source_dir, "customers", "customer_history"))
+
+
+def duplicate_customer_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find people who registered more than once, despite typing errors and changed details.
+
+    Joining ``person_id`` to the customer dimension lets reports count each of them once.
+    """
+    return duplicate_registrations(*read_sources(spark, source_dir, "customers", "customer_history"))
+
+
+def _contacts(details: DataFrame, **kinds: Sequence[Column]) -> DataFrame:
+    """List each customer's contacts by ``kind``. A contact needs all its parts to be filled."""
+    found = [
+        F.when(
+            all_of(part != "" for part in parts),
+            F.struct(F.lit(kind).alias("kind"), F.to_json(F.array(*parts)).alias("contact")),
+        )
+        for kind, parts in kinds.items()
+    ]
+    return details.select("customer_id", F.inline(F.array(*found))).where(F.col("kind").isNotNull())
+
+
+def _identity_evidence(customers: DataFrame, history: DataFrame) -> DataFrame:
+    """Set each named customer's name and birth date beside every contact that they have had."""
+    first, last = _letters_and_digits("first_name"), _letters_and_digits("last_name")
+    birth = F.col("date_of_birth")
+    people = customers.select(
+        "customer_id",
+        F.concat(first, last).alias("name"),
+        F.concat(last, first).alias("swapped_name"),
+        F.when(birth > PLACEHOLDER_BIRTH_DATE, date_key(birth).cast("string")).alias("born"),
+    )
+    contacts = _contacts(
+        details_ever_held(customers, history),
+        email=[F.lower(F.trim("email"))],
+        address=[_letters_and_digits("address_line")],
+        postcode=[_letters_and_digits("postcode")],
+        city=[_letters_and_digits("city")],
+    )
+    return lookup(contacts.distinct(), people.where(F.col("name") != ""), ["customer_id"], "inner")
+
+
+def _letters_and_digits(column: str) -> Column:
+    """Strip case, accents, spaces and punctuation from text; null becomes empty."""
+    plain = F.translate(F.lower(column), "".join(BASE_LETTERS), "".join(BASE_LETTERS.values()))
+    return F.coalesce(F.regexp_replace(plain, r"[^\p{L}\p{N}]", ""), F.lit(""))
+
+
+def _where_shared(evidence: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep the rows whose values another customer has too, as only those can give a link."""
+    is_shared = F.min("customer_id") < F.max("customer_id")
+    shared = evidence.groupBy(*columns).agg(is_shared.alias("is_shared")).where("is_shared")
+    return with_keys_of(evidence, shared, columns)
+
+
+def _name_keys() -> Column:
+    """List the name, its swapped form, and the name with each letter left out in turn.
+
+    Two names share one of these if a letter was dropped, added, replaced or moved.
+    """
+    name = F.col("name")
+    shortened = F.transform(
+        F.sequence(F.lit(1), F.length(name)), lambda place: F.overlay(name, F.lit(""), place, 1)
+    )
+    return F.array_union(F.array(name, "swapped_name"), shortened)
+
+
+def _birth_date_keys() -> Column:
+    """List a yyyymmdd birth date with one digit blanked in turn, and with day and month sorted.
+
+    The digits up to the decade are never blanked: they tell a parent from a child of that name.
+    """
+    born = F.col("born")
+    year, month, day = born.substr(1, 4), born.substr(5, 2), born.substr(7, 2)
+    blanked = [F.overlay(born, F.lit("?"), place, 1) for place in range(4, 9)]
+    return F.array(*blanked, F.concat(year, F.least(month, day), F.greatest(month, day)))

@@ -1,0 +1,212 @@
+"""A Parquet table that takes merges by key and survives a stop at any moment.
+
+Parquet cannot be updated in place, and corrections are scattered over years of history, so
+rewriting the partitions they touch would rewrite most of the table for every batch. The table is
+therefore a full snapshot plus the batches merged since, each an ordinary Spark write to a folder
+of its own. Reading leaves out the rows whose key comes again in a later batch, and compaction
+writes that result as the next snapshot::
+
+    fact_trades/
+        00000001-snapshot-initial/trade_month=2024-03-01/...
+        00000002-merge-batch-1/...
+        _committed/         one empty marker per finished load
+
+A load counts once its marker exists. Nothing is overwritten or deleted, so readers are never
+disturbed. There must be one writer at a time.
+"""
+
+import re
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starledger.functions.nulls import all_present
+from starledger.operators.frames import literal_rows, union_all
+from starledger.operators.joins import join_on
+from starledger.operators.skew import estimated_bytes
+from starledger.runtime import files
+
+SNAPSHOT, MERGE = "snapshot", "merge"
+
+# A table is compacted once it has this many merges, or they reach this share of its snapshot.
+MAX_MERGES = 32
+MAX_MERGED_SHARE = 0.5
+
+
+class Load(NamedTuple):
+    """One write to a table."""
+
+    number: int
+    kind: str
+    label: str
+
+    @classmethod
+    def from_name(cls, name: str) -> "Load":
+        """Read a load back from the name of its folder or marker."""
+        number, kind, label = name.split("-", 2)
+        return cls(int(number), kind, label)
+
+    @property
+    def name(self) -> str:
+        """The name of the load's folder and marker."""
+        return f"{self.number:08d}-{self.kind}-{self.label}"
+
+
+class MergeTable:
+    """A stored table with a declared schema, merged on ``keys``.
+
+    ``partition_by`` maps names to expressions over the table's columns. Snapshots are
+    partitioned by them and ``read`` can filter on them, but they are not part of the rows.
+
+    Writes take an optional ``label``. A label that was already committed is skipped, which makes
+    a retried batch count once.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        partition_by: Mapping[str, Column] | None = None,
+        match_nulls: bool = False,
+    ):
+        self.spark, self.path, self.keys = spark, str(path), list(keys)
+        self.partition_by = dict(partition_by or {})
+        self.match_nulls = match_nulls
+        self._empty = literal_rows(spark, [], schema)
+        self._listed_snapshot: tuple[Load, DataFrame] | None = None
+
+    def exists(self) -> bool:
+        """Tell whether any load has finished."""
+        return bool(self._committed())
+
+    def labels(self) -> set[str]:
+        """Give the labels of all finished loads."""
+        return {load.label for load in self._committed() if load.label}
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """Give the current rows, or those matching ``where``. Later writes do not affect them."""
+        if not self.exists():
+            return self._empty
+        snapshot, *merges = self._live()
+        rows = self._scan_snapshot(snapshot)
+        if merges:
+            changes = self._scan(merges)
+            # One row per key and load bounds the matches of a key, and leaves the join two plain
+            # shuffles, whose skewed partitions adaptive execution can split.
+            retired = (
+                changes.where(all_present(*self.keys) | F.col("_deleted") | self.match_nulls)
+                .select(*self.keys, F.col("_load").alias("_retired_by"))
+                .distinct()
+            )
+            rows = rows.unionByName(changes.where(~F.col("_deleted")))
+            is_older = F.col("_load") < F.col("_retired_by")
+            rows = join_on(rows, retired, self.keys, "left_anti", where=is_older, null_safe=True)
+        return (rows if where is None else rows.where(where)).select(*self._empty.columns)
+
+    def read_last_partitions(self) -> DataFrame:
+        """Give current rows that include all of the greatest partition, skipping older ones.
+
+        Every row of the newest load is current, so no partition before its greatest is needed.
+        """
+        if not (self.partition_by and self.exists()):
+            return self.read()
+        newest, column = self._live()[-1], next(iter(self.partition_by))
+        rows = self._scan_snapshot(newest) if newest.kind == SNAPSHOT else self._scan([newest])
+        floor = rows.where(~F.col("_deleted")).agg(F.max(column)).first()[0]
+        return self.read(None if floor is None else F.col(column) >= floor)
+
+    def replace(self, rows: DataFrame, label: str = "") -> None:
+        """Make ``rows`` the whole content of the table."""
+        if label not in self.labels():
+            self.commit(self._write(SNAPSHOT, label, rows))
+
+    def merge(self, rows: DataFrame, label: str = "", deletes: DataFrame | None = None) -> None:
+        """Replace all stored rows of the keys in ``rows``, and add the others.
+
+        Repeats in ``rows`` all stay, and a null key matches nothing unless the table has
+        ``match_nulls``. Stored rows whose key is in ``deletes``, null or not, are removed first.
+        """
+        if label not in self.labels():
+            self.commit(self.prepare_merge(rows, label, deletes))
+
+    def prepare_merge(
+        self, rows: DataFrame, label: str = "", deletes: DataFrame | None = None
+    ) -> Load:
+        """Write the files of a merge, which stay invisible until it is committed."""
+        if not self.exists():
+            return self._write(SNAPSHOT, label, rows)
+        return self._write(MERGE, label, rows, deletes)
+
+    def commit(self, load: Load) -> None:
+        """Make a written load count, and compact the table if its merges have piled up."""
+        files.create_marker(self.spark, files.join(self.path, "_committed", load.name))
+        snapshot, *merges = self._live()
+        if merges:
+            allowed = MAX_MERGED_SHARE * estimated_bytes(self._scan_snapshot(snapshot))
+            if len(merges) >= MAX_MERGES or estimated_bytes(self._scan(merges)) > allowed:
+                self.compact()
+
+    def compact(self) -> None:
+        """Fold the merges into a new snapshot, after which reading needs no join."""
+        if len(self._live()) > 1:
+            self.replace(self.read())
+
+    def expired_folders(self) -> list[str]:
+        """List the folders from before the current snapshot, for a retention policy to remove."""
+        first_live = min((load.number for load in self._live()), default=0)
+        return [self._folder(load) for load in self._started() if load.number < first_live]
+
+    def _write(
+        self, kind: str, label: str, rows: DataFrame, deletes: DataFrame | None = None
+    ) -> Load:
+        if not re.fullmatch(r"[\w.-]*", label):
+            raise ValueError(f"The label {label!r} cannot be part of a folder name")
+        load = Load(max((load.number for load in self._started()), default=0) + 1, kind, label)
+        stored = self._as_stored(rows, load.number, deletes)
+        # Rebalancing splits a heavy partition over many tasks and packs light ones together.
+        # Merges are not partitioned: they would leave a tiny file in every partition.
+        partitions = list(self.partition_by) if kind == SNAPSHOT else []
+        writer = stored.hint("rebalance", *partitions).write.partitionBy(*partitions)
+        writer.parquet(self._folder(load))
+        return load
+
+    def _as_stored(
+        self, rows: DataFrame, number: int, deletes: DataFrame | None = None
+    ) -> DataFrame:
+        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._empty.schema))
+        parts = [typed.withColumns({**self.partition_by, "_deleted": F.lit(False)})]
+        if deletes is not None:
+            parts.append(deletes.select(*self.keys, F.lit(True).alias("_deleted")).distinct())
+        return union_all(parts).withColumn("_load", F.lit(number))
+
+    def _scan(self, loads: Sequence[Load]) -> DataFrame:
+        schema = self._as_stored(self._empty, 0).schema
+        return self.spark.read.schema(schema).parquet(*map(self._folder, loads))
+
+    def _scan_snapshot(self, snapshot: Load) -> DataFrame:
+        """Scan a snapshot, listing its many files only once."""
+        if self._listed_snapshot is None or self._listed_snapshot[0] != snapshot:
+            self._listed_snapshot = snapshot, self._scan([snapshot])
+        return self._listed_snapshot[1]
+
+    def _live(self) -> list[Load]:
+        loads = self._committed()
+        start = max((n for n, load in enumerate(loads) if load.kind == SNAPSHOT), default=0)
+        return loads[start:]
+
+    def _committed(self) -> list[Load]:
+        return self._loads_in(files.join(self.path, "_committed"))
+
+    def _started(self) -> list[Load]:
+        return self._loads_in(self.path)
+
+    def _loads_in(self, folder: str) -> list[Load]:
+        names = files.names_in(self.spark, folder)
+        return [Load.from_name(name) for name in names if name[0].isdigit()]
+
+    def _folder(self, load: Load) -> str:
+        return files.join(self.path, load.name)
