@@ -41,17 +41,21 @@ def calendar_rollup(trades: DataFrame, securities: DataFrame) -> DataFrame:
         period = F.struct("currency", *GRAINS[grain])
         return F.col("account_id").isNotNull() & differs(period, F.lag(period).over(by_month))
 
+    groupings = [["currency", *period] for period in GRAINS.values()]
     level = F.bit_count(F.grouping_id())
-    return (
+    accounts_by_grain = F.array(*(F.count_if(f"opens_{grain}") for grain in GRAINS))
+    totals = (
         per_account.withColumns({f"opens_{grain}": opens(grain) for grain in GRAINS})
-        .groupingSets([["currency", *period] for period in GRAINS.values()], "currency", *GRAINS["month"])
+        .groupingSets(groupings, *groupings[0])
         .agg(
             F.lit(list(GRAINS))[level].alias("grain"),
             F.sum("trades").alias("trade_count"),
-            F.array(*(F.count_if(f"opens_{grain}") for grain in GRAINS))[level].alias("active_accounts"),
+            accounts_by_grain[level].alias("active_accounts"),
             money(F.sum("cents")).alias("gross_value"),
         )
-        .select("currency", "grain", *GRAINS["month"], "trade_count", "active_accounts", "gross_value")
+    )
+    return totals.select(
+        "currency", "grain", *GRAINS["month"], "trade_count", "active_accounts", "gross_value"
     )
 
 
@@ -63,8 +67,9 @@ def daily_series(trades: DataFrame) -> DataFrame:
     """
     per_account = trades_between(trades).groupBy("account_id", "trade_date").count()
     next_day = F.lead("trade_date").over(Window.partitionBy("account_id").orderBy("trade_date"))
+    spell = F.least(F.datediff(next_day, "trade_date"), F.lit(TRAILING_DAYS))
     spells = (
-        per_account.withColumn("spell", F.least(F.datediff(next_day, "trade_date"), F.lit(TRAILING_DAYS)))
+        per_account.withColumn("spell", spell)
         .groupBy("trade_date", "spell")
         .agg(F.sum("count").alias("trades"), F.count("account_id").alias("accounts"))
     )
@@ -98,9 +103,12 @@ def hourly_pattern(trades: DataFrame) -> DataFrame:
         F.count_if(is_sell()).alias("sell_count"),
     )
     # A week has 168 slots, so they fit one row, and the total needs no second scan.
-    week = slots.agg(F.collect_list(F.struct("*")).alias("slots"), F.sum("trade_count").alias("total"))
-    shared = week.select(F.inline("slots"), "total")
-    return shared.withColumn("share", F.col("trade_count") / F.col("total")).drop("total")
+    return (
+        slots.agg(F.collect_list(F.struct("*")).alias("slots"), F.sum("trade_count").alias("total"))
+        .select(F.inline("slots"), "total")
+        .withColumn("share", F.col("trade_count") / F.col("total"))
+        .drop("total")
+    )
 
 
 def trade_calendar_rollup(spark: SparkSession, source_dir: str) -> DataFrame:

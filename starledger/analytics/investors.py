@@ -43,7 +43,10 @@ def mix_by_age(
     band_total = F.sum("trade_count").over(Window.partitionBy("age_band"))
     return (
         owned.groupBy((F.floor(age / 10) * 10).cast("int").alias("age_band"), "asset_class")
-        .agg(F.count("*").alias("trade_count"), F.count_distinct("customer_id").alias("customer_count"))
+        .agg(
+            F.count("*").alias("trade_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+        )
         .withColumn("share", F.col("trade_count") / band_total)
     )
 
@@ -153,7 +156,7 @@ def cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
 def account_milestones(
     spark: SparkSession, source_dir: str, reporting_day: date = date(2025, 12, 31)
 ) -> DataFrame:
-    """Track accounts from opening to their last trade, and flag active ones idle for over a year."""
+    """Track accounts from opening to last trade, and flag active ones idle for over a year."""
     return milestones(*read_sources(spark, source_dir, "accounts", "trades"), reporting_day)
 
 

@@ -6,9 +6,17 @@ from pyspark.sql import functions as F
 from starledger.functions.dates import month_start
 from starledger.functions.money import money
 from starledger.functions.nulls import all_present, nulls_last
-from starledger.functions.trading import gross_value, has_value, is_buy, is_sell, moves_units, trade_cents
+from starledger.functions.trading import (
+    gross_value,
+    has_value,
+    is_buy,
+    is_sell,
+    moves_units,
+    trade_cents,
+)
 from starledger.operators.cooccurrence import pair_counts
 from starledger.operators.joins import enrich, lookup
+from starledger.operators.skew import measured
 from starledger.plans.staging import dated_trades, stage_trades, trades_between
 from starledger.runtime.scratch import materialize
 from starledger.sources.raw import read_source, read_sources
@@ -57,12 +65,13 @@ def monthly_leaders(trades: DataFrame, securities: DataFrame, places: int) -> Da
         .groupBy(month_start(F.col("trade_date")).alias("month_start"), "security_id")
         .agg(F.count("*").alias("trade_count"), gross_value().alias("gross_value"))
     )
-    by_value = Window.partitionBy("month_start", "currency").orderBy(F.desc("gross_value"), "security_id")
+    market = ["month_start", "currency"]
+    by_value = Window.partitionBy(market).orderBy(F.desc("gross_value"), "security_id")
     return (
         enrich(per_security, securities, "security_id", ["currency", "ticker"])
         .withColumn("place", F.row_number().over(by_value))
         .where(F.col("place") <= places)
-        .select("month_start", "currency", "place", "security_id", "ticker", "trade_count", "gross_value")
+        .select(*market, "place", "security_id", "ticker", "trade_count", "gross_value")
     )
 
 
@@ -89,9 +98,10 @@ def bought_together(trades: DataFrame, min_shared: int) -> DataFrame:
     purchases = trades.where(is_buy() & all_present("account_id", "security_id"))
     purchases = materialize(purchases.select("account_id", "security_id").distinct())
     # A security with too few buyers cannot be in any reported pair.
-    buyers = purchases.groupBy("security_id").count().where(F.col("count") >= min_shared)
+    buyers = measured(purchases.groupBy("security_id").count().where(F.col("count") >= min_shared))
+    relevant = lookup(purchases, buyers, ["security_id"], "left_semi")
     pairs = (
-        pair_counts(lookup(purchases, buyers, ["security_id"], "left_semi"), "account_id", "security_id")
+        pair_counts(relevant, basket="account_id", item="security_id")
         .toDF("security_a", "security_b", "shared_accounts")
         .where(F.col("shared_accounts") >= min_shared)
     )

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import month_start
 from starledger.functions.nulls import all_present
 from starledger.functions.trading import gross_amount, has_value
-from starledger.operators.frames import union_all
 from starledger.operators.joins import enrich
 from starledger.plans.staging import trades_between
 from starledger.runtime import files
@@ -76,27 +75,24 @@ def heavy_hitters(trades: DataFrame, min_share: float) -> DataFrame:
     A frequent-items summary names a few hundred candidates and misses no heavy key. A second pass
     counts just those, so the counts are exact and nothing is ever shuffled by account.
     """
-    columns = {"account": "account_id", "security": "security_id"}
-    summary = trades.coalesce(MAX_SUMMARIES).freqItems(list(columns.values()), min_share / 2)
-
-    def confirmed(key_type: str, column: str, candidates: list[int | None]) -> DataFrame:
-        key_id = F.when(F.col(column).isin(candidates), F.col(column))
-        counts = trades.where(all_present(column)).groupBy(key_id.alias("key_id")).count()
-        return counts.select(
-            F.lit(key_type).alias("key_type"),
-            "key_id",
-            F.col("count").alias("estimated_rows"),
-            counts.agg(F.sum("count")).scalar().alias("total_rows"),
-        )
-
-    found = union_all(map(confirmed, columns, columns.values(), summary.first()))
-    return found.where(all_present("key_id") & (F.col("estimated_rows") / F.col("total_rows") >= min_share))
+    ids = trades.select("account_id", "security_id").toDF("account", "security")
+    summary = ids.coalesce(MAX_SUMMARIES).freqItems(ids.columns, min_share / 2).first()
+    candidates = [key_id for frequent in summary for key_id in frequent if key_id is not None]
+    key_id, count = F.col("key_id"), F.col("estimated_rows")
+    return (
+        ids.unpivot([], ids.columns, "key_type", "key_id")
+        .where(key_id.isNotNull())
+        .groupBy("key_type", F.when(key_id.isin(candidates), key_id).alias("key_id"))
+        .agg(F.count("*").alias("estimated_rows"))
+        .withColumn("total_rows", F.sum(count).over(Window.partitionBy("key_type")))
+        .where(key_id.isNotNull() & (count / F.col("total_rows") >= min_share))
+    )
 
 
 def approx_active_accounts(
     spark: SparkSession, source_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store one small sketch per month, and estimate active accounts per period from those alone."""
+    """Store one small sketch per month, and estimate active accounts per period from those."""
     sketches = monthly_account_sketches(read_source(spark, source_dir, "trades"))
     path = files.join(output_folder(spark, out_dir), "monthly_account_sketches")
     return active_accounts_from(replace_table(sketches, path))

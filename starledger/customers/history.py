@@ -21,7 +21,8 @@ VERSION_ORDER = ("valid_from", "customer_history_id")
 
 def latest_versions(history: DataFrame) -> DataFrame:
     """Keep each customer's latest feed row as it is; an undated row ranks below all dated ones."""
-    latest = latest_per_key(history.where(all_present("customer_id")), ["customer_id"], VERSION_ORDER)
+    keyed = history.where(all_present("customer_id"))
+    latest = latest_per_key(keyed, ["customer_id"], VERSION_ORDER)
     return latest.select("customer_id", "customer_history_id", *CONTACT_DETAILS, "valid_from")
 
 
@@ -31,9 +32,10 @@ def detail_changes(history: DataFrame) -> DataFrame:
     in_order = SplitWindow(["customer_id"], [F.col(name) for name in VERSION_ORDER])
     current, previous = F.struct(*CONTACT_DETAILS, "valid_from"), F.col("previous")
     # A copy directly follows its original and differs in nothing, so copies need no removing.
-    compared = in_order.lag(in_order.split(versions), "previous", current).where(previous.isNotNull())
+    paired = in_order.apply(versions, lambda rows: in_order.lag(rows, "previous", current))
     change = F.explode(changed_fields(previous, current, CONTACT_DETAILS))
-    return compared.withColumn("change", change).select(
+    changes = paired.where(previous.isNotNull()).withColumn("change", change)
+    return changes.select(
         "customer_history_id",
         F.col("change.column_name").alias("attribute"),
         "customer_id",
@@ -53,7 +55,8 @@ def residents_per_month(history: DataFrame, first_month: date, last_month: date)
     first, last = month_number(F.lit(first_month)), month_number(F.lit(last_month))
     versions = (
         history.where(all_present("customer_id", "valid_from"))
-        .select("customer_id", "city", *VERSION_ORDER, month_number(F.col("valid_from")).alias("since"))
+        .select("customer_id", "city", *VERSION_ORDER)
+        .withColumn("since", month_number(F.col("valid_from")))
         .where(F.col("since") <= last)
     )
     by_month, city = Window.partitionBy("customer_id").orderBy("since"), F.struct("city")
@@ -86,8 +89,8 @@ def current_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A fully dated history has exactly one; every undated version is current as well.
     """
-    dimension = customer_dimension(*read_sources(spark, source_dir, "customer_history", "customers"))
-    return dimension.where("is_current").drop("valid_to", "is_current")
+    history, customers = read_sources(spark, source_dir, "customer_history", "customers")
+    return customer_dimension(history, customers).where("is_current").drop("valid_to", "is_current")
 
 
 def dim_customer_compacted(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,6 +113,6 @@ def customers_by_city_monthly(
     first_month: date = date(2021, 1, 1),
     last_month: date = date(2025, 12, 1),
 ) -> DataFrame:
-    """Count customers and new arrivals per city at each month end, by the versions then in force."""
+    """Count customers and arrivals per city at each month end, by the versions then in force."""
     history = read_source(spark, source_dir, "customer_history")
     return residents_per_month(history, first_month, last_month)

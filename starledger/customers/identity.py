@@ -12,8 +12,7 @@ from starledger.functions.dates import date_key
 from starledger.functions.nulls import all_of
 from starledger.operators.components import connected_components, links_through
 from starledger.operators.frames import union_all
-from starledger.operators.incremental import with_keys_of
-from starledger.operators.joins import lookup
+from starledger.operators.joins import lookup, with_keys_of
 from starledger.plans.dimensions import STATIC_DETAILS
 from starledger.runtime.scratch import materialize
 from starledger.sources.raw import read_sources
@@ -32,12 +31,14 @@ BASE_LETTERS = {
 
 def details_ever_held(customers: DataFrame, history: DataFrame) -> DataFrame:
     """Stack the current and all past contact details of the known customers."""
-    known_history = with_keys_of(history, customers, ["customer_id"])
-    return union_all(rows.select("customer_id", *CONTACT_DETAILS) for rows in (customers, known_history))
+    columns = ["customer_id", *CONTACT_DETAILS]
+    past = with_keys_of(history.select(columns), customers, ["customer_id"])
+    return customers.select(columns).union(past)
 
 
 def households(customers: DataFrame, history: DataFrame) -> DataFrame:
     """Group customers over chains of shared emails and addresses, ignoring padding and A-Z case."""
+
     def tidy(name: str) -> Column:
         return F.translate(F.trim(name), ascii_uppercase, ascii_lowercase)
 
@@ -132,7 +133,8 @@ def duplicate_customer_matches(spark: SparkSession, source_dir: str) -> DataFram
 
     Joining ``person_id`` to the customer dimension lets reports count each of them once.
     """
-    return duplicate_registrations(*read_sources(spark, source_dir, "customers", "customer_history"))
+    customers, history = read_sources(spark, source_dir, "customers", "customer_history")
+    return duplicate_registrations(customers, history)
 
 
 def _contacts(details: DataFrame, **kinds: Sequence[Column]) -> DataFrame:

@@ -40,8 +40,9 @@ def scored_days(trades: DataFrame, securities: DataFrame, rules: AlertRules) ->
     Only earlier days form the baseline, so neither the day itself nor the future can hide it.
     Values are compared by their logarithms, as trade sizes vary by factors rather than amounts.
     """
+    used = stage_trades(priced_movements(trades))
     days = (
-        enrich(stage_trades(priced_movements(trades)), securities, "security_id", ["currency"], "left")
+        enrich(used, securities, "security_id", ["currency"], "left")
         .groupBy("account_id", "currency", "trade_date")
         .agg(
             F.count("*").alias("trade_count"),

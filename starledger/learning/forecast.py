@@ -16,8 +16,9 @@ def daily_class_counts(
     trades: DataFrame, securities: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
     """Count trades for every asset class and day of a period, with 0 where there are none."""
+    used = trades_between(trades, first_day, last_day)
     counts = (
-        enrich(trades_between(trades, first_day, last_day), securities, "security_id", ["asset_class"])
+        enrich(used, securities, "security_id", ["asset_class"])
         .groupBy("asset_class", F.col("trade_date").alias("date_day"))
         .agg(F.count("*").alias("actual_count"))
     )
@@ -27,7 +28,7 @@ def daily_class_counts(
 
 
 def extend_trends(counts: DataFrame, last_training_day: date) -> DataFrame:
-    """Fit a least-squares line per class and weekday, and read it off on the days after training."""
+    """Fit a least-squares line per class and weekday, and extend it past the training days."""
     day = F.datediff("date_day", F.lit(last_training_day))
     known = F.when(day <= 0, F.col("actual_count"))
     series = Window.partitionBy("asset_class", F.dayofweek("date_day"))

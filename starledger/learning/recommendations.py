@@ -25,11 +25,16 @@ def purchases_before(trades: DataFrame, securities: DataFrame, cutoff: date) ->
 
 
 def tastes(purchases: DataFrame) -> DataFrame:
-    """Give each account its ``owned`` securities and the ``sector`` in which it owns the most."""
-    per_sector = purchases.groupBy("account_id", "sector").agg(F.collect_list("security_id").alias("owned"))
-    return per_sector.groupBy("account_id").agg(
-        F.max(F.struct(F.size("owned"), "sector"))["sector"].alias("sector"),
-        F.flatten(F.collect_list("owned")).alias("owned"),
+    """Give each account its ``owned`` securities and the ``sector`` in which it owns the most.
+
+    The list holds each known security at most once, however often the account traded.
+    """
+    favourite = F.max(F.struct(F.size("owned"), "sector"))["sector"]
+    return (
+        purchases.groupBy("account_id", "sector")
+        .agg(F.collect_list("security_id").alias("owned"))
+        .groupBy("account_id")
+        .agg(favourite.alias("sector"), F.flatten(F.collect_list("owned")).alias("owned"))
     )
 
 
@@ -38,15 +43,18 @@ def rankings(accounts: DataFrame) -> DataFrame:
 
     A ``weight`` is the number of peers who own the security plus the prior's share of everyone.
     """
-    among_peers = accounts.select("sector", F.explode("owned").alias("security_id")).groupBy(
-        "sector", "security_id"
-    ).count()
     everyone = accounts.agg(F.count("*")).scalar()
-    prior = PRIOR_PEERS * F.sum("count").over(Window.partitionBy("security_id")) / everyone
-    weighted = among_peers.withColumn("prior", prior)
-    lists = weighted.select(
-        F.lit(False).alias("overall"), "sector", "security_id", (F.col("count") + F.col("prior")).alias("weight")
-    ).union(weighted.select(F.lit(True), F.lit(None), "security_id", "prior").distinct())
+    owners = F.sum("count").over(Window.partitionBy("security_id"))
+    weighted = (
+        accounts.select("sector", F.explode("owned").alias("security_id"))
+        .groupBy("sector", "security_id")
+        .count()
+        .withColumn("prior", PRIOR_PEERS * owners / everyone)
+        .withColumn("weight", F.col("count") + F.col("prior"))
+    )
+    for_peers = weighted.select(F.lit(False).alias("overall"), "sector", "security_id", "weight")
+    for_everyone = weighted.select(F.lit(True), F.lit(None), "security_id", "prior").distinct()
+    lists = for_peers.union(for_everyone)
     by_weight = Window.partitionBy("overall", "sector").orderBy(F.desc("weight"), "security_id")
     return lists.withColumn("rank", F.row_number().over(by_weight))
 
@@ -67,7 +75,8 @@ def recommend(purchases: DataFrame, places: int) -> DataFrame:
         .withColumn("sector", F.when(~F.col("overall"), F.col("sector")))
         .withColumn("rank", F.explode(F.sequence(F.lit(1), F.size("owned") + places)))
     )
-    ranked = lookup(wanted, rankings(accounts), ["overall", "sector", "rank"], "inner", null_safe=True)
+    list_and_rank = ["overall", "sector", "rank"]
+    ranked = lookup(wanted, rankings(accounts), list_and_rank, "inner", null_safe=True)
     by_score = Window.partitionBy("account_id").orderBy(F.desc("score"), "security_id")
     return (
         ranked.where(~F.array_contains("owned", F.col("security_id")))

@@ -21,8 +21,8 @@ def asset_mix(trades: DataFrame, securities: DataFrame) -> DataFrame:
         (F.count_if(F.col("asset_class") == asset_class) / F.count("*")).alias(name)
         for name, asset_class in SHARES.items()
     ]
-    used = enrich(trades.where(all_present("account_id")), classified, "security_id", ["asset_class"])
-    return used.groupBy("account_id").agg(*shares)
+    used = enrich(trades, classified, "security_id", ["asset_class"])
+    return used.where(all_present("account_id")).groupBy("account_id").agg(*shares)
 
 
 def with_segment(mix: DataFrame, segments: int, seed: int = 1) -> DataFrame:
@@ -30,15 +30,17 @@ def with_segment(mix: DataFrame, segments: int, seed: int = 1) -> DataFrame:
 
     Accounts with equal shares are one weighted point, which gives the same optimum from far fewer.
     """
-    mix = materialize(mix)
-    if mix.isEmpty():
-        return mix.withColumn("segment", F.lit(0))
+    accounts = materialize(mix)
     features = array_to_vector(F.array(*SHARES))
-    points = mix.groupBy(*SHARES).count().withColumn("features", features)
+    points = accounts.groupBy(*SHARES).count().withColumn("features", features)
+    if points.count() < 2:
+        return accounts.withColumn("segment", F.lit(0))
     clustering = KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=1e-3)
-    return clustering.fit(points).transform(mix.withColumn("features", features)).drop("features")
+    model = clustering.fit(points)
+    return model.transform(accounts.withColumn("features", features)).drop("features")
 
 
 def account_segments(spark: SparkSession, source_dir: str, segments: int = 4) -> DataFrame:
     """Cluster accounts into four investor styles by the mix of asset classes that they trade."""
-    return with_segment(asset_mix(*read_sources(spark, source_dir, "trades", "securities")), segments)
+    trades, securities = read_sources(spark, source_dir, "trades", "securities")
+    return with_segment(asset_mix(trades, securities), segments)

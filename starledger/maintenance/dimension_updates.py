@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starledger.functions.nulls import differs
 from starledger.operators.changes import compare_extracts
 from starledger.operators.frames import union_all
-from starledger.operators.incremental import merge_upsert, with_keys_of
+from starledger.operators.incremental import merge_upsert
+from starledger.operators.joins import with_keys_of
 from starledger.plans.dimensions import account_dimension, customer_versions, with_valid_to_as_text
 from starledger.runtime import files
 from starledger.runtime.scratch import materialize, output_folder
@@ -93,6 +94,7 @@ def extract_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Type 1 dimensions overwrite these changes without trace; this is their audit trail.
     """
+
     def changes(table: str) -> DataFrame:
         old, new = read_sources(spark, source_dir, table, f"{table}_next")
         found = compare_extracts(old, new, key=old.columns[0])

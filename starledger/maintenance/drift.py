@@ -7,13 +7,8 @@ from starledger.functions.dates import from_epoch_micros
 from starledger.functions.nulls import holds, sum_or_zero
 from starledger.maintenance.batches import current_source, raw_trade_month
 from starledger.operators.frames import literal_rows, union_all
-from starledger.operators.incremental import (
-    high_water_mark,
-    newer_than,
-    with_keys_of,
-    without_keys_of,
-)
-from starledger.operators.joins import lookup
+from starledger.operators.incremental import high_water_mark, newer_than
+from starledger.operators.joins import lookup, with_keys_of, without_keys_of
 from starledger.plans.staging import stage_trades
 from starledger.runtime.scratch import materialize
 from starledger.sources.raw import read_sources

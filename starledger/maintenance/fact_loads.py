@@ -3,14 +3,14 @@
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import from_epoch_micros
+from starledger.maintenance.batches import Batch, current_source, in_batches
 from starledger.operators.frames import literal_rows
 from starledger.operators.incremental import newer_than
 from starledger.operators.joins import enrich
-from starledger.maintenance.batches import Batch, current_source, in_batches
 from starledger.plans.facts import FactLoader, build_first_fact, fact_table
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
@@ -46,15 +46,17 @@ class LoggedFactLoader:
         passing = newer_than(batch.rows, "trade_timestamp", mark)
         incoming = self.loader.fact_rows(passing)
         replacing = passing.select(F.col("trade_id").alias("trade_bk"), F.lit(1).alias("replaced"))
-        stored = enrich(self.loader.table.read(), replacing, "trade_bk", ["replaced"], "left")
-        effect = stored.agg(F.count("*").alias("before"), F.count("replaced").alias("replaced_rows"))
-        entry = effect.select(
-            F.lit(batch.number).alias("batch_no"),
-            from_epoch_micros(F.lit(mark).cast("long")).alias("mark"),
-            _count(batch.rows).alias("source_rows"),
-            _count(passing).alias("passed_rows"),
-            "replaced_rows",
-            (F.col("before") - F.col("replaced_rows") + _count(incoming)).alias("stored_rows"),
+        entry = (
+            enrich(self.loader.table.read(), replacing, "trade_bk", ["replaced"], "left")
+            .agg(F.count("*").alias("before"), F.count("replaced").alias("replaced_rows"))
+            .select(
+                F.lit(batch.number).alias("batch_no"),
+                from_epoch_micros(F.lit(mark).cast("long")).alias("mark"),
+                _count(batch.rows).alias("source_rows"),
+                _count(passing).alias("passed_rows"),
+                "replaced_rows",
+                (F.col("before") - F.col("replaced_rows") + _count(incoming)).alias("stored_rows"),
+            )
         )
         replace_table(entry, files.join(self.log_dir, batch.label))
         return self.loader.table.prepare_merge(incoming, batch.label)
@@ -138,5 +140,5 @@ def fact_trades_full_refresh(
     return loader.table.read()
 
 
-def _count(rows: DataFrame):
+def _count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()

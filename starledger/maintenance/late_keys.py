@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from starledger.functions.keys import surrogate_key
 from starledger.functions.nulls import all_present
 from starledger.operators.frames import union_all
-from starledger.operators.incremental import with_keys_of, without_keys_of
-from starledger.operators.joins import enrich
+from starledger.operators.joins import enrich, with_keys_of, without_keys_of
 from starledger.plans.dimensions import account_dimension, security_dimension
 from starledger.plans.facts import FACT_SCHEMA, fact_table, with_fact_keys
 from starledger.plans.staging import stage_trades
@@ -49,6 +48,7 @@ def repair_keys(table: MergeTable, dim_account: DataFrame, dim_security: DataFra
 
 def awaited_members(trades: DataFrame, accounts: DataFrame, securities: DataFrame) -> DataFrame:
     """List the account and security ids that trades use but their table lacks."""
+
     def awaited(entity: str, parents: DataFrame) -> DataFrame:
         source_id = f"{entity}_id"
         used = (
@@ -79,9 +79,12 @@ def repair_fact_keys(spark: SparkSession, source_dir: str, out_dir: str | None =
     )
     root = files.join(output_folder(spark, out_dir), "repairable")
     table = fact_table(spark, root, REPAIRABLE_FACT_SCHEMA)
-    first_dimensions = account_dimension(accounts.distinct()), security_dimension(securities.distinct())
-    table.replace(with_fact_keys(trades, *first_dimensions), "initial")
-    report = repair_keys(table, account_dimension(accounts_next), security_dimension(securities_next))
+    dim_account = account_dimension(accounts.distinct())
+    dim_security = security_dimension(securities.distinct())
+    table.replace(with_fact_keys(trades, dim_account, dim_security), "initial")
+    report = repair_keys(
+        table, account_dimension(accounts_next), security_dimension(securities_next)
+    )
     return report.select(
         "trade_bk", "trade_timestamp", "account_sk", "security_sk", "keys_filled", "resolved"
     )

@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT 'accounts' AS table_name, is_next, account_id AS business_key,
            unnest(['customer_id', 'account_type', 'account_status', 'opened_date']) AS column_name,
-           unnest([customer_id::VARCHAR, account_type, account_status, opened_date::VARCHAR]) AS cell
+           unnest([customer_id::VARCHAR, account_type, account_status, opened_date::VARCHAR])
+               AS cell
     FROM (SELECT false AS is_next, * FROM accounts UNION SELECT true, * FROM accounts_next)
     UNION ALL
     SELECT 'securities', is_next, security_id,

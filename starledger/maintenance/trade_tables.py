@@ -10,8 +10,8 @@ from starledger.functions.money import money
 from starledger.functions.nulls import holds, sum_or_zero
 from starledger.functions.trading import trade_cents
 from starledger.maintenance.batches import current_source, in_batches, raw_trade_month, trade_table
-from starledger.operators.frames import union_all
-from starledger.operators.incremental import with_keys_of, without_keys_of
+from starledger.operators.frames import sum_per_key, union_all
+from starledger.operators.joins import with_keys_of, without_keys_of
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
 from starledger.sources.merge_table import MergeTable
@@ -54,8 +54,8 @@ class MonthlyTotals:
     """Stored totals per month and security, with the trades whose share may need withdrawing."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.totals = MergeTable(spark, files.join(root, "monthly_totals"), TOTALS_SCHEMA, TOTALS_KEY)
-        self.trades = MergeTable(spark, files.join(root, "totalled_trades"), TRADES, ["trade_id"])
+        self.totals = MergeTable(spark, files.join(root, "totals"), TOTALS_SCHEMA, TOTALS_KEY)
+        self.trades = MergeTable(spark, files.join(root, "trades"), TRADES, ["trade_id"])
 
     def apply(self, rows: DataFrame, label: str) -> None:
         """Add a batch of trades to the totals and withdraw the earlier rows that it replaces.
@@ -68,8 +68,7 @@ class MonthlyTotals:
             if self.trades.exists():
                 replaced = with_keys_of(self.trades.read(), rows, self.trades.keys)
                 parts.append(monthly_totals(replaced, sign=-1))
-            measures = ("trade_count", "total_quantity", "gross_value")
-            updated = union_all(parts).groupBy(TOTALS_KEY).agg(*(F.sum(m).alias(m) for m in measures))
+            updated = sum_per_key(union_all(parts), TOTALS_KEY)
             self.totals.replace(updated.where(F.col("trade_count") > 0), label)
         self.trades.merge(rows, label)
 
@@ -113,7 +112,7 @@ def monthly_totals_incremental(
 ) -> DataFrame:
     """Keep monthly totals per security right as batches add, correct and move trades."""
     trades, delta = read_sources(spark, source_dir, "trades", "trades_delta")
-    stored = MonthlyTotals(spark, output_folder(spark, out_dir))
+    stored = MonthlyTotals(spark, files.join(output_folder(spark, out_dir), "monthly_totals"))
     stored.apply(trades, "initial")
     for batch in in_batches(delta):
         stored.apply(batch.rows, batch.label)

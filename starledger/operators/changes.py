@@ -9,7 +9,7 @@ from starledger.functions.nulls import differs
 
 
 def changed_fields(old: Column, new: Column, fields: Sequence[str]) -> Column:
-    """List where two structs differ: ``column_name``, and ``old_value`` and ``new_value`` as text."""
+    """List where two structs differ: ``column_name``, ``old_value``, ``new_value``, all as text."""
     changes = [
         F.when(
             differs(old[field], new[field]),
@@ -37,12 +37,12 @@ def compare_extracts(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
     before, after = F.col("before"), F.col("after")
     change_type = F.when(before.isNull(), "added").when(after.isNull(), "removed")
-    in_both = change_type.isNull()
+    changes = F.when(change_type.isNull(), changed_fields(before, after, fields))
     return (
         state(old, "before")
         .join(state(new, "after"), "business_key", "full")
         .where(differs(before, after))
-        .withColumn("change", F.explode_outer(F.when(in_both, changed_fields(before, after, fields))))
+        .withColumn("change", F.explode_outer(changes))
         .select(
             "business_key",
             "change.column_name",

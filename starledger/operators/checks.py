@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.nulls import sum_or_zero
 from starledger.operators.frames import union_all
-from starledger.operators.incremental import without_keys_of
+from starledger.operators.joins import enrich
 
 Tables = Mapping[str, DataFrame]
 
@@ -30,7 +30,7 @@ class ColumnCheck(ABC):
 
     @abstractmethod
     def failures_per_value(self, tables: Tables) -> Column:
-        """Give the violations due to one distinct value, which ``n_records`` rows hold."""
+        """Count the violations behind one row of ``value_counts``."""
 
     def value_counts(self, tables: Tables) -> DataFrame:
         """Count the rows of each distinct value, null included, in ``n_records``."""
@@ -38,59 +38,78 @@ class ColumnCheck(ABC):
 
 
 @dataclass(frozen=True)
-class Unique(ColumnCheck):
-    """No non-null value occurs twice. A violation is a repeated value with its row count."""
+class ValueCheck(ColumnCheck):
+    """A test whose violations are distinct values, each with its number of rows."""
 
-    test: ClassVar[str] = "unique"
+    @abstractmethod
+    def fails(self) -> Column:
+        """Match the failing rows of ``value_counts``."""
 
     def violations(self, tables: Tables) -> DataFrame:
-        return self.value_counts(tables).where(self._repeats())
+        return self.value_counts(tables).where(self.fails())
 
     def failures_per_value(self, tables: Tables) -> Column:
-        return F.when(self._repeats(), 1)
-
-    def _repeats(self) -> Column:
-        return F.col(self.column).isNotNull() & (F.col("n_records") > 1)
+        return F.when(self.fails(), 1)
 
 
 @dataclass(frozen=True)
-class NotNull(ColumnCheck):
-    """Every row has a value. A violation is a row without one."""
+class RowCheck(ColumnCheck):
+    """A test whose violations are rows of the model."""
 
-    test: ClassVar[str] = "not_null"
+    @abstractmethod
+    def flag(self, rows: DataFrame, tables: Tables, name: str) -> DataFrame:
+        """Add a column that is true for the failing rows."""
 
     def violations(self, tables: Tables) -> DataFrame:
-        return tables[self.model].where(F.col(self.column).isNull())
+        return self.flag(tables[self.model], tables, "_fails").where("_fails").drop("_fails")
 
-    def failures_per_value(self, tables: Tables) -> Column:
-        return F.when(F.col(self.column).isNull(), F.col("n_records"))
+
+@dataclass(frozen=True)
+class Unique(ValueCheck):
+    """No non-null value occurs twice."""
+
+    test: ClassVar[str] = "unique"
+
+    def fails(self) -> Column:
+        return F.col(self.column).isNotNull() & (F.col("n_records") > 1)
 
 
 @dataclass(frozen=True)
-class AcceptedValues(ColumnCheck):
-    """Every non-null value is in a list. A violation is another value with its row count."""
+class AcceptedValues(ValueCheck):
+    """Every non-null value is, exactly, one of ``values``."""
 
     values: tuple
     test: ClassVar[str] = "accepted_values"
 
-    def violations(self, tables: Tables) -> DataFrame:
-        return self.value_counts(tables).where(~F.col(self.column).isin(*self.values))
+    def fails(self) -> Column:
+        return ~F.col(self.column).isin(*self.values)
+
+
+@dataclass(frozen=True)
+class NotNull(RowCheck):
+    """Every row has a value."""
+
+    test: ClassVar[str] = "not_null"
+
+    def flag(self, rows: DataFrame, tables: Tables, name: str) -> DataFrame:
+        return rows.withColumn(name, F.col(self.column).isNull())
 
     def failures_per_value(self, tables: Tables) -> Column:
-        return F.when(~F.col(self.column).isin(*self.values), 1)
+        return F.when(F.col(self.column).isNull(), F.col("n_records"))
 
 
 @dataclass(frozen=True)
-class Relationship(ColumnCheck):
-    """Every non-null value occurs in a parent model. A violation is a row without a parent."""
+class Relationship(RowCheck):
+    """Every non-null value occurs in a column of a parent model."""
 
     parent: str
     parent_column: str
     test: ClassVar[str] = "relationships"
 
-    def violations(self, tables: Tables) -> DataFrame:
-        keyed = tables[self.model].where(F.col(self.column).isNotNull())
-        return without_keys_of(keyed, self._parent_keys(tables), [self.column])
+    def flag(self, rows: DataFrame, tables: Tables, name: str) -> DataFrame:
+        parents = self._parent_keys(tables).withColumn(name, F.lit(False))
+        matched = enrich(rows, parents, self.column, [name], "left")
+        return matched.withColumn(name, F.coalesce(name, F.col(self.column).isNotNull()))
 
     def failures_per_value(self, tables: Tables) -> Column:
         key = F.col(self.column)
@@ -103,7 +122,7 @@ class Relationship(ColumnCheck):
 
 @dataclass(frozen=True)
 class CustomCheck:
-    """A test given as any query over the models; every row it returns is a violation."""
+    """A test given as any query over the models; every row that it returns is a violation."""
 
     model: str
     column: str
@@ -111,7 +130,10 @@ class CustomCheck:
     violations: Callable[[Tables], DataFrame]
 
 
-def run_checks(tables: Tables, checks: Iterable[ColumnCheck | CustomCheck]) -> DataFrame:
+Check = ColumnCheck | CustomCheck
+
+
+def run_checks(tables: Tables, checks: Iterable[Check]) -> DataFrame:
     """Run all checks in one query: ``model``, ``column_name``, ``test``, ``failures``, ``passed``.
 
     The checks of one column share a single scan, reduced to a count per value before any join.
@@ -128,13 +150,42 @@ def run_checks(tables: Tables, checks: Iterable[ColumnCheck | CustomCheck]) -> D
             values = tables[group[0].model].withColumn("n_records", F.lit(1))
         else:
             values = group[0].value_counts(tables)
-        results.append(_add_up(values, group, [c.failures_per_value(tables) for c in group]))
+        failures = [check.failures_per_value(tables) for check in group]
+        results.append(_add_up(values, group, failures))
     return union_all(results).withColumn("passed", F.col("failures") == 0)
 
 
-def _add_up(
-    rows: DataFrame, checks: Sequence[ColumnCheck | CustomCheck], failures: Sequence[Column]
-) -> DataFrame:
+def failing_values(tables: Tables, checks: Iterable[ValueCheck]) -> DataFrame:
+    """List the violations of value checks: ``model``, ``column_name``, ``value``, ``n_records``."""
+    return union_all(
+        check.violations(tables).select(*_described(check), "n_records") for check in checks
+    )
+
+
+def failing_rows(tables: Tables, model: str, checks: Iterable[RowCheck]) -> DataFrame:
+    """List a model's rows once for each of its checks that they fail, in one pass over it.
+
+    The rows gain the ``model``, ``column_name`` and ``value`` that failed.
+    """
+    rows, failures = tables[model], []
+    for check in checks:
+        if check.model == model:
+            name = f"_fails_{len(failures)}"
+            rows = check.flag(rows, tables, name)
+            failures.append(F.when(F.col(name), F.struct(*_described(check))))
+    failing = rows.where(F.coalesce(*failures).isNotNull())
+    return failing.select(*tables[model].columns, F.inline(F.array_compact(F.array(*failures))))
+
+
+def _described(check: ColumnCheck) -> list[Column]:
+    return [
+        F.lit(check.model).alias("model"),
+        F.lit(check.column).alias("column_name"),
+        F.col(check.column).cast("string").alias("value"),
+    ]
+
+
+def _add_up(rows: DataFrame, checks: Sequence[Check], failures: Sequence[Column]) -> DataFrame:
     counted = rows.select(*(count.alias(f"check_{n}") for n, count in enumerate(failures)))
     results = [
         F.struct(

@@ -48,7 +48,7 @@ def _unite_parents(links: DataFrame) -> DataFrame:
     """Leave each child its least parent, and hang its other parents under that one."""
     least = links.groupBy("child").agg(F.min("parent").alias("least"))
     moved = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
-    return lookup(links, least, ["child"]).select(moved.alias("child"), F.col("least").alias("parent"))
+    return lookup(links, least, ["child"]).select(moved, "least").toDF("child", "parent")
 
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:

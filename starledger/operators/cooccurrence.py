@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 # The task code travels with the job, so executors need only numpy and pyarrow installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Items are multiplied in tiles of this many, which bounds a task's memory for any catalogue.
-TILE_ITEMS = 512
+# The matrix is multiplied in tiles of this shape. That bounds a task's memory for any catalogue,
+# and keeps every count small enough to be exact in single precision.
+TILE_BASKETS, TILE_ITEMS = 10_000, 512
 
 
 def pair_counts(rows: DataFrame, basket: str, item: str) -> DataFrame:
@@ -24,38 +25,46 @@ def pair_counts(rows: DataFrame, basket: str, item: str) -> DataFrame:
     task multiplies its own baskets and Spark adds up the partial products, so a basket of many
     items costs no more rows than the catalogue has pairs.
     """
-    baskets = rows.groupBy(basket).agg(F.collect_set(F.col(item).cast("long")).alias("items"))
-    partial = baskets.select("items").where(F.size("items") > 1).mapInArrow(
-        _partial_products, "item_a bigint, item_b bigint, baskets bigint"
+    return (
+        rows.where(F.col(basket).isNotNull())
+        .groupBy(basket)
+        .agg(F.collect_set(F.col(item).cast("long")).alias("items"))
+        .where(F.size("items") > 1)
+        .select("items")
+        .mapInArrow(_partial_products, "item_a bigint, item_b bigint, baskets bigint")
+        .groupBy("item_a", "item_b")
+        .agg(F.sum("baskets").alias("baskets"))
     )
-    return partial.groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
 
 
 def _partial_products(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        baskets = batch.column("items")
-        basket_of = baskets.value_parent_indices().to_numpy()
-        items, item_of = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
-        tile_of, column_of = np.divmod(item_of, TILE_ITEMS)
-        entries = [np.flatnonzero(tile_of == tile) for tile in np.unique(tile_of)]
-        for a, b in combinations_with_replacement(range(len(entries)), 2):
-            shared = np.intersect1d(basket_of[entries[a]], basket_of[entries[b]])
-            left = _incidence(shared, basket_of[entries[a]], column_of[entries[a]])
-            right = _incidence(shared, basket_of[entries[b]], column_of[entries[b]])
-            product = np.triu(left.T @ right, 1) if a == b else left.T @ right
-            row, column = np.nonzero(product)
-            yield pa.record_batch(
-                {
-                    "item_a": items[a * TILE_ITEMS + row],
-                    "item_b": items[b * TILE_ITEMS + column],
-                    "baskets": product[row, column].astype(np.int64),
-                }
-            )
+        for start in range(0, batch.num_rows, TILE_BASKETS):
+            yield from _tile_products(batch.column("items").slice(start, TILE_BASKETS))
+
+
+def _tile_products(baskets: pa.ListArray) -> Iterator[pa.RecordBatch]:
+    basket_of = baskets.value_parent_indices().to_numpy()
+    items, item_of = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
+    tile_of, column_of = np.divmod(item_of, TILE_ITEMS)
+    tiles = [(basket_of[tile_of == n], column_of[tile_of == n]) for n in np.unique(tile_of)]
+    for a, b in combinations_with_replacement(range(len(tiles)), 2):
+        in_both = np.intersect1d(tiles[a][0], tiles[b][0])
+        left = _incidence(in_both, *tiles[a])
+        product = np.triu(left.T @ left, 1) if a == b else left.T @ _incidence(in_both, *tiles[b])
+        row, column = np.nonzero(product)
+        yield pa.record_batch(
+            {
+                "item_a": items[a * TILE_ITEMS + row],
+                "item_b": items[b * TILE_ITEMS + column],
+                "baskets": product[row, column].astype(np.int64),
+            }
+        )
 
 
 def _incidence(wanted: np.ndarray, baskets: np.ndarray, columns: np.ndarray) -> np.ndarray:
     """Build one tile of the incidence matrix, with a row for each wanted basket."""
-    matrix = np.zeros((len(wanted), TILE_ITEMS))
+    matrix = np.zeros((len(wanted), TILE_ITEMS), dtype=np.float32)
     present = np.isin(baskets, wanted)
     matrix[np.searchsorted(wanted, baskets[present]), columns[present]] = 1
     return matrix

@@ -10,7 +10,7 @@ from starledger.functions import dates
 from starledger.functions.keys import surrogate_key
 from starledger.functions.nulls import all_present, differs, nulls_last
 from starledger.operators.frames import latest_per_key
-from starledger.operators.ordered import BLOCK, SplitWindow
+from starledger.operators.ordered import SplitWindow
 
 # The end of a version that has no successor.
 OPEN_END = date(9999, 12, 31)
@@ -33,11 +33,11 @@ def scd2(feed: DataFrame, key: str, surrogate: str, entry: str) -> DataFrame:
     version are all current.
     """
     window = SplitWindow([key], [*nulls_last("valid_from"), F.col(entry)])
-    versions = window.lead(window.split(feed), "_next_from", F.col("valid_from"))
+    versions = window.apply(feed, lambda rows: window.lead(rows, "_next_from", F.col("valid_from")))
     return (
         versions.select(surrogate_key(key, "valid_from").alias(surrogate), "*")
         .withColumns(_validity(F.col("_next_from")))
-        .drop("_next_from", BLOCK)
+        .drop("_next_from")
     )
 
 

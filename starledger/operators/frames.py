@@ -3,10 +3,14 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starledger.functions.nulls import sum_or_zero
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -14,14 +18,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """Make a DataFrame of a few known rows, or of none, without starting Python workers."""
-    fields = StructType.fromDDL(schema).fields
-    records = [
-        F.struct(*(F.lit(value).cast(f.dataType).alias(f.name) for value, f in zip(row, fields)))
-        for row in rows or [[None] * len(fields)]
-    ]
-    single_row = spark.range(1, numPartitions=1)
-    return single_row.select(F.inline(F.array(*records))).where(F.lit(bool(rows)))
+    """Make a DataFrame of a few known rows, or of none.
+
+    Going through Arrow gives the optimizer the exact size and needs no Python workers.
+    """
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -32,6 +35,12 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up all other columns per key, as when stored totals are stacked with their changes."""
+    measures = [name for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*(sum_or_zero(name).alias(name) for name in measures))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's greatest row by ``order``, in which null ranks lowest.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.dates import micros_in, to_epoch_micros
 from starledger.operators.frames import union_all
-from starledger.operators.joins import lookup
+from starledger.operators.joins import lookup, without_keys_of
 
 
 def high_water_mark(rows: DataFrame, time_column: str) -> int | None:
@@ -32,18 +32,6 @@ def newer_than(
     return rows.where(time > mark - micros_in(lookback))
 
 
-def with_keys_of(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, null_safe: bool = False
-) -> DataFrame:
-    """Keep the rows whose key occurs in ``other``."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi", null_safe=null_safe)
-
-
-def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep the rows whose key is null or does not occur in ``other``."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
-
-
 def merge_upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace all target rows of the batch's keys and add its other rows.
 

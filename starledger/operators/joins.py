@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY
 from starledger.functions.nulls import all_of
-from starledger.operators.skew import find_hot_keys, is_small
-from starledger.runtime.scratch import materialize
+from starledger.operators.skew import find_hot_keys, is_small, measured
 
 SALT = "_salt"
 
+# A point-in-time join compares an event with at most this many versions.
+VERSIONS_COMPARED = 16
+
 
 def join_on(
     rows: DataFrame,
@@ -52,12 +53,14 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    if not is_small(table):
-        table = materialize(table)
     if is_small(table):
         table = F.broadcast(table)
-    else:
-        rows, table, keys = _salted(rows, table, keys)
+    elif not is_small(rows):
+        table = measured(table)
+        if is_small(table):
+            table = F.broadcast(table)
+        else:
+            rows, table, keys = _salted(rows, table, keys)
     return join_on(rows, table, keys, how, where=where, null_safe=null_safe).drop(SALT)
 
 
@@ -71,29 +74,47 @@ def enrich(
     return lookup(rows, table.select(key, *columns).distinct(), [key], how)
 
 
+def with_keys_of(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], *, null_safe: bool = False
+) -> DataFrame:
+    """Keep the rows whose key occurs in ``other``."""
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi", null_safe=null_safe)
+
+
+def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows whose key is null or does not occur in ``other``."""
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
 def point_in_time_join(events: DataFrame, versions: DataFrame, key: str, day: str) -> DataFrame:
     """Give every event the version of its key in force on its ``day``, or nulls if none is.
 
     ``versions`` is a Type 2 dimension, with ``valid_from``, ``valid_to`` and ``is_current``.
-    The calendar year is part of the join key, so an event is compared with one year's versions
-    rather than a whole history. Days outside the calendar go with its first or last year.
+    Most keys have few versions and are joined on the key alone. The closed versions of the others
+    are joined on key and a short period, so no event is compared with a long history.
     """
-    def in_force_on(date: Column) -> Column:
-        return (F.col("valid_from") <= date) & (F.col("is_current") | (date < F.col("valid_to")))
-
-    years = F.sequence(_calendar_year("valid_from"), _calendar_year("valid_to"))
-    ever_in_force = versions.where(in_force_on(F.col("valid_from")))
-    return lookup(
-        events.withColumn("_year", _calendar_year(day)),
-        ever_in_force.withColumn("_year", F.explode(years)),
-        [key, "_year"],
-        where=in_force_on(F.col(day)),
-    ).drop("_year")
-
-
-def _calendar_year(day: str) -> Column:
-    first, last = F.lit(CALENDAR_FIRST_DAY.year), F.lit(CALENDAR_LAST_DAY.year)
-    return F.least(F.greatest(F.year(day), first), last)
+
+    def in_force_on(column: str) -> Column:
+        has_not_ended = F.col("is_current") | (F.col(column) < F.col("valid_to"))
+        return (F.col("valid_from") <= F.col(column)) & has_not_ended
+
+    def period_of(column: str) -> Column:
+        return F.floor(F.unix_date(column) / VERSIONS_COMPARED)
+
+    details = [name for name in versions.columns if name != key]
+    has_many = F.count("*").over(Window.partitionBy(key)) > VERSIONS_COMPARED
+    ever_in_force = versions.where(in_force_on("valid_from"))
+    tiered = measured(ever_in_force.withColumn("_dense", has_many & ~F.col("is_current")))
+    sparse = tiered.where(~F.col("_dense")).drop("_dense")
+    periods = F.explode(F.sequence(period_of("valid_from"), period_of("valid_to")))
+    dense = tiered.where("_dense").drop("_dense").withColumn("_period", periods)
+
+    by_key = lookup(events, sparse, [key], where=in_force_on(day)).select(
+        *events.columns, F.struct(*details).alias("_sparse"), period_of(day).alias("_period")
+    )
+    by_period = lookup(by_key, dense, [key, "_period"], where=in_force_on(day))
+    found = (F.coalesce(name, F.col("_sparse")[name]).alias(name) for name in details)
+    return by_period.select(*events.columns, *found)
 
 
 def _salted(

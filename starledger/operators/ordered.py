@@ -1,9 +1,8 @@
 """Running totals and neighbouring rows per key, for keys of any size.
 
 A plain window sorts all rows of a key in one task. Here the rows of a hot key are cut into
-consecutive blocks. The window runs inside each block, and a one-row summary carries what came
-before into the next. An ordinary key is a single block; without hot keys the optimizer removes
-the summaries, and what remains is the plain window.
+consecutive blocks instead. The window runs inside each block, and a one-row summary carries what
+came before into the next. Ordinary keys get the plain window and pay for none of this.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,62 +13,62 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starledger.operators.joins import join_on
-from starledger.operators.skew import find_hot_keys
+from starledger.operators.skew import find_hot_keys, measured, slice_count
 from starledger.runtime.scratch import materialize
 
-BLOCK = "_block"
-WHOLE_KEY = -1
+BLOCK, CARRY = "_block", "_carry"
 
 
 @dataclass(frozen=True)
 class SplitWindow:
     """The rows of each key in ascending ``order``, nulls first. Null is a key like any other.
 
-    Pass rows through ``split`` once, then through any number of the other methods, which share
-    one shuffle. Rows that tie in ``order`` must be interchangeable.
+    Use the window's methods inside a function given to ``apply``, where they share one shuffle.
+    Rows that tie in ``order`` must be interchangeable.
     """
 
     keys: Sequence[str]
     order: Sequence[Column]
     descending: bool = False
 
+    def apply(self, rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Run ``compute`` on the ordinary keys and on the hot keys' blocks, and stack both."""
+        hot = find_hot_keys(rows, self.keys)
+        if not hot:
+            return compute(rows)
+        from_blocks = compute(self._cut(rows.where(hot.is_hot()))).drop(BLOCK)
+        return compute(rows.where(~hot.is_hot())).unionByName(from_blocks)
+
     def reversed(self) -> "SplitWindow":
-        """Look at the same split rows from last to first."""
+        """Look at the same rows from last to first."""
         return replace(self, descending=not self.descending)
 
-    def split(self, rows: DataFrame) -> DataFrame:
-        """Add the ``BLOCK`` column, cutting hot keys into ranges of similar size."""
-        whole = rows.withColumn(BLOCK, F.lit(WHOLE_KEY))
-        hot = find_hot_keys(rows, self.keys)
-        if not hot:
-            return whole
-        # The input partition is the last sort key, so a run of identical rows can be cut too.
-        ranged = (
-            rows.where(hot.is_hot())
-            .withColumn(BLOCK, F.spark_partition_id())
-            .repartitionByRange(sum(hot.slices_by_bucket.values()), *self.keys, *self.order, BLOCK)
-        )
-        # Range boundaries differ between evaluations; writing the blocks down fixes them.
-        blocks = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
-        return whole.where(~hot.is_hot()).unionByName(blocks)
+    def adopt(self, rows: DataFrame) -> DataFrame:
+        """Take over rows from a window with the same keys but another order."""
+        return self._cut(materialize(rows)) if BLOCK in rows.columns else rows
 
     def running_sum(self, rows: DataFrame, **values: Column) -> DataFrame:
         """Add the sum of each value, never null, over the key's rows up to and including this."""
         return self._running(rows, values, F.sum, add)
 
     def running_max(self, rows: DataFrame, **values: Column) -> DataFrame:
-        """Add the greatest non-null of each value over the key's rows up to and including this."""
+        """Add the greatest of each value over the key's rows up to and including this."""
         return self._running(rows, values, F.max, F.greatest)
 
     def lag(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``value`` as it is in the key's previous row; null in the first."""
+        if BLOCK not in rows.columns:
+            return rows.withColumn(name, F.lag(value).over(self._rows_of()))
         last_by = F.min_by if self.descending else F.max_by
-        summary = last_by(value, F.struct(*self.order)).alias(name)
-        carried = self._carry_in(rows, [summary], [F.lag(name).over(self._blocks()).alias(name)])
-        starts_block = F.row_number().over(self._rows()) == 1
-        inside = F.lag(value).over(self._rows())
-        previous = F.when(starts_block, F.col("_carry")[name]).otherwise(inside)
-        return carried.withColumn(name, previous).drop("_carry")
+        carried = self._carry_in(
+            rows,
+            summaries=[last_by(value, F.struct(*self.order)).alias(name)],
+            carries=[F.lag(name).over(self._blocks()).alias(name)],
+        )
+        in_block = self._rows_of(BLOCK)
+        from_before = F.when(F.row_number().over(in_block) == 1, F.col(CARRY)[name])
+        previous = from_before.otherwise(F.lag(value).over(in_block))
+        return carried.withColumn(name, previous).drop(CARRY)
 
     def lead(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add ``value`` as it is in the key's next row; null in the last."""
@@ -82,42 +81,72 @@ class SplitWindow:
         aggregate: Callable[[Column], Column],
         combine: Callable[[Column, Column], Column],
     ) -> DataFrame:
+        def so_far(window: WindowSpec) -> dict[str, Column]:
+            frame = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return {name: aggregate(value).over(frame) for name, value in values.items()}
+
+        if BLOCK not in rows.columns:
+            return rows.withColumns(so_far(self._rows_of()))
         earlier_blocks = self._blocks().rowsBetween(Window.unboundedPreceding, -1)
-        so_far = self._rows().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         carried = self._carry_in(
             rows,
-            [aggregate(value).alias(name) for name, value in values.items()],
-            [aggregate(F.col(name)).over(earlier_blocks).alias(name) for name in values],
+            summaries=[aggregate(value).alias(name) for name, value in values.items()],
+            carries=[aggregate(F.col(name)).over(earlier_blocks).alias(name) for name in values],
         )
-        carry = F.col("_carry")
-        inside = {name: aggregate(value).over(so_far) for name, value in values.items()}
+        carry = F.col(CARRY)
         overall = {
             name: F.when(carry.isNull(), F.col(name)).otherwise(combine(carry[name], F.col(name)))
             for name in values
         }
-        return carried.withColumns(inside).withColumns(overall).drop("_carry")
+        return carried.withColumns(so_far(self._rows_of(BLOCK))).withColumns(overall).drop(CARRY)
+
+    def _cut(self, rows: DataFrame) -> DataFrame:
+        """Number ranges of similar size along the keys and the order."""
+        # The input partition is the last sort key, so a run of identical rows can be cut too.
+        ranges = rows.withColumn(BLOCK, F.spark_partition_id()).repartitionByRange(
+            slice_count(rows.sparkSession), *self.keys, *self.order, BLOCK
+        )
+        # Range boundaries differ between evaluations; writing the blocks down fixes them.
+        return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
 
     def _carry_in(
         self, rows: DataFrame, summaries: Sequence[Column], carries: Sequence[Column]
     ) -> DataFrame:
-        """Add the struct ``_carry`` to the rows of blocks that continue an earlier block."""
+        """Add the struct ``CARRY`` to the rows of blocks that continue an earlier block."""
         continuing = (
-            rows.where(F.col(BLOCK) != WHOLE_KEY)
-            .groupBy(*self.keys, BLOCK)
+            rows.groupBy(*self.keys, BLOCK)
             .agg(*summaries)
-            .withColumn("_carry", F.struct(*carries))
+            .withColumn(CARRY, F.struct(*carries))
             .withColumn("_place", F.row_number().over(self._blocks()))
             .where(F.col("_place") > 1)
-            .select(*self.keys, BLOCK, "_carry")
+            .select(*self.keys, BLOCK, CARRY)
         )
-        # Each range boundary cuts at most one key, so there are fewer carries than blocks.
-        return join_on(rows, F.broadcast(continuing), [*self.keys, BLOCK], "left", null_safe=True)
+        # Each range boundary cuts at most one key, so there are fewer carries than ranges.
+        small = F.broadcast(materialize(continuing))
+        return join_on(rows, small, [*self.keys, BLOCK], "left", null_safe=True)
 
-    def _rows(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, BLOCK).orderBy(*map(self._directed, self.order))
+    def _rows_of(self, *block: str) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *block).orderBy(*map(self._directed, self.order))
 
     def _blocks(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(self._directed(F.col(BLOCK)))
 
     def _directed(self, column: Column) -> Column:
         return column.desc() if self.descending else column.asc()
+
+
+def lower_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Find each key's exact ``median``: of two middle values, the lower. Nulls are left out.
+
+    It is read off a count per distinct value, so the rows themselves are never sorted.
+    """
+    by_value, count = SplitWindow(keys, [F.col(column)]), F.col("count")
+
+    def middle(counts: DataFrame) -> DataFrame:
+        counts = by_value.running_sum(counts, up_to=count)
+        counts = by_value.reversed().running_sum(counts, from_here=count)
+        past_half = counts.where(F.col("up_to") >= F.col("from_here") - count)
+        return past_half.groupBy(*keys).agg(F.min(column).alias("median"))
+
+    value_counts = rows.where(F.col(column).isNotNull()).groupBy(*keys, column).count()
+    return by_value.apply(measured(value_counts), middle)

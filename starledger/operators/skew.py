@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.runtime.scratch import materialize
+
 # A key is hot when it holds more than one slice of its table. There are as many slices as
 # shuffle partitions, within these limits.
-MIN_SLICES, MAX_SLICES = 64, 8192
+MIN_SLICES, MAX_SLICES = 16, 8192
 
 # Keys are counted in hash buckets. With this many per slice, few ordinary keys share a hot one's.
-BUCKETS_PER_SLICE = 32
+BUCKETS_PER_SLICE = 64
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -25,6 +27,11 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Write out rows that may be large, so that their true size is known and reuse is free."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def slice_count(spark: SparkSession) -> int:
     """Give the number of equal slices that a table is thought of as having."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

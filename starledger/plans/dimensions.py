@@ -57,7 +57,7 @@ def dim_account(spark: SparkSession, source_dir: str, out_dir: str | None = None
 
 
 def dim_security(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the stored security dimension: each instrument's current state behind a hashed key."""
+    """Rebuild the stored security dimension: each instrument as it is now, behind a hashed key."""
     dimension = security_dimension(read_source(spark, source_dir, "securities"))
     return replace_table(dimension, files.join(output_folder(spark, out_dir), "dim_security"))
 

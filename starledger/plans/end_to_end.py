@@ -19,6 +19,8 @@ from starledger.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
 
+STEPS = ("extract", "land", "build", "test")
+
 # The landed table that decides each mart's rows. The calendar has none.
 BUILT_FROM = {
     "dim_security": "securities",
@@ -41,24 +43,15 @@ class Run:
     root: str
     run_id: str
 
-    def execute(self, stop_after: str = "test") -> None:
+    def execute(self, stop_after: str = STEPS[-1]) -> None:
         """Do the unfinished steps up to and including ``stop_after``."""
-        steps = {
-            "extract": self._extract,
-            "land": self._land,
-            "build": self._build,
-            "test": self._test,
-        }
-        if stop_after not in steps:
-            raise ValueError(f"Unknown step {stop_after!r}; the steps are {', '.join(steps)}")
-        for name, step in steps.items():
-            marker = self._run_file(f"{name}.done")
+        actions = dict(zip(STEPS, [self._extract, self._land, self._build, self._test]))
+        for step in STEPS[: STEPS.index(stop_after) + 1]:
+            marker = self._run_file(f"{step}.done")
             if not files.exists(self.spark, marker):
-                step()
+                actions[step]()
                 files.create_marker(self.spark, marker)
-                logger.info("Run %s finished step %s", self.run_id, name)
-            if name == stop_after:
-                return
+                logger.info("Run %s finished step %s", self.run_id, step)
 
     def test_report(self) -> DataFrame:
         """Read the stored result of every data test."""

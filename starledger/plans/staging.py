@@ -61,6 +61,7 @@ def register_views(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def describe_views(views: Mapping[str, DataFrame]) -> DataFrame:
     """List the columns of each view with their row and null counts, in one scan per view."""
+
     def describe(name: str, view: DataFrame) -> DataFrame:
         columns = [
             F.struct(

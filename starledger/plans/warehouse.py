@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from starledger.functions.nulls import sum_or_zero
 from starledger.operators.dimensions import calendar
 from starledger.operators.frames import literal_rows, union_all
-from starledger.operators.incremental import merge_upsert
 from starledger.plans.dimensions import account_dimension, customer_dimension, security_dimension
 from starledger.plans.facts import FactLoader, fact_table, trade_fact
 from starledger.plans.staging import register_views
 from starledger.runtime import files
 from starledger.runtime.scratch import materialize, output_folder
-from starledger.sources.raw import conform, read_extract, read_sources
+from starledger.sources.raw import conform, read_extract, read_later_extract
 from starledger.sources.tables import replace_tables
 
 DIMENSIONS = ("dim_account", "dim_security", "dim_customer", "dim_date")
@@ -116,6 +115,7 @@ class Warehouse:
 
 def describe_models(models: Mapping[str, DataFrame]) -> DataFrame:
     """Report how each model is stored, with its rows and distinct keys."""
+
     def describe(name: str, rows: DataFrame) -> DataFrame:
         stored_as = {"stg": "view", "dim": "table", "fact": "incremental"}[name.partition("_")[0]]
         return rows.agg(
@@ -173,20 +173,10 @@ def refresh_warehouse(
     it does not replace keep the keys that they were loaded with.
     """
     warehouse = Warehouse(spark, output_folder(spark, out_dir))
-    first = read_extract(spark, source_dir)
-    before = warehouse.build(first)
+    before = warehouse.build(read_extract(spark, source_dir))
     # The next run overwrites the dimensions, whereas a read of the fact stays valid.
     keys_before = materialize(business_keys(before, *DIMENSIONS)).unionByName(
         business_keys(before, "fact_trades")
     )
-    accounts, securities, history, trades = read_sources(
-        spark, source_dir, "accounts_next", "securities_next", "customer_history_delta", "trades_delta"
-    )
-    later = {
-        "customers": first["customers"],
-        "customer_history": merge_upsert(first["customer_history"], history, ["customer_history_id"]),
-        "accounts": accounts,
-        "securities": securities,
-        "trades": trades,
-    }
+    later = read_later_extract(spark, source_dir)
     return compare_builds(keys_before, business_keys(warehouse.build(later), *BUSINESS_KEYS))

@@ -16,32 +16,64 @@ from starledger.portfolio.positions import HOLDING, priced_movements
 from starledger.sources.raw import read_source
 
 
-def trade_order() -> SplitWindow:
+def fifo_gains(trades: DataFrame) -> DataFrame:
+    """Total each holding's sales per year against the cost of its oldest unused purchases.
+
+    Number a holding's units in the order bought. Sales use them up in that order, so all sales so
+    far cost as much as the first ``disposed`` units. Sorting purchases and sales along that
+    numbering puts each sale right after the purchase that it stops in, and no join is needed.
+    """
+    return _trade_order().apply(priced_movements(trades), _yearly_gains)
+
+
+def pooled_costs(trades: DataFrame) -> DataFrame:
+    """Carry each holding's pooled cost to its end, in floating point.
+
+    A sale shrinks the cost of all earlier purchases by the same factor as the units. What is left
+    of a purchase is therefore its cost times the factors of all later sales, which is a running
+    sum of logarithms taken from the last trade backwards.
+    """
+    return _trade_order().apply(priced_movements(trades), _final_pools)
+
+
+def fifo_realised_gains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report realised gains per account, security and year, selling the oldest units first.
+
+    Units sold beyond the holding are reported as unmatched and never use later purchases.
+    """
+    return fifo_gains(read_source(spark, source_dir, "trades"))
+
+
+def average_cost_basis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each holding's remaining units and book cost, with sales taken out at average cost."""
+    return pooled_costs(read_source(spark, source_dir, "trades"))
+
+
+def _trade_order() -> SplitWindow:
     """Order each holding's trades by time. At equal times, BUY sorts before SELL."""
     time_and_side = [F.col("trade_timestamp"), F.col("trade_type")]
-    return SplitWindow(
-        HOLDING, [*time_and_side, *nulls_last("trade_id"), F.col("price"), F.col("quantity")]
-    )
+    tiebreak = [*nulls_last("trade_id"), F.col("price"), F.col("quantity")]
+    return SplitWindow(HOLDING, time_and_side + tiebreak)
 
 
-def unit_ledger(trades: DataFrame) -> DataFrame:
-    """Add to each priced movement the running totals of its holding, which never goes short.
+def _unit_ledger(movements: DataFrame) -> DataFrame:
+    """Add to each movement the running totals of its holding, which never goes short.
 
-    The totals include the row: units ``bought`` and their ``spent`` cents, units ``disposed`` of
-    and units ``held``. ``matched`` is the part of a sale that the holding covers. The units sold
-    uncovered so far are exactly the deepest that sales have ever run ahead of purchases.
+    The totals include the row: units ``bought`` and the cents ``spent`` on them, units
+    ``disposed`` of and units ``held``. ``matched`` is the part of a sale that the holding covers.
     """
-    window, quantity = trade_order(), F.col("quantity").cast("long")
+    window = _trade_order()
     ledger = window.running_sum(
-        window.split(priced_movements(trades)),
-        bought=F.when(is_buy(), quantity).otherwise(0),
+        movements,
+        bought=F.when(is_buy(), F.col("quantity")).otherwise(0),
         spent=F.when(is_buy(), trade_cents()).otherwise(0),
         net=signed_quantity(),
     )
-    net, net_before = F.col("net"), F.col("net") - signed_quantity()
+    # The units sold without cover so far equal the furthest that sales ever ran ahead of purchases.
+    net_before = F.col("net") - signed_quantity()
     ledger = window.running_max(ledger, uncovered_before=-net_before)
     held_before = net_before + F.col("uncovered_before")
-    held = F.greatest(net + F.col("uncovered_before"), F.lit(0))
+    held = F.greatest(held_before + signed_quantity(), F.lit(0))
     return ledger.withColumns(
         {
             "held": held,
@@ -51,20 +83,14 @@ def unit_ledger(trades: DataFrame) -> DataFrame:
     ).drop("net", "uncovered_before")
 
 
-def fifo_gains(trades: DataFrame) -> DataFrame:
-    """Total each holding's sales per year against the cost of its oldest unused purchases.
-
-    Number a holding's units in the order bought. Sales use them up in that order, so the cost of
-    all sales so far is the cost of the first ``disposed`` units. Sorting purchases and sales along
-    that numbering puts each sale right after the purchase that it stops in.
-    """
+def _yearly_gains(movements: DataFrame) -> DataFrame:
     quantity, position = F.col("quantity"), F.col("position")
-    ledger = unit_ledger(trades).withColumn(
+    ledger = _unit_ledger(movements).withColumn(
         "position", F.when(is_buy(), F.col("bought") - quantity).otherwise(F.col("disposed"))
     )
     along_units = SplitWindow(HOLDING, [position, F.col("trade_type")])
     lot = F.when(is_buy(), F.struct("bought", "spent", "price"))
-    sales = along_units.running_max(along_units.split(ledger), lot=lot).where(is_sell())
+    sales = along_units.running_max(along_units.adopt(ledger), lot=lot).where(is_sell())
     unused_in_lot = value_in_cents(F.col("lot.bought") - position, F.col("lot.price"))
 
     year = F.year(date_from_epoch_micros(F.col("trade_timestamp"))).alias("year")
@@ -75,25 +101,20 @@ def fifo_gains(trades: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.col("lot.spent") - unused_in_lot), F.lit(0)).alias("cost_so_far"),
     )
     by_year = Window.partitionBy(HOLDING).orderBy("year")
+    proceeds = F.col("proceeds")
     cost = F.col("cost_so_far") - F.lag("cost_so_far", default=0).over(by_year)
-    amounts = {"proceeds": F.col("proceeds"), "cost": cost, "gain": F.col("proceeds") - cost}
-    return yearly.withColumns({name: money(c) for name, c in amounts.items()}).drop("cost_so_far")
+    amounts = {"proceeds": money(proceeds), "cost": money(cost), "gain": money(proceeds - cost)}
+    return yearly.withColumns(amounts).drop("cost_so_far")
 
 
-def pooled_costs(trades: DataFrame) -> DataFrame:
-    """Carry each holding's pooled cost to its end, in floating point.
-
-    A sale shrinks the cost of all earlier purchases by the same factor as the units. What is left
-    of a purchase is therefore its cost times the factors of all later sales, which is a running
-    sum of logarithms taken from the last trade backwards.
-    """
+def _final_pools(movements: DataFrame) -> DataFrame:
     held, matched = F.col("held"), F.col("matched")
     log_factor = (
         F.when(is_buy() | (matched == 0), 0.0)
         .when(held == 0, float("-inf"))
         .otherwise(-F.log1p(matched / held))
     )
-    ledger = trade_order().reversed().running_sum(unit_ledger(trades), log_kept=log_factor)
+    ledger = _trade_order().reversed().running_sum(_unit_ledger(movements), log_kept=log_factor)
     paid = F.when(is_buy(), gross_amount())
     pools = ledger.groupBy(HOLDING).agg(
         (F.max("bought") - F.max("disposed")).alias("units_held"),
@@ -102,16 +123,3 @@ def pooled_costs(trades: DataFrame) -> DataFrame:
     )
     average = F.try_divide("book_cost", "units_held").alias("average_cost")
     return pools.select(*HOLDING, "units_held", "book_cost", average, "cost_of_sales")
-
-
-def fifo_realised_gains(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Report realised gains per account, security and year, selling the oldest units first.
-
-    Units sold beyond the holding are reported as unmatched and never use later purchases.
-    """
-    return fifo_gains(read_source(spark, source_dir, "trades"))
-
-
-def average_cost_basis(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each holding's remaining units and book cost, with sales taken out at average cost."""
-    return pooled_costs(read_source(spark, source_dir, "trades"))

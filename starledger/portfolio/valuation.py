@@ -58,8 +58,9 @@ def assets_per_month(
     """
     first, last = month_number(F.lit(first_month)), month_number(F.lit(last_month))
     month = month_number(date_from_epoch_micros(F.col("trade_timestamp")))
+    used = priced_movements(trades).where(month <= last)
     changes = (
-        enrich(priced_movements(trades).where(month <= last), accounts, "account_id", ["account_type"])
+        enrich(used, accounts, "account_id", ["account_type"])
         .groupBy("account_type", "security_id", F.greatest(month, first).alias("since"))
         .agg(F.sum(signed_quantity()).alias("change"), last_quote())
     )

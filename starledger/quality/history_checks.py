@@ -11,12 +11,13 @@ from starledger.sources.schemas import CONTACT_DETAILS
 
 def feed_disagreements(customers: DataFrame, history: DataFrame) -> DataFrame:
     """Compare every customer's current row with their latest version, and keep the mismatches."""
+
     def details(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("customer_id", F.struct(*CONTACT_DETAILS).alias(name))
 
     current, latest = F.col("current"), F.col("latest")
     one_sided = F.when(latest.isNull(), "no_history").when(current.isNull(), "no_customer")
-    differing = names_that_hold({name: differs(current[name], latest[name]) for name in CONTACT_DETAILS})
+    differences = {name: differs(current[name], latest[name]) for name in CONTACT_DETAILS}
     return (
         details(customers, "current")
         .join(details(latest_versions(history), "latest"), "customer_id", "full")
@@ -24,7 +25,7 @@ def feed_disagreements(customers: DataFrame, history: DataFrame) -> DataFrame:
         .select(
             "customer_id",
             one_sided.otherwise("differs").alias("issue"),
-            F.when(one_sided.isNull(), differing).alias("differing_columns"),
+            F.when(one_sided.isNull(), names_that_hold(differences)).alias("differing_columns"),
         )
     )
 
@@ -57,7 +58,7 @@ def interval_faults(history: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def reconcile_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List customers whose current row and latest version disagree, or who have only one of them."""
+    """List customers whose current row and latest version disagree, or who lack one of them."""
     return feed_disagreements(*read_sources(spark, source_dir, "customers", "customer_history"))
 
 

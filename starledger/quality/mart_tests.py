@@ -1,18 +1,20 @@
 """The warehouse's 24 data tests, and listings of the rows behind their failures."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.operators.checks import (
     AcceptedValues,
-    ColumnCheck,
+    Check,
     CustomCheck,
     NotNull,
     Relationship,
     Tables,
     Unique,
+    failing_rows,
+    failing_values,
     run_checks,
 )
 from starledger.operators.frames import union_all
@@ -26,9 +28,6 @@ from starledger.sources.schemas import ACCOUNT_STATUSES, ACCOUNT_TYPES, TRADE_TY
 # The dimension that each of the fact's keys points at.
 FACT_PARENTS = {"account_sk": "dim_account", "security_sk": "dim_security", "date_sk": "dim_date"}
 
-# What helps a person find a dimension row that has no key.
-DESCRIBED_BY = {"dim_security": "security_name", "dim_customer": "email"}
-
 
 def early_trades(marts: Tables) -> DataFrame:
     """List fact rows dated before their account's opening day."""
@@ -54,7 +53,7 @@ MART_CHECKS = (
 )
 
 
-def check_marts(marts: Tables, extra: Iterable[ColumnCheck | CustomCheck] = ()) -> DataFrame:
+def check_marts(marts: Tables, extra: Iterable[Check] = ()) -> DataFrame:
     """Run the warehouse's tests, and any ``extra`` ones, without changing the marts."""
     return run_checks(marts, [*MART_CHECKS, *extra])
 
@@ -69,45 +68,39 @@ def quality_report(spark: SparkSession, source_dir: str, out_dir: str | None = N
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the keys that an extract would put into a mart more than once."""
-    def shown(check: ColumnCheck) -> list[Column]:
-        return [F.col(check.column).cast("string").alias("unique_field"), F.col("n_records")]
-
-    return _violations(plan_marts(read_extract(spark, source_dir)), Unique, shown)
-
-
-def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the mart rows that an extract would leave without a required key."""
-    def shown(check: ColumnCheck) -> list[Column]:
-        if check.model == "fact_trades":
-            return [F.col("trade_bk"), F.col("trade_timestamp")]
-        detail = F.col(DESCRIBED_BY[check.model]) if check.model in DESCRIBED_BY else F.lit(None)
-        return [detail.cast("string").alias("detail")]
-
-    found = _violations(plan_marts(read_extract(spark, source_dir)), NotNull, shown)
-    return found.select("model", "column_name", "trade_bk", "trade_timestamp", "detail")
+    marts = plan_marts(read_extract(spark, source_dir))
+    return failing_values(marts, _declared(Unique)).withColumnRenamed("value", "unique_field")
 
 
 def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the category values outside their allowed lists that an extract would bring in."""
-    def shown(check: ColumnCheck) -> list[Column]:
-        return [F.col(check.column).cast("string").alias("value_field"), F.col("n_records")]
+    marts = plan_marts(read_extract(spark, source_dir))
+    failing = failing_values(marts, _declared(AcceptedValues))
+    return failing.withColumnRenamed("value", "value_field")
 
-    return _violations(plan_marts(read_extract(spark, source_dir)), AcceptedValues, shown)
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the mart rows that an extract would leave without a required key.
+
+    A trade is shown by its id and time, a security by its name, a customer by their email.
+    """
+    marts = plan_marts(read_extract(spark, source_dir))
+    failing = union_all(failing_rows(marts, model, _declared(NotNull)) for model in marts)
+    detail = F.coalesce("security_name", "email").alias("detail")
+    return failing.select("model", "column_name", "trade_bk", "trade_timestamp", detail)
 
 
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the fact rows that lose their parent when the dimensions are rebuilt from later extracts.
+    """List the fact rows that lose their parent when later extracts rebuild the dimensions.
 
     Trades dated outside the calendar are listed too.
     """
-    def shown(check: ColumnCheck) -> list[Column]:
-        return [F.col("trade_bk"), F.col(check.column).cast("string").alias("from_field")]
-
     marts = plan_trade_marts(*read_sources(spark, source_dir, "trades", "accounts", "securities"))
     accounts, securities = read_sources(spark, source_dir, "accounts_next", "securities_next")
     marts["dim_account"] = account_dimension(accounts)
     marts["dim_security"] = security_dimension(securities)
-    return _violations(marts, Relationship, shown).drop("model")
+    orphans = failing_rows(marts, "fact_trades", _declared(Relationship))
+    return orphans.select("column_name", "trade_bk", F.col("value").alias("from_field"))
 
 
 def trades_before_account_opened(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,14 +109,5 @@ def trades_before_account_opened(spark: SparkSession, source_dir: str) -> DataFr
     return early_trades(plan_trade_marts(*sources))
 
 
-def _violations(
-    marts: Tables, kind: type[ColumnCheck], shown: Callable[[ColumnCheck], list[Column]]
-) -> DataFrame:
-    """Stack the violations of all declared checks of one kind."""
-    return union_all(
-        check.violations(marts).select(
-            F.lit(check.model).alias("model"), F.lit(check.column).alias("column_name"), *shown(check)
-        )
-        for check in MART_CHECKS
-        if isinstance(check, kind)
-    )
+def _declared(kind: type[Check]) -> list[Check]:
+    return [check for check in MART_CHECKS if isinstance(check, kind)]

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from starledger.functions import dates
 from starledger.functions.nulls import holds, names_that_hold
-from starledger.operators.incremental import without_keys_of
-from starledger.operators.joins import enrich, lookup
-from starledger.operators.ordered import SplitWindow
+from starledger.operators.joins import enrich, lookup, without_keys_of
+from starledger.operators.ordered import lower_median
 from starledger.plans.staging import dated_trades
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
@@ -16,7 +15,14 @@ from starledger.sources.schemas import TRADE_TYPES
 from starledger.sources.tables import replace_table
 
 # Of several rows with one trade id, the greatest in these columns is taken as the truth.
-TRADE_PRECEDENCE = ("trade_timestamp", "price", "quantity", "account_id", "security_id", "trade_type")
+TRADE_PRECEDENCE = (
+    "trade_timestamp",
+    "price",
+    "quantity",
+    "account_id",
+    "security_id",
+    "trade_type",
+)
 
 
 def with_parents(trades: DataFrame, accounts: DataFrame, securities: DataFrame) -> DataFrame:
@@ -28,7 +34,7 @@ def with_parents(trades: DataFrame, accounts: DataFrame, securities: DataFrame)
 
 
 def row_faults() -> dict[str, Column]:
-    """Name the fact's tests, other than those on the id, that a row of ``with_parents`` can fail."""
+    """Name the ways, apart from its id, in which a row of ``with_parents`` can be faulty."""
     time = F.col("trade_timestamp")
     in_calendar = dates.falls_between(time, dates.CALENDAR_FIRST_DAY, dates.CALENDAR_LAST_DAY)
     return {
@@ -70,21 +76,11 @@ def one_row_per_trade(trades: DataFrame) -> DataFrame:
 
 
 def far_from_median(trades: DataFrame, factor: float = 2.0) -> DataFrame:
-    """Keep the trades priced beyond ``factor`` of their security's exact median for the month.
-
-    The median is read off a count per distinct price, so the trades themselves are never sorted.
-    """
+    """Keep the trades priced beyond ``factor`` of their security's exact median for the month."""
     group, price = ["security_id", "month"], F.col("price")
     priced = dated_trades(trades.where(F.col("security_id").isNotNull() & (price > 0)))
     priced = priced.withColumn("month", dates.month_number(F.col("trade_date")))
-
-    by_price = SplitWindow(group, [price])
-    counts = by_price.split(priced.groupBy(*group, price).count())
-    counts = by_price.running_sum(counts, at_or_below=F.col("count"))
-    counts = by_price.reversed().running_sum(counts, at_or_above=F.col("count"))
-    reaches_middle = F.col("at_or_below") >= F.col("at_or_above") - F.col("count")
-    medians = counts.where(reaches_middle).groupBy(group).agg(F.min(price).alias("median_price"))
-
+    medians = lower_median(priced, group, "price").withColumnRenamed("median", "median_price")
     median = F.col("median_price")
     is_far = (price > median * factor) | (price < median / factor)
     return lookup(priced, medians, group, "inner", where=is_far).select(
@@ -97,18 +93,21 @@ def deduplicate_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     return one_row_per_trade(read_source(spark, source_dir, "trades"))
 
 
-def quarantine_trades(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_trades(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Split raw trades into a clean table and a quarantine, and return the quarantine.
 
     Every row ends up in exactly one of the two, and a rerun replaces both.
     """
     trades, *parents = read_sources(spark, source_dir, "trades", "accounts", "securities")
     root = output_folder(spark, out_dir)
-    failing = replace_table(failing_trades(trades, *parents), files.join(root, "quarantined_trades"))
+    failing = failing_trades(trades, *parents)
+    quarantined = replace_table(failing, files.join(root, "quarantined_trades"))
     # A clean trade's id is its own, so the quarantined ids alone tell the two apart.
-    clean = without_keys_of(trades.where(F.col("trade_id").isNotNull()), failing, ["trade_id"])
+    clean = without_keys_of(trades.where(F.col("trade_id").isNotNull()), quarantined, ["trade_id"])
     replace_table(clean, files.join(root, "clean_trades"))
-    return failing
+    return quarantined
 
 
 def price_outliers(spark: SparkSession, source_dir: str) -> DataFrame:

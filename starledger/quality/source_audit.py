@@ -1,12 +1,12 @@
 """Audits of a raw extract, for what the tests on the marts cannot see."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegralType, StringType, StructField
 
-from starledger.functions.nulls import holds
+from starledger.functions.nulls import all_of, holds
 from starledger.operators.frames import literal_rows, union_all
 from starledger.operators.joins import lookup
 from starledger.sources.raw import read_extract, read_sources
@@ -63,36 +63,33 @@ def consistency_report(
 
 def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Profile every column of several tables exactly, from one shared count per value."""
-    fields = [(table, field) for table, rows in tables.items() for field in rows.schema]
-    columns = literal_rows(
-        spark,
-        [(n, table, f.name, f.dataType == StringType()) for n, (table, f) in enumerate(fields)],
-        "column_no int, table_name string, column_name string, is_text boolean",
-    )
+    names = ["table_name", "column_name"]
     cells = union_all(
-        tables[table].select(F.lit(number).alias("column_no"), *_value_slots(field))
-        for number, (table, field) in enumerate(fields)
+        _cells(rows).withColumn("table_name", F.lit(table)) for table, rows in tables.items()
     )
-    rows, text = F.col("count"), F.col("text")
-    is_filled = F.col("whole").isNotNull() | F.col("real").isNotNull() | text.isNotNull()
+    is_null = all_of(F.col(name).isNull() for name in cells.columns if name not in names)
+    count, text = F.col("count"), F.col("as_string")
     measures = (
         cells.groupBy(cells.columns)
         .count()
-        .groupBy("column_no")
+        .groupBy(names)
         .agg(
-            F.sum(rows).alias("row_count"),
-            F.sum(F.when(~is_filled, rows)).alias("null_count"),
-            F.count_if(is_filled).alias("distinct_count"),
-            F.max(F.when(is_filled, rows)).alias("top_count"),
-            F.sum(F.when(F.trim(text) == "", rows)).alias("blank_count"),
+            F.sum(count).alias("row_count"),
+            F.sum(F.when(is_null, count)).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.max(F.when(~is_null, count)).alias("top_count"),
+            F.sum(F.when(F.trim(text) == "", count)).alias("blank_count"),
             F.max(F.length(text)).alias("max_length"),
         )
     )
+    # Starting from the list of columns keeps empty tables in the profile.
+    columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
     return (
-        columns.join(measures, "column_no", "left")
+        literal_rows(spark, columns, "table_name string, column_name string, data_type string")
+        .join(measures, names, "left")
         .fillna(0, ["row_count", "null_count", "distinct_count", "top_count", "blank_count"])
-        .withColumn("blank_count", F.when(F.col("is_text"), F.col("blank_count")))
-        .drop("column_no", "is_text")
+        .withColumn("blank_count", F.when(F.col("data_type") == "string", F.col("blank_count")))
+        .drop("data_type")
     )
 
 
@@ -107,16 +104,13 @@ def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_columns(spark, read_extract(spark, source_dir))
 
 
-def _value_slots(field: StructField) -> list[Column]:
-    """Put a column's value in one of three typed slots, so that numbers need not become text."""
-    value, data_type = F.col(field.name), field.dataType
-    if isinstance(data_type, DateType):
-        filled = {"whole": F.unix_date(value)}
-    elif isinstance(data_type, IntegralType):
-        filled = {"whole": value}
-    elif isinstance(data_type, DoubleType):
-        filled = {"real": value}
-    else:
-        filled = {"text": value}
-    slots = {"whole": "long", "real": "double", "text": "string"}
-    return [filled.get(slot, F.lit(None)).cast(kind).alias(slot) for slot, kind in slots.items()]
+def _cells(rows: DataFrame) -> DataFrame:
+    """List a table's cells with a value column per type, so that numbers need not become text."""
+    by_type = defaultdict(list)
+    for name, data_type in rows.dtypes:
+        by_type[data_type].append(name)
+    cells = union_all(
+        rows.unpivot([], columns, "column_name", f"as_{data_type}")
+        for data_type, columns in by_type.items()
+    )
+    return cells if "string" in by_type else cells.withColumn("as_string", F.lit(None))

@@ -13,7 +13,8 @@ WITH cells(model, column_name, cell) AS (
     UNION ALL
     SELECT 'dim_date', 'date_sk', date_sk::VARCHAR FROM dim_date
     UNION ALL
-    SELECT 'fact_trades', unnest(['trade_bk', 'account_sk', 'security_sk', 'date_sk', 'trade_type']),
+    SELECT 'fact_trades',
+           unnest(['trade_bk', 'account_sk', 'security_sk', 'date_sk', 'trade_type']),
            unnest([trade_bk::VARCHAR, account_sk, security_sk, date_sk::VARCHAR, trade_type])
     FROM fact_trades
 ),
@@ -22,7 +23,8 @@ declared(model, column_name, tests, allowed, parent) AS (
     VALUES ('dim_security', 'security_sk', ['unique', 'not_null'], NULL, NULL),
            ('dim_security', 'security_bk', ['not_null'], NULL, NULL),
            ('dim_account', 'account_sk', ['unique', 'not_null'], NULL, NULL),
-           ('dim_account', 'account_type', ['accepted_values'], ['ISA', 'Pension', 'Dealing'], NULL),
+           ('dim_account', 'account_type', ['accepted_values'], ['ISA', 'Pension', 'Dealing'],
+            NULL),
            ('dim_account', 'account_status', ['accepted_values'], ['Active', 'Closed'], NULL),
            ('dim_customer', 'customer_sk', ['unique', 'not_null'], NULL, NULL),
            ('dim_customer', 'customer_bk', ['not_null'], NULL, NULL),

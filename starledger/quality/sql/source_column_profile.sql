@@ -15,14 +15,19 @@ WITH cells AS (
     FROM (SELECT COLUMNS(*)::VARCHAR FROM (SELECT * REPLACE (price + 0.0 AS price) FROM trades))
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ),
-counted AS (
-    SELECT *, count(*) AS n,
-           NOT regexp_matches(column_name, '_id$|date|valid_from|quantity|price|timestamp') AS is_text
-    FROM cells GROUP BY table_name, column_name, cell
+counted AS (SELECT *, count(*) AS n FROM cells GROUP BY ALL),
+declared AS (
+    SELECT 'customers' AS table_name, * FROM (DESCRIBE customers)
+    UNION ALL SELECT 'customer_history', * FROM (DESCRIBE customer_history)
+    UNION ALL SELECT 'accounts', * FROM (DESCRIBE accounts)
+    UNION ALL SELECT 'securities', * FROM (DESCRIBE securities)
+    UNION ALL SELECT 'trades', * FROM (DESCRIBE trades)
 )
-SELECT table_name, column_name, sum(n)::BIGINT AS row_count,
-       sum(if(cell IS NULL, n, 0))::BIGINT AS null_count, count(cell) AS distinct_count,
-       max(if(cell IS NULL, 0, n)) AS top_count,
-       (sum(if(trim(cell, ' ') = '', n, 0)) FILTER (is_text))::BIGINT AS blank_count,
-       (max(length(cell)) FILTER (is_text))::INTEGER AS max_length
-FROM counted GROUP BY table_name, column_name
+SELECT table_name, column_name, coalesce(sum(n), 0)::BIGINT AS row_count,
+       coalesce(sum(n) FILTER (cell IS NULL), 0)::BIGINT AS null_count,
+       count(cell) AS distinct_count, max(if(cell IS NULL, 0, n)) AS top_count,
+       (sum(if(trim(cell, ' ') = '', n, 0)) FILTER (column_type = 'VARCHAR'))::BIGINT
+           AS blank_count,
+       (max(length(cell)) FILTER (column_type = 'VARCHAR'))::INTEGER AS max_length
+FROM declared LEFT JOIN counted USING (table_name, column_name)
+GROUP BY table_name, column_name

@@ -3,6 +3,7 @@
 Credentials come from the cluster's Hadoop configuration and never pass through this package.
 """
 
+from collections.abc import Callable
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,14 +40,23 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that did not exist, and have it removed when the application ends."""
+def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that did not exist, and have it removed when the application ends.
+
+    Returns a function that removes it sooner.
+    """
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove
+
 
 def reads_from(rows: DataFrame, path: str) -> bool:
     """Tell whether any of a DataFrame's input files is, or lies under, ``path``."""

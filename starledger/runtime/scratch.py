@@ -6,6 +6,9 @@ of them. Every scratch folder gets a new name and is removed when the applicatio
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,14 +16,26 @@ from starledger.runtime import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def new_folder(spark: SparkSession) -> str:
     """Create an empty scratch folder that every executor can reach."""
     folder = files.join(_shared_folder(spark), f"starledger-{uuid.uuid4().hex}")
-    files.create_temporary_folder(spark, folder)
+    remove = files.create_temporary_folder(spark, folder)
+    if (scope := _open_scope.get()) is not None:
+        scope.callback(remove)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside a block at its end, as a long-lived job needs to."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
+
+
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """Choose where a job stores its tables: ``out_dir``, or scratch space for a trial run."""
     return new_folder(spark) if out_dir is None else str(out_dir)

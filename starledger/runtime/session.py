@@ -10,13 +10,16 @@ from pyspark.sql import SparkSession
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
-# Results never depend on these settings. The adaptive ones let Spark split a skewed join
-# partition even where that costs the next operator a shuffle.
+# Results never depend on these settings.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Split a skewed join partition even where that costs the next operator a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A run has many similar stages: keep their compiled code, and build their plans faster.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -1,4 +1,4 @@
-"""Loading the source system's tables into the catalog, typed as an operational database has them."""
+"""Loading the source tables into the catalog as named, typed tables."""
 
 from collections.abc import Mapping
 
@@ -30,6 +30,7 @@ def load_tables(
     Every row is kept as it is, except that trade time is stored as a timestamp without zone.
     A prefix such as ``"ops."`` puts the tables in a database.
     """
+
     def load(name: str) -> DataFrame:
         rows = conform(tables[name], name)
         if "trade_timestamp" in rows.columns:
@@ -41,6 +42,7 @@ def load_tables(
 
 def date_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Give each loaded table's row count, and the first and last day that it covers."""
+
     def summary(name: str) -> DataFrame:
         day = (F.col(DATED_BY[name]) if name in DATED_BY else F.lit(None)).cast("date")
         return tables[name].agg(

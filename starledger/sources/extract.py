@@ -23,6 +23,7 @@ def extract_tables(
     once and counted on the way. The manifest sets that count beside the rows and bytes found in
     the written files; it is stored at ``<extract_dir>/manifest`` and returned.
     """
+
     def extract(name: str) -> DataFrame:
         path, source = files.join(extract_dir, f"{name}.parquet"), Observation()
         written = replace_table(tables[name].observe(source, F.count("*").alias("rows")), path)

@@ -36,6 +36,7 @@ class LandingZone:
 
     def inventory(self) -> DataFrame:
         """Report the prefix, rows, distinct ids and size of each landed table."""
+
         def describe(name: str, rows: DataFrame) -> DataFrame:
             size = files.size_in_bytes(self.spark, files.join(self.folder, name))
             return rows.agg(

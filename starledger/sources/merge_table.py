@@ -55,7 +55,7 @@ class Load(NamedTuple):
 
 
 class MergeTable:
-    """A stored table with a declared schema, merged on ``keys``.
+    """A stored table with a declared schema, merged on ``keys``. Without keys, merges append.
 
     ``partition_by`` maps names to expressions over the table's columns. Snapshots are
     partitioned by them and ``read`` can filter on them, but they are not part of the rows.
@@ -77,6 +77,8 @@ class MergeTable:
         self.partition_by = dict(partition_by or {})
         self.match_nulls = match_nulls
         self._empty = literal_rows(spark, [], schema)
+        self._typed_columns = [F.col(f.name).cast(f.dataType) for f in self._empty.schema]
+        self._stored_schema = self._as_stored(self._empty, 0).schema
         self._listed_snapshot: tuple[Load, DataFrame] | None = None
 
     def exists(self) -> bool:
@@ -95,16 +97,7 @@ class MergeTable:
         rows = self._scan_snapshot(snapshot)
         if merges:
             changes = self._scan(merges)
-            # One row per key and load bounds the matches of a key, and leaves the join two plain
-            # shuffles, whose skewed partitions adaptive execution can split.
-            retired = (
-                changes.where(all_present(*self.keys) | F.col("_deleted") | self.match_nulls)
-                .select(*self.keys, F.col("_load").alias("_retired_by"))
-                .distinct()
-            )
-            rows = rows.unionByName(changes.where(~F.col("_deleted")))
-            is_older = F.col("_load") < F.col("_retired_by")
-            rows = join_on(rows, retired, self.keys, "left_anti", where=is_older, null_safe=True)
+            rows = self._without_retired(rows.unionByName(changes), changes)
         return (rows if where is None else rows.where(where)).select(*self._empty.columns)
 
     def read_last_partitions(self) -> DataFrame:
@@ -160,6 +153,21 @@ class MergeTable:
         first_live = min((load.number for load in self._live()), default=0)
         return [self._folder(load) for load in self._started() if load.number < first_live]
 
+    def _without_retired(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """Leave out the deletion markers, and the rows whose key a later load has too."""
+        if not self.keys:
+            return rows
+        # One row per key and load bounds the matches of a key. It also leaves the join two plain
+        # shuffles, whose skewed partitions adaptive execution can split.
+        retired = (
+            changes.where(all_present(*self.keys) | F.col("_deleted") | self.match_nulls)
+            .select(*self.keys, F.col("_load").alias("_retired_by"))
+            .distinct()
+        )
+        is_older = F.col("_load") < F.col("_retired_by")
+        present = rows.where(~F.col("_deleted"))
+        return join_on(present, retired, self.keys, "left_anti", where=is_older, null_safe=True)
+
     def _write(
         self, kind: str, label: str, rows: DataFrame, deletes: DataFrame | None = None
     ) -> Load:
@@ -170,22 +178,22 @@ class MergeTable:
         # Rebalancing splits a heavy partition over many tasks and packs light ones together.
         # Merges are not partitioned: they would leave a tiny file in every partition.
         partitions = list(self.partition_by) if kind == SNAPSHOT else []
-        writer = stored.hint("rebalance", *partitions).write.partitionBy(*partitions)
-        writer.parquet(self._folder(load))
+        if partitions or kind == MERGE:
+            stored = stored.hint("rebalance", *partitions)
+        stored.write.partitionBy(*partitions).parquet(self._folder(load))
         return load
 
     def _as_stored(
         self, rows: DataFrame, number: int, deletes: DataFrame | None = None
     ) -> DataFrame:
-        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._empty.schema))
+        typed = rows.select(self._typed_columns)
         parts = [typed.withColumns({**self.partition_by, "_deleted": F.lit(False)})]
         if deletes is not None:
             parts.append(deletes.select(*self.keys, F.lit(True).alias("_deleted")).distinct())
         return union_all(parts).withColumn("_load", F.lit(number))
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        schema = self._as_stored(self._empty, 0).schema
-        return self.spark.read.schema(schema).parquet(*map(self._folder, loads))
+        return self.spark.read.schema(self._stored_schema).parquet(*map(self._folder, loads))
 
     def _scan_snapshot(self, snapshot: Load) -> DataFrame:
         """Scan a snapshot, listing its many files only once."""

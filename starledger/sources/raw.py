@@ -4,13 +4,17 @@ A source folder holds each table as ``<name>.parquet``, as an extract does, or a
 the landing zone does. Jobs work the same on both.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starledger.functions.dates import to_epoch_micros
 from starledger.operators.frames import row_counts
+from starledger.operators.incremental import merge_upsert
 from starledger.runtime import files
+from starledger.runtime.session import run_together
 from starledger.sources.schemas import SCHEMAS, SOURCE_TABLES
 
 
@@ -48,8 +52,8 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def read_sources(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
-    """Read several raw tables, in the order named."""
-    return [read_source(spark, source_dir, table) for table in tables]
+    """Read several raw tables, in the order named. Their files are listed side by side."""
+    return list(run_together(spark, partial(read_source, spark, source_dir), tables).values())
 
 
 def read_extract(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -57,6 +61,23 @@ def read_extract(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return dict(zip(SOURCE_TABLES, read_sources(spark, source_dir, *SOURCE_TABLES)))
 
 
+def read_later_extract(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Read the five tables as a later run receives them.
+
+    Accounts and securities come in full again, and trades as the rows sent since. The later feed
+    rows are merged into the first feed, where they replace any rows of the same id.
+    """
+    tables = run_together(spark, partial(read_source, spark, source_dir), SCHEMAS)
+    history, later_history = tables["customer_history"], tables["customer_history_delta"]
+    return {
+        "customers": tables["customers"],
+        "customer_history": merge_upsert(history, later_history, ["customer_history_id"]),
+        "accounts": tables["accounts_next"],
+        "securities": tables["securities_next"],
+        "trades": tables["trades_delta"],
+    }
+
+
 def source_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the rows of each raw table, as a first check that an extract is complete."""
     return row_counts(read_extract(spark, source_dir))

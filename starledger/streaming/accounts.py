@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from starledger.functions.dates import from_epoch_micros, micros_in, period_number
 from starledger.functions.nulls import all_present, holds
 from starledger.functions.trading import is_sell, signed_quantity
-from starledger.operators.incremental import with_keys_of
-from starledger.operators.joins import join_on, lookup
+from starledger.operators.frames import sum_per_key
+from starledger.operators.joins import join_on, lookup, with_keys_of
 from starledger.portfolio.positions import HOLDING, movements
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
 from starledger.sources.merge_table import MergeTable
 from starledger.sources.schemas import TRADES
-from starledger.sources.tables import replace_table
 from starledger.streaming.arrivals import catch_up, read_arrivals
 
+SEEN_SCHEMA = f"{TRADES}, first_seen_in string"
 POSITIONS_SCHEMA = "account_id bigint, security_id bigint, trade_count bigint, net_units bigint"
 
 # Session times are stored in epoch microseconds.
@@ -35,33 +35,24 @@ class PositionSink:
     """Adds each distinct trade row to its holding once, however often it is delivered."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.counted_dir = spark, files.join(root, "counted_rows")
         self.table = MergeTable(spark, files.join(root, "positions"), POSITIONS_SCHEMA, HOLDING)
+        self.seen = MergeTable(spark, files.join(root, "seen"), SEEN_SCHEMA, keys=[])
 
     def __call__(self, batch: DataFrame, label: str) -> None:
-        fresh = self._not_counted_before(movements(batch), label)
-        fresh = replace_table(fresh, files.join(self.counted_dir, f"batch={label}"))
-        changes = fresh.select(
+        # New rows are stored under the batch's label first, so that a retry finds the same ones.
+        unseen = self._unseen(movements(batch))
+        self.seen.merge(unseen.withColumn("first_seen_in", F.lit(label)), label)
+        changes = self.seen.read(F.col("first_seen_in") == label).select(
             *HOLDING, F.lit(1).alias("trade_count"), signed_quantity().alias("net_units")
         )
-        positions = (
-            with_keys_of(self.table.read(), fresh, HOLDING)
-            .unionByName(changes)
-            .groupBy(HOLDING)
-            .agg(F.sum("trade_count").alias("trade_count"), F.sum("net_units").alias("net_units"))
-        )
-        self.table.merge(positions, label)
+        stored = with_keys_of(self.table.read(), changes, HOLDING)
+        self.table.merge(sum_per_key(stored.unionByName(changes), HOLDING), label)
 
-    def _not_counted_before(self, rows: DataFrame, label: str) -> DataFrame:
-        if not self.table.exists():
-            return rows.distinct()
-        counted = self.spark.read.schema(f"{TRADES}, batch string").parquet(self.counted_dir)
-        # A repeat has the time of its original, so files from before the batch are skipped.
-        time = F.col("trade_timestamp")
-        is_recent = time.isNull() | (time >= rows.agg(F.min(time)).first()[0])
-        earlier = counted.where((F.col("batch") != label) & is_recent).drop("batch")
-        repeats = with_keys_of(earlier, rows, rows.columns, null_safe=True)
-        return join_on(rows.distinct(), repeats, rows.columns, "left_anti", null_safe=True)
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        """Keep the distinct new rows. The long history is only filtered, never shuffled whole."""
+        suspects = with_keys_of(self.seen.read(), rows, ["trade_id"], null_safe=True)
+        earlier = suspects.select(rows.columns)
+        return join_on(rows.distinct(), earlier, rows.columns, "left_anti", null_safe=True)
 
 
 class SessionSink:
@@ -69,7 +60,8 @@ class SessionSink:
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta):
         keys = ["account_id", "session_start"]
-        self.gap, self.table = gap, MergeTable(spark, files.join(root, "sessions"), SESSIONS_SCHEMA, keys)
+        self.table = MergeTable(spark, files.join(root, "sessions"), SESSIONS_SCHEMA, keys)
+        self.gap = gap
 
     def __call__(self, batch: DataFrame, label: str) -> None:
         trades = batch.where(all_present("account_id", "trade_timestamp"))
@@ -77,7 +69,7 @@ class SessionSink:
             (F.min("trade_timestamp") - micros_in(self.gap)).alias("earliest"),
             (F.max("trade_timestamp") + micros_in(self.gap)).alias("latest"),
         )
-        overlaps = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
+        overlaps = F.greatest("session_start", "earliest") <= F.least("session_end", "latest")
         touched = lookup(self.table.read(), reach, ["account_id"], "left_semi", where=overlaps)
         sessions = join_bursts(bursts(trades, self.gap).unionByName(touched), self.gap)
         self.table.merge(sessions, label, deletes=touched)

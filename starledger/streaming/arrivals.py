@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starledger.runtime import files
+from starledger.runtime.scratch import scratch_scope
 from starledger.sources.schemas import SCHEMAS
 from starledger.sources.tables import replace_table
 
@@ -21,8 +22,11 @@ def read_arrivals(spark: SparkSession, source_dir: str, *tables: str) -> DataFra
     Columns that the files of the other tables lack are null in their rows.
     """
     locations = ",".join(f"{table},{table}.parquet" for table in tables)
-    reader = spark.readStream.schema(SCHEMAS[tables[-1]]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(files.join(source_dir, f"{{{locations}}}"))
+    return (
+        spark.readStream.schema(SCHEMAS[tables[-1]])
+        .option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        .parquet(files.join(source_dir, f"{{{locations}}}"))
+    )
 
 
 def start(rows: DataFrame, sink: Sink, root: str, every: str | None = None) -> StreamingQuery:
@@ -32,9 +36,14 @@ def start(rows: DataFrame, sink: Sink, root: str, every: str | None = None) -> S
     stop, Spark repeats the unfinished batch under the same label, and the tables skip what they
     have committed. The checkpoint and the tables must therefore be kept or discarded together.
     """
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            sink(batch, f"arrival-{number}")
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
-        rows.writeStream.foreachBatch(lambda batch, number: sink(batch, f"arrival-{number}"))
+        rows.writeStream.foreachBatch(process)
         .outputMode("update")
         .option("checkpointLocation", files.join(root, "checkpoint"))
         .trigger(**trigger)

@@ -8,8 +8,7 @@ from starledger.functions.nulls import all_present
 from starledger.maintenance.dimension_updates import VERSION_SCHEMA
 from starledger.operators.dimensions import effective_versions
 from starledger.operators.frames import latest_per_key
-from starledger.operators.incremental import with_keys_of
-from starledger.operators.joins import join_on
+from starledger.operators.joins import join_on, with_keys_of
 from starledger.plans.dimensions import account_dimension, security_dimension, with_valid_to_as_text
 from starledger.plans.facts import FACT_COLUMNS, FACT_SCHEMA, fact_table, with_fact_keys
 from starledger.quality.screening import TRADE_PRECEDENCE
@@ -48,8 +47,8 @@ class CustomerVersionSink:
     """Keeps one version per customer and day, recomputing only the customers in each batch."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.root = root
-        self.table = MergeTable(spark, files.join(root, "dim_customer"), VERSION_SCHEMA, ["customer_bk"])
+        path = files.join(root, "dim_customer")
+        self.root, self.table = root, MergeTable(spark, path, VERSION_SCHEMA, ["customer_bk"])
 
     def __call__(self, batch: DataFrame, label: str) -> None:
         is_usable = all_present("customer_id", "valid_from")
@@ -61,7 +60,9 @@ class CustomerVersionSink:
         self.table.merge(versions.withColumn("customer_sk", version_key), label)
 
 
-def stream_fact_trades(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fact_trades(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Upsert arriving trade files into the fact, so that late trades and corrections are kept.
 
     Rows without a trade id go to a reject folder. A rerun with the same ``out_dir`` takes only
@@ -73,7 +74,9 @@ def stream_fact_trades(spark: SparkSession, source_dir: str, out_dir: str | None
     return sink.table.read().select(*FACT_COLUMNS)
 
 
-def stream_dim_customer(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_dim_customer(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Maintain the Type 2 customer dimension from the feed; a late version splits its interval.
 
     Rows without a customer or a date go to a reject folder. A rerun with the same ``out_dir``

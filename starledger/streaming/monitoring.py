@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starledger.functions.dates import from_epoch_micros, micros_in, period_number
 from starledger.functions.nulls import all_present
 from starledger.functions.trading import gross_value
-from starledger.operators.frames import union_all
-from starledger.operators.incremental import with_keys_of
+from starledger.operators.frames import sum_per_key, union_all
+from starledger.operators.joins import with_keys_of
 from starledger.quality.screening import row_faults, with_parents
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
@@ -22,6 +22,7 @@ FAILURES_SCHEMA = """
     unknown_security bigint, bad_date bigint, bad_type bigint, before_opened bigint,
     repeated_ids bigint
 """
+ID_IN_BATCH = ["batch_no", "trade_id"]
 SIGHTINGS_SCHEMA = "batch_no int, trade_id bigint, sightings bigint"
 VOLUME_SCHEMA = """
     hour_start timestamp_ntz, currency string, trade_count bigint, gross_value decimal(28,2)
@@ -36,40 +37,39 @@ class FailureCountSink:
         spark = accounts.sparkSession
         self.accounts, self.securities = accounts, securities
         self.table = MergeTable(spark, files.join(root, "failures"), FAILURES_SCHEMA, ["batch_no"])
-        self.ids = MergeTable(spark, files.join(root, "ids"), SIGHTINGS_SCHEMA, ["batch_no", "trade_id"])
+        self.ids = MergeTable(spark, files.join(root, "ids"), SIGHTINGS_SCHEMA, ID_IN_BATCH)
 
     def __call__(self, batch: DataFrame, label: str) -> None:
         faults = {"missing_id": F.col("trade_id").isNull(), **row_faults()}
+        fault_counts = [F.count_if(fault).alias(name) for name, fault in faults.items()]
         new_failures = (
             with_parents(batch, self.accounts, self.securities)
             .groupBy("batch_no")
-            .agg(F.count("*").alias("row_count"), *(F.count_if(f).alias(n) for n, f in faults.items()))
+            .agg(F.count("*").alias("row_count"), *fault_counts)
         )
         sightings = self._sightings(batch.where(all_present("trade_id")))
         newly_repeated = sightings.groupBy("batch_no").agg(
             F.count_if((F.col("earlier") < 2) & (F.col("sightings") >= 2)).alias("repeated_ids")
         )
-        stored = self.table.read()
-        sums = [F.sum(name).alias(name) for name in stored.columns if name != "batch_no"]
-        totals = union_all([stored, new_failures, newly_repeated]).fillna(0).groupBy("batch_no").agg(*sums)
+        stacked = union_all([self.table.read(), new_failures, newly_repeated])
         # The counts commit first, because they are computed from the ids as they were before.
-        self.table.replace(totals, label)
+        self.table.replace(sum_per_key(stacked, ["batch_no"]), label)
         self.ids.merge(sightings, label)
 
     def _sightings(self, rows: DataFrame) -> DataFrame:
         """Count how often each arriving id has now been seen in its batch, and how often before."""
-        keys = self.ids.keys
-        earlier = with_keys_of(self.ids.read(), rows, keys).withColumnRenamed("sightings", "earlier")
-        counted = rows.groupBy(keys).count().join(earlier, keys, "left").fillna({"earlier": 0})
-        return counted.withColumn("sightings", F.col("earlier") + F.col("count"))
+        stored = with_keys_of(self.ids.read(), rows, ID_IN_BATCH)
+        arrived = rows.select(*ID_IN_BATCH, F.lit(1).alias("sightings"))
+        stacked = union_all([stored.withColumn("earlier", F.col("sightings")), arrived])
+        return sum_per_key(stacked, ID_IN_BATCH)
 
 
 class HourlyVolumeSink:
     """Stores the hours whose totals a micro-batch has changed."""
 
     def __init__(self, spark: SparkSession, root: str):
-        path = files.join(root, "hourly_volume")
-        self.table = MergeTable(spark, path, VOLUME_SCHEMA, ["hour_start", "currency"], match_nulls=True)
+        path, keys = files.join(root, "hourly_volume"), ["hour_start", "currency"]
+        self.table = MergeTable(spark, path, VOLUME_SCHEMA, keys, match_nulls=True)
 
     def __call__(self, changed_hours: DataFrame, label: str) -> None:
         # The totals are absolute, so a repeat does no harm, whereas skipping the batch by its
@@ -93,15 +93,20 @@ def hourly_volume(trades: DataFrame, securities: DataFrame) -> DataFrame:
     return totals.select(hour_start.alias("hour_start"), "currency", "trade_count", "gross_value")
 
 
-def stream_trade_checks(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_trade_checks(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Run the fact's tests on trade batches as they arrive, and keep failure counts per batch."""
     root = files.join(output_folder(spark, out_dir), "stream_trade_checks")
-    sink = FailureCountSink(root, *read_sources(spark, source_dir, "accounts_next", "securities_next"))
+    accounts, securities = read_sources(spark, source_dir, "accounts_next", "securities_next")
+    sink = FailureCountSink(root, accounts, securities)
     catch_up(read_arrivals(spark, source_dir, "trades_delta"), sink, root)
     return sink.table.read()
 
 
-def stream_hourly_volume(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_hourly_volume(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep hourly trade counts and values per currency up to date, late trades included."""
     root = files.join(output_folder(spark, out_dir), "stream_hourly_volume")
     securities = read_source(spark, source_dir, "securities")
