@@ -1,0 +1,131 @@
+"""Merges, retries, failures and compaction of a stored table."""
+
+import random
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from starledger.operators.frames import literal_rows
+from starledger.sources import merge_table
+from starledger.sources.merge_table import MergeTable
+from tests.support import assert_same_rows, data_files, large_scale_session, physical_plan
+
+SCHEMA = "id int, value int"
+FIRST_ROWS = [(1, 10), (1, 11), (2, 20), (None, 30), (3, None)]
+
+
+def open_table(spark, path, keys=("id",), **options):
+    return MergeTable(spark, path, SCHEMA, keys, {"tens": F.floor(F.col("value") / 10)}, **options)
+
+
+@pytest.fixture
+def rows(spark):
+    return lambda *values: literal_rows(spark, values, SCHEMA)
+
+
+@pytest.fixture
+def table(spark, tmp_path, rows, monkeypatch):
+    """A table with some rows, which its tiny snapshot does not cause to be compacted."""
+    monkeypatch.setattr(merge_table, "MAX_MERGED_SHARE", 1000)
+    stored = open_table(spark, tmp_path)
+    stored.replace(rows(*FIRST_ROWS))
+    return stored
+
+
+def test_an_absent_table_reads_as_empty(spark, tmp_path):
+    absent = open_table(spark, tmp_path / "absent")
+    assert not absent.exists() and absent.read().isEmpty() and absent.expired_folders() == []
+
+
+def test_merge_replaces_whole_keys_and_never_matches_null(table, rows):
+    table.merge(rows((1, 99), (None, 30), (4, 1), (4, 1)))
+    assert_same_rows(table.read(), [*FIRST_ROWS[2:], (1, 99), (None, 30), (4, 1), (4, 1)])
+
+
+def test_deletes_match_null_and_spare_the_rows_of_their_own_merge(table, rows):
+    table.merge(rows((2, 21)), deletes=rows((None, 0), (1, 0), (2, 0)))
+    assert_same_rows(table.read(), [(2, 21), (3, None)])
+
+
+def test_null_can_be_a_key(spark, table, rows):
+    grouped = open_table(spark, table.path, match_nulls=True)
+    grouped.merge(rows((None, 31)))
+    assert_same_rows(grouped.read(F.col("id").isNull()), [(None, 31)])
+
+
+def test_a_table_without_keys_appends(spark, table, rows):
+    log = open_table(spark, table.path, keys=[])
+    log.merge(rows(*FIRST_ROWS))
+    assert_same_rows(log.read(), FIRST_ROWS * 2)
+
+
+def test_a_label_counts_once_even_after_compaction(table, rows):
+    for _ in range(2):
+        table.merge(rows((None, 1)), "batch--1")
+        table.compact()
+    assert_same_rows(table.read(), [*FIRST_ROWS, (None, 1)])
+
+
+def test_a_label_cannot_leave_the_table_folder(table, rows):
+    with pytest.raises(ValueError, match="label"):
+        table.merge(rows(), "../elsewhere")
+
+
+def test_a_merge_leaves_earlier_files_and_readers_alone(table, rows):
+    files_before, reader = data_files(table.path), table.read()
+    table.merge(rows((1, 99)))
+    assert len(data_files(table.path) ^ files_before) == 1
+    table.replace(rows())
+    assert table.read().isEmpty()
+    assert_same_rows(reader, FIRST_ROWS)
+
+
+def test_failed_and_uncommitted_writes_change_nothing(spark, table, rows):
+    value = F.when(F.col("id") < 900, 0).otherwise(F.raise_error(F.lit("executor lost")))
+    failing = spark.range(1000, numPartitions=20).withColumn("value", value)
+    for write in (table.merge, table.replace):
+        with pytest.raises(Exception, match="executor lost"):
+            write(failing, "batch-1")
+    table.prepare_merge(rows((1, 98)), "batch-1")
+
+    reopened = open_table(spark, table.path)
+    assert_same_rows(reopened.read(), FIRST_ROWS)
+    reopened.merge(rows((1, 99)), "batch-1")
+    assert_same_rows(reopened.read(), [*FIRST_ROWS[2:], (1, 99)])
+
+
+def test_last_partitions_hold_the_greatest_value_after_it_is_lowered(table, rows):
+    table.merge(rows((5, 95)))
+    assert_same_rows(table.read_last_partitions(), [(5, 95)])
+    table.merge(rows((5, 25)))
+    assert_same_rows(table.read_last_partitions(), [(2, 20), (5, 25), (None, 30)])
+
+
+def test_random_merges_equal_a_list_through_compactions(table, rows, monkeypatch):
+    monkeypatch.setattr(merge_table, "MAX_MERGES", 3)
+    rng, wanted = random.Random(5), FIRST_ROWS
+    for _ in range(6):
+        ids = rng.choices([*range(8), None], k=rng.randrange(6))
+        batch = [(row_id, rng.randrange(40)) for row_id in ids]
+        wanted = [row for row in wanted if row[0] is None or row[0] not in ids] + batch
+        table.merge(rows(*batch))
+        assert_same_rows(table.read(), wanted)
+    assert "Join" not in physical_plan(table.read())
+    expired = [Path(folder).name for folder in table.expired_folders()]
+    assert len(expired) == 8
+    assert not any(name in file for name in expired for file in table.read().inputFiles())
+
+
+def test_reading_splits_a_hot_key_when_merges_are_too_large_to_broadcast(spark, table):
+    session = large_scale_session(spark)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    stored, number = open_table(session, table.path), F.col("id")
+    mostly_one_id = F.when(number % 20 == 0, number).otherwise(7).alias("id")
+    stored.replace(session.range(80_000).select(mostly_one_id, (F.hash("id") % 40).alias("value")))
+    stored.merge(literal_rows(session, [(20, 1)], SCHEMA))
+    current = stored.read()
+    assert len(current.collect()) == 80_000
+    assert "skew=true" in physical_plan(current)
