@@ -15,7 +15,6 @@ from starledger.quality.mart_tests import check_marts
 from starledger.runtime.scratch import materialize
 from starledger.runtime.session import open_session
 from starledger.sources.raw import read_extract
-from starledger.sources.tables import replace_table
 
 # Exit statuses. Python exits with 1 on an error, and argparse with 2 on wrong usage.
 SUCCESS, DATA_TESTS_FAILED = 0, 3
@@ -83,7 +82,7 @@ def _job(options: argparse.Namespace) -> int:
     stored_at = {"out_dir": options.out} if options.out else {}
     result = JOBS[options.name](open_session(), options.source, **stored_at)
     if options.save:
-        replace_table(result, options.save)
+        result.write.parquet(options.save)
     else:
         _show(result)
     return SUCCESS
@@ -127,5 +126,5 @@ def _parser() -> argparse.ArgumentParser:
     job = add("job", _job, source)
     job.add_argument("name", choices=JOBS, metavar="name", help="as listed by the jobs command")
     job.add_argument("--out", help="folder for the tables that the job stores")
-    job.add_argument("--save", help="Parquet folder to replace with the result")
+    job.add_argument("--save", help="new Parquet folder for the result")
     return parser

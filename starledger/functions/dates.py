@@ -55,8 +55,8 @@ def falls_between(micros: Column, first_day: date, last_day: date) -> Column:
 
 
 def date_key(day: Column) -> Column:
-    """Write a date as the integer yyyymmdd."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+    """Write a date as the integer yyyymmdd, or as null if a corrupt year makes that too large."""
+    return F.try_multiply(F.year(day), F.lit(10000)) + F.month(day) * 100 + F.dayofmonth(day)
 
 
 def month_start(day: Column) -> Column:

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from starledger.analytics import activity, investors, securities, sketches, star
-from starledger.customers import attribution, history, identity
+from starledger.customers import attribution, duplicates, history, households
 from starledger.learning import alerts, closure, forecast, recommendations, segments
 from starledger.maintenance import dimension_updates, drift, fact_loads, late_keys, trade_tables
 from starledger.plans import dimensions, end_to_end, facts, staging, warehouse
@@ -55,8 +55,8 @@ _ALL_JOBS = (
     history_checks.check_version_intervals,
     mart_tests.quality_report,
     mart_tests.check_unique,
-    mart_tests.check_not_null,
     mart_tests.check_accepted_values,
+    mart_tests.check_not_null,
     mart_tests.check_relationships,
     mart_tests.trades_before_account_opened,
     screening.deduplicate_trades,
@@ -66,13 +66,13 @@ _ALL_JOBS = (
     source_audit.source_column_profile,
     attribution.trades_with_customer_version,
     attribution.restated_trades,
+    duplicates.duplicate_customer_matches,
     history.latest_customer_details,
     history.current_customers,
     history.dim_customer_compacted,
     history.customer_change_log,
     history.customers_by_city_monthly,
-    identity.linked_customers,
-    identity.duplicate_customer_matches,
+    households.linked_customers,
     activity.trade_calendar_rollup,
     activity.daily_trading_series,
     activity.weekday_hour_activity,

@@ -11,7 +11,7 @@ from starledger.functions.trading import gross_value, is_sell, trade_cents
 from starledger.operators.dimensions import changed_versions
 from starledger.operators.joins import enrich, point_in_time_join
 from starledger.plans.dimensions import VALIDITY
-from starledger.plans.staging import stage_trades
+from starledger.plans.staging import trades_between
 from starledger.portfolio.positions import priced_movements
 from starledger.sources.raw import read_sources
 from starledger.sources.schemas import CONTACT_DETAILS
@@ -40,7 +40,7 @@ def scored_days(trades: DataFrame, securities: DataFrame, rules: AlertRules) ->
     Only earlier days form the baseline, so neither the day itself nor the future can hide it.
     Values are compared by their logarithms, as trade sizes vary by factors rather than amounts.
     """
-    used = stage_trades(priced_movements(trades))
+    used = trades_between(priced_movements(trades))
     days = (
         enrich(used, securities, "security_id", ["currency"], "left")
         .groupBy("account_id", "currency", "trade_date")

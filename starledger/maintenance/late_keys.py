@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starledger.functions.keys import surrogate_key
 from starledger.functions.nulls import all_present
 from starledger.operators.frames import union_all
-from starledger.operators.joins import enrich, with_keys_of, without_keys_of
+from starledger.operators.joins import enrich, without_keys_of
 from starledger.plans.dimensions import account_dimension, security_dimension
 from starledger.plans.facts import FACT_SCHEMA, fact_table, with_fact_keys
 from starledger.plans.staging import stage_trades
@@ -41,7 +41,7 @@ def repair_keys(table: MergeTable, dim_account: DataFrame, dim_security: DataFra
     """
     attempted = materialize(fill_keys(table.read(~_has_both_keys()), dim_account, dim_security))
     repaired = attempted.where(F.col("keys_filled") > 0)
-    affected = with_keys_of(table.read(), repaired, table.keys, null_safe=True)
+    affected = table.read_matching(repaired, null_safe=True)
     table.merge(fill_keys(affected, dim_account, dim_security), deletes=repaired)
     return attempted.withColumn("resolved", _has_both_keys())
 

@@ -11,7 +11,7 @@ from starledger.functions.nulls import holds, sum_or_zero
 from starledger.functions.trading import trade_cents
 from starledger.maintenance.batches import current_source, in_batches, raw_trade_month, trade_table
 from starledger.operators.frames import sum_per_key, union_all
-from starledger.operators.joins import with_keys_of, without_keys_of
+from starledger.operators.joins import without_keys_of
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
 from starledger.sources.merge_table import MergeTable
@@ -35,8 +35,7 @@ def reload_period(table: MergeTable, source: DataFrame, first_day: date, last_da
     in_its_months = F.col("trade_month").between(first_day.replace(day=1), last_day)
     outgoing, incoming = table.read(in_its_months & in_period), source.where(in_period)
     # Rows are deleted by id, so those outside the period that share one must be put back.
-    elsewhere = table.read(~holds(in_period))
-    bystanders = with_keys_of(elsewhere, outgoing, table.keys, null_safe=True)
+    bystanders = table.read_matching(outgoing, null_safe=True).where(~holds(in_period))
     kept = without_keys_of(bystanders, incoming, table.keys)
     table.merge(incoming.unionByName(kept), deletes=outgoing)
 
@@ -64,11 +63,9 @@ class MonthlyTotals:
         the two commits, the label keeps the retry from counting the batch again.
         """
         if label not in self.totals.labels():
-            parts = [self.totals.read(), monthly_totals(rows)]
-            if self.trades.exists():
-                replaced = with_keys_of(self.trades.read(), rows, self.trades.keys)
-                parts.append(monthly_totals(replaced, sign=-1))
-            updated = sum_per_key(union_all(parts), TOTALS_KEY)
+            withdrawn = monthly_totals(self.trades.read_matching(rows), sign=-1)
+            stacked = union_all([self.totals.read(), monthly_totals(rows), withdrawn])
+            updated = sum_per_key(stacked, TOTALS_KEY)
             self.totals.replace(updated.where(F.col("trade_count") > 0), label)
         self.trades.merge(rows, label)
 

@@ -10,6 +10,9 @@ from starledger.operators.skew import find_hot_keys, is_small, measured
 
 SALT = "_salt"
 
+# Salts land in tasks by hash, so several light ones even out better than a few heavy ones.
+SALTS_PER_SLICE = 4
+
 # A point-in-time join compares an event with at most this many versions.
 VERSIONS_COMPARED = 16
 
@@ -124,10 +127,11 @@ def _salted(
     hot = find_hot_keys(rows, keys)
     if not hot:
         return rows, table, keys
+    salts = hot.slices(scaled_by=SALTS_PER_SLICE)
     # The input partition tells even identical rows apart and, unlike a random number, is the
     # same when a lost task is run again.
-    salt = F.pmod(F.spark_partition_id(), hot.slices())
+    salt = F.pmod(F.spark_partition_id(), salts)
     # Equal values of different integer types hash differently.
     table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    every_salt = F.explode(F.sequence(F.lit(0), hot.slices() - 1))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
     return rows.withColumn(SALT, salt), table.withColumn(SALT, every_salt), [*keys, SALT]

@@ -52,10 +52,10 @@ class HotKeys:
         """Match the rows whose key needs more than one slice."""
         return self.bucket.isin(list(self.slices_by_bucket))
 
-    def slices(self) -> Column:
-        """Give the number of slices for a row's key, which is 1 for an ordinary key."""
+    def slices(self, scaled_by: int) -> Column:
+        """Give a multiple of the slices that a row's key fills if it is hot, and otherwise 1."""
         pairs = (F.lit(number) for pair in self.slices_by_bucket.items() for number in pair)
-        return F.when(self.is_hot(), F.create_map(*pairs)[self.bucket]).otherwise(1)
+        return F.when(self.is_hot(), F.create_map(*pairs)[self.bucket] * scaled_by).otherwise(1)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:

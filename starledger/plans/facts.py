@@ -120,5 +120,8 @@ def build_first_fact(spark: SparkSession, source_dir: str, root: str) -> FactLoa
 
 
 def fact_trades(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and store the trade fact for the first time, with account, security and date keys."""
+    """Build and store the trade fact for the first time, with account, security and date keys.
+
+    A fact that has had its first load is left as it is; ``fact_trades_full_refresh`` rebuilds one.
+    """
     return build_first_fact(spark, source_dir, output_folder(spark, out_dir)).table.read()

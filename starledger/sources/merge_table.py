@@ -16,7 +16,7 @@ disturbed. There must be one writer at a time.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions.nulls import all_present
 from starledger.operators.frames import literal_rows, union_all
-from starledger.operators.joins import join_on
+from starledger.operators.joins import join_on, with_keys_of
 from starledger.operators.skew import estimated_bytes
 from starledger.runtime import files
 
@@ -91,14 +91,14 @@ class MergeTable:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """Give the current rows, or those matching ``where``. Later writes do not affect them."""
-        if not self.exists():
-            return self._empty
-        snapshot, *merges = self._live()
-        rows = self._scan_snapshot(snapshot)
-        if merges:
-            changes = self._scan(merges)
-            rows = self._without_retired(rows.unionByName(changes), changes)
-        return (rows if where is None else rows.where(where)).select(*self._empty.columns)
+        return self._read(lambda rows: rows if where is None else rows.where(where))
+
+    def read_matching(
+        self, other: DataFrame, on: Sequence[str] | None = None, *, null_safe: bool = False
+    ) -> DataFrame:
+        """Give the current rows whose keys, or whose values in ``on``, occur in ``other``."""
+        keys = on or self.keys
+        return self._read(lambda rows: with_keys_of(rows, other, keys, null_safe=null_safe))
 
     def read_last_partitions(self) -> DataFrame:
         """Give current rows that include all of the greatest partition, skipping older ones.
@@ -153,6 +153,19 @@ class MergeTable:
         first_live = min((load.number for load in self._live()), default=0)
         return [self._folder(load) for load in self._started() if load.number < first_live]
 
+    def _read(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Narrow the stored rows first, so that only the wanted ones go into the anti-join."""
+        if not self.exists():
+            return self._empty
+        snapshot, *merges = self._live()
+        if merges:
+            changes = self._scan(merges)
+            stored = self._scan_snapshot(snapshot).unionByName(changes)
+            rows = self._without_retired(narrow(stored), changes)
+        else:
+            rows = narrow(self._scan_snapshot(snapshot))
+        return rows.select(self._empty.columns)
+
     def _without_retired(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """Leave out the deletion markers, and the rows whose key a later load has too."""
         if not self.keys:

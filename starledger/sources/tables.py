@@ -7,14 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from starledger.runtime import files
 from starledger.runtime.session import run_together
 
+# How the names of the data, marker and unfinished files of a Spark write begin.
+TABLE_FILES = ("part-", "_", ".")
+
 
 def replace_table(rows: DataFrame, path: str, name: str | None = None) -> DataFrame:
     """Store ``rows`` as the whole content of a Parquet table and return a scan of it.
 
-    With a ``name``, the table is also created or replaced in the session's catalog.
+    With a ``name``, the table is also created or replaced in the session's catalog. Spark's
+    overwrite clears the folder first, so a mistaken path is refused: it must be new or hold a
+    table written like this one, and must not be what ``rows`` are read from.
     """
     if files.reads_from(rows, path):
         raise ValueError(f"Replacing {path} would destroy the data that it is computed from")
+    if not all(entry.startswith(TABLE_FILES) for entry in files.names_in(rows.sparkSession, path)):
+        raise ValueError(f"Replacing {path} would destroy files that are not part of a table")
     writer = rows.write.format("parquet").mode("overwrite").option("path", path)
     if name is None:
         writer.save()

@@ -13,7 +13,7 @@ from starledger.functions.dates import from_epoch_micros, micros_in, period_numb
 from starledger.functions.nulls import all_present, holds
 from starledger.functions.trading import is_sell, signed_quantity
 from starledger.operators.frames import sum_per_key
-from starledger.operators.joins import join_on, lookup, with_keys_of
+from starledger.operators.joins import join_on, lookup
 from starledger.portfolio.positions import HOLDING, movements
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
@@ -45,12 +45,12 @@ class PositionSink:
         changes = self.seen.read(F.col("first_seen_in") == label).select(
             *HOLDING, F.lit(1).alias("trade_count"), signed_quantity().alias("net_units")
         )
-        stored = with_keys_of(self.table.read(), changes, HOLDING)
+        stored = self.table.read_matching(changes)
         self.table.merge(sum_per_key(stored.unionByName(changes), HOLDING), label)
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
-        """Keep the distinct new rows. The long history is only filtered, never shuffled whole."""
-        suspects = with_keys_of(self.seen.read(), rows, ["trade_id"], null_safe=True)
+        """Keep the distinct new rows, comparing them only with stored rows of the same ids."""
+        suspects = self.seen.read_matching(rows, ["trade_id"], null_safe=True)
         earlier = suspects.select(rows.columns)
         return join_on(rows.distinct(), earlier, rows.columns, "left_anti", null_safe=True)
 
@@ -70,7 +70,8 @@ class SessionSink:
             (F.max("trade_timestamp") + micros_in(self.gap)).alias("latest"),
         )
         overlaps = F.greatest("session_start", "earliest") <= F.least("session_end", "latest")
-        touched = lookup(self.table.read(), reach, ["account_id"], "left_semi", where=overlaps)
+        stored = self.table.read_matching(trades, ["account_id"])
+        touched = lookup(stored, reach, ["account_id"], "left_semi", where=overlaps)
         sessions = join_bursts(bursts(trades, self.gap).unionByName(touched), self.gap)
         self.table.merge(sessions, label, deletes=touched)
 

@@ -8,7 +8,7 @@ from starledger.functions.nulls import all_present
 from starledger.maintenance.dimension_updates import VERSION_SCHEMA
 from starledger.operators.dimensions import effective_versions
 from starledger.operators.frames import latest_per_key
-from starledger.operators.joins import join_on, with_keys_of
+from starledger.operators.joins import join_on
 from starledger.plans.dimensions import account_dimension, security_dimension, with_valid_to_as_text
 from starledger.plans.facts import FACT_COLUMNS, FACT_SCHEMA, fact_table, with_fact_keys
 from starledger.quality.screening import TRADE_PRECEDENCE
@@ -35,7 +35,7 @@ class FactSink:
         best = latest_per_key(batch.where(has_id), ["trade_id"], ranking)
         challengers = with_fact_keys(best, self.dim_account, self.dim_security)
         arrived = batch.select(F.col("trade_id").alias("trade_bk"))
-        holders = with_keys_of(self.table.read(), arrived, self.table.keys).select(
+        holders = self.table.read_matching(arrived).select(
             "trade_bk", F.struct(*ranking).alias("stored_rank")
         )
         is_beaten = F.struct(*ranking) <= F.col("stored_rank")
@@ -54,7 +54,7 @@ class CustomerVersionSink:
         is_usable = all_present("customer_id", "valid_from")
         reject(batch.where(~is_usable), self.root, label)
         arrived = batch.where(is_usable).withColumnRenamed("customer_id", "customer_bk")
-        stored = with_keys_of(self.table.read(), arrived, self.table.keys).select(*arrived.columns)
+        stored = self.table.read_matching(arrived).select(*arrived.columns)
         versions = effective_versions(stored.union(arrived), "customer_bk", "customer_history_id")
         version_key = surrogate_key("customer_bk", "valid_from")
         self.table.merge(versions.withColumn("customer_sk", version_key), label)

@@ -9,7 +9,6 @@ from starledger.functions.dates import from_epoch_micros, micros_in, period_numb
 from starledger.functions.nulls import all_present
 from starledger.functions.trading import gross_value
 from starledger.operators.frames import sum_per_key, union_all
-from starledger.operators.joins import with_keys_of
 from starledger.quality.screening import row_faults, with_parents
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
@@ -58,7 +57,7 @@ class FailureCountSink:
 
     def _sightings(self, rows: DataFrame) -> DataFrame:
         """Count how often each arriving id has now been seen in its batch, and how often before."""
-        stored = with_keys_of(self.ids.read(), rows, ID_IN_BATCH)
+        stored = self.ids.read_matching(rows)
         arrived = rows.select(*ID_IN_BATCH, F.lit(1).alias("sightings"))
         stacked = union_all([stored.withColumn("earlier", F.col("sightings")), arrived])
         return sum_per_key(stacked, ID_IN_BATCH)

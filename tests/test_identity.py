@@ -3,7 +3,7 @@
 import random
 from datetime import date
 
-from starledger.customers.identity import duplicate_customer_matches, duplicate_registrations
+from starledger.customers.duplicates import duplicate_customer_matches, duplicate_registrations
 from starledger.operators.components import connected_components
 from starledger.operators.frames import literal_rows
 from tests.support import assert_same_rows, query, raw, rows_of
@@ -47,6 +47,8 @@ def test_duplicates_are_told_from_relatives_and_namesakes(spark):
         person(11, "Olve", "Rask", date(1980, 7, 3), email=" OLVE@mail.example"),
         person(20, "Luma", "Pell", date(1900, 1, 1), address="5 Oak Way"),
         person(21, "Luma", "Pell", address="5 Oak Way"),
+        person(22, "Jor", "Thal", address="8 Ash Close"),
+        person(23, None, "Thal", address="8 Ash Close"),
         person(30, None, "", email="adviser@mail.example"),
         person(31, "", None, email="adviser@mail.example"),
         person(32, "Nym", "Ester", email="adviser@mail.example"),
@@ -65,6 +67,8 @@ def test_duplicates_are_told_from_relatives_and_namesakes(spark):
             (11, 10, True, "similar_birth_date"),
             (20, 20, False, "missing_birth_date"),
             (21, 20, True, "missing_birth_date"),
+            (22, 22, False, "missing_first_name"),
+            (23, 22, True, "missing_first_name"),
         ],
     )
 

@@ -53,8 +53,8 @@ def test_an_extract_cannot_overwrite_its_source(spark, tmp_path):
     source_dir = write_tables(tmp_path / "with space", trades=[trade(1, None)])
     with pytest.raises(ValueError, match="would destroy"):
         extract_source_tables(spark, source_dir, source_dir)
-    with pytest.raises(ValueError, match="would destroy"):
-        replace_table(read_source(spark, source_dir, "trades"), str(tmp_path))
+    with pytest.raises(ValueError, match="not part of a table"):
+        replace_table(spark.range(1), source_dir)
     assert read_source(spark, source_dir, "trades").count() == 1
 
 
