@@ -21,7 +21,7 @@ SKETCH_BITS = 15
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 
-# The final merge of frequent-item summaries is one task, so their number is bounded.
+# Every scan task makes a summary, and a single task merges a group's, so their number is bounded.
 MAX_SUMMARIES = 8192
 
 
@@ -29,6 +29,7 @@ def monthly_account_sketches(trades: DataFrame) -> DataFrame:
     """Condense each month into its trade count and a mergeable sketch of its accounts."""
     return (
         trades_between(trades.where(all_present("account_id")))
+        .coalesce(MAX_SUMMARIES)
         .groupBy(month_start(F.col("trade_date")).alias("month_start"))
         .agg(
             F.count("*").alias("trade_count"),
@@ -61,6 +62,7 @@ def value_quantiles(trades: DataFrame, securities: DataFrame, percents: Sequence
     estimates = F.percentile_approx(gross_amount(), [p / 100 for p in percents], QUANTILE_ACCURACY)
     return (
         enrich(trades.where(has_value()), securities, "security_id", group)
+        .coalesce(MAX_SUMMARIES)
         .groupBy(group)
         .agg(F.count("*").alias("trade_count"), estimates.alias("estimate"))
         .withColumn("percent", F.lit(list(percents)))

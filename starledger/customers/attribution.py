@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.keys import surrogate_key
-from starledger.functions.nulls import all_present, differs
+from starledger.functions.nulls import differs
 from starledger.operators.dimensions import effective_versions
 from starledger.operators.incremental import merge_upsert
 from starledger.operators.joins import enrich, point_in_time_join, with_keys_of
@@ -31,12 +31,12 @@ def attribute_trades(trades: DataFrame, accounts: DataFrame, history: DataFrame)
     """Give every raw trade its owner, and the key, city and postcode of the owner's version."""
     staged = stage_trades(trades).select("trade_id", "trade_date", "account_id")
     owned = enrich(staged, accounts, "account_id", ["customer_id"], "left")
-    version_key = F.when(all_present("valid_from"), surrogate_key("customer_id", "valid_from"))
-    return with_version(owned, history, "city", "postcode").select(
+    keyed = history.withColumn("customer_sk", surrogate_key("customer_id", "valid_from"))
+    return with_version(owned, keyed, "customer_sk", "city", "postcode").select(
         F.col("trade_id").alias("trade_bk"),
         "trade_date",
         F.col("customer_id").alias("customer_bk"),
-        version_key.alias("customer_sk"),
+        "customer_sk",
         "valid_from",
         "city",
         "postcode",

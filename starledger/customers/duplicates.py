@@ -24,6 +24,7 @@ from starledger.functions.nulls import all_present, holds
 from starledger.functions.text import letters_and_digits, one_typo_keys
 from starledger.operators.components import connected_components, links_through
 from starledger.operators.joins import lookup, with_keys_of
+from starledger.operators.skew import measured
 from starledger.plans.dimensions import STATIC_DETAILS
 from starledger.runtime.scratch import materialize
 from starledger.sources.raw import read_sources
@@ -38,7 +39,7 @@ MIN_JOINING_AGE = 16
 
 def same_person_links(customers: DataFrame, history: DataFrame) -> DataFrame:
     """Link the registrations that look like one person, naming the ``rule`` behind each link."""
-    suspects = _suspects(customers, history)
+    suspects = measured(_suspects(customers, history))
     keyed = materialize(_similarity_keys(suspects).unionByName(_missing_field_keys(suspects)))
     links = links_through(keyed, "customer_id", ["rule", "agreed", "near"])
     return links.select("child", "parent", "rule").distinct()

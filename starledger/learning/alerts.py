@@ -51,21 +51,31 @@ def scored_days(trades: DataFrame, securities: DataFrame, rules: AlertRules) ->
         )
     )
     by_day = Window.partitionBy("account_id", "currency").orderBy("trade_date")
-    baseline = by_day.rowsBetween(-rules.baseline_days, -1)
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    baseline_days = F.least(F.row_number().over(by_day) - 1, F.lit(rules.baseline_days))
     log_value, count = F.log1p("gross_value"), F.col("trade_count")
+    moments = {"_value": log_value, "_value_2": log_value**2, "_count": count, "_count_2": count**2}
 
-    def deviations(measure: Column, min_spread: float) -> Column:
-        spread = F.greatest(F.stddev_pop(measure).over(baseline), F.lit(min_spread))
-        return (measure - F.avg(measure).over(baseline)) / spread
-
-    return days.withColumns(
-        {
-            "baseline_days": F.count("*").over(baseline),
-            "usual_value": F.expm1(F.avg(log_value).over(baseline)),
-            "value_score": deviations(log_value, rules.min_log_value_spread),
-            "count_score": deviations(count, rules.min_count_spread),
-        }
-    ).where(F.col("baseline_days") >= rules.min_baseline_days)
+    def mean(moment: str) -> Column:
+        # A sliding frame is added up anew for every row; the difference of running sums is not.
+        forgotten = F.coalesce(F.lag(moment, rules.baseline_days).over(by_day), F.lit(0))
+        return F.try_divide(F.col(moment) - forgotten, F.col("baseline_days"))
+
+    def deviations(moment: str, min_spread: float) -> Column:
+        variance = F.col(f"{moment}_2") - F.col(moment) ** 2
+        spread = F.sqrt(F.greatest(variance, F.lit(min_spread**2)))
+        return (moments[moment] - F.col(moment)) / spread
+
+    running_sums = {name: F.sum(moment).over(earlier_days) for name, moment in moments.items()}
+    return (
+        days.withColumns({"baseline_days": baseline_days, **running_sums})
+        .withColumns({name: mean(name) for name in moments})
+        .where(F.col("baseline_days") >= rules.min_baseline_days)
+        .withColumn("usual_value", F.expm1("_value"))
+        .withColumn("value_score", deviations("_value", rules.min_log_value_spread))
+        .withColumn("count_score", deviations("_count", rules.min_count_spread))
+        .drop(*moments)
+    )
 
 
 def alerts(

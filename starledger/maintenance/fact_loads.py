@@ -11,9 +11,10 @@ from starledger.maintenance.batches import Batch, current_source, in_batches
 from starledger.operators.frames import literal_rows
 from starledger.operators.incremental import newer_than
 from starledger.operators.joins import enrich
-from starledger.plans.facts import FactLoader, build_first_fact, fact_table
+from starledger.plans.facts import build_first_fact, fact_table, loader_with_new_dimensions
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
+from starledger.sources.loader import IncrementalLoader
 from starledger.sources.merge_table import Load
 from starledger.sources.raw import read_source, read_sources
 from starledger.sources.tables import replace_table
@@ -32,7 +33,7 @@ class LoggedFactLoader:
     it. Wherever a run stops, the fact and the log therefore agree.
     """
 
-    loader: FactLoader
+    loader: IncrementalLoader
     log_dir: str
 
     def load(self, batch: Batch) -> None:
@@ -44,7 +45,7 @@ class LoggedFactLoader:
         """Write a batch's fact rows and log entry without committing them."""
         mark = self.loader.mark()
         passing = newer_than(batch.rows, "trade_timestamp", mark)
-        incoming = self.loader.fact_rows(passing)
+        incoming = self.loader.transform(passing)
         replacing = passing.select(F.col("trade_id").alias("trade_bk"), F.lit(1).alias("replaced"))
         entry = (
             enrich(self.loader.table.read(), replacing, "trade_bk", ["replaced"], "left")
@@ -135,7 +136,7 @@ def fact_trades_full_refresh(
     trades, delta, accounts, securities = read_sources(
         spark, source_dir, "trades", "trades_delta", "accounts_next", "securities_next"
     )
-    loader = FactLoader.with_new_dimensions(root, accounts, securities)
+    loader = loader_with_new_dimensions(root, accounts, securities)
     loader.load(current_source(trades, delta), full_refresh=True)
     return loader.table.read()
 

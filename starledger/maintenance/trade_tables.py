@@ -13,7 +13,7 @@ from starledger.maintenance.batches import current_source, in_batches, raw_trade
 from starledger.operators.frames import sum_per_key, union_all
 from starledger.operators.joins import without_keys_of
 from starledger.runtime import files
-from starledger.runtime.scratch import output_folder
+from starledger.runtime.scratch import materialize, output_folder
 from starledger.sources.merge_table import MergeTable
 from starledger.sources.raw import read_sources
 from starledger.sources.schemas import TRADE_BATCHES, TRADES
@@ -34,10 +34,11 @@ def reload_period(table: MergeTable, source: DataFrame, first_day: date, last_da
     in_period = falls_between(F.col("trade_timestamp"), first_day, last_day)
     in_its_months = F.col("trade_month").between(first_day.replace(day=1), last_day)
     outgoing, incoming = table.read(in_its_months & in_period), source.where(in_period)
-    # Rows are deleted by id, so those outside the period that share one must be put back.
-    bystanders = table.read_matching(outgoing, null_safe=True).where(~holds(in_period))
-    kept = without_keys_of(bystanders, incoming, table.keys)
-    table.merge(incoming.unionByName(kept), deletes=outgoing)
+    # Incoming rows replace their own ids. The period's other ids are deleted wherever they occur,
+    # so rows outside it that share one are put back.
+    leaving = materialize(without_keys_of(outgoing.select(table.keys), incoming, table.keys))
+    bystanders = table.read_matching(leaving, null_safe=True).where(~holds(in_period))
+    table.merge(incoming.unionByName(bystanders), deletes=leaving)
 
 
 def monthly_totals(trades: DataFrame, sign: int = 1) -> DataFrame:

@@ -13,8 +13,10 @@ SALT = "_salt"
 # Salts land in tasks by hash, so several light ones even out better than a few heavy ones.
 SALTS_PER_SLICE = 4
 
-# A point-in-time join compares an event with at most this many versions.
-VERSIONS_COMPARED = 16
+# In a point-in-time join, the short versions of a key with many are looked up by period.
+MANY_VERSIONS = 16
+SHORT_VERSION_DAYS = 128
+PERIOD_DAYS = 16
 
 
 def join_on(
@@ -93,8 +95,9 @@ def point_in_time_join(events: DataFrame, versions: DataFrame, key: str, day: st
     """Give every event the version of its key in force on its ``day``, or nulls if none is.
 
     ``versions`` is a Type 2 dimension, with ``valid_from``, ``valid_to`` and ``is_current``.
-    Most keys have few versions and are joined on the key alone. The closed versions of the others
-    are joined on key and a short period, so no event is compared with a long history.
+    Most keys have few versions and are joined on the key alone. The short versions of the others
+    are repeated for the few periods that they touch and joined on key and period, so no event is
+    compared with a long history.
     """
 
     def in_force_on(column: str) -> Column:
@@ -102,12 +105,13 @@ def point_in_time_join(events: DataFrame, versions: DataFrame, key: str, day: st
         return (F.col("valid_from") <= F.col(column)) & has_not_ended
 
     def period_of(column: str) -> Column:
-        return F.floor(F.unix_date(column) / VERSIONS_COMPARED)
+        return F.floor(F.unix_date(column) / PERIOD_DAYS)
 
     details = [name for name in versions.columns if name != key]
-    has_many = F.count("*").over(Window.partitionBy(key)) > VERSIONS_COMPARED
+    has_many = F.count("*").over(Window.partitionBy(key)) > MANY_VERSIONS
+    is_short = ~F.col("is_current") & (F.datediff("valid_to", "valid_from") <= SHORT_VERSION_DAYS)
     ever_in_force = versions.where(in_force_on("valid_from"))
-    tiered = measured(ever_in_force.withColumn("_dense", has_many & ~F.col("is_current")))
+    tiered = measured(ever_in_force.withColumn("_dense", has_many & is_short))
     sparse = tiered.where(~F.col("_dense")).drop("_dense")
     periods = F.explode(F.sequence(period_of("valid_from"), period_of("valid_to")))
     dense = tiered.where("_dense").drop("_dense").withColumn("_period", periods)

@@ -1,18 +1,17 @@
 """The trade fact, and the incremental load that keeps it up to date."""
 
-from dataclasses import dataclass
-from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import date_key, month_start
-from starledger.operators.incremental import high_water_mark, newer_than
 from starledger.operators.joins import lookup
 from starledger.plans.dimensions import account_dimension, security_dimension
 from starledger.plans.staging import stage_trades
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
+from starledger.sources.loader import IncrementalLoader
 from starledger.sources.merge_table import MergeTable
 from starledger.sources.raw import read_sources
 from starledger.sources.tables import replace_tables
@@ -63,58 +62,30 @@ def fact_table(spark: SparkSession, root: str, schema: str = FACT_SCHEMA) -> Mer
     return MergeTable(spark, files.join(root, "fact_trades"), schema, ["trade_bk"], by_month)
 
 
-@dataclass(frozen=True)
-class FactLoader:
-    """Loads raw trades into a stored fact, with keys from the given dimensions."""
-
-    table: MergeTable
-    dim_account: DataFrame
-    dim_security: DataFrame
-
-    @classmethod
-    def with_new_dimensions(
-        cls, root: str, accounts: DataFrame, securities: DataFrame
-    ) -> "FactLoader":
-        """Rebuild the two dimensions under ``root`` and open the fact beside them."""
-        spark = accounts.sparkSession
-        dimensions = {
-            "dim_account": account_dimension(accounts),
-            "dim_security": security_dimension(securities),
-        }
-        return cls(fact_table(spark, root), **replace_tables(spark, dimensions, root))
-
-    def mark(self) -> int | None:
-        """Find the latest stored trade time in epoch microseconds, reading only recent months."""
-        return high_water_mark(self.table.read_last_partitions(), "trade_timestamp")
-
-    def fact_rows(self, trades: DataFrame) -> DataFrame:
-        """Build the fact rows for some raw trades."""
-        return trade_fact(trades, self.dim_account, self.dim_security)
-
-    def load(
-        self,
-        trades: DataFrame,
-        label: str = "",
-        *,
-        lookback: timedelta = timedelta(0),
-        full_refresh: bool = False,
-    ) -> None:
-        """Merge the trades later than the stored mark, less ``lookback``, on ``trade_bk``.
-
-        An absent fact, or ``full_refresh``, is built from all the trades instead. A load whose
-        ``label`` has finished before is skipped.
-        """
-        if full_refresh or not self.table.exists():
-            self.table.replace(self.fact_rows(trades), label)
-        elif label not in self.table.labels():
-            passing = newer_than(trades, "trade_timestamp", self.mark(), lookback)
-            self.table.merge(self.fact_rows(passing), label)
-
-
-def build_first_fact(spark: SparkSession, source_dir: str, root: str) -> FactLoader:
+def fact_loader(
+    table: MergeTable, dim_account: DataFrame, dim_security: DataFrame
+) -> IncrementalLoader:
+    """Make the loader that merges raw trades into a fact, with keys from the given dimensions."""
+    to_fact_rows = partial(trade_fact, dim_account=dim_account, dim_security=dim_security)
+    return IncrementalLoader(table, "trade_timestamp", to_fact_rows)
+
+
+def loader_with_new_dimensions(
+    root: str, accounts: DataFrame, securities: DataFrame
+) -> IncrementalLoader:
+    """Rebuild the two dimensions under ``root``, and make the loader of the fact beside them."""
+    spark = accounts.sparkSession
+    dimensions = {
+        "dim_account": account_dimension(accounts),
+        "dim_security": security_dimension(securities),
+    }
+    return fact_loader(fact_table(spark, root), **replace_tables(spark, dimensions, root))
+
+
+def build_first_fact(spark: SparkSession, source_dir: str, root: str) -> IncrementalLoader:
     """Store the dimensions and, unless that was done before, the fact of the first extract."""
     trades, *parents = read_sources(spark, source_dir, "trades", "accounts", "securities")
-    loader = FactLoader.with_new_dimensions(root, *parents)
+    loader = loader_with_new_dimensions(root, *parents)
     loader.load(trades, "initial")
     return loader
 

@@ -10,7 +10,7 @@ from starledger.functions.nulls import sum_or_zero
 from starledger.operators.dimensions import calendar
 from starledger.operators.frames import literal_rows, union_all
 from starledger.plans.dimensions import account_dimension, customer_dimension, security_dimension
-from starledger.plans.facts import FactLoader, fact_table, trade_fact
+from starledger.plans.facts import fact_loader, fact_table, trade_fact
 from starledger.plans.staging import register_views
 from starledger.runtime import files
 from starledger.runtime.scratch import materialize, output_folder
@@ -88,7 +88,7 @@ class Warehouse:
         sources = {table: conform(rows, table) for table, rows in sources.items()}
         views = register_views(sources)
         dimensions = replace_tables(self.spark, plan_dimensions(self.spark, sources), self.root)
-        loader = FactLoader(self.fact, dimensions["dim_account"], dimensions["dim_security"])
+        loader = fact_loader(self.fact, dimensions["dim_account"], dimensions["dim_security"])
         loader.load(sources["trades"], lookback=lookback, full_refresh=full_refresh)
         return {**views, **dimensions, "fact_trades": self.fact.read()}
 

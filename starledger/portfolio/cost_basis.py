@@ -4,13 +4,13 @@ Both methods are usually written as a loop over each holding's trades, which lea
 to a single task. Here they are restated as running sums and maxima, which can be split.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import date_from_epoch_micros
 from starledger.functions.money import money, value_in_cents
 from starledger.functions.nulls import nulls_last, sum_or_zero
-from starledger.functions.trading import gross_amount, is_buy, is_sell, signed_quantity, trade_cents
+from starledger.functions.trading import gross_amount, is_buy, is_sell, signed_quantity
 from starledger.operators.ordered import SplitWindow
 from starledger.portfolio.positions import HOLDING, priced_movements
 from starledger.sources.raw import read_source
@@ -19,9 +19,9 @@ from starledger.sources.raw import read_source
 def fifo_gains(trades: DataFrame) -> DataFrame:
     """Total each holding's sales per year against the cost of its oldest unused purchases.
 
-    Number a holding's units in the order bought. Sales use them up in that order, so all sales so
-    far cost as much as the first ``disposed`` units. Sorting purchases and sales along that
-    numbering puts each sale right after the purchase that it stops in, and no join is needed.
+    Number a holding's units in the order bought. Every purchase brings a range of those numbers,
+    and every sale uses one up. With all ranges sorted by their start, each overlap of a sale and a
+    purchase shows up at the later of the two, so no join is needed.
     """
     return _trade_order().apply(priced_movements(trades), _yearly_gains)
 
@@ -59,14 +59,13 @@ def _trade_order() -> SplitWindow:
 def _unit_ledger(movements: DataFrame) -> DataFrame:
     """Add to each movement the running totals of its holding, which never goes short.
 
-    The totals include the row: units ``bought`` and the cents ``spent`` on them, units
-    ``disposed`` of and units ``held``. ``matched`` is the part of a sale that the holding covers.
+    The totals include the row: units ``bought``, ``disposed`` of and ``held``. ``matched`` is the
+    part of a sale that the holding covers.
     """
     window = _trade_order()
     ledger = window.running_sum(
         movements,
         bought=F.when(is_buy(), F.col("quantity")).otherwise(0),
-        spent=F.when(is_buy(), trade_cents()).otherwise(0),
         net=signed_quantity(),
     )
     # The units sold without cover so far equal the furthest that sales ever ran ahead of purchases.
@@ -84,27 +83,33 @@ def _unit_ledger(movements: DataFrame) -> DataFrame:
 
 
 def _yearly_gains(movements: DataFrame) -> DataFrame:
-    quantity, position = F.col("quantity"), F.col("position")
-    ledger = _unit_ledger(movements).withColumn(
-        "position", F.when(is_buy(), F.col("bought") - quantity).otherwise(F.col("disposed"))
+    quantity, matched, year = F.col("quantity"), F.col("matched"), F.col("year")
+    start = F.when(is_buy(), F.col("bought") - quantity).otherwise(F.col("disposed") - matched)
+    ranges = _unit_ledger(movements).withColumns(
+        {"start": start, "year": F.year(date_from_epoch_micros(F.col("trade_timestamp")))}
     )
-    along_units = SplitWindow(HOLDING, [position, F.col("trade_type")])
-    lot = F.when(is_buy(), F.struct("bought", "spent", "price"))
-    sales = along_units.running_max(along_units.adopt(ledger), lot=lot).where(is_sell())
-    unused_in_lot = value_in_cents(F.col("lot.bought") - position, F.col("lot.price"))
-
-    year = F.year(date_from_epoch_micros(F.col("trade_timestamp"))).alias("year")
-    yearly = sales.groupBy(*HOLDING, year).agg(
-        F.sum("matched").alias("matched_units"),
-        F.sum(quantity - F.col("matched")).alias("unmatched_units"),
-        F.sum(value_in_cents(F.col("matched"), F.col("price"))).alias("proceeds"),
-        F.coalesce(F.max(F.col("lot.spent") - unused_in_lot), F.lit(0)).alias("cost_so_far"),
+    by_start = SplitWindow(HOLDING, [F.col("start"), F.col("trade_type")])
+    ranges = by_start.running_max(
+        by_start.adopt(ranges),
+        purchase=F.when(is_buy(), F.struct("bought", "price")),
+        sale_end=F.when(is_sell(), F.col("disposed")),
+        sale_year=F.when(is_sell(), year),
+    )
+    sale_end = F.when(is_sell(), F.col("disposed")).otherwise(F.col("sale_end"))
+    overlap = F.least("purchase.bought", sale_end) - F.col("start")
+    proceeds = F.sum(value_in_cents(matched, F.col("price")))
+    cost = sum_or_zero(value_in_cents(overlap, F.col("purchase.price")))
+    return (
+        ranges.where(is_sell() | (F.col("start") < F.col("sale_end")))
+        .groupBy(*HOLDING, F.when(is_sell(), year).otherwise(F.col("sale_year")).alias("year"))
+        .agg(
+            F.sum(matched).alias("matched_units"),
+            F.sum(quantity - matched).alias("unmatched_units"),
+            money(proceeds).alias("proceeds"),
+            money(cost).alias("cost"),
+            money(proceeds - cost).alias("gain"),
+        )
     )
-    by_year = Window.partitionBy(HOLDING).orderBy("year")
-    proceeds = F.col("proceeds")
-    cost = F.col("cost_so_far") - F.lag("cost_so_far", default=0).over(by_year)
-    amounts = {"proceeds": money(proceeds), "cost": money(cost), "gain": money(proceeds - cost)}
-    return yearly.withColumns(amounts).drop("cost_so_far")
 
 
 def _final_pools(movements: DataFrame) -> DataFrame:

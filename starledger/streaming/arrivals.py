@@ -13,6 +13,9 @@ from starledger.sources.tables import replace_table
 # A backlog is worked off in micro-batches of at most this size.
 MAX_BATCH_BYTES = 256 * 1024**3
 
+# Spark would otherwise ignore a file that arrives a week older than the newest one seen.
+MAX_FILE_AGE = "36500d"
+
 Sink = Callable[[DataFrame, str], None]
 
 
@@ -25,6 +28,7 @@ def read_arrivals(spark: SparkSession, source_dir: str, *tables: str) -> DataFra
     return (
         spark.readStream.schema(SCHEMAS[tables[-1]])
         .option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(files.join(source_dir, f"{{{locations}}}"))
     )
 

@@ -15,7 +15,7 @@ from starledger.maintenance.late_keys import REPAIRABLE_FACT_SCHEMA, repair_fact
 from starledger.maintenance.trade_tables import MonthlyTotals, monthly_totals, reload_period
 from starledger.operators.incremental import newer_than
 from starledger.plans.dimensions import account_dimension, security_dimension
-from starledger.plans.facts import FactLoader, fact_table
+from starledger.plans.facts import fact_loader, fact_table
 from starledger.sources.schemas import TRADES
 from tests.support import assert_same_rows, expected, micros, query, raw, trade
 
@@ -41,9 +41,9 @@ def trades(spark):
 def loader(spark, tmp_path, trades):
     dim_account = account_dimension(raw(spark, "accounts", [(10,)]))
     dim_security = security_dimension(raw(spark, "securities", [(1,)]))
-    fact_loader = FactLoader(fact_table(spark, tmp_path), dim_account, dim_security)
-    fact_loader.load(trades(STORED))
-    return fact_loader
+    loaded = fact_loader(fact_table(spark, tmp_path), dim_account, dim_security)
+    loaded.load(trades(STORED))
+    return loaded
 
 
 def prices(loader):

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starledger.learning.alerts import alerts, unusual_trading_alerts
+from starledger.learning.alerts import AlertRules, alerts, scored_days, unusual_trading_alerts
 from starledger.learning.closure import account_closure_scores, account_profiles, score_out_of_fold
 from starledger.learning.recommendations import PRIOR_PEERS, security_recommendations
 from starledger.learning.segments import SHARES, account_segments
@@ -124,6 +124,24 @@ def test_recommendations_equal_scoring_every_candidate(any_scale, awkward_dir):
     assert len({(row.account_id, row.security_id) for row in suggested}) == len(suggested)
 
 
+def test_day_scores_equal_a_sliding_window_over_earlier_days(spark, awkward_dir):
+    sliding = """
+        SELECT account_id, currency, make_timestamp(trade_timestamp)::DATE AS day, count(*) AS n,
+               (n - avg(n) OVER earlier) / greatest(stddev_pop(n) OVER earlier, 1)
+        FROM trades LEFT JOIN (SELECT DISTINCT * FROM securities) USING (security_id)
+        WHERE account_id + security_id IS NOT NULL AND year(day) BETWEEN 2020 AND 2027
+          AND trade_type IN ('BUY', 'SELL') AND quantity > 0 AND price > 0
+        GROUP BY account_id, currency, day
+        WINDOW earlier AS (PARTITION BY account_id, currency ORDER BY day
+                           ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+        QUALIFY count(*) OVER earlier >= 2
+    """
+    rules = AlertRules(baseline_days=7, min_baseline_days=2)
+    scored = scored_days(*read_sources(spark, awkward_dir, "trades", "securities"), rules)
+    columns = ["account_id", "currency", "trade_date", "trade_count", "count_score"]
+    assert_same_rows(scored.select(columns), query(awkward_dir, sliding))
+
+
 def test_alerts_find_the_planted_days_only(spark):
     habit = [str(date(2024, 1, 1) + timedelta(weeks=week)) for week in range(12)]
     last_days = {

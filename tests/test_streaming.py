@@ -1,5 +1,6 @@
 """Streams reach the batch result whatever the arrival order, batching and restarts."""
 
+import os
 import random
 
 import pytest
@@ -75,10 +76,11 @@ def test_a_late_trade_joins_two_stored_sessions(spark, tmp_path):
         assert [row.trade_count for row in sessions.orderBy("session_start").collect()] == sizes
 
 
-def test_a_running_stream_takes_files_as_they_arrive(at_scale, awkward, awkward_dir, tmp_path):
+def test_a_running_stream_takes_arriving_files_of_any_age(at_scale, awkward, awkward_dir, tmp_path):
     feed, root = awkward["customer_history"], str(tmp_path / "out")
     write_file(tmp_path / "customer_history" / "first.parquet", "customer_history", feed[::2])
     write_file(tmp_path / "second.parquet", "customer_history", feed[1::2])
+    os.utime(tmp_path / "second.parquet", (1, 1))
     sink = CustomerVersionSink(at_scale, root)
     rows = arrivals.read_arrivals(at_scale, str(tmp_path), "customer_history")
     running = arrivals.start(rows, sink, root, every="100 milliseconds")
