@@ -13,7 +13,7 @@ from starledger.customers import attribution, duplicates, history, households
 from starledger.learning import alerts, closure, forecast, recommendations, segments
 from starledger.maintenance import dimension_updates, drift, fact_loads, late_keys, trade_tables
 from starledger.plans import dimensions, end_to_end, facts, staging, warehouse
-from starledger.portfolio import cost_basis, positions, valuation
+from starledger.portfolio import allowances, cost_basis, positions, valuation
 from starledger.quality import history_checks, mart_tests, screening, source_audit
 from starledger.sources import catalog, extract, landing, raw
 from starledger.streaming import accounts, marts, monitoring
@@ -41,6 +41,7 @@ _ALL_JOBS = (
     dimension_updates.extract_changes,
     drift.trades_after_mark,
     drift.skipped_trades,
+    drift.lookback_recovery,
     drift.reconcile_loaded_trades,
     fact_loads.fact_trades_incremental,
     fact_loads.fact_trades_lookback,
@@ -94,6 +95,7 @@ _ALL_JOBS = (
     star.trade_summary,
     star.stored_trade_summary,
     star.trade_details_export,
+    allowances.isa_allowance_usage,
     cost_basis.fifo_realised_gains,
     cost_basis.average_cost_basis,
     positions.account_positions,

@@ -1,12 +1,15 @@
 """What loading by a strict high-water mark takes in, and what it silently leaves out."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import from_epoch_micros
+from starledger.functions.dates import from_epoch_micros, micros_in
 from starledger.functions.nulls import holds, sum_or_zero
 from starledger.maintenance.batches import current_source, raw_trade_month
-from starledger.operators.frames import literal_rows, union_all
+from starledger.operators.frames import aggregate_into_rows, literal_rows, union_all
 from starledger.operators.incremental import high_water_mark, newer_than
 from starledger.operators.joins import lookup, with_keys_of, without_keys_of
 from starledger.plans.staging import stage_trades
@@ -18,7 +21,10 @@ FIRST_EXTRACT = -(2**32)
 
 
 def with_marks(trades: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add to each batch row the ``mark`` it meets: the latest time delivered before its batch."""
+    """Add to each batch row the ``mark`` it meets: the latest time delivered before its batch.
+
+    One time per batch is collected to work the marks out.
+    """
     latest_per_batch = delta.groupBy("batch_no").agg(F.max("trade_timestamp")).collect()
     mark, marks = high_water_mark(trades, "trade_timestamp"), []
     for batch_no, latest in sorted(latest_per_batch):
@@ -111,6 +117,28 @@ def skipped_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     return classify_skipped(*read_sources(spark, source_dir, "trades", "trades_delta"))
 
 
+def lookback_recovery(
+    spark: SparkSession, source_dir: str, hours: Sequence[int] = (1, 24, 72, 168, 720, 8760)
+) -> DataFrame:
+    """Weigh up lookbacks: how many lost rows each reaches, and how many resends it loads again.
+
+    Lags are measured from the marks of strict loading. Rows without a time stay lost.
+    """
+    skipped = classify_skipped(*read_sources(spark, source_dir, "trades", "trades_delta"))
+    is_lost = F.col("kind") != "resent"
+
+    def outcome(lookback_hours: int) -> dict[str, Column]:
+        is_reached = holds(F.col("lag_micros") < micros_in(timedelta(hours=lookback_hours)))
+        return {
+            "lookback_hours": F.lit(lookback_hours),
+            "recovered_rows": F.count_if(is_lost & is_reached),
+            "still_lost_rows": F.count_if(is_lost & ~is_reached),
+            "resent_rows": F.count_if(~is_lost & is_reached),
+        }
+
+    return aggregate_into_rows(skipped, map(outcome, hours))
+
+
 def reconcile_loaded_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure per month how far incremental loads have drifted, to choose periods to backfill."""
     return monthly_drift(*read_sources(spark, source_dir, "trades", "trades_delta"))

@@ -3,12 +3,12 @@
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.dates import from_epoch_micros
 from starledger.maintenance.batches import Batch, current_source, in_batches
-from starledger.operators.frames import literal_rows
+from starledger.operators.frames import literal_rows, union_all
 from starledger.operators.incremental import newer_than
 from starledger.operators.joins import enrich
 from starledger.plans.facts import build_first_fact, fact_table, loader_with_new_dimensions
@@ -46,18 +46,11 @@ class LoggedFactLoader:
         mark = self.loader.mark()
         passing = newer_than(batch.rows, "trade_timestamp", mark)
         incoming = self.loader.transform(passing)
-        replacing = passing.select(F.col("trade_id").alias("trade_bk"), F.lit(1).alias("replaced"))
-        entry = (
-            enrich(self.loader.table.read(), replacing, "trade_bk", ["replaced"], "left")
-            .agg(F.count("*").alias("before"), F.count("replaced").alias("replaced_rows"))
-            .select(
-                F.lit(batch.number).alias("batch_no"),
-                from_epoch_micros(F.lit(mark).cast("long")).alias("mark"),
-                _count(batch.rows).alias("source_rows"),
-                _count(passing).alias("passed_rows"),
-                "replaced_rows",
-                (F.col("before") - F.col("replaced_rows") + _count(incoming)).alias("stored_rows"),
-            )
+        effect = _count_effect(self.loader.table.read(), batch.rows, passing, incoming)
+        entry = effect.select(
+            F.lit(batch.number).alias("batch_no"),
+            from_epoch_micros(F.lit(mark).cast("long")).alias("mark"),
+            "*",
         )
         replace_table(entry, files.join(self.log_dir, batch.label))
         return self.loader.table.prepare_merge(incoming, batch.label)
@@ -141,5 +134,21 @@ def fact_trades_full_refresh(
     return loader.table.read()
 
 
-def _count(rows: DataFrame) -> Column:
-    return rows.agg(F.count("*")).scalar()
+def _count_effect(
+    stored: DataFrame, source: DataFrame, passing: DataFrame, incoming: DataFrame
+) -> DataFrame:
+    """Count, in one aggregate, a batch's rows and what merging them does to the stored fact."""
+    replacing = passing.select(F.col("trade_id").alias("trade_bk"), F.lit(1).alias("replaced"))
+    matched = enrich(stored.select("trade_bk"), replacing, "trade_bk", ["replaced"], "left")
+    tallies = [
+        source.select(F.lit(1).alias("source")),
+        passing.select(F.lit(1).alias("passed")),
+        incoming.select(F.lit(1).alias("written")),
+        matched.select(F.lit(1).alias("written"), "replaced"),
+    ]
+    return union_all(tallies).agg(
+        F.count("source").alias("source_rows"),
+        F.count("passed").alias("passed_rows"),
+        F.count("replaced").alias("replaced_rows"),
+        (F.count("written") - F.count("replaced")).alias("stored_rows"),
+    )

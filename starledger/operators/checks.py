@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.nulls import sum_or_zero
-from starledger.operators.frames import union_all
+from starledger.operators.frames import aggregate_into_rows, union_all
 from starledger.operators.joins import enrich
 
 Tables = Mapping[str, DataFrame]
@@ -188,12 +188,12 @@ def _described(check: ColumnCheck) -> list[Column]:
 def _add_up(rows: DataFrame, checks: Sequence[Check], failures: Sequence[Column]) -> DataFrame:
     counted = rows.select(*(count.alias(f"check_{n}") for n, count in enumerate(failures)))
     results = [
-        F.struct(
-            F.lit(check.model).alias("model"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.test).alias("test"),
-            sum_or_zero(name).alias("failures"),
-        )
+        {
+            "model": F.lit(check.model),
+            "column_name": F.lit(check.column),
+            "test": F.lit(check.test),
+            "failures": sum_or_zero(name),
+        }
         for check, name in zip(checks, counted.columns)
     ]
-    return counted.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    return aggregate_into_rows(counted, results)

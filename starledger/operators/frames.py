@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,6 +35,12 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def aggregate_into_rows(rows: DataFrame, results: Iterable[Mapping[str, Column]]) -> DataFrame:
+    """Compute several result rows of named aggregates in one scan, even over no input rows."""
+    records = [F.struct(*(value.alias(name) for name, value in row.items())) for row in results]
+    return rows.agg(F.array(*records).alias("results")).select(F.inline("results"))
+
+
 def sum_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add up all other columns per key, as when stored totals are stacked with their changes."""
     measures = [name for name in rows.columns if name not in keys]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starledger.functions import dates
 from starledger.functions.trading import gross_amount
-from starledger.operators.frames import union_all
+from starledger.operators.frames import aggregate_into_rows, union_all
 from starledger.sources.raw import conform, read_extract, read_source
 
 
@@ -64,16 +64,16 @@ def describe_views(views: Mapping[str, DataFrame]) -> DataFrame:
 
     def describe(name: str, view: DataFrame) -> DataFrame:
         columns = [
-            F.struct(
-                F.lit(name).alias("view_name"),
-                F.lit(column).alias("column_name"),
-                F.lit(number).alias("column_no"),
-                F.count("*").alias("row_count"),
-                (F.count("*") - F.count(column)).alias("null_count"),
-            )
+            {
+                "view_name": F.lit(name),
+                "column_name": F.lit(column),
+                "column_no": F.lit(number),
+                "row_count": F.count("*"),
+                "null_count": F.count("*") - F.count(column),
+            }
             for number, column in enumerate(view.columns, start=1)
         ]
-        return view.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        return aggregate_into_rows(view, columns)
 
     return union_all(describe(name, view) for name, view in views.items())
 

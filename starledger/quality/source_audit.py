@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.nulls import all_of, holds
-from starledger.operators.frames import literal_rows, union_all
+from starledger.operators.frames import aggregate_into_rows, literal_rows, union_all
 from starledger.operators.joins import lookup
 from starledger.sources.raw import read_extract, read_sources
 
@@ -20,15 +20,10 @@ def score_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     A rule is true for a good row, false for a bad one and null where it does not apply.
     """
     scores = [
-        F.struct(
-            F.lit(name).alias("rule"),
-            F.count(rule).alias("checked"),
-            F.count_if(~rule).alias("failures"),
-        )
+        {"rule": F.lit(name), "checked": F.count(rule), "failures": F.count_if(~rule)}
         for name, rule in rules.items()
     ]
-    scored = rows.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
-    return scored.withColumn("passed", F.col("failures") == 0)
+    return aggregate_into_rows(rows, scores).withColumn("passed", F.col("failures") == 0)
 
 
 def consistency_report(
