@@ -102,12 +102,14 @@ class SplitWindow:
 
     def _cut(self, rows: DataFrame) -> DataFrame:
         """Number ranges of similar size along the keys and the order."""
+        count = slice_count(rows.sparkSession)
         # The input partition is the last sort key, so a run of identical rows can be cut too.
-        ranges = rows.withColumn(BLOCK, F.spark_partition_id()).repartitionByRange(
-            slice_count(rows.sparkSession), *self.keys, *self.order, BLOCK
-        )
+        tagged = rows.withColumn(BLOCK, F.spark_partition_id())
+        ranges = tagged.repartitionByRange(count, *self.keys, *self.order, BLOCK)
         # Range boundaries differ between evaluations; writing the blocks down fixes them.
-        return materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
+        blocks = materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
+        # Without a fixed count, blocks that compress well would be coalesced into one task again.
+        return blocks.repartition(count, *self.keys, BLOCK)
 
     def _carry_in(
         self, rows: DataFrame, summaries: Sequence[Column], carries: Sequence[Column]

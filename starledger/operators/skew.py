@@ -28,8 +28,8 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def measured(rows: DataFrame) -> DataFrame:
-    """Write out rows that may be large, so that their true size is known and reuse is free."""
-    return rows if is_small(rows) else materialize(rows)
+    """Write out computed rows that may be large, so that their size is known and reuse is free."""
+    return rows if is_small(rows) or _is_plain_scan(rows) else materialize(rows)
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -72,3 +72,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     needs = counts.select("bucket", F.ceil(share * total_slices).alias("slices"))
     return HotKeys(bucket, dict(needs.where(F.col("slices") > 1).collect()))
+
+
+def _is_plain_scan(rows: DataFrame) -> bool:
+    """Tell whether a DataFrame has exactly the rows of a stored table, whose size is no guess."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    source = plan.child() if plan.nodeName() == "Project" else plan
+    return source.nodeName() == "LogicalRelation"

@@ -85,11 +85,13 @@ class Warehouse:
         First and later runs are the same call. Every step can be repeated, so a run that stopped
         is simply started again. Returns all ten models by name.
         """
-        sources = {table: conform(rows, table) for table, rows in sources.items()}
         views = register_views(sources)
-        dimensions = replace_tables(self.spark, plan_dimensions(self.spark, sources), self.root)
+        staged = {table: views[f"stg_{table}"] for table in sources}
+        dimensions = replace_tables(self.spark, plan_dimensions(self.spark, staged), self.root)
+        # The loader stages the trades itself, after the mark has filtered them at the scan.
         loader = fact_loader(self.fact, dimensions["dim_account"], dimensions["dim_security"])
-        loader.load(sources["trades"], lookback=lookback, full_refresh=full_refresh)
+        trades = conform(sources["trades"], "trades")
+        loader.load(trades, lookback=lookback, full_refresh=full_refresh)
         return {**views, **dimensions, "fact_trades": self.fact.read()}
 
     def marts(self) -> dict[str, DataFrame]:

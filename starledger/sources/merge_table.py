@@ -40,18 +40,18 @@ class Load(NamedTuple):
 
     number: int
     kind: str
-    label: str
+    label: str = ""
 
     @classmethod
     def from_name(cls, name: str) -> "Load":
         """Read a load back from the name of its folder or marker."""
-        number, kind, label = name.split("-", 2)
-        return cls(int(number), kind, label)
+        number, *kind_and_label = name.split("-", 2)
+        return cls(int(number), *kind_and_label)
 
     @property
     def name(self) -> str:
         """The name of the load's folder and marker."""
-        return f"{self.number:08d}-{self.kind}-{self.label}"
+        return "-".join(filter(None, [f"{self.number:08d}", self.kind, self.label]))
 
 
 class MergeTable:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starledger.operators.frames import literal_rows
 from starledger.operators.joins import join_on, lookup
 from starledger.operators.ordered import BLOCK, SplitWindow, lower_median
-from starledger.operators.skew import find_hot_keys
+from starledger.operators.skew import estimated_bytes, find_hot_keys, measured
+from starledger.sources.raw import read_source
 from tests.support import assert_same_rows, large_scale_session, physical_plan
 
 ROWS = 6000
@@ -54,6 +55,13 @@ def test_small_tables_are_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_only_computed_tables_are_written_out_to_be_measured(at_scale, small_dir):
+    trades = read_source(at_scale, small_dir, "trades")
+    assert measured(trades.select("account_id")).inputFiles() == trades.inputFiles()
+    securities = trades.select("security_id").distinct()
+    assert estimated_bytes(measured(securities)) < estimated_bytes(securities) / 5
+
+
 def test_lookup_refuses_joins_that_salting_would_change(spark):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed(spark), skewed(spark), ["key"], "full")
