@@ -10,6 +10,7 @@ from starledger.functions.nulls import names_that_hold
 from starledger.functions.trading import gross_value, is_sell, trade_cents
 from starledger.operators.dimensions import changed_versions
 from starledger.operators.joins import enrich, point_in_time_join
+from starledger.operators.skew import measured
 from starledger.plans.dimensions import VALIDITY
 from starledger.plans.staging import trades_between
 from starledger.portfolio.positions import priced_movements
@@ -50,31 +51,17 @@ def scored_days(trades: DataFrame, securities: DataFrame, rules: AlertRules) ->
             money(F.sum(F.when(is_sell(), trade_cents()))).alias("sold_value"),
         )
     )
-    by_day = Window.partitionBy("account_id", "currency").orderBy("trade_date")
-    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    baseline_days = F.least(F.row_number().over(by_day) - 1, F.lit(rules.baseline_days))
-    log_value, count = F.log1p("gross_value"), F.col("trade_count")
-    moments = {"_value": log_value, "_value_2": log_value**2, "_count": count, "_count_2": count**2}
-
-    def mean(moment: str) -> Column:
-        # A sliding frame is added up anew for every row; the difference of running sums is not.
-        forgotten = F.coalesce(F.lag(moment, rules.baseline_days).over(by_day), F.lit(0))
-        return F.try_divide(F.col(moment) - forgotten, F.col("baseline_days"))
-
-    def deviations(moment: str, min_spread: float) -> Column:
-        variance = F.col(f"{moment}_2") - F.col(moment) ** 2
-        spread = F.sqrt(F.greatest(variance, F.lit(min_spread**2)))
-        return (moments[moment] - F.col(moment)) / spread
-
-    running_sums = {name: F.sum(moment).over(earlier_days) for name, moment in moments.items()}
+    measures = days.withColumn("log_value", F.log1p("gross_value"))
     return (
-        days.withColumns({"baseline_days": baseline_days, **running_sums})
-        .withColumns({name: mean(name) for name in moments})
+        _with_baselines(measures, ["log_value", "trade_count"], rules.baseline_days)
         .where(F.col("baseline_days") >= rules.min_baseline_days)
-        .withColumn("usual_value", F.expm1("_value"))
-        .withColumn("value_score", deviations("_value", rules.min_log_value_spread))
-        .withColumn("count_score", deviations("_count", rules.min_count_spread))
-        .drop(*moments)
+        .select(
+            *days.columns,
+            "baseline_days",
+            F.expm1("mean_log_value").alias("usual_value"),
+            _deviations("log_value", rules.min_log_value_spread).alias("value_score"),
+            _deviations("trade_count", rules.min_count_spread).alias("count_score"),
+        )
     )
 
 
@@ -89,7 +76,7 @@ def alerts(
     value_score, is_burst = F.col("value_score"), F.col("count_score") >= rules.count_limit
     lowest_limit = min(rules.value_limit, rules.value_limit_after_change)
     notable = scored_days(trades, securities, rules).where((value_score >= lowest_limit) | is_burst)
-    owned = enrich(notable, accounts, "account_id", ["customer_id"], "left")
+    owned = enrich(measured(notable), accounts, "account_id", ["customer_id"], "left")
 
     tidied = history.withColumns({name: F.lower(F.trim(name)) for name in CONTACT_DETAILS})
     versions = changed_versions(tidied, "customer_id", "customer_history_id", CONTACT_DETAILS)
@@ -117,3 +104,31 @@ def unusual_trading_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     tables = "trades", "accounts", "securities", "customer_history"
     return alerts(*read_sources(spark, source_dir, *tables))
+
+
+def _with_baselines(days: DataFrame, measures: list[str], length: int) -> DataFrame:
+    """Add each measure's mean and mean square over up to ``length`` earlier active days.
+
+    Spark adds a sliding frame up anew for every row, so two running sums are subtracted instead.
+    """
+    by_day = Window.partitionBy("account_id", "currency").orderBy("trade_date")
+    earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    sums = {
+        f"{moment}_{measure}": F.sum(F.pow(measure, power)).over(earlier_days)
+        for measure in measures
+        for moment, power in (("mean", 1), ("mean_square", 2))
+    }
+    count = F.least(F.row_number().over(by_day) - 1, F.lit(length))
+
+    def mean(total: str) -> Column:
+        forgotten = F.coalesce(F.lag(total, length).over(by_day), F.lit(0))
+        return F.try_divide(F.col(total) - forgotten, "baseline_days")
+
+    summed = days.withColumns({"baseline_days": count, **sums})
+    return summed.withColumns({name: mean(name) for name in sums})
+
+
+def _deviations(measure: str, min_spread: float) -> Column:
+    mean = F.col(f"mean_{measure}")
+    variance = F.greatest(F.col(f"mean_square_{measure}") - mean**2, F.lit(min_spread**2))
+    return (F.col(measure) - mean) / F.sqrt(variance)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starledger.functions.keys import surrogate_key
 from starledger.functions.nulls import all_present
 from starledger.operators.frames import union_all
-from starledger.operators.joins import enrich, without_keys_of
+from starledger.operators.joins import enrich
 from starledger.plans.dimensions import account_dimension, security_dimension
 from starledger.plans.facts import FACT_SCHEMA, fact_table, with_fact_keys
 from starledger.plans.staging import stage_trades
@@ -60,7 +60,7 @@ def awaited_members(trades: DataFrame, accounts: DataFrame, securities: DataFram
                 F.max("trade_date").alias("last_trade_date"),
             )
         )
-        return without_keys_of(used, parents, [source_id]).select(
+        return used.join(parents.select(source_id).distinct(), source_id, "left_anti").select(
             F.lit(f"dim_{entity}").alias("model"),
             F.col(source_id).alias("business_key"),
             surrogate_key(source_id).alias("surrogate_key"),

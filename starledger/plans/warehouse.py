@@ -94,17 +94,22 @@ class Warehouse:
         loader.load(trades, lookback=lookback, full_refresh=full_refresh)
         return {**views, **dimensions, "fact_trades": self.fact.read()}
 
+    def is_built(self) -> bool:
+        """Tell whether all five marts are stored."""
+        return self.fact.exists() and set(DIMENSIONS) <= set(files.names_in(self.spark, self.root))
+
     def marts(self) -> dict[str, DataFrame]:
         """Read the stored marts by name."""
-        if not self.fact.exists():
+        if not self.is_built():
             raise FileNotFoundError(f"No finished warehouse build at {self.root}")
-        read = self.spark.read.parquet
-        dimensions = {name: read(files.join(self.root, name)) for name in DIMENSIONS}
+        dimensions = {
+            name: self.spark.read.parquet(files.join(self.root, name)) for name in DIMENSIONS
+        }
         return {**dimensions, "fact_trades": self.fact.read()}
 
     def marts_or_build(self, source_dir: str) -> dict[str, DataFrame]:
         """Read the stored marts, building them from ``source_dir`` first if there are none."""
-        if self.fact.exists():
+        if self.is_built():
             return self.marts()
         models = self.build(read_extract(self.spark, source_dir))
         return {name: models[name] for name in ROW_KEYS}

@@ -30,7 +30,9 @@ def allocation(trades: DataFrame, accounts: DataFrame, securities: DataFrame) ->
         .groupBy(HOLDING)
         .agg(F.sum(signed_quantity()).alias("units"), last_quote())
     )
-    holdings = materialize(enrich(per_holding, accounts, "account_id", ["customer_id"]))
+    # However busy, an account is down to one row per security, so a plain join is safe.
+    owners = accounts.select("account_id", "customer_id").distinct()
+    holdings = materialize(per_holding.join(owners, "account_id"))
     prices = holdings.groupBy("security_id").agg(F.max("quote")["price"].alias("price"))
     held = holdings.where(all_present("customer_id") & (F.col("units") > 0))
     priced = lookup(held, prices, ["security_id"], "inner")

@@ -30,9 +30,10 @@ from starledger.runtime import files
 
 SNAPSHOT, MERGE = "snapshot", "merge"
 
-# A table is compacted once it has this many merges, or they reach this share of its snapshot.
-MAX_MERGES = 32
+# A table is compacted once its merges reach this share of its snapshot, or are too many to list
+# quickly. Either way, the rewrite adds little to the cost of each merge.
 MAX_MERGED_SHARE = 0.5
+MAX_MERGES = 1000
 
 
 class Load(NamedTuple):
@@ -103,14 +104,20 @@ class MergeTable:
     def read_last_partitions(self) -> DataFrame:
         """Give current rows that include all of the greatest partition, skipping older ones.
 
-        Every row of the newest load is current, so no partition before its greatest is needed.
+        Any current row shows that earlier partitions are not needed, and the newest load that
+        still has one shows it most cheaply.
         """
-        if not (self.partition_by and self.exists()):
+        if not self.partition_by:
             return self.read()
-        newest, column = self._live()[-1], next(iter(self.partition_by))
-        rows = self._scan_snapshot(newest) if newest.kind == SNAPSHOT else self._scan([newest])
-        floor = rows.where(~F.col("_deleted")).agg(F.max(column)).first()[0]
-        return self.read(None if floor is None else F.col(column) >= floor)
+        partition = F.col(next(iter(self.partition_by)))
+        for age, load in enumerate(reversed(self._live())):
+            written = self._scan_snapshot(load) if load.kind == SNAPSHOT else self._scan([load])
+            floor = written.agg(F.max(partition)).first()[0]
+            if floor is not None:
+                recent = self.read(partition >= floor)
+                if age == 0 or not recent.isEmpty():
+                    return recent
+        return self.read()
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole content of the table."""

@@ -1,6 +1,7 @@
 """Whole runs, through the library and through the command line."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -59,11 +60,13 @@ def test_a_warehouse_through_several_runs(spark, tmp_path, capsys):
     assert "00000001-snapshot" in capsys.readouterr().out
 
 
-def test_jobs_are_listed_with_their_purpose(capsys):
+def test_jobs_are_listed_and_documented_with_their_purpose(capsys):
     assert command("jobs") == cli.SUCCESS
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(JOBS)
-    assert all(line.endswith(".") for line in lines)
+    documented = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    for name, purpose in (line.split(maxsplit=1) for line in lines):
+        assert f"[`{name}`]" in documented and f"| {purpose} |" in documented
 
 
 def test_a_job_stores_its_tables_and_saves_its_result(spark, awkward_dir, tmp_path):

@@ -95,11 +95,15 @@ def test_failed_and_uncommitted_writes_change_nothing(spark, table, rows):
     assert_same_rows(reopened.read(), [*FIRST_ROWS[2:], (1, 99)])
 
 
-def test_last_partitions_hold_the_greatest_value_after_it_is_lowered(table, rows):
+def test_last_partitions_follow_corrections_deletes_and_empty_merges(table, rows):
     table.merge(rows((5, 95)))
+    table.merge(rows())
     assert_same_rows(table.read_last_partitions(), [(5, 95)])
     table.merge(rows((5, 25)))
     assert_same_rows(table.read_last_partitions(), [(2, 20), (5, 25), (None, 30)])
+    table.merge(rows((6, 80)))
+    table.merge(rows((6, None)), deletes=rows((None, 0)))
+    assert_same_rows(table.read_last_partitions(), [(2, 20), (5, 25)])
 
 
 def test_random_merges_equal_a_list_through_compactions(table, rows, monkeypatch):
