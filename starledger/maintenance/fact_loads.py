@@ -73,7 +73,7 @@ def fact_trades_incremental(
 ) -> DataFrame:
     """Build the fact, then merge from each batch only the trades later than the stored mark.
 
-    A load costs as much as its batch, not as much as the fact. In exchange, late trades and
+    A load reads only the new trades and rewrites none of the old. In exchange, late trades and
     corrections that keep their time are skipped; ``skipped_trades`` lists them.
     """
     loader = build_first_fact(spark, source_dir, output_folder(spark, out_dir))

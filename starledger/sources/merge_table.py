@@ -3,13 +3,14 @@
 Parquet cannot be updated in place, and corrections are scattered over years of history, so
 rewriting the partitions they touch would rewrite most of the table for every batch. The table is
 therefore a full snapshot plus the batches merged since, each an ordinary Spark write to a folder
-of its own. Reading leaves out the rows whose key comes again in a later batch, and compaction
-writes that result as the next snapshot::
+of its own. Reading leaves out the rows whose key a later batch has retired, and compaction writes
+that result as the next snapshot::
 
     fact_trades/
-        00000001-snapshot-initial/trade_month=2024-03-01/...
-        00000002-merge-batch-1/...
-        _committed/         one empty marker per finished load
+        00000001-snapshot-initial/rows/trade_month=2024-03-01/...
+        00000002-merge-batch-1/rows/...
+        00000002-merge-batch-1/retired/...      keys whose earlier rows no longer count
+        _committed/                             one empty marker per finished load
 
 A load counts once its marker exists. Nothing is overwritten or deleted, so readers are never
 disturbed. There must be one writer at a time.
@@ -23,9 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions.nulls import all_present
-from starledger.operators.frames import literal_rows, union_all
+from starledger.operators.frames import literal_rows
 from starledger.operators.joins import join_on, with_keys_of
-from starledger.operators.skew import estimated_bytes
+from starledger.operators.skew import estimated_bytes, is_small
 from starledger.runtime import files
 
 SNAPSHOT, MERGE = "snapshot", "merge"
@@ -78,8 +79,11 @@ class MergeTable:
         self.partition_by = dict(partition_by or {})
         self.match_nulls = match_nulls
         self._empty = literal_rows(spark, [], schema)
-        self._typed_columns = [F.col(f.name).cast(f.dataType) for f in self._empty.schema]
-        self._stored_schema = self._as_stored(self._empty, 0).schema
+        self._typed = {f.name: F.col(f.name).cast(f.dataType) for f in self._empty.schema}
+        self._empty_parts = {
+            "rows": self._as_stored(self._empty, 0),
+            "retired": self._as_retired(self._empty, 0),
+        }
         self._listed_snapshot: tuple[Load, DataFrame] | None = None
 
     def exists(self) -> bool:
@@ -137,9 +141,11 @@ class MergeTable:
         self, rows: DataFrame, label: str = "", deletes: DataFrame | None = None
     ) -> Load:
         """Write the files of a merge, which stay invisible until it is committed."""
-        if not self.exists():
-            return self._write(SNAPSHOT, label, rows)
-        return self._write(MERGE, label, rows, deletes)
+        load = self._write(MERGE if self.exists() else SNAPSHOT, label, rows)
+        if load.kind == MERGE and self.keys:
+            retired = self._as_retired(self._keys_to_retire(load, deletes), load.number)
+            retired.distinct().write.parquet(self._folder(load, "retired"))
+        return load
 
     def commit(self, load: Load) -> None:
         """Make a written load count, and compact the table if its merges have piled up."""
@@ -165,55 +171,52 @@ class MergeTable:
         if not self.exists():
             return self._empty
         snapshot, *merges = self._live()
-        if merges:
-            changes = self._scan(merges)
-            stored = self._scan_snapshot(snapshot).unionByName(changes)
-            rows = self._without_retired(narrow(stored), changes)
-        else:
-            rows = narrow(self._scan_snapshot(snapshot))
+        rows = narrow(self._scan_snapshot(snapshot).unionByName(self._scan(merges)))
+        if merges and self.keys:
+            # Spark broadcasts the retired keys while their files are small. Beyond that, both
+            # sides are plain shuffles, whose skewed partitions adaptive execution splits.
+            retired, is_older = self._scan(merges, "retired"), F.col("_load") < F.col("_retired_by")
+            rows = join_on(rows, retired, self.keys, "left_anti", where=is_older, null_safe=True)
         return rows.select(self._empty.columns)
 
-    def _without_retired(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """Leave out the deletion markers, and the rows whose key a later load has too."""
-        if not self.keys:
-            return rows
-        # One row per key and load bounds the matches of a key. It also leaves the join two plain
-        # shuffles, whose skewed partitions adaptive execution can split.
-        retired = (
-            changes.where(all_present(*self.keys) | F.col("_deleted") | self.match_nulls)
-            .select(*self.keys, F.col("_load").alias("_retired_by"))
-            .distinct()
-        )
-        is_older = F.col("_load") < F.col("_retired_by")
-        present = rows.where(~F.col("_deleted"))
-        return join_on(present, retired, self.keys, "left_anti", where=is_older, null_safe=True)
-
-    def _write(
-        self, kind: str, label: str, rows: DataFrame, deletes: DataFrame | None = None
-    ) -> Load:
+    def _keys_to_retire(self, load: Load, deletes: DataFrame | None) -> DataFrame:
+        """Give a merge's keys, or only those already stored if all would be too many to broadcast.
+
+        That costs one pass over the stored keys, and spares every reader a join with new ones.
+        """
+        merged = self._scan([load]).where(all_present(*self.keys) | self.match_nulls)
+        keys = merged.select(self.keys)
+        if deletes is not None:
+            keys = keys.union(deletes.select(self.keys))
+        snapshot, *merges = self._live()
+        if is_small(keys.union(self._scan(merges, "retired").select(self.keys))):
+            return keys
+        stored = self._scan_snapshot(snapshot).unionByName(self._scan(merges))
+        return with_keys_of(stored.select(self.keys), keys, self.keys, null_safe=True)
+
+    def _write(self, kind: str, label: str, rows: DataFrame) -> Load:
         if not re.fullmatch(r"[\w.-]*", label):
             raise ValueError(f"The label {label!r} cannot be part of a folder name")
         load = Load(max((load.number for load in self._started()), default=0) + 1, kind, label)
-        stored = self._as_stored(rows, load.number, deletes)
+        stored = self._as_stored(rows, load.number)
         # Rebalancing splits a heavy partition over many tasks and packs light ones together.
         # Merges are not partitioned: they would leave a tiny file in every partition.
         partitions = list(self.partition_by) if kind == SNAPSHOT else []
         if partitions or kind == MERGE:
             stored = stored.hint("rebalance", *partitions)
-        stored.write.partitionBy(*partitions).parquet(self._folder(load))
+        stored.write.partitionBy(*partitions).parquet(self._folder(load, "rows"))
         return load
 
-    def _as_stored(
-        self, rows: DataFrame, number: int, deletes: DataFrame | None = None
-    ) -> DataFrame:
-        typed = rows.select(self._typed_columns)
-        parts = [typed.withColumns({**self.partition_by, "_deleted": F.lit(False)})]
-        if deletes is not None:
-            parts.append(deletes.select(*self.keys, F.lit(True).alias("_deleted")).distinct())
-        return union_all(parts).withColumn("_load", F.lit(number))
+    def _as_stored(self, rows: DataFrame, number: int) -> DataFrame:
+        typed = rows.select(*self._typed.values())
+        return typed.withColumns({**self.partition_by, "_load": F.lit(number)})
+
+    def _as_retired(self, rows: DataFrame, number: int) -> DataFrame:
+        return rows.select(*map(self._typed.get, self.keys), F.lit(number).alias("_retired_by"))
 
-    def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(*map(self._folder, loads))
+    def _scan(self, loads: Sequence[Load], part: str = "rows") -> DataFrame:
+        empty, folders = self._empty_parts[part], [self._folder(load, part) for load in loads]
+        return self.spark.read.schema(empty.schema).parquet(*folders) if loads else empty
 
     def _scan_snapshot(self, snapshot: Load) -> DataFrame:
         """Scan a snapshot, listing its many files only once."""
@@ -236,5 +239,5 @@ class MergeTable:
         names = files.names_in(self.spark, folder)
         return [Load.from_name(name) for name in names if name[0].isdigit()]
 
-    def _folder(self, load: Load) -> str:
-        return files.join(self.path, load.name)
+    def _folder(self, load: Load, *part: str) -> str:
+        return files.join(self.path, load.name, *part)

@@ -75,7 +75,8 @@ def test_a_label_cannot_leave_the_table_folder(table, rows):
 def test_a_merge_leaves_earlier_files_and_readers_alone(table, rows):
     files_before, reader = data_files(table.path), table.read()
     table.merge(rows((1, 99)))
-    assert len(data_files(table.path) ^ files_before) == 1
+    written = data_files(table.path) ^ files_before
+    assert sorted(file.parent.name for file in written) == ["retired", "rows"]
     table.replace(rows())
     assert table.read().isEmpty()
     assert_same_rows(reader, FIRST_ROWS)
@@ -121,6 +122,16 @@ def test_random_merges_equal_a_list_through_compactions(table, rows, monkeypatch
     assert not any(name in file for name in expired for file in table.read().inputFiles())
 
 
+def test_a_large_merge_of_new_keys_leaves_reading_free_of_shuffles(spark, table):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    stored = open_table(session, table.path)
+    stored.merge(session.range(2, 20_000).withColumn("value", F.lit(0)))
+    current = stored.read()
+    assert "hashpartitioning" not in physical_plan(current)
+    assert_same_rows(current, [(1, 10), (1, 11), (None, 30), *((n, 0) for n in range(2, 20_000))])
+
+
 def test_reading_splits_a_hot_key_when_merges_are_too_large_to_broadcast(spark, table):
     session = large_scale_session(spark)
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
