@@ -4,6 +4,8 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -167,14 +169,16 @@ def failing_rows(tables: Tables, model: str, checks: Iterable[RowCheck]) -> Data
 
     The rows gain the ``model``, ``column_name`` and ``value`` that failed.
     """
-    rows, failures = tables[model], []
-    for check in checks:
-        if check.model == model:
-            name = f"_fails_{len(failures)}"
-            rows = check.flag(rows, tables, name)
-            failures.append(F.when(F.col(name), F.struct(*_described(check))))
-    failing = rows.where(F.coalesce(*failures).isNotNull())
-    return failing.select(*tables[model].columns, F.inline(F.array_compact(F.array(*failures))))
+    flags = {f"_fails_{n}": check for n, check in enumerate(checks) if check.model == model}
+    rows = tables[model]
+    for name, check in flags.items():
+        rows = check.flag(rows, tables, name)
+    failures = [F.when(F.col(name), F.struct(*_described(check))) for name, check in flags.items()]
+    return (
+        rows.where(reduce(or_, map(F.col, flags)))
+        .select(*tables[model].columns, F.inline(F.array(*failures)))
+        .where(F.col("column_name").isNotNull())
+    )
 
 
 def _described(check: ColumnCheck) -> list[Column]:

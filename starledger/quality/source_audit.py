@@ -1,7 +1,7 @@
 """Audits of a raw extract, for what the tests on the marts cannot see."""
 
-from collections import defaultdict
 from collections.abc import Mapping
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,16 +58,20 @@ def consistency_report(
 
 def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Profile every column of several tables exactly, from one shared count per value."""
-    names = ["table_name", "column_name"]
+    # Columns of one table and type get consecutive numbers, and are read in one scan.
+    columns = sorted(
+        (table, data_type, name) for table in tables for name, data_type in tables[table].dtypes
+    )
     cells = union_all(
-        _cells(rows).withColumn("table_name", F.lit(table)) for table, rows in tables.items()
+        _cells(tables[table], data_type, first_number=columns.index(next(group)))
+        for (table, data_type), group in groupby(columns, key=lambda column: column[:2])
     )
-    is_null = all_of(F.col(name).isNull() for name in cells.columns if name not in names)
+    is_null = all_of(F.col(name).isNull() for name in cells.columns if name != "column_no")
     count, text = F.col("count"), F.col("as_string")
     measures = (
         cells.groupBy(cells.columns)
         .count()
-        .groupBy(names)
+        .groupBy("column_no")
         .agg(
             F.sum(count).alias("row_count"),
             F.sum(F.when(is_null, count)).alias("null_count"),
@@ -78,13 +82,13 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
         )
     )
     # Starting from the list of columns keeps empty tables in the profile.
-    columns = [(table, *column) for table, rows in tables.items() for column in rows.dtypes]
+    schema = "column_no int, table_name string, data_type string, column_name string"
     return (
-        literal_rows(spark, columns, "table_name string, column_name string, data_type string")
-        .join(measures, names, "left")
+        literal_rows(spark, [(number, *column) for number, column in enumerate(columns)], schema)
+        .join(measures, "column_no", "left")
         .fillna(0, ["row_count", "null_count", "distinct_count", "top_count", "blank_count"])
         .withColumn("blank_count", F.when(F.col("data_type") == "string", F.col("blank_count")))
-        .drop("data_type")
+        .drop("column_no", "data_type")
     )
 
 
@@ -99,13 +103,12 @@ def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile_columns(spark, read_extract(spark, source_dir))
 
 
-def _cells(rows: DataFrame) -> DataFrame:
-    """List a table's cells with a value column per type, so that numbers need not become text."""
-    by_type = defaultdict(list)
-    for name, data_type in rows.dtypes:
-        by_type[data_type].append(name)
-    cells = union_all(
-        rows.unpivot([], columns, "column_name", f"as_{data_type}")
-        for data_type, columns in by_type.items()
+def _cells(rows: DataFrame, data_type: str, first_number: int) -> DataFrame:
+    """List the cells of one type under their own value column, so numbers need not become text."""
+    names = sorted(name for name, its_type in rows.dtypes if its_type == data_type)
+    values = {"as_string": F.lit(None).cast("string"), f"as_{data_type}": F.col("col")}
+    return (
+        rows.select(F.posexplode(F.array(*names)))
+        .withColumns({"column_no": F.col("pos") + first_number, **values})
+        .drop("pos", "col")
     )
-    return cells if "string" in by_type else cells.withColumn("as_string", F.lit(None))
