@@ -92,7 +92,7 @@ def security_recommendations(
 ) -> DataFrame:
     """Suggest five securities that each account is likely to buy next.
 
-    Only purchases before ``cutoff`` are learned from, so later ones can judge the suggestions.
+    Only purchases before ``cutoff`` are learned from, so later ones can test the suggestions.
     """
     trades, securities = read_sources(spark, source_dir, "trades", "securities")
     return recommend(purchases_before(trades, securities, cutoff), places)

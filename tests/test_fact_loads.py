@@ -9,6 +9,7 @@ from starledger.maintenance.dimension_updates import dim_customer_incremental
 from starledger.maintenance.fact_loads import (
     LoggedFactLoader,
     fact_load_resume,
+    fact_trades_full_refresh,
     fact_trades_incremental,
 )
 from starledger.maintenance.late_keys import REPAIRABLE_FACT_SCHEMA, repair_fact_keys
@@ -143,3 +144,9 @@ def test_applying_feed_rows_twice_changes_nothing(spark, awkward_dir, tmp_path):
     for _ in range(2):
         versions = dim_customer_incremental(spark, awkward_dir, tmp_path)
     assert_same_rows(versions, expected(dim_customer_incremental, awkward_dir))
+
+
+def test_a_full_refresh_keeps_no_earlier_rows(spark, loader, trades, awkward_dir, tmp_path):
+    loader.load(trades(ARRIVING))
+    refreshed = fact_trades_full_refresh(spark, awkward_dir, tmp_path)
+    assert_same_rows(refreshed, expected(fact_trades_full_refresh, awkward_dir))

@@ -1,4 +1,4 @@
-"""Learned models, judged on held-out data and on small cases with a known answer."""
+"""Learned models, tested on held-out data and on small cases with a known answer."""
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta

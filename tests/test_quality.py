@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from starledger.operators.checks import CustomCheck, NotNull, Relationship
 from starledger.plans.warehouse import plan_marts
 from starledger.quality.mart_tests import check_marts
+from starledger.quality.screening import quarantine_trades
 from tests.clean import CLEAN_SOURCE
 from tests.support import assert_same_rows, raw, trade
 
@@ -54,3 +55,11 @@ def test_violations_of_a_row_check_are_rows_of_its_model(spark):
     marts = marts_with(spark, trade(7, "2028-01-01"), trade(8, None))
     orphans = Relationship("fact_trades", "date_sk", "dim_date", "date_sk").violations(marts)
     assert_same_rows(orphans, marts["fact_trades"].where("trade_bk = 7"))
+
+
+def test_clean_and_quarantined_trades_add_up_to_the_input(at_scale, awkward, awkward_dir, tmp_path):
+    for _ in range(2):
+        quarantined = quarantine_trades(at_scale, awkward_dir, tmp_path)
+    clean = at_scale.read.parquet(str(tmp_path / "clean_trades"))
+    assert not clean.isEmpty()
+    assert_same_rows(clean.union(quarantined.drop("reasons")), awkward["trades"])

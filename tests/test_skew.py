@@ -5,6 +5,7 @@ import statistics
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starledger.operators.frames import literal_rows
@@ -103,6 +104,25 @@ def test_split_window_cuts_even_a_run_of_identical_rows(at_scale):
     assert max(largest_groups) < ROWS / 12
 
 
+def test_salts_and_blocks_stay_the_same_when_shuffle_output_is_lost(spark):
+    session = large_scale_session(spark)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    window = SplitWindow(["key"], [F.col("id")])
+    numbered = window.apply(skewed(session), lambda part: window.running_sum(part, n=F.lit(1)))
+    joined = lookup(numbered, session.range(600).toDF("key"), ["key"])
+    environment = spark.sparkContext._jsc.sc().env()
+
+    def rows_with_losses():
+        """Fetch partition after partition, forgetting all shuffle output now and then."""
+        for count, row in enumerate(joined.toLocalIterator()):
+            if count % 1500 == 0:
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            yield row
+
+    place = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    assert_same_rows(rows_with_losses(), skewed(session).withColumn("n", place))
+
+
 def test_lower_median(any_scale):
     rng = random.Random(2)
     groups = {0: [rng.randrange(900) for _ in range(1000)], 1: [5], 2: [9, 1], 3: [4, 4, 8, 8]}
