@@ -79,7 +79,10 @@ def overview(
 
 
 def cohort_retention(customers: DataFrame, accounts: DataFrame, trades: DataFrame) -> DataFrame:
-    """Count, for each month of joining, the customers who trade in each later month."""
+    """Count, for each month of joining, the customers who trade in each later month.
+
+    Before the join, a customer's trades shrink to a set of months, of which the calendar has 96.
+    """
     members = customers.where(all_present("joined_date")).select(
         "customer_id", month_start(F.col("joined_date")).alias("cohort_month")
     )

@@ -12,21 +12,24 @@ from starledger.operators.dimensions import calendar
 from starledger.operators.joins import enrich
 from starledger.plans.dimensions import account_dimension, security_dimension
 from starledger.plans.staging import trades_between
-from starledger.plans.warehouse import Warehouse
+from starledger.plans.warehouse import BUSINESS_KEYS, FACT_DIMENSIONS, ROW_KEYS, Warehouse
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
 from starledger.sources.raw import read_sources
 from starledger.sources.tables import replace_table
 
-SURROGATE_KEYS = {"dim_account": "account_sk", "dim_security": "security_sk", "dim_date": "date_sk"}
-BUSINESS_KEYS = {"dim_account": "account_bk", "dim_security": "security_bk", "dim_date": "date_sk"}
-
 SUMMARY_ATTRIBUTES = ("year", "quarter", "account_type", "asset_class", "currency")
 EXPORTED_MEASURES = ("trade_bk", "trade_timestamp", "trade_type", "quantity", "gross_amount")
 EXPORTED_ATTRIBUTES = (
-    *("customer_bk", "account_type"),
-    *("ticker", "sector", "currency"),
-    *("year", "quarter", "day_name", "is_weekend"),
+    "customer_bk",
+    "account_type",
+    "ticker",
+    "sector",
+    "currency",
+    "year",
+    "quarter",
+    "day_name",
+    "is_weekend",
 )
 
 
@@ -35,7 +38,7 @@ def join_star(marts: Mapping[str, DataFrame], attributes: Sequence[str]) -> Data
 
     Trades that lack any of the three dimension rows drop out.
     """
-    return _join_dimensions(marts["fact_trades"], marts, SURROGATE_KEYS, attributes)
+    return _join_dimensions(marts["fact_trades"], marts, ROW_KEYS, attributes)
 
 
 def join_star_from_sources(
@@ -111,8 +114,8 @@ def _join_dimensions(
     keys: Mapping[str, str],
     attributes: Sequence[str],
 ) -> DataFrame:
-    for name, key in keys.items():
+    for name in FACT_DIMENSIONS:
         dimension = dimensions[name]
         wanted = [c for c in dimension.columns if c in attributes and c not in fact.columns]
-        fact = enrich(fact, dimension, key, wanted)
+        fact = enrich(fact, dimension, keys[name], wanted)
     return fact

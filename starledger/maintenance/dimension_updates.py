@@ -42,9 +42,10 @@ def upsert_members(table: MergeTable, members: DataFrame) -> DataFrame:
         members.join(stored, table.keys, "left").withColumn("outcome", outcome).drop("stored")
     )
     table.merge(compared.where(F.col("outcome") != "unchanged"))
-    outcomes = compared.select(*table.keys, "outcome")
-    return table.read().join(outcomes, table.keys, "left").select(
-        *members.columns, F.coalesce("outcome", F.lit("retained")).alias("outcome")
+    return (
+        table.read()
+        .join(compared.select(*table.keys, "outcome"), table.keys, "left")
+        .select(*members.columns, F.coalesce("outcome", F.lit("retained")).alias("outcome"))
     )
 
 

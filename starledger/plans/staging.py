@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.functions import dates
@@ -17,8 +17,7 @@ def stage_trades(trades: DataFrame) -> DataFrame:
 
     The raw time may be epoch microseconds or a timestamp.
     """
-    raw_type = trades.schema["trade_timestamp"].dataType
-    micros = dates.to_epoch_micros(F.col("trade_timestamp"), raw_type)
+    micros = _raw_micros(trades)
     return trades.select(
         *(name for name in trades.columns if name != "trade_timestamp"),
         gross_amount().alias("gross_amount"),
@@ -41,9 +40,8 @@ def trades_between(
 
     The period is tested on the raw time, before decoding, so that the scan can skip files.
     """
-    raw_type = trades.schema["trade_timestamp"].dataType
-    micros = dates.to_epoch_micros(F.col("trade_timestamp"), raw_type)
-    return stage_trades(trades.where(dates.falls_between(micros, first_day, last_day)))
+    in_period = dates.falls_between(_raw_micros(trades), first_day, last_day)
+    return stage_trades(trades.where(in_period))
 
 
 def register_view(table: str, raw: DataFrame) -> DataFrame:
@@ -106,3 +104,8 @@ def stg_securities(spark: SparkSession, source_dir: str) -> DataFrame:
 def stg_trades(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register and return the staging view of trades, with their time, date and gross amount."""
     return register_view("trades", read_source(spark, source_dir, "trades"))
+
+
+def _raw_micros(trades: DataFrame) -> Column:
+    raw_type = trades.schema["trade_timestamp"].dataType
+    return dates.to_epoch_micros(F.col("trade_timestamp"), raw_type)

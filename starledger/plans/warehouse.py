@@ -17,7 +17,8 @@ from starledger.runtime.scratch import materialize, output_folder
 from starledger.sources.raw import conform, read_extract, read_later_extract
 from starledger.sources.tables import replace_tables
 
-DIMENSIONS = ("dim_account", "dim_security", "dim_customer", "dim_date")
+FACT_DIMENSIONS = ("dim_account", "dim_security", "dim_date")
+DIMENSIONS = (*FACT_DIMENSIONS, "dim_customer")
 
 # Per mart: the column that should identify a row, and the id that the source knows it by.
 ROW_KEYS = {

@@ -20,13 +20,19 @@ from starledger.operators.checks import (
 from starledger.operators.frames import union_all
 from starledger.operators.joins import lookup
 from starledger.plans.dimensions import account_dimension, security_dimension
-from starledger.plans.warehouse import ROW_KEYS, Warehouse, plan_marts, plan_trade_marts
+from starledger.plans.warehouse import (
+    FACT_DIMENSIONS,
+    ROW_KEYS,
+    Warehouse,
+    plan_marts,
+    plan_trade_marts,
+)
 from starledger.runtime.scratch import output_folder
 from starledger.sources.raw import read_extract, read_sources
 from starledger.sources.schemas import ACCOUNT_STATUSES, ACCOUNT_TYPES, TRADE_TYPES
 
 # The dimension that each of the fact's keys points at.
-FACT_PARENTS = {"account_sk": "dim_account", "security_sk": "dim_security", "date_sk": "dim_date"}
+FACT_PARENTS = {ROW_KEYS[dimension]: dimension for dimension in FACT_DIMENSIONS}
 
 
 def early_trades(marts: Tables) -> DataFrame:
