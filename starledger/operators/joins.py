@@ -52,7 +52,7 @@ def lookup(
     """Join ``rows`` to ``table`` without sending all rows of a hot key to one task.
 
     The result is that of a plain join; ``how`` is inner, left, left_semi or left_anti. A table
-    within the session's broadcast limit is broadcast, and ``rows`` is not shuffled at all.
+    that passes the size check is broadcast, and ``rows`` is not shuffled at all.
     Estimates overstate filters and aggregates, so a table that seems too large is written out
     and measured. If it really is too large, the hot keys of ``rows`` are salted.
     """

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from starledger.runtime.scratch import materialize
 
+# Tables up to this many bytes are small, even where automatic broadcasts are turned off.
+SMALL_BYTES_SETTING, DEFAULT_SMALL_BYTES = "spark.starledger.smallTableBytes", 10 * 1024**2
+
 # A key is hot when it holds more than one slice of its table. There are as many slices as
 # shuffle partitions, within these limits.
 MIN_SLICES, MAX_SLICES = 16, 8192
@@ -22,9 +25,16 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Tell whether a DataFrame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Tell whether a DataFrame is within this library's size limit or Spark's broadcast limit."""
+    spark = rows.sparkSession
+    own_limit = int(spark.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
+    broadcast_limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= max(own_limit, broadcast_limit)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a DataFrame for broadcast only if its size allows that."""
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starledger.functions.nulls import all_present
 from starledger.operators.frames import literal_rows
 from starledger.operators.joins import join_on, with_keys_of
-from starledger.operators.skew import estimated_bytes, is_small
+from starledger.operators.skew import broadcast_if_small, estimated_bytes, is_small
 from starledger.runtime import files
 
 SNAPSHOT, MERGE = "snapshot", "merge"
@@ -173,9 +173,10 @@ class MergeTable:
         snapshot, *merges = self._live()
         rows = narrow(self._scan_snapshot(snapshot).unionByName(self._scan(merges)))
         if merges and self.keys:
-            # Spark broadcasts the retired keys while their files are small. Beyond that, both
-            # sides are plain shuffles, whose skewed partitions adaptive execution splits.
-            retired, is_older = self._scan(merges, "retired"), F.col("_load") < F.col("_retired_by")
+            # If the retired keys are too many to broadcast, both sides are plain shuffles, whose
+            # skewed partitions adaptive execution splits.
+            retired = broadcast_if_small(self._scan(merges, "retired"))
+            is_older = F.col("_load") < F.col("_retired_by")
             rows = join_on(rows, retired, self.keys, "left_anti", where=is_older, null_safe=True)
         return rows.select(self._empty.columns)
 

@@ -9,6 +9,7 @@ from starledger.functions.dates import from_epoch_micros, micros_in, period_numb
 from starledger.functions.nulls import all_present
 from starledger.functions.trading import gross_value
 from starledger.operators.frames import sum_per_key, union_all
+from starledger.operators.skew import broadcast_if_small
 from starledger.quality.screening import row_faults, with_parents
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
@@ -84,7 +85,7 @@ def hourly_volume(trades: DataFrame, securities: DataFrame) -> DataFrame:
     currencies = securities.select("security_id", "currency").distinct()
     totals = (
         trades.where(all_present("trade_timestamp"))
-        .join(currencies, "security_id", "left")
+        .join(broadcast_if_small(currencies), "security_id", "left")
         .groupBy(period_number(F.col("trade_timestamp"), HOUR).alias("hour"), "currency")
         .agg(F.count("*").alias("trade_count"), gross_value().alias("gross_value"))
     )

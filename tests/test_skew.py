@@ -51,8 +51,11 @@ def test_salted_lookup_spreads_a_hot_key_over_tasks(spark):
     assert per_task.agg(F.max("count")).first()[0] < ROWS / 8
 
 
-def test_small_tables_are_broadcast(spark):
-    plan = physical_plan(lookup(skewed(spark), spark.range(600).toDF("key"), ["key"]))
+@pytest.mark.parametrize("automatic_limit", ["10m", "-1"])
+def test_small_tables_are_broadcast(spark, automatic_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", automatic_limit)
+    plan = physical_plan(lookup(skewed(session), session.range(600).toDF("key"), ["key"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
