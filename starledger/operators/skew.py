@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from starledger.runtime.scratch import materialize
 
-# Tables up to this many bytes are small, even where automatic broadcasts are turned off.
-SMALL_BYTES_SETTING, DEFAULT_SMALL_BYTES = "spark.starledger.smallTableBytes", 10 * 1024**2
+# Once decoded, a small table may take this many times Spark's broadcast limit, which is on files.
+MAX_EXPANSION = 6
 
 # A key is hot when it holds more than one slice of its table. There are as many slices as
 # shuffle partitions, within these limits.
@@ -18,6 +20,8 @@ MIN_SLICES, MAX_SLICES = 16, 8192
 # Keys are counted in hash buckets. With this many per slice, few ordinary keys share a hot one's.
 BUCKETS_PER_SLICE = 64
 
+_decoded_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Read the optimizer's size for a DataFrame; for a table, that is the size of its files."""
@@ -25,11 +29,16 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Tell whether a DataFrame is within this library's size limit or Spark's broadcast limit."""
-    spark = rows.sparkSession
-    own_limit = int(spark.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
-    broadcast_limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= max(own_limit, broadcast_limit)
+    """Tell whether a DataFrame is within Spark's broadcast limit, both as stored and as decoded.
+
+    Millions of copies compress to almost nothing, so rows that look small are measured by a job.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if estimated_bytes(rows) > limit:
+        return False
+    if rows not in _decoded_sizes:
+        _decoded_sizes[rows] = _decoded_bytes(rows)
+    return _decoded_sizes[rows] <= MAX_EXPANSION * limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -84,6 +93,27 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(bucket, dict(needs.where(F.col("slices") > 1).collect()))
 
 
+def _decoded_bytes(rows: DataFrame) -> int:
+    row = _value_bytes(F.struct("*"), rows.schema)
+    return rows.select(row.alias("bytes")).agg(F.sum("bytes")).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    """Count eight bytes for a value, and whatever it holds beyond them."""
+    zero = F.lit(0).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        held = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        held = sum((_value_bytes(value[field.name], field.dataType) for field in kind), zero)
+    elif isinstance(kind, ArrayType):
+        held = F.aggregate(value, zero, lambda n, item: n + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        held = F.octet_length(value.cast("string"))
+    else:
+        return F.lit(8)
+    return F.coalesce(held, zero) + 8
+
+
 def _is_plain_scan(rows: DataFrame) -> bool:
     """Tell whether a DataFrame has exactly the rows of a stored table, whose size is no guess."""
     plan = rows._jdf.queryExecution().optimizedPlan()

@@ -11,7 +11,6 @@ import pyarrow.parquet as pq
 
 from starledger.crosscheck import crosscheck_sql
 from starledger.operators.frames import literal_rows
-from starledger.operators.skew import SMALL_BYTES_SETTING
 from starledger.sources.schemas import SCHEMAS
 
 ARROW_TYPES = {
@@ -27,7 +26,6 @@ def large_scale_session(spark):
     """Open a session in which no table counts as small, in a zone with daylight saving time."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set(SMALL_BYTES_SETTING, "-1")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session
 
