@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 DIMENSIONS = 2048
 MAX_LANGUAGES = 1024
 # Unrelated profiles have cosines around zero, with a deviation of DIMENSIONS ** -0.5 = 0.022.
-MIN_SCORE = 0.09
+MIN_SCORE = 0.07
 
 # Three code points of 21 bits each fit one integer.
 GRAM_LETTERS, LETTER_BITS = 3, 21
