@@ -2,21 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starledger.functions.nulls import all_of
-from starledger.operators.skew import find_hot_keys, is_small, measured
+from starledger.operators.sieve import flag_sieved, sieve
+from starledger.operators.skew import estimated_bytes, find_hot_keys, is_small, measured, rereadable
 
 SALT = "_salt"
 
 # Salts land in tasks by hash, so several light ones even out better than a few heavy ones.
 SALTS_PER_SLICE = 4
 
-# In a point-in-time join, the short versions of a key with many are looked up by period.
+# A table this many times the size of the rows that look it up is sieved before it is shuffled.
+SIEVE_RATIO = 100
+
+# In a point-in-time join, a key with many versions is looked up by a period that recurs in a cycle.
 MANY_VERSIONS = 16
-SHORT_VERSION_DAYS = 128
-PERIOD_DAYS = 16
+PERIOD_DAYS, PERIODS_PER_CYCLE = 16, 64
 
 
 def join_on(
@@ -54,7 +57,8 @@ def lookup(
     The result is that of a plain join; ``how`` is inner, left, left_semi or left_anti. A table
     that passes the size check is broadcast, and ``rows`` is not shuffled at all.
     Estimates overstate filters and aggregates, so a table that seems too large is written out
-    and measured. If it really is too large, the hot keys of ``rows`` are salted.
+    and measured. If it really is too large, the hot keys of ``rows`` are salted. Finding them takes
+    a pass over ``rows``, which are stored first if that would repeat a shuffle.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
@@ -65,7 +69,9 @@ def lookup(
         if is_small(table):
             table = F.broadcast(table)
         else:
-            rows, table, keys = _salted(rows, table, keys)
+            rows, table, keys = _salted(rereadable(rows), table, keys)
+    elif estimated_bytes(table) > SIEVE_RATIO * estimated_bytes(rows):
+        table = sieve(table, rows, keys)
     return join_on(rows, table, keys, how, where=where, null_safe=null_safe).drop(SALT)
 
 
@@ -95,9 +101,9 @@ def point_in_time_join(events: DataFrame, versions: DataFrame, key: str, day: st
     """Give every event the version of its key in force on its ``day``, or nulls if none is.
 
     ``versions`` is a Type 2 dimension, with ``valid_from``, ``valid_to`` and ``is_current``.
-    Most keys have few versions and are joined on the key alone. The short versions of the others
-    are repeated for the few periods that they touch and joined on key and period, so no event is
-    compared with a long history.
+    Most keys have few versions, and their events are compared with all of them. The versions of the
+    others are repeated for the periods that they touch, and an event meets only those of its own
+    period. Both cases go through one join.
     """
 
     def in_force_on(column: str) -> Column:
@@ -107,21 +113,24 @@ def point_in_time_join(events: DataFrame, versions: DataFrame, key: str, day: st
     def period_of(column: str) -> Column:
         return F.floor(F.unix_date(column) / PERIOD_DAYS)
 
-    details = [name for name in versions.columns if name != key]
-    has_many = F.count("*").over(Window.partitionBy(key)) > MANY_VERSIONS
-    is_short = ~F.col("is_current") & (F.datediff("valid_to", "valid_from") <= SHORT_VERSION_DAYS)
     ever_in_force = versions.where(in_force_on("valid_from"))
-    tiered = measured(ever_in_force.withColumn("_dense", has_many & is_short))
-    sparse = tiered.where(~F.col("_dense")).drop("_dense")
-    periods = F.explode(F.sequence(period_of("valid_from"), period_of("valid_to")))
-    dense = tiered.where("_dense").drop("_dense").withColumn("_period", periods)
-
-    by_key = lookup(events, sparse, [key], where=in_force_on(day)).select(
-        *events.columns, F.struct(*details).alias("_sparse"), period_of(day).alias("_period")
-    )
-    by_period = lookup(by_key, dense, [key, "_period"], where=in_force_on(day))
-    found = (F.coalesce(name, F.col("_sparse")[name]).alias(name) for name in details)
-    return by_period.select(*events.columns, *found)
+    same_type = F.col(key).try_cast(events.schema[key].dataType)
+    versions = measured(ever_in_force.withColumn(key, same_type))
+    crowded = versions.groupBy(key).count().where(F.col("count") > MANY_VERSIONS)
+
+    # The sieve may flag a key with few versions too, but then does so on both sides.
+    first, cycle_end = period_of("valid_from"), period_of("valid_from") + PERIODS_PER_CYCLE - 1
+    last = F.least(F.when(~F.col("is_current"), period_of("valid_to")), cycle_end)
+    touched = F.when(F.col("_crowded"), F.sequence(first, last)).otherwise(F.array(F.lit(0)))
+    own = F.when(F.col("_crowded"), period_of(day)).otherwise(0)
+    sides = [
+        flag_sieved(side, crowded, [key], "_crowded")
+        .withColumn("_period", period)
+        .withColumn("_period", F.pmod("_period", F.lit(PERIODS_PER_CYCLE)))
+        .drop("_crowded")
+        for side, period in ((events, own), (versions, F.explode(touched)))
+    ]
+    return lookup(*sides, [key, "_period"], where=in_force_on(day)).drop("_period")
 
 
 def _salted(

@@ -16,11 +16,26 @@ def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Null counts as a key like any other. Follow this with the exact join.
     """
+    return _probe(rows, wanted, keys, "left_semi")
+
+
+def sieved_out(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep exactly the rows that ``sieve`` drops."""
+    return _probe(rows, wanted, keys, "left_anti")
+
+
+def flag_sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add a column that is true for the rows that ``sieve`` keeps."""
+    probed = _probe(rows, wanted, keys, "left")
+    return probed.withColumn(name, F.col("_word").isNotNull()).drop("_word", "_bits")
+
+
+def _probe(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     wanted = wanted.select(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     word, bits = _word_and_bits(F.xxhash64(*keys))
-    words = wanted.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bits).alias("_sieve_bits"))
-    passes = (word == F.col("_sieve_word")) & (bits.bitwiseAND(F.col("_sieve_bits")) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), passes, how)
 
 
 def _word_and_bits(hashed: Column) -> tuple[Column, Column]:

@@ -1,17 +1,20 @@
 """Size checks and hot-key detection, which steer where rows go but never which rows come out."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from weakref import WeakKeyDictionary
+from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from starledger.runtime.scratch import materialize
 
 # Once decoded, a small table may take this many times Spark's broadcast limit, which is on files.
-MAX_EXPANSION = 6
+MAX_EXPANSION = 8
+VALUE_BYTES = 16
 
 # A key is hot when it holds more than one slice of its table. There are as many slices as
 # shuffle partitions, within these limits.
@@ -20,7 +23,8 @@ MIN_SLICES, MAX_SLICES = 16, 8192
 # Keys are counted in hash buckets. With this many per slice, few ordinary keys share a hot one's.
 BUCKETS_PER_SLICE = 64
 
-_decoded_sizes: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+# The physical operators that shuffle all of their input rows.
+SHUFFLING_OPERATORS = r"\b(SortMergeJoin|ShuffledHashJoin|Window) "
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -29,16 +33,14 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Tell whether a DataFrame is within Spark's broadcast limit, both as stored and as decoded.
+    """Tell whether a DataFrame is within Spark's broadcast limit, by its bytes and by its rows.
 
-    Millions of copies compress to almost nothing, so rows that look small are measured by a job.
+    Bytes alone would not do, because millions of copies compress to almost nothing.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     if estimated_bytes(rows) > limit:
         return False
-    if rows not in _decoded_sizes:
-        _decoded_sizes[rows] = _decoded_bytes(rows)
-    return _decoded_sizes[rows] <= MAX_EXPANSION * limit
+    return _input_rows(rows) * len(rows.columns) * VALUE_BYTES <= MAX_EXPANSION * limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -51,6 +53,12 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) or _is_plain_scan(rows) else materialize(rows)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """Write out rows that take a shuffle to compute, so that a second pass does not repeat it."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    return materialize(rows) if re.search(SHUFFLING_OPERATORS, plan) else rows
+
+
 def slice_count(spark: SparkSession) -> int:
     """Give the number of equal slices that a table is thought of as having."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -93,25 +101,20 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(bucket, dict(needs.where(F.col("slices") > 1).collect()))
 
 
-def _decoded_bytes(rows: DataFrame) -> int:
-    row = _value_bytes(F.struct("*"), rows.schema)
-    return rows.select(row.alias("bytes")).agg(F.sum("bytes")).first()[0] or 0
-
-
-def _value_bytes(value: Column, kind: DataType) -> Column:
-    """Count eight bytes for a value, and whatever it holds beyond them."""
-    zero = F.lit(0).cast("long")
-    if isinstance(kind, StringType | BinaryType):
-        held = F.octet_length(value)
-    elif isinstance(kind, StructType):
-        held = sum((_value_bytes(value[field.name], field.dataType) for field in kind), zero)
-    elif isinstance(kind, ArrayType):
-        held = F.aggregate(value, zero, lambda n, item: n + _value_bytes(item, kind.elementType))
-    elif isinstance(kind, MapType):
-        held = F.octet_length(value.cast("string"))
-    else:
-        return F.lit(8)
-    return F.coalesce(held, zero) + 8
+def _input_rows(rows: DataFrame) -> int:
+    """Count the rows behind a DataFrame, from Parquet footers where it has them."""
+    uris = frozenset(rows.inputFiles())
+    if not all(uri.endswith(".parquet") for uri in uris):
+        return rows.count()
+    return _parquet_rows(rows.sparkSession, uris) if uris else 0
+
+
+@lru_cache(maxsize=256)
+def _parquet_rows(spark: SparkSession, uris: frozenset[str]) -> int:
+    """Count the rows of files. Those of a Spark write go by their folder, which lists faster."""
+    paths = {re.sub(r"/part-[^/]*$", "", unquote(uri)) for uri in uris}
+    reader = spark.read.schema(StructType()).option("recursiveFileLookup", "true")
+    return reader.parquet(*paths).count()
 
 
 def _is_plain_scan(rows: DataFrame) -> bool:

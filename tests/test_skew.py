@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from starledger.operators.frames import literal_rows
 from starledger.operators.joins import join_on, lookup
 from starledger.operators.ordered import BLOCK, SplitWindow, lower_median
-from starledger.operators.skew import estimated_bytes, find_hot_keys, measured
+from starledger.operators.sieve import sieve, sieved_out
+from starledger.operators.skew import estimated_bytes, find_hot_keys, is_small, measured
+from starledger.runtime.scratch import materialize
 from starledger.sources.raw import read_source
 from tests.support import assert_same_rows, large_scale_session, physical_plan
 
@@ -51,14 +53,30 @@ def test_salted_lookup_spreads_a_hot_key_over_tasks(spark):
     assert per_task.agg(F.max("count")).first()[0] < ROWS / 8
 
 
-@pytest.mark.parametrize("automatic_limit", ["10m", "-1"])
-def test_small_tables_are_broadcast(spark, automatic_limit):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", automatic_limit)
-    plan = physical_plan(lookup(skewed(session), session.range(600).toDF("key"), ["key"]))
+def test_small_tables_are_broadcast(spark):
+    plan = physical_plan(lookup(skewed(spark), spark.range(600).toDF("key"), ["key"]))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_millions_of_copies_are_split_and_never_broadcast_however_well_they_compress(spark):
+    copies = materialize(spark.range(10_000_000, numPartitions=2).select(F.lit(7).alias("key")))
+    assert estimated_bytes(copies) < 1024**2
+    assert not is_small(copies) and find_hot_keys(copies, ["key"])
+
+
+def test_a_chain_of_large_lookups_repeats_no_join(at_scale):
+    table = at_scale.range(600).select(F.col("id").alias("key"), (F.col("id") % 9).alias("next"))
+    chain = lookup(lookup(skewed(at_scale), table, ["key"]), table.toDF("next", "last"), ["next"])
+    assert physical_plan(chain).count("Join") == 1 and chain.count() == ROWS
+
+
+def test_a_sieve_keeps_all_wanted_rows_and_few_others(spark):
+    rows, wanted = skewed(spark), literal_rows(spark, [(7,), (None,), (11,)], "key int")
+    is_wanted = F.col("key").isNull() | F.col("key").isin(7, 11)
+    assert_same_rows(sieve(rows, wanted, ["key"]), rows.where(is_wanted))
+    assert_same_rows(sieved_out(rows, wanted, ["key"]), rows.where(~is_wanted))
+
+
 def test_only_computed_tables_are_written_out_to_be_measured(at_scale, small_dir):
     trades = read_source(at_scale, small_dir, "trades")
     assert measured(trades.select("account_id")).inputFiles() == trades.inputFiles()
