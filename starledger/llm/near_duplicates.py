@@ -10,19 +10,23 @@ meet in its cell. There are more cells for more data, which keeps the work linea
 
 import math
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.llm.arrays import text_chunks
 from starledger.llm.corpus import document_key, read_table
-from starledger.llm.expressions import block_masks, let, lower_ascii, map_windows, simhash, words_of
+from starledger.llm.expressions import block_masks
 from starledger.operators.components import connected_components
 from starledger.operators.joins import lookup
 from starledger.runtime.scratch import materialize
 
 SHINGLE_WORDS = 3
+HASH_SEED = 42
 RADIUS = 2
 CELL_SIZE = 4096
 TILE_SIZE = 1024
@@ -34,13 +38,12 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     A text of fewer words is one shingle. One that is null or has no words gives zero.
     """
 
-    def shingle_hashes(words: Column) -> Column:
-        is_short = F.size(words).between(1, shingle_words - 1)
-        return F.when(is_short, F.array(F.xxhash64(F.array_join(words, " ")))).otherwise(
-            map_windows(words, shingle_words, lambda shingle, _: F.xxhash64(shingle))
-        )
+    @F.arrow_udf("long")
+    def fingerprints(texts: pa.Array) -> pa.Array:
+        bits = [_simhash(one, shingle_words) for _, chunk in text_chunks(texts) for one in chunk]
+        return pa.array(bits, pa.int64())
 
-    return simhash(let(words_of(lower_ascii(text)), shingle_hashes))
+    return fingerprints(text)
 
 
 def fingerprint_links(
@@ -104,6 +107,15 @@ def document_groups(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def _simhash(text: str, shingle_words: int) -> int:
+    """Set the bits that over half of the shingles' hashes have. Bytes fold and split as ASCII."""
+    words = text.encode().lower().split()
+    shingles = map(b" ".join, zip(*(words[at:] for at in range(min(shingle_words, len(words))))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.uint64)
+    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+    return np.packbits(votes > len(hashes) // 2).view(np.int64).item()
+
+
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     bits = fingerprint(F.col("text"), shingle_words)
     return materialize(docs.select(document_key().alias("document"), bits.alias("fingerprint")))
