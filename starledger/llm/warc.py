@@ -87,7 +87,7 @@ def write_archives(
         members = (_encode_capture(date, **row) for row in rows)
         for first in members:
             path = f"{folder.rstrip('/')}/{uuid.uuid4().hex}.warc.gz"
-            file_system, location = FileSystem.from_uri(path)
+            file_system, location = _resolve(path)
             file_system.create_dir(location.rpartition("/")[0])
             with file_system.open_output_stream(location, None, BUFFER_BYTES) as archive:
                 for member in itertools.chain([first], members):
@@ -118,7 +118,7 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def read_range(path: str, length: int, start: int) -> Iterator[pa.RecordBatch]:
-        file_system, location = FileSystem.from_uri(path)
+        file_system, location = _resolve(path)
         rows, held = [], 0
         with io.BufferedReader(file_system.open_input_file(location), BUFFER_BYTES) as file:
             for record in records_in_range(file, length, start, start + split_bytes):
@@ -173,6 +173,11 @@ def archive_pages(spark: SparkSession, corpus_dir: str, out_dir: str | None = No
     return describe_pages(read_archives(archives))
 
 
+def _resolve(path: str) -> tuple[FileSystem, str]:
+    """Find a path's file system. Spark leaves paths unescaped, whereas Arrow wants a proper URI."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
+
+
 def _record_id(page_id: Column) -> Column:
     return F.format_string("<urn:page:%s:%s>", page_id.cast("string"), F.col("digest"))
 
