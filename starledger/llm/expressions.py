@@ -48,8 +48,9 @@ def simhash(hashes: Column) -> Column:
     def vote(bound: Column) -> Column:
         count = F.size(bound)
         return (
-            F.when(count < 2**7, _majority(bound, 8))
-            .when(count < 2**15, _majority(bound, 16))
+            F.when(count < 2**4, _majority(bound, 4))
+            .when(count < 2**8, _majority(bound, 8))
+            .when(count < 2**16, _majority(bound, 16))
             .otherwise(_majority(bound, 32))
         )
 
