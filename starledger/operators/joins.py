@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from starledger.functions.nulls import all_of
 from starledger.operators.sieve import flag_sieved, sieve
-from starledger.operators.skew import estimated_bytes, find_hot_keys, is_small, measured, rereadable
+from starledger.operators.skew import (
+    estimated_bytes,
+    find_hot_keys,
+    fits_one_task,
+    is_small,
+    measured,
+    rereadable,
+)
 
 SALT = "_salt"
 
@@ -64,7 +71,7 @@ def lookup(
         raise ValueError(f"A lookup cannot be a {how} join")
     if is_small(table):
         table = F.broadcast(table)
-    elif not is_small(rows):
+    elif not fits_one_task(rows):
         table = measured(table)
         if is_small(table):
             table = F.broadcast(table)

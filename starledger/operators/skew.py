@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from starledger.runtime.scratch import materialize
 
-# Once decoded, a small table may take this many times Spark's broadcast limit, which is on files.
+PARTITION_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+# Size limits are on compressed bytes. Once decoded, rows may take this many times as much.
 MAX_EXPANSION = 8
 VALUE_BYTES = 16
 
@@ -33,14 +35,13 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Tell whether a DataFrame is within Spark's broadcast limit, by its bytes and by its rows.
+    """Tell whether a DataFrame is within Spark's broadcast limit, by its bytes and by its rows."""
+    return _is_within(rows, _setting_in_bytes(rows, "spark.sql.autoBroadcastJoinThreshold"))
 
-    Bytes alone would not do, because millions of copies compress to almost nothing.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if estimated_bytes(rows) > limit:
-        return False
-    return _input_rows(rows) * len(rows.columns) * VALUE_BYTES <= MAX_EXPANSION * limit
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Tell whether a whole DataFrame is within the size of a partition, so no key of it is hot."""
+    return _is_within(rows, _setting_in_bytes(rows, PARTITION_BYTES_SETTING))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     total_slices = slice_count(rows.sparkSession)
     bucket = F.pmod(F.xxhash64(*keys), F.lit(total_slices * BUCKETS_PER_SLICE)).cast("int")
-    if is_small(rows):
+    if fits_one_task(rows):
         return HotKeys(bucket, {})
     counts = rows.groupBy(bucket.alias("bucket")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
@@ -101,6 +102,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(bucket, dict(needs.where(F.col("slices") > 1).collect()))
 
 
+def _setting_in_bytes(rows: DataFrame, name: str) -> int:
+    text, spark = rows.sparkSession.conf.get(name), rows.sparkSession
+    utilities = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return -1 if text.startswith("-") else utilities.byteStringAsBytes(text)
+
+
+def _is_within(rows: DataFrame, limit: int) -> bool:
+    """Check rows as well as bytes, because millions of copies compress to almost nothing."""
+    if estimated_bytes(rows) > limit:
+        return False
+    return _input_rows(rows) * len(rows.columns) * VALUE_BYTES <= MAX_EXPANSION * limit
+
+
 def _input_rows(rows: DataFrame) -> int:
     """Count the rows behind a DataFrame, from Parquet footers where it has them."""
     uris = frozenset(rows.inputFiles())

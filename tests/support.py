@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+import uuid
 from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 
 from starledger.crosscheck import crosscheck_sql
 from starledger.operators.frames import literal_rows
+from starledger.operators.skew import PARTITION_BYTES_SETTING
 from starledger.sources.schemas import SCHEMAS
 
 ARROW_TYPES = {
@@ -26,6 +28,7 @@ def large_scale_session(spark):
     """Open a session in which no table counts as small, in a zone with daylight saving time."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(PARTITION_BYTES_SETTING, "1")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session
 
@@ -94,6 +97,21 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark, action) -> int:
+    """Count the rows that the jobs of an action write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured by a test")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(engine.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+
 def data_files(folder) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
