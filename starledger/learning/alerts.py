@@ -9,10 +9,10 @@ from starledger.functions.money import money
 from starledger.functions.nulls import names_that_hold
 from starledger.functions.trading import gross_value, is_sell, trade_cents
 from starledger.operators.dimensions import changed_versions
-from starledger.operators.joins import enrich, point_in_time_join
+from starledger.operators.joins import enrich, lookup, point_in_time_join
 from starledger.operators.skew import measured
 from starledger.plans.dimensions import VALIDITY
-from starledger.plans.staging import trades_between
+from starledger.plans.staging import dated_trades
 from starledger.portfolio.positions import priced_movements
 from starledger.sources.raw import read_sources
 from starledger.sources.schemas import CONTACT_DETAILS
@@ -23,6 +23,7 @@ class AlertRules:
     """How habits are learned, and how many standard deviations from them raise an alert."""
 
     baseline_days: int = 60
+    # A history of fewer days is made up to this many with the typical days of its currency.
     min_baseline_days: int = 5
     value_limit: float = 4.0
     count_limit: float = 5.0
@@ -36,12 +37,13 @@ class AlertRules:
 
 
 def scored_days(trades: DataFrame, securities: DataFrame, rules: AlertRules) -> DataFrame:
-    """Score each account's trading day in a currency against its earlier active days.
+    """Score every trading day of an account in a currency against its earlier active days.
 
-    Only earlier days form the baseline, so neither the day itself nor the future can hide it.
+    Only earlier days form an account's own baseline, so neither the day nor its future can hide it.
+    A new account starts from the habits of all accounts in the currency, which fade as it trades.
     Values are compared by their logarithms, as trade sizes vary by factors rather than amounts.
     """
-    used = trades_between(priced_movements(trades))
+    used = dated_trades(priced_movements(trades))
     days = (
         enrich(used, securities, "security_id", ["currency"], "left")
         .groupBy("account_id", "currency", "trade_date")
@@ -51,17 +53,15 @@ def scored_days(trades: DataFrame, securities: DataFrame, rules: AlertRules) ->
             money(F.sum(F.when(is_sell(), trade_cents()))).alias("sold_value"),
         )
     )
-    measures = days.withColumn("log_value", F.log1p("gross_value"))
-    return (
-        _with_baselines(measures, ["log_value", "trade_count"], rules.baseline_days)
-        .where(F.col("baseline_days") >= rules.min_baseline_days)
-        .select(
-            *days.columns,
-            "baseline_days",
-            F.expm1("mean_log_value").alias("usual_value"),
-            _deviations("log_value", rules.min_log_value_spread).alias("value_score"),
-            _deviations("trade_count", rules.min_count_spread).alias("count_score"),
-        )
+    measures = ["log_value", "trade_count"]
+    stored = measured(days.withColumn("log_value", F.log1p("gross_value")))
+    own = _with_baselines(stored, measures, rules.baseline_days)
+    return _made_up_to(rules.min_baseline_days, own, stored, measures).select(
+        *days.columns,
+        "baseline_days",
+        F.expm1("mean_log_value").alias("usual_value"),
+        _deviations("log_value", rules.min_log_value_spread).alias("value_score"),
+        _deviations("trade_count", rules.min_count_spread).alias("count_score"),
     )
 
 
@@ -113,11 +113,7 @@ def _with_baselines(days: DataFrame, measures: list[str], length: int) -> DataFr
     """
     by_day = Window.partitionBy("account_id", "currency").orderBy("trade_date")
     earlier_days = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    sums = {
-        f"{moment}_{measure}": F.sum(F.pow(measure, power)).over(earlier_days)
-        for measure in measures
-        for moment, power in (("mean", 1), ("mean_square", 2))
-    }
+    sums = {name: F.sum(power).over(earlier_days) for name, power in _moments(measures).items()}
     count = F.least(F.row_number().over(by_day) - 1, F.lit(length))
 
     def mean(total: str) -> Column:
@@ -128,6 +124,28 @@ def _with_baselines(days: DataFrame, measures: list[str], length: int) -> DataFr
     return summed.withColumns({name: mean(name) for name in sums})
 
 
+def _made_up_to(length: int, own: DataFrame, days: DataFrame, measures: list[str]) -> DataFrame:
+    """Fill baselines of fewer than ``length`` days with the means of all days in their currency."""
+    moments = _moments(measures)
+    typical = days.groupBy("currency").agg(
+        *(F.avg(power).alias(f"typical_{name}") for name, power in moments.items())
+    )
+    trust = F.least(F.col("baseline_days") / length, F.lit(1.0))
+    blended = {
+        name: trust * F.coalesce(name, F.lit(0)) + (1 - trust) * F.col(f"typical_{name}")
+        for name in moments
+    }
+    return lookup(own, typical, ["currency"], null_safe=True).withColumns(blended)
+
+
+def _moments(measures: list[str]) -> dict[str, Column]:
+    return {
+        f"{moment}_{measure}": F.pow(measure, power)
+        for measure in measures
+        for moment, power in (("mean", 1), ("mean_square", 2))
+    }
+
+
 def _deviations(measure: str, min_spread: float) -> Column:
     mean = F.col(f"mean_{measure}")
     variance = F.greatest(F.col(f"mean_square_{measure}") - mean**2, F.lit(min_spread**2))

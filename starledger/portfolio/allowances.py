@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starledger.functions.money import money, value_in_cents
 from starledger.functions.trading import signed_quantity
 from starledger.operators.joins import with_keys_of
-from starledger.plans.staging import trades_between
+from starledger.plans.staging import dated_trades
 from starledger.portfolio.positions import priced_movements
 from starledger.sources.raw import read_sources
 
@@ -24,7 +24,7 @@ def implied_subscriptions(
     Proceeds of sales stay in the account and can be spent again. New money is therefore needed
     only when net purchases since the start reach a new high at the end of a day.
     """
-    used = trades_between(priced_movements(trades))
+    used = dated_trades(priced_movements(trades))
     used = with_keys_of(used, securities.where(F.col("currency") == "GBP"), ["security_id"])
     used = with_keys_of(used, accounts.where(F.col("account_type") == "ISA"), ["account_id"])
     by_day = Window.partitionBy("account_id").orderBy("trade_date")

@@ -6,7 +6,7 @@ WITH invested AS (
     FROM priced_movements
     JOIN unique_accounts USING (account_id)
     JOIN unique_securities USING (security_id)
-    WHERE account_type = 'ISA' AND currency = 'GBP' AND year(trade_date) BETWEEN 2020 AND 2027
+    WHERE account_type = 'ISA' AND currency = 'GBP'
 ),
 years AS (
     SELECT account_id, tax_year, sum(spent)::DECIMAL(28, 2) AS net_purchases,

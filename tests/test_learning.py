@@ -139,7 +139,9 @@ def test_day_scores_equal_a_sliding_window_over_earlier_days(spark, awkward_dir)
     rules = AlertRules(baseline_days=7, min_baseline_days=2)
     scored = scored_days(*read_sources(spark, awkward_dir, "trades", "securities"), rules)
     columns = ["account_id", "currency", "trade_date", "trade_count", "count_score"]
-    assert_same_rows(scored.select(columns), query(awkward_dir, sliding))
+    assert scored.where("baseline_days = 0 AND value_score IS NOT NULL").count() > 0
+    established = scored.where("baseline_days >= 2").select(columns)
+    assert_same_rows(established, query(awkward_dir, sliding))
 
 
 def test_alerts_find_the_planted_days_only(spark):
@@ -153,7 +155,7 @@ def test_alerts_find_the_planted_days_only(spark):
         6: [("BUY", 400)],
         7: [("SELL", -9_000_000), ("SELL", None), (None, 9_000_000)],
     }
-    trades = [trade(1, "2024-06-03", quantity=9_000_000, account=new) for new in (8, None)]
+    trades = [trade(1, "2028-06-05", quantity=9_000_000, account=new) for new in (8, None)]
     for account, last_day in last_days.items():
         trades += [trade(1, day, quantity=100, account=account) for day in [*habit, None]]
         trades += [trade(1, "2024-06-03", *order, account=account) for order in last_day]
@@ -171,6 +173,7 @@ def test_alerts_find_the_planted_days_only(spark):
         found.select("account_id", "trade_date", "reasons"),
         [
             (2, date(2024, 6, 3), "high_value"),
+            (8, date(2028, 6, 5), "high_value"),
             (3, date(2024, 6, 3), "many_trades"),
             (4, date(2024, 6, 3), "selling_after_contact_change"),
         ],
