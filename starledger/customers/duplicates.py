@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 from starledger.customers.households import details_ever_held, each_contact
 from starledger.functions.dates import date_key
 from starledger.functions.nulls import all_present, holds
-from starledger.functions.text import letters_and_digits, one_typo_keys
+from starledger.functions.text import letters_and_digits
 from starledger.operators.components import connected_components, links_through
 from starledger.operators.joins import lookup, with_keys_of
 from starledger.operators.skew import measured
+from starledger.operators.typos import one_typo_keys, text_key
 from starledger.plans.dimensions import STATIC_DETAILS
 from starledger.runtime.scratch import materialize
 from starledger.sources.raw import read_sources
@@ -105,7 +106,10 @@ def _suspects(customers: DataFrame, history: DataFrame) -> DataFrame:
 
 def _similarity_keys(suspects: DataFrame) -> DataFrame:
     first, last, born = map(F.col, IDENTITY)
-    name_keys = F.array_union(one_typo_keys(F.concat(first, last)), F.array(F.concat(last, first)))
+    people = suspects.select("customer_id", first, last).distinct()
+    typo_keys = one_typo_keys(people, "customer_id", F.concat(first, last))
+    typo_keys = typo_keys.groupBy("customer_id").agg(F.collect_set("key").alias("typo_keys"))
+    name_keys = F.array_append("typo_keys", text_key(F.concat(last, first))).cast("array<string>")
     # The digits up to the decade must agree: they tell a parent from a child of the same name.
     year, month, day = born.substr(1, 4), born.substr(5, 2), born.substr(7, 2)
     birth_keys = F.array(
@@ -116,7 +120,8 @@ def _similarity_keys(suspects: DataFrame) -> DataFrame:
         _rule("similar_name", ["birth_date"], name_keys),
         _rule("similar_birth_date", ["first_name", "last_name"], birth_keys),
     ]
-    return _apply_rules(suspects, rules).withColumn("near", F.explode("near"))
+    named = lookup(suspects, typo_keys, ["customer_id"])
+    return _apply_rules(named, rules).withColumn("near", F.explode("near"))
 
 
 def _missing_field_keys(suspects: DataFrame) -> DataFrame:

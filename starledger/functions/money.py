@@ -9,16 +9,22 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(28,2)"
+MONEY, CENTS = "decimal(28,2)", "decimal(28,0)"
+
+# Below this, a double is precise enough for a hundred times the price to round to its cents.
+MAX_ROUNDED_PRICE = 1e13
 
 
 def value_in_cents(units: Column, price: Column) -> Column:
     """Multiply units by a price, as a decimal wide enough to be summed over any table."""
-    cents = F.rint(price * 100).cast("long")
-    return units.cast("decimal(19,0)") * cents.cast("decimal(18,0)")
+    # Turning a double straight into a decimal is slow, so only prices that need it go that way.
+    by_rounding = F.rint(price * 100).cast("long").cast(CENTS)
+    by_digits = (price.cast(MONEY) * 100).cast(CENTS)
+    cents = F.when(F.abs(price) < MAX_ROUNDED_PRICE, by_rounding).otherwise(by_digits)
+    return units.cast("decimal(19,0)") * cents
 
 
 def money(cents: Column) -> Column:
     """Turn whole cents into an amount with two decimals; a sum over no values gives 0."""
-    whole = F.coalesce(cents, F.lit(0)).cast("decimal(28,0)")
+    whole = F.coalesce(cents, F.lit(0)).cast(CENTS)
     return (whole * F.lit(Decimal("0.01"))).cast(MONEY)

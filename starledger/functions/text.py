@@ -1,4 +1,4 @@
-"""Normalising text, and keys that nearly equal texts have in common."""
+"""Normalising text."""
 
 import unicodedata
 from string import ascii_lowercase, ascii_uppercase
@@ -23,12 +23,3 @@ def letters_and_digits(column: str) -> Column:
     """Strip case, accents, spaces and punctuation; null if nothing is left."""
     plain = F.translate(F.lower(column), "".join(BASE_LETTERS), "".join(BASE_LETTERS.values()))
     return F.nullif(F.regexp_replace(plain, r"[^\p{L}\p{N}]", ""), F.lit(""))
-
-
-def one_typo_keys(text: Column) -> Column:
-    """List a text, and that text with each character left out in turn.
-
-    Two texts share one of these if a single character was dropped, added, replaced or moved.
-    """
-    places = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
