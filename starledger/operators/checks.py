@@ -124,12 +124,16 @@ class Relationship(RowCheck):
 
 @dataclass(frozen=True)
 class CustomCheck:
-    """A test given as any query over the models; every row that it returns is a violation."""
+    """A test given as any query over the models; every row that it returns is a violation.
+
+    Where counting is cheaper than listing, ``counts`` gives their number in rows of ``n_records``.
+    """
 
     model: str
     column: str
     test: str
     violations: Callable[[Tables], DataFrame]
+    counts: Callable[[Tables], DataFrame] | None = None
 
 
 Check = ColumnCheck | CustomCheck
@@ -138,22 +142,21 @@ Check = ColumnCheck | CustomCheck
 def run_checks(tables: Tables, checks: Iterable[Check]) -> DataFrame:
     """Run all checks in one query: ``model``, ``column_name``, ``test``, ``failures``, ``passed``.
 
-    The checks of one column share a single scan, reduced to a count per value before any join.
-    A failing check is a row like any other, so it never keeps the rest from running.
+    A model is scanned once for each column that should be unique, once for all its other columns
+    together, and once for each custom check. Values are counted before any join. A failing check is
+    a row like any other, so it never keeps the rest from running.
     """
-    by_column, results = defaultdict(list), []
+    checks, by_scan, results = list(checks), defaultdict(list), []
+    unique = {(check.model, check.column) for check in checks if isinstance(check, Unique)}
     for check in checks:
         if isinstance(check, ColumnCheck):
-            by_column[check.model, check.column].append(check)
+            own_scan = check.column if (check.model, check.column) in unique else None
+            by_scan[check.model, own_scan].append(check)
+        elif check.counts:
+            results.append(_add_up(check.counts(tables), [check], [F.col("n_records")]))
         else:
             results.append(_add_up(check.violations(tables), [check], [F.lit(1)]))
-    for group in by_column.values():
-        if all(isinstance(check, NotNull) for check in group):
-            values = tables[group[0].model].withColumn("n_records", F.lit(1))
-        else:
-            values = group[0].value_counts(tables)
-        failures = [check.failures_per_value(tables) for check in group]
-        results.append(_add_up(values, group, failures))
+    results += [_run_on_one_scan(tables, group) for group in by_scan.values()]
     return union_all(results).withColumn("passed", F.col("failures") == 0)
 
 
@@ -181,6 +184,22 @@ def failing_rows(tables: Tables, model: str, checks: Iterable[RowCheck]) -> Data
     )
 
 
+def _run_on_one_scan(tables: Tables, checks: Sequence[ColumnCheck]) -> DataFrame:
+    """Count the values of several columns of a model as grouping sets, and judge each set."""
+    columns = list(dict.fromkeys(check.column for check in checks))
+    counted = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
+    values = (
+        tables[checks[0].model]
+        .groupingSets([[name] for name in columns], *columns)
+        .agg(F.count("*").alias("n_records"), counted.alias("_counted"))
+    )
+    failures = [
+        F.when(F.col("_counted") == check.column, check.failures_per_value(tables))
+        for check in checks
+    ]
+    return _add_up(values, checks, failures)
+
+
 def _described(check: ColumnCheck) -> list[Column]:
     return [
         F.lit(check.model).alias("model"),

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions import dates
 from starledger.operators.checks import (
     AcceptedValues,
     Check,
@@ -18,17 +19,12 @@ from starledger.operators.checks import (
     run_checks,
 )
 from starledger.operators.frames import union_all
-from starledger.operators.joins import lookup
+from starledger.operators.joins import enrich, lookup
 from starledger.plans.dimensions import account_dimension, security_dimension
-from starledger.plans.warehouse import (
-    FACT_DIMENSIONS,
-    ROW_KEYS,
-    Warehouse,
-    plan_marts,
-    plan_trade_marts,
-)
+from starledger.plans.staging import stage_trades
+from starledger.plans.warehouse import FACT_DIMENSIONS, ROW_KEYS, Warehouse, plan_marts
 from starledger.runtime.scratch import output_folder
-from starledger.sources.raw import read_extract, read_sources
+from starledger.sources.raw import read_extract, read_source, read_sources
 from starledger.sources.schemas import ACCOUNT_STATUSES, ACCOUNT_TYPES, TRADE_TYPES
 
 # The dimension that each of the fact's keys points at.
@@ -43,6 +39,13 @@ def early_trades(marts: Tables) -> DataFrame:
     return paired.select("trade_bk", "trade_timestamp", "opened_date")
 
 
+def early_trade_counts(marts: Tables) -> DataFrame:
+    """Count those rows per account and day before the join, which leaves it no hot key."""
+    day = F.col("trade_timestamp").cast("date").alias("day")
+    days = marts["fact_trades"].groupBy("account_sk", day).agg(F.count("*").alias("n_records"))
+    return days.join(marts["dim_account"], "account_sk").where("day < opened_date")
+
+
 MART_CHECKS = (
     *(Unique(model, key) for model, key in ROW_KEYS.items()),
     *(NotNull(model, key) for model, key in ROW_KEYS.items()),
@@ -55,7 +58,9 @@ MART_CHECKS = (
     AcceptedValues("dim_account", "account_status", ACCOUNT_STATUSES),
     AcceptedValues("dim_customer", "is_current", (True, False)),
     AcceptedValues("fact_trades", "trade_type", TRADE_TYPES),
-    CustomCheck("fact_trades", "trade_timestamp", "not_before_opened", early_trades),
+    CustomCheck(
+        "fact_trades", "trade_timestamp", "not_before_opened", early_trades, early_trade_counts
+    ),
 )
 
 
@@ -99,20 +104,47 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the fact rows that lose their parent when later extracts rebuild the dimensions.
 
-    Trades dated outside the calendar are listed too.
+    Trades dated outside the calendar are listed too. Members are compared with the next extract
+    before they meet the trades, which so pass one join per dimension.
     """
-    marts = plan_trade_marts(*read_sources(spark, source_dir, "trades", "accounts", "securities"))
-    accounts, securities = read_sources(spark, source_dir, "accounts_next", "securities_next")
-    marts["dim_account"] = account_dimension(accounts)
-    marts["dim_security"] = security_dimension(securities)
-    orphans = failing_rows(marts, "fact_trades", _declared(Relationship))
-    return orphans.select("column_name", "trade_bk", F.col("value").alias("from_field"))
+    fact = read_source(spark, source_dir, "trades")
+    for entity, table, to_dimension in (
+        ("account", "accounts", account_dimension),
+        ("security", "securities", security_dimension),
+    ):
+        key = f"{entity}_sk"
+        old, new = map(to_dimension, read_sources(spark, source_dir, table, f"{table}_next"))
+        members = enrich(old, new.withColumn("stays", F.lit(True)), key, ["stays"], "left").select(
+            F.col(f"{entity}_bk").alias(f"{entity}_id"),
+            F.when(F.col("stays").isNull(), F.col(key)).alias(key),
+        )
+        fact = lookup(fact, members, [f"{entity}_id"])
+    day = dates.date_from_epoch_micros(F.col("trade_timestamp"))
+    is_outside = ~day.between(dates.CALENDAR_FIRST_DAY, dates.CALENDAR_LAST_DAY)
+    return (
+        fact.withColumn("date_sk", F.when(is_outside, dates.date_key(day).cast("string")))
+        .unpivot("trade_id", list(FACT_PARENTS), "column_name", "from_field")
+        .where(F.col("from_field").isNotNull())
+        .select("column_name", F.col("trade_id").alias("trade_bk"), "from_field")
+    )
 
 
 def trades_before_account_opened(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the fact rows dated before their account was opened; the opening day itself passes."""
-    sources = read_sources(spark, source_dir, "trades", "accounts", "securities")
-    return early_trades(plan_trade_marts(*sources))
+    """List the fact rows dated before their account was opened; the opening day itself passes.
+
+    This is what ``early_trades`` would find after a build, from one join with the accounts. Copies
+    of an account multiply a trade twice: in the fact, and again in the test.
+    """
+    tables = "trades", "accounts", "securities"
+    trades, accounts, securities = read_sources(spark, source_dir, *tables)
+    openings = accounts.groupBy("account_id", "opened_date").count()
+    too_early = F.col("trade_date") < F.col("opened_date")
+    early = lookup(stage_trades(trades), openings, ["account_id"], "inner", where=too_early)
+    return (
+        lookup(early, securities.select("security_id"), ["security_id"])
+        .withColumn("pair", F.explode(F.sequence(F.lit(1), F.col("count") * F.col("count"))))
+        .select(F.col("trade_id").alias("trade_bk"), "trade_timestamp", "opened_date")
+    )
 
 
 def _declared(kind: type[Check]) -> list[Check]:
