@@ -31,8 +31,8 @@ class PassageMatching:
     """What counts as a passage of an item, in lower-cased letters, digits and single spaces.
 
     It is any of the item's windows, which start every ``stride`` characters, with at most
-    ``error_rate`` of its characters edited. An item shorter than a window is one window. One shorter
-    than ``min_chars`` would match by chance and is ignored.
+    ``error_rate`` of its characters edited. An item shorter than a window is one window. One
+    shorter than ``min_chars`` would match by chance and is ignored.
     """
 
     window: int = 64
@@ -80,12 +80,12 @@ def flag_contaminated(
 ) -> DataFrame:
     """Add to every row its benchmark ``passages``, by item, and whether it is ``contaminated``."""
     passages = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits")))
-    found = find_passages(docs, benchmark, matching).groupBy("document").agg(passages.alias("found"))
+    per_document = find_passages(docs, benchmark, matching).groupBy("document")
+    found = materialize(per_document.agg(passages.alias("found")))
     packed = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
     row = F.col("row").withField("contaminated", F.col("found").isNotNull())
     row = row.withField("passages", F.coalesce("found", F.array()))
-    joined = packed.join(materialize(found), "document", "left")
-    return joined.select(row.alias("row")).select("row.*")
+    return packed.join(found, "document", "left").select(row.alias("row")).select("row.*")
 
 
 def decontaminate(
@@ -144,10 +144,14 @@ def _search(keyed: DataFrame, item_ids: list, index: PatternIndex) -> DataFrame:
     return materialize(keyed.mapInArrow(search, MATCH_SCHEMA))
 
 
+def _plain_character(character: str) -> int:
+    return ord(character.lower()[0]) if character.isalnum() else SPACE
+
+
 def _normalised(texts: Sequence[str], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Give texts' normalised characters between runs of zeros, their origins, and text starts."""
     codes, starts = code_points(texts, gap)
-    letters = map_characters(codes, lambda c: ord(c.lower()[0]) if c.isalnum() else SPACE, np.uint32)
+    letters = map_characters(codes, _plain_character, np.uint32)
     letters[np.append(starts, len(codes))[:, None] - np.arange(1, gap + 1)] = 0
     keep = letters != SPACE
     keep[1:] |= letters[:-1] > SPACE

@@ -38,7 +38,7 @@ class Prototypes(NamedTuple):
 
 
 def learn_prototypes(labelled: DataFrame) -> Prototypes:
-    """Bundle the profiles of all texts per ``lang``; rows without one, or without letters, add none.
+    """Bundle all texts per ``lang``, skipping rows without one or without letters.
 
     Tasks send only one sum per language and batch. The sums are integers, so the prototypes do not
     depend on partitioning. More than ``MAX_LANGUAGES`` labels are refused.

@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from starledger.llm.arrays import expand_ranges, eight_byte_views, runs_of_weight
+from starledger.llm.arrays import eight_byte_views, expand_ranges, runs_of_weight
 
 Q = 8
 HITS_AT_ONCE, BANDS_AT_ONCE = 2**20, 2**12
@@ -96,7 +96,8 @@ class PatternIndex:
             ahead = np.minimum.accumulate(ahead - edit * lanes) + edit * lanes
             cells = np.where(row < lengths, ahead, cells)
         edits, first_lane = np.divmod(cells.min(axis=0), edit)
-        starts, ends = first_diagonals + first_lane, first_diagonals + cells.argmin(axis=0) + lengths
+        starts = first_diagonals + first_lane
+        ends = first_diagonals + cells.argmin(axis=0) + lengths
         fits = edits <= self.budgets[patterns]
         return patterns[fits], starts[fits], ends[fits], edits[fits]
 

@@ -161,7 +161,8 @@ def _join_totals(shard: pa.Table) -> pa.Table:
     entry = np.unique(np.concatenate(keys), return_inverse=True)[1]
     count_table = np.bincount(entry, counts.astype(float))
     answers = np.split(count_table[entry], np.cumsum([len(part) for part in keys])[:-1])
-    return shard.select(["block", "n", "shard"]).append_column("totals", [list(map(_pack, answers))])
+    totals = pa.array(map(_pack, answers))
+    return shard.select(["block", "n", "shard"]).append_column("totals", totals)
 
 
 def _word_hashes(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

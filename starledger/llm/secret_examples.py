@@ -47,20 +47,20 @@ def planted_examples(passages: Sequence[str], count: int, seed: int = 0) -> list
 def _secret(rng: random.Random) -> tuple[str, str, str]:
     """Make a secret with the text that comes just before and after it."""
 
-    def random_part() -> str:
-        return _drawn(rng, BASE62, 20, 48)
+    def random_part(least: int = 20, most: int = 48) -> str:
+        return _drawn(rng, BASE62, least, most)
 
     middle = rng.choice([[], [], ["live"], [_drawn(rng, string.digits, 10, 13)]])
     self_evident = [
         rng.choice("_-").join([rng.choice(PREFIXES), *middle, random_part()]),
         f"eyJ{random_part()}.eyJ{random_part()}.{random_part()}",
-        rng.choice("+/").join([_drawn(rng, BASE62, 4, 24), random_part(), _drawn(rng, BASE62, 2, 24)]),
-        _drawn(rng, BASE62, 32, 64),
+        rng.choice("+/").join([random_part(4, 24), random_part(), random_part(2, 24)]),
+        random_part(32, 64),
     ]
     if rng.random() < 0.35:
         return "", rng.choice(self_evident), rng.choice(["", ".", ","])
     password = _drawn(rng, string.ascii_lowercase, 4, 9) + _drawn(rng, string.digits, 1, 4)
-    named = [password, password.title(), _drawn(rng, BASE62, 8, 24), _drawn(rng, HEX, 16, 64)]
+    named = [password, password.title(), random_part(8, 24), _drawn(rng, HEX, 16, 64)]
     quote = rng.choice(["", "", '"', "'"])
     name = rng.choice(["", "", "db_", "access_", "private-"]) + rng.choice(NAMES)
     link = rng.choice(["=", " = ", ": ", f"{quote}: ", " => ", " ", f" {rng.choice(LINKS)} "])

@@ -1,7 +1,7 @@
 """Filtering pages by URL, with listed rules first and mined association rules for the rest.
 
-FP-growth finds the combinations of URL tokens that go with unwanted pages. Those with enough support
-and confidence become rules, which are matched through an index from each token to its rules.
+FP-growth finds the combinations of URL tokens that go with unwanted pages. Those with enough
+support and confidence become rules, matched through an index from each token to its rules.
 """
 
 from collections.abc import Sequence
@@ -33,7 +33,8 @@ def url_parts(url: Column) -> dict[str, Column]:
 
     All are empty for a URL that is null or has no ``://``.
     """
-    host, path, query = (F.coalesce(F.regexp_extract(url, URL_PARTS, n), F.lit("")) for n in (1, 2, 3))
+    url = F.coalesce(url, F.lit(""))
+    host, path, query = (F.regexp_extract(url, URL_PARTS, group) for group in (1, 2, 3))
     return {"host": lower_ascii(host), "path": path, "query": query}
 
 
@@ -165,8 +166,8 @@ def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
 def _longest_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:
     """Join each host's suffixes, as far as any rule's host goes, to the rules for them."""
     domain = F.substring_index("rule", "/", 1)
-    prefix = F.substr("rule", F.length(domain) + 1)
-    rules = listed.select("verdict", "rule", lower_ascii(domain).alias("domain"), prefix.alias("prefix"))
+    prefix = F.substr("rule", F.length(domain) + 1).alias("prefix")
+    rules = listed.select("verdict", "rule", lower_ascii(domain).alias("domain"), prefix)
     depth = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     parts = url_parts(F.col("url"))
     suffixes = F.array(*(F.substring_index("host", ".", -n) for n in range(1, depth + 1)))

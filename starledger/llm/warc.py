@@ -30,7 +30,7 @@ BUFFER_BYTES = 2**22
 
 BASE32_ALPHABET = string.ascii_uppercase + "234567"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html;charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 RECORD_SCHEMA = "path string, offset long, headers map<string, string>, payload binary"
 
 
@@ -52,14 +52,14 @@ def write_archives(
     min_revisit_bytes: int = 0,
     archive_bytes: int = ARCHIVE_BYTES,
 ) -> DataFrame:
-    """Write a record per row of ``page_id``, ``url`` and ``html``; list each ``path`` and ``length``.
+    """Write a record per row of ``page_id``, ``url`` and ``html``, and list the archives.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, those with the least id are
     responses, and the others are revisits that refer to them. A null id ranks last, a null ``html``
     is an empty payload, and a null ``url`` is written as ``about:blank``.
 
-    Every attempt of a task writes files of its own and replaces none. The list has only those of the
-    attempts that Spark accepted, so read the archives through it, not by listing the folder.
+    Every attempt of a task writes files of its own and replaces none. The list has the ``path``
+    and ``length`` only of those that Spark accepted, so read through it, not by listing the folder.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")

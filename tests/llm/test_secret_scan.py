@@ -51,7 +51,8 @@ def test_the_tagger_adds_what_the_patterns_miss_and_leaves_prose_alone(spark, ta
         3: (f"{prose(3, 70_000)} Bearer ", "kPw3Xc0Tn5Vb7Lm2Hs9D"),
     }
     rows = [(n, f"{lead}{secret} and more") for n, (lead, secret) in planted.items()]
-    rows += [(4, "The password is wrong, see commit 3fa9c1e or call +1 (555) 555-0100."), *odd_rows()]
+    rows += [(4, "The password is wrong, see commit 3fa9c1e or call +1 (555) 555-0100.")]
+    rows += odd_rows()
     found = secret_scan.find_secrets(corpus(spark, rows), tagger).collect()
     assert len(found) == len(rows) and keeps_clashes(found)
     assert_same_rows(
@@ -61,7 +62,7 @@ def test_the_tagger_adds_what_the_patterns_miss_and_leaves_prose_alone(spark, ta
 
 
 def test_patterns_drop_short_matches_without_looking_inside_them():
-    assert secret_scan.pattern_spans("token=token = abcdefgh, ſecret=abcdefgh AKIA" + "A" * 15) == []
+    assert not secret_scan.pattern_spans("token=token = abcdefgh, ſecret=abcdefgh AKIA" + "A" * 15)
     assert secret_scan.pattern_spans("Api_Key':'a+b/c=") == [("assign", 10, 16)]
 
 

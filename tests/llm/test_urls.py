@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, rows_of
 def test_mined_rules_are_the_least_combinations_with_support_and_confidence(spark):
     rng, labelled, matched, unwanted = random.Random(3), [], Counter(), Counter()
     for number in range(600):
-        site, folder = rng.choice(["casino", "free", "news", "shop"]), rng.choice(["win", "faq", "a"])
+        site = rng.choice(["casino", "free", "news", "shop"])
+        folder = rng.choice(["win", "faq", "a"])
         is_bad = rng.random() < (0.95 if site == "casino" or site + folder == "freewin" else 0.05)
         labelled.append((f"http://{site}.example/{folder}/{number}", is_bad))
         tokens = sorted([f"host:{site}", "host:example", f"path:{folder}"])
@@ -55,4 +56,5 @@ def test_the_longest_listed_rule_decides_before_any_mined_one(any_scale):
 
 def test_empty_tables_give_no_rules_and_no_verdicts(spark):
     nothing = literal_rows(spark, [], "url string, unwanted boolean")
-    assert urls.judge_urls(nothing, urls.listed_rules(spark, []), urls.mine_rules(nothing)).isEmpty()
+    mined = urls.mine_rules(nothing)
+    assert urls.judge_urls(nothing, urls.listed_rules(spark, []), mined).isEmpty()

@@ -28,7 +28,8 @@ def read_in_ranges(data, width):
 @pytest.mark.parametrize("width", [7, 100, 4096, 10**6])
 def test_magic_bytes_and_whole_archives_inside_payloads_start_no_record(width):
     inner = b"".join(encode_record({}, b"inner %d" % n) for n in range(5))
-    blocks = [b"", b"\x1f\x8b\x08" * 9, inner, random.Random(1).randbytes(70_000), b"\r\n\r\n", inner]
+    noise = random.Random(1).randbytes(70_000)
+    blocks = [b"", b"\x1f\x8b\x08" * 9, inner, noise, b"\r\n\r\n", inner]
     data = b"".join(encode_record({"WARC-Type": "resource"}, block, level=0) for block in blocks)
     assert inner in data and read_in_ranges(data, width) == blocks
 
