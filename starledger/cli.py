@@ -4,16 +4,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starledger.jobs import JOBS
-from starledger.plans.end_to_end import STEPS, Run
-from starledger.plans.warehouse import Warehouse
+from starledger.plans.end_to_end import STEPS, Platform, Run
+from starledger.plans.warehouse import BuildOptions, Warehouse
 from starledger.quality.mart_tests import check_marts
 from starledger.runtime.scratch import materialize
 from starledger.runtime.session import open_session
+from starledger.sources.catalog import read_named_sources
 from starledger.sources.raw import read_extract
 
 # Exit statuses. Python exits with 1 on an error, and argparse with 2 on wrong usage.
@@ -35,7 +36,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(options: argparse.Namespace) -> int:
     """Extract, land, build and test; repeat a run id to resume it."""
-    run = Run(open_session(), options.source, options.root, options.run_id)
+    spark = open_session()
+    platform = Platform(spark, options.root, options.mart_schema)
+    run = Run(platform, _sources(spark, options), options.run_id, _build_options(options))
     run.execute(options.stop_after)
     if options.stop_after != STEPS[-1]:
         return SUCCESS
@@ -46,11 +49,8 @@ def _run(options: argparse.Namespace) -> int:
 def _build(options: argparse.Namespace) -> int:
     """Rebuild the dimensions and merge new trades into the fact."""
     spark = open_session()
-    Warehouse(spark, options.warehouse).build(
-        read_extract(spark, options.source),
-        lookback=timedelta(hours=options.lookback_hours),
-        full_refresh=options.full_refresh,
-    )
+    warehouse = Warehouse(spark, options.warehouse, options.mart_schema)
+    warehouse.build(_sources(spark, options), _build_options(options))
     return SUCCESS
 
 
@@ -62,11 +62,9 @@ def _test(options: argparse.Namespace) -> int:
 
 
 def _compact(options: argparse.Namespace) -> int:
-    """Fold the fact's merges into one snapshot, and list the folders no longer read."""
+    """Rewrite the fact, packing the small files that many loads have left."""
     fact = Warehouse(open_session(), options.warehouse).fact
-    fact.compact()
-    for folder in fact.expired_folders():
-        print(folder)
+    fact.replace(fact.read())
     return SUCCESS
 
 
@@ -88,6 +86,17 @@ def _job(options: argparse.Namespace) -> int:
     return SUCCESS
 
 
+def _sources(spark: SparkSession, options: argparse.Namespace) -> dict[str, DataFrame]:
+    if options.source_schema:
+        return read_named_sources(spark, options.source_schema)
+    return read_extract(spark, options.source)
+
+
+def _build_options(options: argparse.Namespace) -> BuildOptions:
+    lookback = timedelta(hours=options.lookback_hours)
+    return BuildOptions(lookback, options.full_refresh, *options.calendar)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=40)
 
@@ -97,11 +106,25 @@ def _stores_tables(job_name: str) -> bool:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--source", required=True, help="folder of the raw tables")
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="folder of the stored marts")
 
+    building = argparse.ArgumentParser(add_help=False)
+    origin = building.add_mutually_exclusive_group(required=True)
+    origin.add_argument("--source", help="folder of the raw tables")
+    origin.add_argument("--source-schema", help="catalog schema of the raw tables")
+    building.add_argument("--mart-schema", help="catalog schema to publish the marts in")
+    building.add_argument("--lookback-hours", type=float, default=0, help="take trades this late")
+    building.add_argument("--full-refresh", action="store_true", help="rebuild the fact too")
+    building.add_argument(
+        "--calendar",
+        nargs=2,
+        type=date.fromisoformat,
+        default=(),
+        metavar=("FIRST_DAY", "LAST_DAY"),
+        help="the days of the date dimension",
+    )
+
     parser = argparse.ArgumentParser(prog="starledger")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -110,20 +133,18 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    run = add("run", _run, source)
+    run = add("run", _run, building)
     run.add_argument("--root", required=True, help="folder for extracts, landing zone and marts")
     run.add_argument("--run-id", required=True, help="name of this run, such as its date")
     run.add_argument("--stop-after", choices=STEPS, default=STEPS[-1])
 
-    build = add("build", _build, source, warehouse)
-    build.add_argument("--lookback-hours", type=float, default=0, help="also take trades this late")
-    build.add_argument("--full-refresh", action="store_true", help="rebuild the fact too")
-
+    add("build", _build, building, warehouse)
     add("test", _test, warehouse)
     add("compact", _compact, warehouse)
     add("jobs", _jobs)
 
-    job = add("job", _job, source)
+    job = add("job", _job)
+    job.add_argument("--source", required=True, help="folder of the raw tables")
     job.add_argument("name", choices=JOBS, metavar="name", help="as listed by the jobs command")
     job.add_argument("--out", help="folder for the tables that the job stores")
     job.add_argument("--save", help="new Parquet folder for the result")

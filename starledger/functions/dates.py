@@ -59,6 +59,11 @@ def date_key(day: Column) -> Column:
     return F.try_multiply(F.year(day), F.lit(10000)) + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def month_key(day: Column) -> Column:
+    """Write the month of a date or timestamp as the integer yyyymm, which no year overflows."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def month_start(day: Column) -> Column:
     """Find the first day of a date's month."""
     return F.trunc(day, "month")

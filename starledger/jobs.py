@@ -8,12 +8,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from starledger.analytics import activity, investors, securities, sketches, star
-from starledger.customers import attribution, duplicates, history, households
+from starledger.analytics import account_changes, activity, investors, securities, sketches, star
+from starledger.customers import attribution, duplicates, history, households, retention
 from starledger.learning import alerts, closure, forecast, recommendations, segments
-from starledger.maintenance import dimension_updates, drift, fact_loads, late_keys, trade_tables
-from starledger.plans import dimensions, end_to_end, facts, staging, warehouse
-from starledger.portfolio import allowances, cost_basis, positions, valuation
+from starledger.maintenance import (
+    account_history,
+    dimension_updates,
+    drift,
+    fact_loads,
+    late_keys,
+    trade_tables,
+    upkeep,
+)
+from starledger.plans import dimensions, end_to_end, facts, publishing, staging, warehouse
+from starledger.portfolio import allowances, cost_basis, positions, risk, valuation
 from starledger.quality import history_checks, mart_tests, screening, source_audit
 from starledger.sources import catalog, extract, landing, raw
 from starledger.streaming import accounts, marts, monitoring
@@ -27,6 +35,7 @@ _ALL_JOBS = (
     dimensions.dim_security,
     dimensions.dim_customer,
     end_to_end.run_end_to_end,
+    end_to_end.warehouse_run_history,
     facts.fact_trades,
     staging.stage_sources,
     staging.stg_customers,
@@ -36,9 +45,11 @@ _ALL_JOBS = (
     staging.stg_trades,
     warehouse.build_warehouse,
     warehouse.refresh_warehouse,
+    publishing.publish_sql_warehouse,
     dimension_updates.dim_account_upsert,
     dimension_updates.dim_customer_incremental,
     dimension_updates.extract_changes,
+    account_history.dim_account_history,
     drift.trades_after_mark,
     drift.skipped_trades,
     drift.lookback_recovery,
@@ -52,6 +63,7 @@ _ALL_JOBS = (
     trade_tables.merge_trades,
     trade_tables.backfill_trade_period,
     trade_tables.monthly_totals_incremental,
+    upkeep.maintain_warehouse_fact,
     history_checks.reconcile_customer_history,
     history_checks.check_version_intervals,
     mart_tests.quality_report,
@@ -74,6 +86,7 @@ _ALL_JOBS = (
     history.customer_change_log,
     history.customers_by_city_monthly,
     households.linked_customers,
+    retention.erase_former_customers,
     activity.trade_calendar_rollup,
     activity.daily_trading_series,
     activity.weekday_hour_activity,
@@ -83,6 +96,7 @@ _ALL_JOBS = (
     investors.customer_overview,
     investors.cohort_activity,
     investors.account_milestones,
+    account_changes.misattributed_trading,
     securities.trades_with_ticker,
     securities.recent_trades,
     securities.sector_net_flows,
@@ -103,6 +117,7 @@ _ALL_JOBS = (
     valuation.portfolio_valuation,
     valuation.month_end_assets,
     valuation.money_weighted_return,
+    risk.account_value_at_risk,
     alerts.unusual_trading_alerts,
     closure.account_closure_scores,
     forecast.daily_volume_forecast,

@@ -1,31 +1,31 @@
 """Numbered batches of raw trades, and the stored table that they are merged into."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import date_from_epoch_micros, month_start
+from starledger.functions.dates import date_from_epoch_micros, month_key, month_start
 from starledger.operators.incremental import apply_batches
-from starledger.sources.merge_table import MergeTable
+from starledger.sources.journal import Label, fingerprint
+from starledger.sources.parquet_table import ParquetTable, Partitioning
 
 
 class Batch(NamedTuple):
-    """The rows that one extract delivered."""
+    """The rows that one extract delivered, and the label by which tables remember them."""
 
     number: int
     rows: DataFrame
-
-    @property
-    def label(self) -> str:
-        """The label under which tables remember having taken this batch."""
-        return f"batch-{self.number}"
+    label: Label
 
 
 def in_batches(delta: DataFrame) -> list[Batch]:
-    """Split rows by ascending ``batch_no``. Only the batch numbers are collected."""
-    numbers = sorted(row.batch_no for row in delta.select("batch_no").distinct().collect())
-    return [Batch(number, delta.where(F.col("batch_no") == number)) for number in numbers]
+    """Split rows by ascending ``batch_no``. Only numbers and fingerprints are collected."""
+    return [
+        Batch(number, delta.where(F.col("batch_no") == number), Label(f"batch-{number}", content))
+        for number, content in sorted(delta.groupBy("batch_no").agg(fingerprint(delta)).collect())
+    ]
 
 
 def current_source(trades: DataFrame, delta: DataFrame) -> DataFrame:
@@ -38,6 +38,14 @@ def raw_trade_month() -> Column:
     return month_start(date_from_epoch_micros(F.col("trade_timestamp")))
 
 
-def trade_table(spark: SparkSession, path: str, schema: str) -> MergeTable:
-    """Open a stored table of raw trades, merged on ``trade_id`` and partitioned by month."""
-    return MergeTable(spark, path, schema, ["trade_id"], {"trade_month": raw_trade_month()})
+def by_month_of_micros(name: str, column: str) -> Partitioning:
+    """Partition by the month, as yyyymm, of a time in epoch microseconds."""
+    return Partitioning(name, column, lambda micros: month_key(date_from_epoch_micros(micros)))
+
+
+def trade_table(
+    spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ("trade_id",)
+) -> ParquetTable:
+    """Open a stored table of raw trades, partitioned by ``trade_month``."""
+    by_month = by_month_of_micros("trade_month", "trade_timestamp")
+    return ParquetTable(spark, path, schema, keys, by_month)

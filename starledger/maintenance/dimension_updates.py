@@ -11,8 +11,10 @@ from starledger.operators.joins import with_keys_of
 from starledger.plans.dimensions import account_dimension, customer_versions, with_valid_to_as_text
 from starledger.runtime import files
 from starledger.runtime.scratch import materialize, output_folder
-from starledger.sources.merge_table import MergeTable
+from starledger.sources.journal import Label
+from starledger.sources.parquet_table import ParquetTable, by_id_range
 from starledger.sources.raw import read_sources
+from starledger.sources.tables import replace_table
 
 ACCOUNT_SCHEMA = """
     account_sk string, account_bk bigint, customer_bk bigint, account_type string,
@@ -25,31 +27,35 @@ VERSION_SCHEMA = """
 """
 
 
-def upsert_members(table: MergeTable, members: DataFrame) -> DataFrame:
+def upsert_members(table: ParquetTable, members: DataFrame) -> DataFrame:
     """Merge one row per key into a Type 1 dimension, writing only those that are new or changed.
 
     Nothing is deleted. Returns the whole dimension with each row's ``outcome``: inserted,
-    updated, unchanged, or retained although ``members`` no longer has it.
+    updated, unchanged, or retained although ``members`` no longer has it. That report is stored,
+    and a retry that has nothing left to write returns the same one.
     """
-    state = F.struct(*members.columns)
-    stored = table.read().select(*table.keys, state.alias("stored"))
-    outcome = (
-        F.when(F.col("stored").isNull(), "inserted")
-        .when(differs(F.col("stored"), state), "updated")
+    old, new, outcome = F.col("old"), F.col("new"), F.col("outcome")
+    stored = table.read().select(*table.keys, F.struct(*members.columns).alias("old"))
+    arrived = members.select(*table.keys, F.struct(*members.columns).alias("new"))
+    verdict = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "retained")
+        .when(differs(old, new), "updated")
         .otherwise("unchanged")
     )
-    compared = materialize(
-        members.join(stored, table.keys, "left").withColumn("outcome", outcome).drop("stored")
-    )
-    table.merge(compared.where(F.col("outcome") != "unchanged"))
-    return (
-        table.read()
-        .join(compared.select(*table.keys, "outcome"), table.keys, "left")
-        .select(*members.columns, F.coalesce("outcome", F.lit("retained")).alias("outcome"))
-    )
-
-
-def apply_feed_rows(table: MergeTable, delta: DataFrame) -> None:
+    compared = stored.join(arrived, table.keys, "full")
+    compared = compared.select(F.coalesce(new, old).alias("row"), verdict.alias("outcome"))
+    report = materialize(compared.select("row.*", outcome))
+    changed = report.where(outcome.isin("inserted", "updated"))
+    path = table.journal.folder(Label.of("members", members), "report")
+    if changed.isEmpty():
+        return table.spark.read.parquet(path) if files.exists(table.spark, path) else report
+    report = replace_table(report, path)
+    table.merge(changed)
+    return report
+
+
+def apply_feed_rows(table: ParquetTable, delta: DataFrame) -> None:
     """Apply new, back-dated and corrected feed rows to stored customer versions.
 
     Only the affected customers are recomputed and written: those that the rows name, and those
@@ -70,8 +76,9 @@ def dim_account_upsert(
     """
     accounts, accounts_next = read_sources(spark, source_dir, "accounts", "accounts_next")
     path = files.join(output_folder(spark, out_dir), "merged_dim_account")
-    table = MergeTable(spark, path, ACCOUNT_SCHEMA, ["account_bk"])
-    table.replace(account_dimension(accounts.distinct()), "initial")
+    table = ParquetTable(spark, path, ACCOUNT_SCHEMA, ["account_bk"], by_id_range("account_bk"))
+    if not table.exists():
+        table.replace(account_dimension(accounts.distinct()))
     return upsert_members(table, account_dimension(accounts_next.distinct()))
 
 
@@ -84,8 +91,10 @@ def dim_customer_incremental(
     """
     history, delta = read_sources(spark, source_dir, "customer_history", "customer_history_delta")
     path = files.join(output_folder(spark, out_dir), "customer_versions")
-    table = MergeTable(spark, path, VERSION_SCHEMA, ["customer_history_id"])
-    table.replace(customer_versions(history), "initial")
+    by_customer = by_id_range("customer_bk")
+    table = ParquetTable(spark, path, VERSION_SCHEMA, ["customer_history_id"], by_customer)
+    if not table.exists():
+        table.replace(customer_versions(history))
     apply_feed_rows(table, delta)
     return with_valid_to_as_text(table.read())
 

@@ -1,5 +1,6 @@
 """Ways to bring the stored fact up to date: by mark, with a lookback, logged, or in full."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -10,12 +11,12 @@ from starledger.functions.dates import from_epoch_micros
 from starledger.maintenance.batches import Batch, current_source, in_batches
 from starledger.operators.frames import literal_rows, union_all
 from starledger.operators.incremental import newer_than
-from starledger.operators.joins import enrich
-from starledger.plans.facts import build_first_fact, fact_table, loader_with_new_dimensions
+from starledger.plans.facts import fact_table, load_extract, loader_with_new_dimensions, read_fact
 from starledger.runtime import files
-from starledger.runtime.scratch import output_folder
+from starledger.runtime.scratch import materialize, output_folder
+from starledger.sources.journal import StagedLoad
 from starledger.sources.loader import IncrementalLoader
-from starledger.sources.merge_table import Load
+from starledger.sources.parquet_table import ParquetTable
 from starledger.sources.raw import read_source, read_sources
 from starledger.sources.tables import replace_table
 
@@ -38,31 +39,31 @@ class LoggedFactLoader:
 
     def load(self, batch: Batch) -> None:
         """Load a batch, unless it has been loaded before."""
-        if batch.label not in self.loader.table.labels():
+        if not self.loader.table.has_taken(batch.label):
             self.loader.table.commit(self.prepare(batch))
 
-    def prepare(self, batch: Batch) -> Load:
+    def prepare(self, batch: Batch) -> StagedLoad:
         """Write a batch's fact rows and log entry without committing them."""
         mark = self.loader.mark()
         passing = newer_than(batch.rows, "trade_timestamp", mark)
-        incoming = self.loader.transform(passing)
-        effect = _count_effect(self.loader.table.read(), batch.rows, passing, incoming)
+        incoming = materialize(self.loader.transform(passing))
+        effect = _count_effect(self.loader.table, batch.rows, passing, incoming)
         entry = effect.select(
             F.lit(batch.number).alias("batch_no"),
             from_epoch_micros(F.lit(mark).cast("long")).alias("mark"),
             "*",
         )
-        replace_table(entry, files.join(self.log_dir, batch.label))
-        return self.loader.table.prepare_merge(incoming, batch.label)
+        replace_table(entry, files.join(self.log_dir, batch.label.name))
+        return self.loader.table.stage_merge(incoming, batch.label)
 
-    def log(self) -> DataFrame:
-        """Read the entries of the committed batches."""
-        spark = self.loader.table.spark
-        finished = self.loader.table.labels().intersection(files.names_in(spark, self.log_dir))
-        if not finished:
-            return literal_rows(spark, [], LOG_SCHEMA)
-        entries = [files.join(self.log_dir, label) for label in sorted(finished)]
-        return spark.read.schema(LOG_SCHEMA).parquet(*entries)
+    def log(self, batches: Iterable[Batch]) -> DataFrame:
+        """Read the entries of those of some batches that have been committed."""
+        table = self.loader.table
+        taken = [batch.label.name for batch in batches if table.has_taken(batch.label)]
+        if not taken:
+            return literal_rows(table.spark, [], LOG_SCHEMA)
+        entries = [files.join(self.log_dir, name) for name in taken]
+        return table.spark.read.schema(LOG_SCHEMA).parquet(*entries)
 
 
 def fact_trades_incremental(
@@ -73,13 +74,13 @@ def fact_trades_incremental(
 ) -> DataFrame:
     """Build the fact, then merge from each batch only the trades later than the stored mark.
 
-    A load reads only the new trades and rewrites none of the old. In exchange, late trades and
-    corrections that keep their time are skipped; ``skipped_trades`` lists them.
+    A load reads the new trades and the stored ids, and rewrites only months that hold a replaced
+    trade. Late trades and corrections that keep their time are skipped; see ``skipped_trades``.
     """
-    loader = build_first_fact(spark, source_dir, output_folder(spark, out_dir))
+    loader = load_extract(spark, source_dir, output_folder(spark, out_dir))
     for batch in in_batches(read_source(spark, source_dir, "trades_delta")):
-        loader.load(batch.rows, batch.label, lookback=lookback)
-    return loader.table.read()
+        loader.load(batch.rows, lookback=lookback)
+    return read_fact(loader.table)
 
 
 def fact_trades_lookback(
@@ -101,18 +102,18 @@ def fact_load_resume(spark: SparkSession, source_dir: str, out_dir: str | None =
     root = output_folder(spark, out_dir)
     log_dir = files.join(root, "fact_load_log")
     batches = in_batches(read_source(spark, source_dir, "trades_delta"))
-    loader = build_first_fact(spark, source_dir, root)
+    loader = load_extract(spark, source_dir, root)
 
     stopped, middle = LoggedFactLoader(loader, log_dir), len(batches) // 2
     for batch in batches[:middle]:
         stopped.load(batch)
-    if batches and batches[middle].label not in loader.table.labels():
+    if batches and not loader.table.has_taken(batches[middle].label):
         stopped.prepare(batches[middle])
 
     resumed = LoggedFactLoader(replace(loader, table=fact_table(spark, root)), log_dir)
     for batch in batches:
         resumed.load(batch)
-    return resumed.log()
+    return resumed.log(batches)
 
 
 def fact_trades_full_refresh(
@@ -125,26 +126,25 @@ def fact_trades_full_refresh(
     """
     root = output_folder(spark, out_dir)
     if not fact_table(spark, root).exists():
-        build_first_fact(spark, source_dir, root)
+        load_extract(spark, source_dir, root)
     trades, delta, accounts, securities = read_sources(
         spark, source_dir, "trades", "trades_delta", "accounts_next", "securities_next"
     )
     loader = loader_with_new_dimensions(root, accounts, securities)
     loader.load(current_source(trades, delta), full_refresh=True)
-    return loader.table.read()
+    return read_fact(loader.table)
 
 
 def _count_effect(
-    stored: DataFrame, source: DataFrame, passing: DataFrame, incoming: DataFrame
+    fact: ParquetTable, source: DataFrame, passing: DataFrame, incoming: DataFrame
 ) -> DataFrame:
     """Count, in one aggregate, a batch's rows and what merging them does to the stored fact."""
-    replacing = passing.select(F.col("trade_id").alias("trade_bk"), F.lit(1).alias("replaced"))
-    matched = enrich(stored.select("trade_bk"), replacing, "trade_bk", ["replaced"], "left")
     tallies = [
         source.select(F.lit(1).alias("source")),
         passing.select(F.lit(1).alias("passed")),
         incoming.select(F.lit(1).alias("written")),
-        matched.select(F.lit(1).alias("written"), "replaced"),
+        fact.read().select(F.lit(1).alias("written")),
+        fact.read_matching(incoming).select(F.lit(1).alias("replaced")),
     ]
     return union_all(tallies).agg(
         F.count("source").alias("source_rows"),

@@ -8,15 +8,14 @@ from starledger.functions.nulls import all_present
 from starledger.operators.frames import union_all
 from starledger.operators.joins import enrich
 from starledger.plans.dimensions import account_dimension, security_dimension
-from starledger.plans.facts import FACT_SCHEMA, fact_table, with_fact_keys
+from starledger.plans.facts import fact_table, rebuild_parents, with_fact_keys
 from starledger.plans.staging import stage_trades
 from starledger.runtime import files
 from starledger.runtime.scratch import materialize, output_folder
-from starledger.sources.merge_table import MergeTable
+from starledger.sources.journal import Label
+from starledger.sources.parquet_table import ParquetTable
 from starledger.sources.raw import read_sources
-
-# A null key can only be filled later if the fact remembers the id that failed to match.
-REPAIRABLE_FACT_SCHEMA = f"{FACT_SCHEMA}, account_id bigint, security_id bigint"
+from starledger.sources.tables import replace_table
 
 
 def fill_keys(fact: DataFrame, dim_account: DataFrame, dim_security: DataFrame) -> DataFrame:
@@ -34,16 +33,23 @@ def fill_keys(fact: DataFrame, dim_account: DataFrame, dim_security: DataFrame)
     return fact
 
 
-def repair_keys(table: MergeTable, dim_account: DataFrame, dim_security: DataFrame) -> DataFrame:
+def repair_keys(table: ParquetTable, dim_account: DataFrame, dim_security: DataFrame) -> DataFrame:
     """Write the keys that can now be filled to a stored fact, and return all rows that lacked one.
 
-    Only repaired trades are written, each with any other rows that share its id.
+    Only the months of repaired trades are rewritten. The report is stored with the repair, and a
+    retry that finds the fact as that repair left it returns the same one.
     """
-    attempted = materialize(fill_keys(table.read(~_has_both_keys()), dim_account, dim_security))
-    repaired = attempted.where(F.col("keys_filled") > 0)
-    affected = table.read_matching(repaired, null_safe=True)
-    table.merge(fill_keys(affected, dim_account, dim_security), deletes=repaired)
-    return attempted.withColumn("resolved", _has_both_keys())
+    report = fill_keys(table.read(~_has_both_keys()), dim_account, dim_security)
+    report = materialize(report.withColumn("resolved", _has_both_keys()))
+    repaired = report.where(F.col("keys_filled") > 0)
+    # What is left unresolved is the same before and after the repair, so it can name it.
+    outcome = [report.where(~F.col("resolved")).drop("keys_filled"), dim_account, dim_security]
+    path = table.journal.folder(Label.of("repair", union_all(outcome)), "report")
+    if repaired.isEmpty():
+        return table.spark.read.parquet(path) if files.exists(table.spark, path) else report
+    report = replace_table(report, path)
+    table.rewrite(repaired, lambda rows: _fill_where_needed(rows, dim_account, dim_security))
+    return report
 
 
 def awaited_members(trades: DataFrame, accounts: DataFrame, securities: DataFrame) -> DataFrame:
@@ -73,18 +79,20 @@ def awaited_members(trades: DataFrame, accounts: DataFrame, securities: DataFram
 
 
 def repair_fact_keys(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fill the null keys of stored trades from the next extracts, and report on each such trade."""
+    """Fill the null keys of stored trades from the next extracts, and report on each such trade.
+
+    This acts on the fact and dimensions of the warehouse at ``out_dir``. If it has no fact yet, one
+    is first built with a row per trade.
+    """
     trades, accounts, securities, accounts_next, securities_next = read_sources(
         spark, source_dir, "trades", "accounts", "securities", "accounts_next", "securities_next"
     )
-    root = files.join(output_folder(spark, out_dir), "repairable")
-    table = fact_table(spark, root, REPAIRABLE_FACT_SCHEMA)
-    dim_account = account_dimension(accounts.distinct())
-    dim_security = security_dimension(securities.distinct())
-    table.replace(with_fact_keys(trades, dim_account, dim_security), "initial")
-    report = repair_keys(
-        table, account_dimension(accounts_next), security_dimension(securities_next)
-    )
+    root = output_folder(spark, out_dir)
+    table = fact_table(spark, root)
+    if not table.exists():
+        parents = account_dimension(accounts.distinct()), security_dimension(securities.distinct())
+        table.replace(with_fact_keys(trades, *parents))
+    report = repair_keys(table, **rebuild_parents(root, accounts_next, securities_next))
     return report.select(
         "trade_bk", "trade_timestamp", "account_sk", "security_sk", "keys_filled", "resolved"
     )
@@ -98,5 +106,11 @@ def missing_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame
     return awaited_members(*read_sources(spark, source_dir, "trades", "accounts", "securities"))
 
 
+def _fill_where_needed(rows: DataFrame, *dimensions: DataFrame) -> DataFrame:
+    """Take only the rows that lack a key through the joins."""
+    filled = fill_keys(rows.where(~_has_both_keys()), *dimensions).drop("keys_filled")
+    return rows.where(_has_both_keys()).unionByName(filled)
+
+
 def _has_both_keys() -> Column:
     return all_present("account_sk", "security_sk")

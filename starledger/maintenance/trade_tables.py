@@ -1,20 +1,21 @@
 """Merges and backfills of stored raw trades, and the monthly totals kept beside them."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import falls_between, from_epoch_micros
+from starledger.functions.dates import falls_between, from_epoch_micros, month_key, to_epoch_micros
 from starledger.functions.money import money
-from starledger.functions.nulls import holds, sum_or_zero
+from starledger.functions.nulls import sum_or_zero
 from starledger.functions.trading import trade_cents
 from starledger.maintenance.batches import current_source, in_batches, raw_trade_month, trade_table
 from starledger.operators.frames import sum_per_key, union_all
-from starledger.operators.joins import without_keys_of
 from starledger.runtime import files
-from starledger.runtime.scratch import materialize, output_folder
-from starledger.sources.merge_table import MergeTable
+from starledger.runtime.scratch import output_folder
+from starledger.sources.journal import Label
+from starledger.sources.parquet_table import ParquetTable, Partitioning
 from starledger.sources.raw import read_sources
 from starledger.sources.schemas import TRADE_BATCHES, TRADES
 
@@ -25,20 +26,27 @@ TOTALS_SCHEMA = """
 TOTALS_KEY = ["month_start", "security_id"]
 
 
-def reload_period(table: MergeTable, source: DataFrame, first_day: date, last_day: date) -> None:
-    """Replace a period of a trade table with the source's rows for it, in one commit.
+def reload_period(
+    table: ParquetTable,
+    source: DataFrame,
+    first_day: date,
+    last_day: date,
+    transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    label: Label | None = None,
+) -> None:
+    """Replace a period of a trade table or a fact with the source's rows for it, in one commit.
 
     A trade that moved into the period loses its old copy, wherever that lies. Apart from that,
-    other periods keep their rows and their files.
+    other months keep their rows and their files.
     """
-    in_period = falls_between(F.col("trade_timestamp"), first_day, last_day)
-    in_its_months = F.col("trade_month").between(first_day.replace(day=1), last_day)
-    outgoing, incoming = table.read(in_its_months & in_period), source.where(in_period)
-    # Incoming rows replace their own ids. The period's other ids are deleted wherever they occur,
-    # so rows outside it that share one are put back.
-    leaving = materialize(without_keys_of(outgoing.select(table.keys), incoming, table.keys))
-    bystanders = table.read_matching(leaving, null_safe=True).where(~holds(in_period))
-    table.merge(incoming.unionByName(bystanders), deletes=leaving)
+
+    def in_period(rows: DataFrame) -> Column:
+        time = to_epoch_micros(F.col("trade_timestamp"), rows.schema["trade_timestamp"].dataType)
+        return falls_between(time, first_day, last_day)
+
+    its_months = F.col("trade_month").between(*(month_key(F.lit(d)) for d in (first_day, last_day)))
+    incoming = transform(source.where(in_period(source)))
+    table.merge(incoming, label, delete_where=its_months & in_period(table.read()))
 
 
 def monthly_totals(trades: DataFrame, sign: int = 1) -> DataFrame:
@@ -54,16 +62,18 @@ class MonthlyTotals:
     """Stored totals per month and security, with the trades whose share may need withdrawing."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.totals = MergeTable(spark, files.join(root, "totals"), TOTALS_SCHEMA, TOTALS_KEY)
-        self.trades = MergeTable(spark, files.join(root, "trades"), TRADES, ["trade_id"])
+        by_year = Partitioning("year", "month_start", F.year)
+        path = files.join(root, "totals")
+        self.totals = ParquetTable(spark, path, TOTALS_SCHEMA, TOTALS_KEY, by_year)
+        self.trades = trade_table(spark, files.join(root, "trades"), TRADES)
 
-    def apply(self, rows: DataFrame, label: str) -> None:
+    def apply(self, rows: DataFrame, label: Label) -> None:
         """Add a batch of trades to the totals and withdraw the earlier rows that it replaces.
 
         The totals commit first, while the replaced rows can still be read. After a stop between
         the two commits, the label keeps the retry from counting the batch again.
         """
-        if label not in self.totals.labels():
+        if not self.totals.has_taken(label):
             withdrawn = monthly_totals(self.trades.read_matching(rows), sign=-1)
             stacked = union_all([self.totals.read(), monthly_totals(rows), withdrawn])
             updated = sum_per_key(stacked, TOTALS_KEY)
@@ -79,7 +89,7 @@ def merge_trades(spark: SparkSession, source_dir: str, out_dir: str | None = Non
     trades, delta = read_sources(spark, source_dir, "trades", "trades_delta")
     path = files.join(output_folder(spark, out_dir), "merged_trades")
     table = trade_table(spark, path, TRADE_BATCHES)
-    table.replace(trades.withColumn("batch_no", F.lit(None)), "initial")
+    table.replace(trades.withColumn("batch_no", F.lit(None)), Label.checked("initial", trades))
     for batch in in_batches(delta):
         table.merge(batch.rows, batch.label)
     return table.read()
@@ -99,7 +109,8 @@ def backfill_trade_period(
     trades, delta = read_sources(spark, source_dir, "trades", "trades_delta")
     path = files.join(output_folder(spark, out_dir), "backfilled_trades")
     table = trade_table(spark, path, f"{TRADES}, reloaded boolean")
-    table.replace(trades.withColumn("reloaded", F.lit(False)), "initial")
+    if not table.exists():
+        table.replace(trades.withColumn("reloaded", F.lit(False)))
     source = current_source(trades, delta).withColumn("reloaded", F.lit(True))
     reload_period(table, source, first_day, last_day)
     return table.read().withColumn("trade_timestamp", from_epoch_micros(F.col("trade_timestamp")))
@@ -111,7 +122,7 @@ def monthly_totals_incremental(
     """Keep monthly totals per security right as batches add, correct and move trades."""
     trades, delta = read_sources(spark, source_dir, "trades", "trades_delta")
     stored = MonthlyTotals(spark, files.join(output_folder(spark, out_dir), "monthly_totals"))
-    stored.apply(trades, "initial")
+    stored.apply(trades, Label.checked("initial", trades))
     for batch in in_batches(delta):
         stored.apply(batch.rows, batch.label)
     return stored.totals.read()

@@ -36,7 +36,7 @@ def scd2(feed: DataFrame, key: str, surrogate: str, entry: str) -> DataFrame:
     versions = window.apply(feed, lambda rows: window.lead(rows, "_next_from", F.col("valid_from")))
     return (
         versions.select(surrogate_key(key, "valid_from").alias(surrogate), "*")
-        .withColumns(_validity(F.col("_next_from")))
+        .withColumns(validity(F.col("_next_from")))
         .drop("_next_from")
     )
 
@@ -92,10 +92,11 @@ def calendar(
     )
 
 
-def _with_intervals(daily_versions: DataFrame, key: str) -> DataFrame:
-    next_from = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
-    return daily_versions.withColumns(_validity(next_from))
+def validity(next_from: Column) -> dict[str, Column]:
+    """Give ``valid_to`` and ``is_current`` from the day a version ends, null if it does not."""
+    return {"valid_to": F.coalesce(next_from, F.lit(OPEN_END)), "is_current": next_from.isNull()}
 
 
-def _validity(next_from: Column) -> dict[str, Column]:
-    return {"valid_to": F.coalesce(next_from, F.lit(OPEN_END)), "is_current": next_from.isNull()}
+def _with_intervals(daily_versions: DataFrame, key: str) -> DataFrame:
+    next_from = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    return daily_versions.withColumns(validity(next_from))

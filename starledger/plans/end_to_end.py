@@ -2,19 +2,22 @@
 
 import logging
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starledger.maintenance.batches import current_source
 from starledger.operators.frames import row_counts, union_all
-from starledger.plans.warehouse import Warehouse
+from starledger.plans.warehouse import BuildOptions, Warehouse
 from starledger.quality.mart_tests import check_marts
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
-from starledger.sources.extract import extract_source_tables
+from starledger.sources.extract import extract_tables
 from starledger.sources.landing import LandingZone
-from starledger.sources.raw import read_extract
+from starledger.sources.raw import read_extract, read_later_extract
 from starledger.sources.tables import replace_table
 
 logger = logging.getLogger(__name__)
@@ -28,34 +31,74 @@ BUILT_FROM = {
     "dim_customer": "customer_history",
     "fact_trades": "trades",
 }
+HISTORY_SCHEMA = """
+    model string, column_name string, test string, failures bigint, passed boolean,
+    model_rows bigint, run_id string
+"""
+
+
+@dataclass(frozen=True)
+class Platform:
+    """The extracts, landing zone, warehouse and test history that runs keep under one folder."""
+
+    spark: SparkSession
+    root: str
+    mart_schema: str | None = None
+
+    @property
+    def extract_dir(self) -> str:
+        """The folder of the latest extract."""
+        return files.join(self.root, "extracts")
+
+    @property
+    def history_dir(self) -> str:
+        """The folder of all runs' test results, partitioned by ``run_id``."""
+        return files.join(self.root, "test_history")
+
+    @property
+    def landing_zone(self) -> LandingZone:
+        """Where extracts are published."""
+        return LandingZone(self.spark, files.join(self.root, "landing"))
+
+    @property
+    def warehouse(self) -> Warehouse:
+        """The marts that are built from the landed tables."""
+        return Warehouse(self.spark, files.join(self.root, "warehouse"), self.mart_schema)
+
+    def test_history(self) -> DataFrame:
+        """Give every run's test results, with the change in failures since the run id before it."""
+        by_run = Window.partitionBy("model", "column_name", "test").orderBy("run_id")
+        change = F.col("failures") - F.lag("failures").over(by_run)
+        history = self.spark.read.schema(HISTORY_SCHEMA).parquet(self.history_dir)
+        return history.withColumn("failures_change", change)
 
 
 @dataclass(frozen=True)
 class Run:
-    """One run of extract, land, build and test, with everything stored under ``root``.
+    """One run of extract, land, build and test, from the five raw tables by name.
 
     Each step can be repeated safely and leaves a marker when it is done. Starting the same
     ``run_id`` again carries on after the last finished step; a new id does all steps anew.
     """
 
-    spark: SparkSession
-    source_dir: str
-    root: str
+    platform: Platform
+    sources: Mapping[str, DataFrame]
     run_id: str
+    options: BuildOptions = BuildOptions()
 
     def execute(self, stop_after: str = STEPS[-1]) -> None:
         """Do the unfinished steps up to and including ``stop_after``."""
         actions = dict(zip(STEPS, [self._extract, self._land, self._build, self._test]))
         for step in STEPS[: STEPS.index(stop_after) + 1]:
-            marker = self._run_file(f"{step}.done")
-            if not files.exists(self.spark, marker):
+            marker = files.join(self.platform.root, "runs", self.run_id, f"{step}.done")
+            if not files.exists(self.platform.spark, marker):
                 actions[step]()
-                files.create_marker(self.spark, marker)
+                files.create_marker(self.platform.spark, marker)
                 logger.info("Run %s finished step %s", self.run_id, step)
 
     def test_report(self) -> DataFrame:
         """Read the stored result of every data test."""
-        return self.spark.read.parquet(self._run_file("test_report"))
+        return self.platform.spark.read.parquet(self._report_dir())
 
     def passed(self) -> bool:
         """Tell whether every data test passed."""
@@ -63,11 +106,11 @@ class Run:
 
     def summary(self) -> DataFrame:
         """Report each mart's landed and stored rows, and its tests run and failed."""
-        landed = self._landing_zone().tables()
+        landed = self.platform.landing_zone.tables()
         inputs = {model: landed[table] for model, table in BUILT_FROM.items()}
         measures = [
             row_counts(inputs).toDF("model", "landed_rows"),
-            row_counts(self._warehouse().marts()).toDF("model", "stored_rows"),
+            row_counts(self.platform.warehouse.marts()).toDF("model", "stored_rows"),
             self.test_report().select("model", "passed"),
         ]
         return (
@@ -82,25 +125,23 @@ class Run:
         )
 
     def _extract(self) -> None:
-        extract_source_tables(self.spark, self.source_dir, files.join(self.root, "extracts"))
+        tables = self.platform.landing_zone.erased.redact(self.sources)
+        extract_tables(self.platform.spark, tables, self.platform.extract_dir)
 
     def _land(self) -> None:
-        self._landing_zone().publish(read_extract(self.spark, files.join(self.root, "extracts")))
+        extract = read_extract(self.platform.spark, self.platform.extract_dir)
+        self.platform.landing_zone.publish(extract)
 
     def _build(self) -> None:
-        self._warehouse().build(self._landing_zone().tables())
+        self.platform.warehouse.build(self.platform.landing_zone.tables(), self.options)
 
     def _test(self) -> None:
-        replace_table(check_marts(self._warehouse().marts()), self._run_file("test_report"))
-
-    def _landing_zone(self) -> LandingZone:
-        return LandingZone(self.spark, files.join(self.root, "landing"))
+        marts = self.platform.warehouse.marts()
+        sizes = row_counts(marts).toDF("model", "model_rows")
+        replace_table(check_marts(marts).join(sizes, "model").repartition(1), self._report_dir())
 
-    def _warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, files.join(self.root, "warehouse"))
-
-    def _run_file(self, name: str) -> str:
-        return files.join(self.root, "runs", self.run_id, name)
+    def _report_dir(self) -> str:
+        return files.join(self.platform.history_dir, f"run_id={self.run_id}")
 
 
 def run_end_to_end(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -108,10 +149,30 @@ def run_end_to_end(spark: SparkSession, source_dir: str, out_dir: str | None = N
 
     Failed tests remove no rows. They are counted in ``tests_failed`` and logged as a warning.
     """
-    root, run_id = output_folder(spark, out_dir), uuid.uuid4().hex
-    Run(spark, source_dir, root, run_id).execute(stop_after="land")
-    restarted = Run(spark, source_dir, root, run_id)
+    platform, run_id = Platform(spark, output_folder(spark, out_dir)), uuid.uuid4().hex
+    sources = read_extract(spark, source_dir)
+    Run(platform, sources, run_id).execute(stop_after="land")
+    restarted = Run(platform, sources, run_id)
     restarted.execute()
     if not restarted.passed():
         logger.warning("Run %s built the warehouse, but some data tests failed", run_id)
     return restarted.summary()
+
+
+def warehouse_run_history(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Do a first run, a lookback run and a full refresh, and show how each moved the test results.
+
+    The second run takes the later extracts and reaches back a week. The third rebuilds the fact
+    from the source's present state, and extends the calendar to 2036.
+    """
+    platform = Platform(spark, output_folder(spark, out_dir))
+    first, later = read_extract(spark, source_dir), read_later_extract(spark, source_dir)
+    present = later | {"trades": current_source(first["trades"], later["trades"])}
+    refresh = BuildOptions(full_refresh=True, last_day=date(2036, 12, 31))
+    Run(platform, first, "1").execute()
+    Run(platform, later, "2", BuildOptions(lookback=timedelta(days=7))).execute()
+    Run(platform, present, "3", refresh).execute()
+    results = ["model", "column_name", "test", "model_rows", "failures", "failures_change"]
+    return platform.test_history().select(F.col("run_id").try_cast("int").alias("run_no"), *results)

@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import date_key, month_start
+from starledger.functions.dates import date_key, month_key
 from starledger.operators.joins import lookup
 from starledger.plans.dimensions import account_dimension, security_dimension
 from starledger.plans.staging import stage_trades
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
 from starledger.sources.loader import IncrementalLoader
-from starledger.sources.merge_table import MergeTable
+from starledger.sources.parquet_table import ParquetTable, Partitioning
 from starledger.sources.raw import read_sources
 from starledger.sources.tables import replace_tables
 
@@ -27,7 +27,11 @@ FACT_COLUMNS = {
     "gross_amount": "double",
     "trade_timestamp": "timestamp_ntz",
 }
-FACT_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in FACT_COLUMNS.items())
+
+# The stored fact also keeps the source's ids, so that null keys can be filled later, and for a
+# streamed row its batch, which later arrivals of the trade are ranked against.
+HELPER_COLUMNS = {"account_id": "bigint", "security_id": "bigint", "streamed_batch": "bigint"}
+STORED_COLUMNS = FACT_COLUMNS | HELPER_COLUMNS
 
 
 def with_fact_keys(trades: DataFrame, dim_account: DataFrame, dim_security: DataFrame) -> DataFrame:
@@ -44,6 +48,7 @@ def with_fact_keys(trades: DataFrame, dim_account: DataFrame, dim_security: Data
         stage_trades(keyed)
         .withColumnRenamed("trade_id", "trade_bk")
         .withColumn("date_sk", date_key(F.col("trade_date")))
+        .withColumn("streamed_batch", F.lit(None).cast("bigint"))
     )
 
 
@@ -56,43 +61,58 @@ def trade_fact(trades: DataFrame, dim_account: DataFrame, dim_security: DataFram
     return with_fact_keys(trades, dim_account, dim_security).select(*FACT_COLUMNS)
 
 
-def fact_table(spark: SparkSession, root: str, schema: str = FACT_SCHEMA) -> MergeTable:
-    """Open the stored fact under a warehouse folder. It is partitioned by month."""
-    by_month = {"trade_month": month_start(F.col("trade_timestamp").cast("date"))}
-    return MergeTable(spark, files.join(root, "fact_trades"), schema, ["trade_bk"], by_month)
+def fact_table(spark: SparkSession, root: str, name: str | None = None) -> ParquetTable:
+    """Open the stored fact under a warehouse folder, partitioned by ``trade_month`` (yyyymm)."""
+    schema = ", ".join(f"{column} {data_type}" for column, data_type in STORED_COLUMNS.items())
+    by_month = Partitioning("trade_month", "trade_timestamp", month_key)
+    path = files.join(root, "fact_trades")
+    return ParquetTable(spark, path, schema, ["trade_bk"], by_month, name=name)
+
+
+def read_fact(table: ParquetTable) -> DataFrame:
+    """Read a stored fact without its helper columns."""
+    return table.read().select(*FACT_COLUMNS)
 
 
 def fact_loader(
-    table: MergeTable, dim_account: DataFrame, dim_security: DataFrame
+    table: ParquetTable, dim_account: DataFrame, dim_security: DataFrame
 ) -> IncrementalLoader:
     """Make the loader that merges raw trades into a fact, with keys from the given dimensions."""
-    to_fact_rows = partial(trade_fact, dim_account=dim_account, dim_security=dim_security)
+    to_fact_rows = partial(with_fact_keys, dim_account=dim_account, dim_security=dim_security)
     return IncrementalLoader(table, "trade_timestamp", to_fact_rows)
 
 
-def loader_with_new_dimensions(
-    root: str, accounts: DataFrame, securities: DataFrame
-) -> IncrementalLoader:
-    """Rebuild the two dimensions under ``root``, and make the loader of the fact beside them."""
-    spark = accounts.sparkSession
+def rebuild_parents(root: str, accounts: DataFrame, securities: DataFrame) -> dict[str, DataFrame]:
+    """Replace the stored ``dim_account`` and ``dim_security`` under a warehouse folder."""
     dimensions = {
         "dim_account": account_dimension(accounts),
         "dim_security": security_dimension(securities),
     }
-    return fact_loader(fact_table(spark, root), **replace_tables(spark, dimensions, root))
+    return replace_tables(accounts.sparkSession, dimensions, root)
 
 
-def build_first_fact(spark: SparkSession, source_dir: str, root: str) -> IncrementalLoader:
-    """Store the dimensions and, unless that was done before, the fact of the first extract."""
+def loader_with_new_dimensions(
+    root: str, accounts: DataFrame, securities: DataFrame
+) -> IncrementalLoader:
+    """Rebuild the two dimensions under ``root``, and make the loader of the fact beside them."""
+    table = fact_table(accounts.sparkSession, root)
+    return fact_loader(table, **rebuild_parents(root, accounts, securities))
+
+
+def load_extract(
+    spark: SparkSession, source_dir: str, root: str, *, full_refresh: bool = False
+) -> IncrementalLoader:
+    """Store an extract's dimensions and load its trades: all, or those past the fact's mark."""
     trades, *parents = read_sources(spark, source_dir, "trades", "accounts", "securities")
     loader = loader_with_new_dimensions(root, *parents)
-    loader.load(trades, "initial")
+    loader.load(trades, full_refresh=full_refresh)
     return loader
 
 
 def fact_trades(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and store the trade fact for the first time, with account, security and date keys.
+    """Build and store the trade fact from a whole extract, with account, security and date keys.
 
-    A fact that has had its first load is left as it is; ``fact_trades_full_refresh`` rebuilds one.
+    A fact that is already there is replaced; ``fact_trades_incremental`` adds to one.
     """
-    return build_first_fact(spark, source_dir, output_folder(spark, out_dir)).table.read()
+    root = output_folder(spark, out_dir)
+    return read_fact(load_extract(spark, source_dir, root, full_refresh=True).table)

@@ -1,21 +1,24 @@
 """The whole star schema: built on first use, refreshed on every later run."""
 
 from collections.abc import Mapping
-from datetime import timedelta
+from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions.dates import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY
 from starledger.functions.nulls import sum_or_zero
 from starledger.operators.dimensions import calendar
 from starledger.operators.frames import literal_rows, union_all
 from starledger.plans.dimensions import account_dimension, customer_dimension, security_dimension
-from starledger.plans.facts import fact_loader, fact_table, trade_fact
+from starledger.plans.facts import fact_loader, fact_table, read_fact, trade_fact
 from starledger.plans.staging import register_views
 from starledger.runtime import files
 from starledger.runtime.scratch import materialize, output_folder
+from starledger.sources.erasure import ErasureList
 from starledger.sources.raw import conform, read_extract, read_later_extract
-from starledger.sources.tables import replace_tables
+from starledger.sources.tables import create_schema, replace_tables
 
 FACT_DIMENSIONS = ("dim_account", "dim_security", "dim_date")
 DIMENSIONS = (*FACT_DIMENSIONS, "dim_customer")
@@ -37,13 +40,25 @@ BUSINESS_KEYS = {
 }
 
 
-def plan_dimensions(spark: SparkSession, sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+@dataclass(frozen=True)
+class BuildOptions:
+    """How far behind the mark trades are taken, whether all are, and the days of the calendar."""
+
+    lookback: timedelta = timedelta(0)
+    full_refresh: bool = False
+    first_day: date = CALENDAR_FIRST_DAY
+    last_day: date = CALENDAR_LAST_DAY
+
+
+def plan_dimensions(
+    spark: SparkSession, sources: Mapping[str, DataFrame], options: BuildOptions
+) -> dict[str, DataFrame]:
     """Define the four dimensions over the raw tables, storing nothing."""
     return {
         "dim_account": account_dimension(sources["accounts"]),
         "dim_security": security_dimension(sources["securities"]),
         "dim_customer": customer_dimension(sources["customer_history"], sources["customers"]),
-        "dim_date": calendar(spark),
+        "dim_date": calendar(spark, options.first_day, options.last_day),
     }
 
 
@@ -68,32 +83,35 @@ def plan_marts(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 class Warehouse:
-    """The five stored marts under one folder."""
+    """The five marts, as ordinary Parquet tables under one folder.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, str(root)
-        self.fact = fact_table(spark, self.root)
+    With a ``schema``, they are also kept registered in the session's catalog for plain SQL.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
+        self.spark, self.root, self.schema = spark, str(root), schema
+        self.fact = fact_table(spark, self.root, schema and f"{schema}.fact_trades")
+        self.erased = ErasureList(spark, self.root)
 
     def build(
-        self,
-        sources: Mapping[str, DataFrame],
-        *,
-        lookback: timedelta = timedelta(0),
-        full_refresh: bool = False,
+        self, sources: Mapping[str, DataFrame], options: BuildOptions = BuildOptions()
     ) -> dict[str, DataFrame]:
         """Register the staging views, rebuild the dimensions, then load the fact.
 
         First and later runs are the same call. Every step can be repeated, so a run that stopped
         is simply started again. Returns all ten models by name.
         """
-        views = register_views(sources)
+        if self.schema:
+            create_schema(self.spark, self.schema, self.root)
+        views = register_views(self.erased.redact(sources))
         staged = {table: views[f"stg_{table}"] for table in sources}
-        dimensions = replace_tables(self.spark, plan_dimensions(self.spark, staged), self.root)
+        planned = plan_dimensions(self.spark, staged, options)
+        dimensions = replace_tables(self.spark, planned, self.root, self.schema)
         # The loader stages the trades itself, after the mark has filtered them at the scan.
         loader = fact_loader(self.fact, dimensions["dim_account"], dimensions["dim_security"])
         trades = conform(sources["trades"], "trades")
-        loader.load(trades, lookback=lookback, full_refresh=full_refresh)
-        return {**views, **dimensions, "fact_trades": self.fact.read()}
+        loader.load(trades, lookback=options.lookback, full_refresh=options.full_refresh)
+        return {**views, **dimensions, "fact_trades": read_fact(self.fact)}
 
     def is_built(self) -> bool:
         """Tell whether all five marts are stored."""
@@ -106,7 +124,7 @@ class Warehouse:
         dimensions = {
             name: self.spark.read.parquet(files.join(self.root, name)) for name in DIMENSIONS
         }
-        return {**dimensions, "fact_trades": self.fact.read()}
+        return {**dimensions, "fact_trades": read_fact(self.fact)}
 
     def marts_or_build(self, source_dir: str) -> dict[str, DataFrame]:
         """Read the stored marts, building them from ``source_dir`` first if there are none."""
@@ -116,7 +134,7 @@ class Warehouse:
         return {name: models[name] for name in ROW_KEYS}
 
     def register_marts(self) -> None:
-        """Make the marts, as they are stored now, available to ``spark.sql`` under their names."""
+        """Make the marts, as they are stored now, available to ``spark.sql`` as temporary views."""
         for name, rows in self.marts().items():
             rows.createOrReplaceTempView(name)
 
@@ -182,9 +200,7 @@ def refresh_warehouse(
     """
     warehouse = Warehouse(spark, output_folder(spark, out_dir))
     before = warehouse.build(read_extract(spark, source_dir))
-    # The next run overwrites the dimensions, whereas a read of the fact stays valid.
-    keys_before = materialize(business_keys(before, *DIMENSIONS)).unionByName(
-        business_keys(before, "fact_trades")
-    )
+    # The next run replaces the files that these keys are read from.
+    keys_before = materialize(business_keys(before, *BUSINESS_KEYS))
     later = read_later_extract(spark, source_dir)
     return compare_builds(keys_before, business_keys(warehouse.build(later), *BUSINESS_KEYS))

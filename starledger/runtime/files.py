@@ -4,6 +4,7 @@ Credentials come from the cluster's Hadoop configuration and never pass through
 """
 
 from collections.abc import Callable
+from contextlib import closing
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,16 +41,41 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
-    """Create a folder that did not exist, and have it removed when the application ends.
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small text file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
 
-    Returns a function that removes it sooner.
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of one folder into another, which is created if need be."""
+    file_system, folder = _resolve(spark, target)
+    file_system.mkdirs(folder)
+    for name in names_in(spark, source):
+        places = (_resolve(spark, join(parent, name))[1] for parent in (source, target))
+        if not file_system.rename(*places):
+            raise OSError(f"Could not move {name} from {source} to {target}")
+
+
+def create_folder(spark: SparkSession, path: str, *, temporary: bool = False) -> Callable[[], None]:
+    """Create a folder that did not exist, and return a function that removes it.
+
+    A ``temporary`` one is removed when the application ends at the latest.
     """
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if temporary:
+        file_system.deleteOnExit(location)
 
     def remove() -> None:
         file_system.delete(location, True)
@@ -61,6 +87,8 @@ def create_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None
 def reads_from(rows: DataFrame, path: str) -> bool:
     """Tell whether any of a DataFrame's input files is, or lies under, ``path``."""
     file_system, location = _resolve(rows.sparkSession, path)
+    if not file_system.exists(location):
+        return False
     folder = _comparable(file_system.makeQualified(location).toUri().toString())
     return any(_comparable(file).startswith(folder) for file in rows.inputFiles())
 

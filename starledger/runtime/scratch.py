@@ -22,7 +22,7 @@ _open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=
 def new_folder(spark: SparkSession) -> str:
     """Create an empty scratch folder that every executor can reach."""
     folder = files.join(_shared_folder(spark), f"starledger-{uuid.uuid4().hex}")
-    remove = files.create_temporary_folder(spark, folder)
+    remove = files.create_folder(spark, folder, temporary=True)
     if (scope := _open_scope.get()) is not None:
         scope.callback(remove)
     return folder

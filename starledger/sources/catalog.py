@@ -1,4 +1,4 @@
-"""Loading the source tables into the catalog as named, typed tables."""
+"""Loading the source tables into the catalog as named, typed tables, and reading them by name."""
 
 from collections.abc import Mapping
 
@@ -11,6 +11,7 @@ from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
 from starledger.runtime.session import run_together
 from starledger.sources.raw import conform, read_extract
+from starledger.sources.schemas import SOURCE_TABLES
 from starledger.sources.tables import replace_table
 
 # The column that places each table's rows in time. Securities have none.
@@ -40,6 +41,14 @@ def load_tables(
     return run_together(spark, load, tables)
 
 
+def read_named_sources(
+    spark: SparkSession, schema: str, bindings: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """Read the five sources from a catalog schema; ``bindings`` points some at other tables."""
+    tables = {source: source for source in SOURCE_TABLES} | dict(bindings or {})
+    return {source: conform(spark.table(f"{schema}.{tables[source]}"), source) for source in tables}
+
+
 def date_ranges(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Give each loaded table's row count, and the first and last day that it covers."""
 

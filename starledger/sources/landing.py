@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starledger.operators.frames import union_all
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
+from starledger.sources.erasure import ErasureList
 from starledger.sources.raw import read_extract, read_sources
 from starledger.sources.tables import replace_tables
 
@@ -23,12 +24,17 @@ class LandingZone:
 
     @property
     def folder(self) -> str:
-        """The folder of the landed tables, which any job accepts as its source folder."""
+        """The folder of the landed tables, which any batch job accepts as its source folder."""
         return files.join(self.root, self.prefix)
 
+    @property
+    def erased(self) -> ErasureList:
+        """The customers whose personal details are left out of whatever is published."""
+        return ErasureList(self.spark, self.root)
+
     def publish(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the named tables and leave the others alone. Executors write directly."""
-        replace_tables(self.spark, tables, self.folder)
+        replace_tables(self.spark, self.erased.redact(tables), self.folder)
 
     def tables(self) -> dict[str, DataFrame]:
         """Read the five landed tables by logical name, with their declared schemas."""

@@ -7,42 +7,44 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from starledger.operators.incremental import high_water_mark, newer_than
-from starledger.sources.merge_table import MergeTable
+from starledger.sources.journal import Label
+from starledger.sources.parquet_table import ParquetTable
 
 
 @dataclass(frozen=True)
 class IncrementalLoader:
     """Turns source rows into rows of ``table`` with ``transform``, and merges the new ones.
 
-    Source and table both have ``time_column``, as epoch microseconds or as a timestamp. If the
-    table is partitioned, it must be by periods of that time.
+    Source and table both have ``time_column``, as epoch microseconds or as a timestamp. The table
+    must be partitioned by periods of that time.
     """
 
-    table: MergeTable
+    table: ParquetTable
     time_column: str
     transform: Callable[[DataFrame], DataFrame]
 
     def mark(self) -> int | None:
-        """Find the latest stored time in epoch microseconds, reading only recent partitions."""
-        return high_water_mark(self.table.read_last_partitions(), self.time_column)
+        """Find the latest stored time in epoch microseconds, in the last partition that has one."""
+        marks = (high_water_mark(rows, self.time_column) for rows in self.table.read_latest_first())
+        return next((mark for mark in marks if mark is not None), None)
 
     def load(
-        self,
-        source: DataFrame,
-        label: str = "",
-        *,
-        lookback: timedelta = timedelta(0),
-        full_refresh: bool = False,
+        self, source: DataFrame, *, lookback: timedelta = timedelta(0), full_refresh: bool = False
     ) -> None:
         """Merge the source rows that are later than the stored mark, less ``lookback``.
 
         They are picked before ``transform``, so that it never sees the rest. An absent table, or
-        ``full_refresh``, takes the whole source instead. A finished ``label`` is skipped.
+        ``full_refresh``, takes the whole source instead.
+
+        Loading the same source again changes nothing. The mark sees to that, unless there is none
+        or a lookback reaches behind it. Then a fingerprint of the source tells a repeat, whose rows
+        without a key would be added twice.
         """
-        if label in self.table.labels():
-            return
         if full_refresh or not self.table.exists():
-            self.table.replace(self.transform(source), label)
-        else:
-            passing = newer_than(source, self.time_column, self.mark(), lookback)
-            self.table.merge(self.transform(passing), label)
+            label = Label.of("source", source)
+            self.table.commit(self.table.stage_replacement(self.transform(source), label))
+            return
+        mark = self.mark()
+        passing = newer_than(source, self.time_column, mark, lookback)
+        label = Label.of("source", source) if lookback or mark is None else None
+        self.table.merge(self.transform(passing), label)

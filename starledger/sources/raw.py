@@ -67,7 +67,9 @@ def read_later_extract(spark: SparkSession, source_dir: str) -> dict[str, DataFr
     Accounts and securities come in full again, and trades as the rows sent since. The later feed
     rows are merged into the first feed, where they replace any rows of the same id.
     """
-    tables = run_together(spark, partial(read_source, spark, source_dir), SCHEMAS)
+    later = [table for table in SCHEMAS if table.endswith(("_next", "_delta"))]
+    names = ["customers", "customer_history", *later]
+    tables = dict(zip(names, read_sources(spark, source_dir, *names)))
     history, later_history = tables["customer_history"], tables["customer_history_delta"]
     return {
         "customers": tables["customers"],

@@ -26,7 +26,8 @@ TRADES = """
 """
 TRADE_BATCHES = f"{TRADES}, batch_no int"
 
-# The first five tables make up a full extract; the others hold what later runs receive.
+# The first five tables make up a full extract; the next four hold what later runs receive, and the
+# last is the archive of all account extracts.
 SCHEMAS = {
     "customers": CUSTOMERS,
     "customer_history": CUSTOMER_HISTORY,
@@ -37,12 +38,16 @@ SCHEMAS = {
     "accounts_next": ACCOUNTS,
     "securities_next": SECURITIES,
     "trades_delta": TRADE_BATCHES,
+    "account_extracts": f"{ACCOUNTS}, extract_date date",
 }
 SOURCE_TABLES = ("customers", "customer_history", "accounts", "securities", "trades")
 
 # The customer attributes that the change feed versions.
 CONTACT_DETAILS = ("email", "address_line", "city", "postcode")
 
+# The attributes that identify a person, and go when a customer is erased.
+PERSONAL_DETAILS = ("first_name", "last_name", "date_of_birth", *CONTACT_DETAILS)
+
 # The values that the category columns are meant to hold.
 ACCOUNT_TYPES = ("ISA", "Pension", "Dealing")
 ACCOUNT_STATUSES = ("Active", "Closed")

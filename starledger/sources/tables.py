@@ -10,6 +10,9 @@ from starledger.runtime.session import run_together
 # How the names of the data, marker and unfinished files of a Spark write begin.
 TABLE_FILES = ("part-", "_", ".")
 
+# Marks a folder whose files are all replaced by each write, and which so cannot feed a stream.
+REPLACED_IN_FULL = "_REPLACED_IN_FULL"
+
 
 def replace_table(rows: DataFrame, path: str, name: str | None = None) -> DataFrame:
     """Store ``rows`` as the whole content of a Parquet table and return a scan of it.
@@ -23,17 +26,27 @@ def replace_table(rows: DataFrame, path: str, name: str | None = None) -> DataFr
     if not all(entry.startswith(TABLE_FILES) for entry in files.names_in(rows.sparkSession, path)):
         raise ValueError(f"Replacing {path} would destroy files that are not part of a table")
     writer = rows.write.format("parquet").mode("overwrite").option("path", path)
+    spark = rows.sparkSession
     if name is None:
         writer.save()
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
-    writer.saveAsTable(name)
-    return rows.sparkSession.table(name)
+    else:
+        writer.saveAsTable(name)
+    files.create_marker(spark, files.join(path, REPLACED_IN_FULL))
+    return spark.table(name) if name else spark.read.schema(rows.schema).parquet(path)
 
 
 def replace_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str, schema: str | None = None
 ) -> dict[str, DataFrame]:
-    """Replace several tables side by side, each at ``<folder>/<name>``."""
-    return run_together(
-        spark, lambda name: replace_table(tables[name], files.join(folder, name)), tables
-    )
+    """Replace several tables side by side, at ``<folder>/<name>`` and as ``<schema>.<name>``."""
+
+    def replace(name: str) -> DataFrame:
+        return replace_table(tables[name], files.join(folder, name), schema and f"{schema}.{name}")
+
+    return run_together(spark, replace, tables)
+
+
+def create_schema(spark: SparkSession, schema: str, folder: str) -> None:
+    """Add a schema to the session's catalog, unless it is there, with a home under ``folder``."""
+    home = files.join(folder, "_schema").replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{home}'")

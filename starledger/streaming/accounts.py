@@ -2,6 +2,7 @@
 
 Both must remember all history. That state is kept in Parquet tables, not in Spark's state store,
 where it would grow without bound on the executors and a busy account would load a single task.
+The tables are partitioned so that a delivery reads only the months or accounts that it touches.
 """
 
 from datetime import timedelta
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 from starledger.functions.dates import from_epoch_micros, micros_in, period_number
 from starledger.functions.nulls import all_present, holds
 from starledger.functions.trading import is_sell, signed_quantity
+from starledger.maintenance.batches import by_month_of_micros, trade_table
 from starledger.operators.frames import sum_per_key
 from starledger.operators.joins import join_on, lookup
+from starledger.operators.sieve import sieve
 from starledger.portfolio.positions import HOLDING, movements
 from starledger.runtime import files
-from starledger.runtime.scratch import output_folder
-from starledger.sources.merge_table import MergeTable
+from starledger.runtime.scratch import materialize, output_folder
+from starledger.sources.journal import Label
+from starledger.sources.parquet_table import ParquetTable, by_id_range
 from starledger.sources.schemas import TRADES
 from starledger.streaming.arrivals import catch_up, read_arrivals
 
@@ -35,23 +39,23 @@ class PositionSink:
     """Adds each distinct trade row to its holding once, however often it is delivered."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.table = MergeTable(spark, files.join(root, "positions"), POSITIONS_SCHEMA, HOLDING)
-        self.seen = MergeTable(spark, files.join(root, "seen"), SEEN_SCHEMA, keys=[])
+        path, by_account = files.join(root, "positions"), by_id_range("account_id")
+        self.table = ParquetTable(spark, path, POSITIONS_SCHEMA, HOLDING, by_account)
+        self.seen = trade_table(spark, files.join(root, "seen"), SEEN_SCHEMA, keys=[])
 
-    def __call__(self, batch: DataFrame, label: str) -> None:
+    def __call__(self, batch: DataFrame, label: Label) -> None:
+        rows = movements(batch)
         # New rows are stored under the batch's label first, so that a retry finds the same ones.
-        unseen = self._unseen(movements(batch))
-        self.seen.merge(unseen.withColumn("first_seen_in", F.lit(label)), label)
-        changes = self.seen.read(F.col("first_seen_in") == label).select(
+        self.seen.merge(self._unseen(rows).withColumn("first_seen_in", F.lit(label.name)), label)
+        new = self.seen.read_partitions_of(rows).where(F.col("first_seen_in") == label.name)
+        changes = new.select(
             *HOLDING, F.lit(1).alias("trade_count"), signed_quantity().alias("net_units")
         )
         stored = self.table.read_matching(changes)
         self.table.merge(sum_per_key(stored.unionByName(changes), HOLDING), label)
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
-        """Keep the distinct new rows, comparing them only with stored rows of the same ids."""
-        suspects = self.seen.read_matching(rows, ["trade_id"], null_safe=True)
-        earlier = suspects.select(rows.columns)
+        earlier = self.seen.read_matching(rows, rows.columns, null_safe=True).select(rows.columns)
         return join_on(rows.distinct(), earlier, rows.columns, "left_anti", null_safe=True)
 
 
@@ -59,22 +63,30 @@ class SessionSink:
     """Merges each batch into the stored sessions that it touches, and rewrites only those."""
 
     def __init__(self, spark: SparkSession, root: str, gap: timedelta):
-        keys = ["account_id", "session_start"]
-        self.table = MergeTable(spark, files.join(root, "sessions"), SESSIONS_SCHEMA, keys)
+        path, keys = files.join(root, "sessions"), ["account_id", "session_start"]
+        by_month = by_month_of_micros("end_month", "session_end")
+        self.table = ParquetTable(spark, path, SESSIONS_SCHEMA, keys, by_month)
         self.gap = gap
 
-    def __call__(self, batch: DataFrame, label: str) -> None:
+    def __call__(self, batch: DataFrame, label: Label) -> None:
         trades = batch.where(all_present("account_id", "trade_timestamp"))
-        reach = trades.groupBy("account_id").agg(
-            (F.min("trade_timestamp") - micros_in(self.gap)).alias("earliest"),
-            (F.max("trade_timestamp") + micros_in(self.gap)).alias("latest"),
-        )
-        overlaps = F.greatest("session_start", "earliest") <= F.least("session_end", "latest")
-        stored = self.table.read_matching(trades, ["account_id"])
-        touched = lookup(stored, reach, ["account_id"], "left_semi", where=overlaps)
+        touched = self._touched_by(trades) if self.table.exists() else self.table.read()
         sessions = join_bursts(bursts(trades, self.gap).unionByName(touched), self.gap)
         self.table.merge(sessions, label, deletes=touched)
 
+    def _touched_by(self, trades: DataFrame) -> DataFrame:
+        """Find the sessions within reach of each account's new trades, skipping earlier months."""
+        reach = materialize(
+            trades.groupBy("account_id").agg(
+                (F.min("trade_timestamp") - micros_in(self.gap)).alias("earliest"),
+                (F.max("trade_timestamp") + micros_in(self.gap)).alias("latest"),
+            )
+        )
+        first_month = reach.agg(self.table.partitioning.derive(F.min("earliest"))).first()[0]
+        recent = sieve(self.table.read(F.col("end_month") >= first_month), reach, ["account_id"])
+        overlaps = F.greatest("session_start", "earliest") <= F.least("session_end", "latest")
+        return materialize(lookup(recent, reach, ["account_id"], "left_semi", where=overlaps))
+
 
 def bursts(trades: DataFrame, gap: timedelta) -> DataFrame:
     """Condense each account's trades per period as long as ``gap``, which no session can split.

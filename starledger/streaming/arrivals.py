@@ -7,8 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starledger.runtime import files
 from starledger.runtime.scratch import scratch_scope
+from starledger.sources.journal import Label
 from starledger.sources.schemas import SCHEMAS
-from starledger.sources.tables import replace_table
+from starledger.sources.tables import REPLACED_IN_FULL, replace_table
 
 # A backlog is worked off in micro-batches of at most this size.
 MAX_BATCH_BYTES = 256 * 1024**3
@@ -16,15 +17,20 @@ MAX_BATCH_BYTES = 256 * 1024**3
 # Spark would otherwise ignore a file that arrives a week older than the newest one seen.
 MAX_FILE_AGE = "36500d"
 
-Sink = Callable[[DataFrame, str], None]
+Sink = Callable[[DataFrame, Label], None]
 
 
 def read_arrivals(spark: SparkSession, source_dir: str, *tables: str) -> DataFrame:
     """Stream the files of raw tables, present and future, with the schema of the last one named.
 
-    Columns that the files of the other tables lack are null in their rows.
+    Columns that the files of the other tables lack are null in their rows. Files may only be added:
+    an extract or landed table is refused, as each new copy of it would count as new arrivals.
     """
-    locations = ",".join(f"{table},{table}.parquet" for table in tables)
+    folders = [name for table in tables for name in (table, f"{table}.parquet")]
+    for folder in folders:
+        if files.exists(spark, files.join(source_dir, folder, REPLACED_IN_FULL)):
+            raise ValueError(f"{folder} is replaced in full; a stream needs an append-only folder")
+    locations = ",".join(folders)
     return (
         spark.readStream.schema(SCHEMAS[tables[-1]])
         .option("maxBytesPerTrigger", MAX_BATCH_BYTES)
@@ -39,11 +45,13 @@ def start(rows: DataFrame, sink: Sink, root: str, every: str | None = None) -> S
     The query ends when it has caught up, or runs on at an interval such as "1 minute". After a
     stop, Spark repeats the unfinished batch under the same label, and the tables skip what they
     have committed. The checkpoint and the tables must therefore be kept or discarded together.
+    Labels carry the last part of ``root``, which must differ between streams that share a table.
     """
+    name = root.rstrip("/").rpartition("/")[2]
 
     def process(batch: DataFrame, number: int) -> None:
         with scratch_scope():
-            sink(batch, f"arrival-{number}")
+            sink(batch, Label(f"{name}-{number}"))
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     return (
@@ -60,6 +68,6 @@ def catch_up(rows: DataFrame, sink: Sink, root: str) -> None:
     start(rows, sink, root).awaitTermination()
 
 
-def reject(rows: DataFrame, root: str, label: str) -> None:
+def reject(rows: DataFrame, root: str, label: Label) -> None:
     """Set a batch's unusable rows aside under ``<root>/rejected``; a retry replaces them."""
-    replace_table(rows, files.join(root, "rejected", f"batch={label}"))
+    replace_table(rows, files.join(root, "rejected", f"batch={label.name}"))

@@ -10,36 +10,43 @@ from starledger.operators.dimensions import effective_versions
 from starledger.operators.frames import latest_per_key
 from starledger.operators.joins import join_on
 from starledger.plans.dimensions import account_dimension, security_dimension, with_valid_to_as_text
-from starledger.plans.facts import FACT_COLUMNS, FACT_SCHEMA, fact_table, with_fact_keys
+from starledger.plans.facts import fact_table, read_fact, with_fact_keys
 from starledger.quality.screening import TRADE_PRECEDENCE
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
-from starledger.sources.merge_table import MergeTable
+from starledger.sources.journal import Label
+from starledger.sources.parquet_table import ParquetTable, by_id_range
 from starledger.sources.raw import read_sources
 from starledger.streaming.arrivals import catch_up, read_arrivals, reject
 
+# Rows that came without a batch number rank below those of any batch.
+BEFORE_ALL_BATCHES = -(2**63)
+
 
 class FactSink:
-    """Keeps one fact row per trade id: that of the highest batch, then by ``TRADE_PRECEDENCE``."""
+    """Keeps one fact row per arriving trade id: of the highest batch, then by ``TRADE_PRECEDENCE``.
+
+    Any arrival replaces rows that another loader stored. Rejects go under ``root``.
+    """
 
-    def __init__(self, root: str, accounts: DataFrame, securities: DataFrame):
-        # The fact also stores what a later row of the same trade is ranked against.
-        schema = f"{FACT_SCHEMA}, batch_no int, account_id bigint, security_id bigint"
-        self.root, self.table = root, fact_table(accounts.sparkSession, root, schema)
+    def __init__(self, table: ParquetTable, root: str, accounts: DataFrame, securities: DataFrame):
+        self.table, self.root = table, root
         self.dim_account = account_dimension(accounts.distinct())
         self.dim_security = security_dimension(securities.distinct())
 
-    def __call__(self, batch: DataFrame, label: str) -> None:
-        has_id, ranking = all_present("trade_id"), ["batch_no", *TRADE_PRECEDENCE]
+    def __call__(self, batch: DataFrame, label: Label) -> None:
+        has_id, rank = all_present("trade_id"), F.struct("streamed_batch", *TRADE_PRECEDENCE)
         reject(batch.where(~has_id), self.root, label)
-        best = latest_per_key(batch.where(has_id), ["trade_id"], ranking)
-        challengers = with_fact_keys(best, self.dim_account, self.dim_security)
-        arrived = batch.select(F.col("trade_id").alias("trade_bk"))
-        holders = self.table.read_matching(arrived).select(
-            "trade_bk", F.struct(*ranking).alias("stored_rank")
+        best = latest_per_key(batch.where(has_id), ["trade_id"], ["batch_no", *TRADE_PRECEDENCE])
+        winners = with_fact_keys(best, self.dim_account, self.dim_security).withColumn(
+            "streamed_batch", F.coalesce("batch_no", F.lit(BEFORE_ALL_BATCHES))
         )
-        is_beaten = F.struct(*ranking) <= F.col("stored_rank")
-        winners = join_on(challengers, holders, self.table.keys, "left_anti", where=is_beaten)
+        if self.table.exists():
+            arrived = batch.select(F.col("trade_id").alias("trade_bk"))
+            holders = self.table.read_matching(arrived).where(all_present("streamed_batch"))
+            holders = holders.select("trade_bk", rank.alias("stored_rank"))
+            is_beaten = rank <= F.col("stored_rank")
+            winners = join_on(winners, holders, self.table.keys, "left_anti", where=is_beaten)
         self.table.merge(winners, label)
 
 
@@ -47,10 +54,10 @@ class CustomerVersionSink:
     """Keeps one version per customer and day, recomputing only the customers in each batch."""
 
     def __init__(self, spark: SparkSession, root: str):
-        path = files.join(root, "dim_customer")
-        self.root, self.table = root, MergeTable(spark, path, VERSION_SCHEMA, ["customer_bk"])
+        self.root, path, key = root, files.join(root, "dim_customer"), "customer_bk"
+        self.table = ParquetTable(spark, path, VERSION_SCHEMA, [key], by_id_range(key))
 
-    def __call__(self, batch: DataFrame, label: str) -> None:
+    def __call__(self, batch: DataFrame, label: Label) -> None:
         is_usable = all_present("customer_id", "valid_from")
         reject(batch.where(~is_usable), self.root, label)
         arrived = batch.where(is_usable).withColumnRenamed("customer_id", "customer_bk")
@@ -65,13 +72,14 @@ def stream_fact_trades(
 ) -> DataFrame:
     """Upsert arriving trade files into the fact, so that late trades and corrections are kept.
 
-    Rows without a trade id go to a reject folder. A rerun with the same ``out_dir`` takes only
-    the files that are new.
+    It writes the fact of the warehouse at ``out_dir``, and a rerun takes only the files that are
+    new. Rows without a trade id go to a reject folder.
     """
-    root = files.join(output_folder(spark, out_dir), "stream_fact_trades")
-    sink = FactSink(root, *read_sources(spark, source_dir, "accounts", "securities"))
+    warehouse = output_folder(spark, out_dir)
+    root, table = files.join(warehouse, "stream_fact_trades"), fact_table(spark, warehouse)
+    sink = FactSink(table, root, *read_sources(spark, source_dir, "accounts", "securities"))
     catch_up(read_arrivals(spark, source_dir, "trades", "trades_delta"), sink, root)
-    return sink.table.read().select(*FACT_COLUMNS)
+    return read_fact(table)
 
 
 def stream_dim_customer(

@@ -13,7 +13,8 @@ from starledger.operators.skew import broadcast_if_small
 from starledger.quality.screening import row_faults, with_parents
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
-from starledger.sources.merge_table import MergeTable
+from starledger.sources.journal import Label
+from starledger.sources.parquet_table import ParquetTable, Partitioning, by_id_range
 from starledger.sources.raw import read_source, read_sources
 from starledger.streaming.arrivals import catch_up, read_arrivals
 
@@ -36,10 +37,13 @@ class FailureCountSink:
     def __init__(self, root: str, accounts: DataFrame, securities: DataFrame):
         spark = accounts.sparkSession
         self.accounts, self.securities = accounts, securities
-        self.table = MergeTable(spark, files.join(root, "failures"), FAILURES_SCHEMA, ["batch_no"])
-        self.ids = MergeTable(spark, files.join(root, "ids"), SIGHTINGS_SCHEMA, ID_IN_BATCH)
+        counts, ids = files.join(root, "failures"), files.join(root, "ids")
+        together = by_id_range("batch_no")
+        by_batch = Partitioning("batch", "batch_no", lambda number: number)
+        self.table = ParquetTable(spark, counts, FAILURES_SCHEMA, ["batch_no"], together)
+        self.ids = ParquetTable(spark, ids, SIGHTINGS_SCHEMA, ID_IN_BATCH, by_batch)
 
-    def __call__(self, batch: DataFrame, label: str) -> None:
+    def __call__(self, batch: DataFrame, label: Label) -> None:
         faults = {"missing_id": F.col("trade_id").isNull(), **row_faults()}
         fault_counts = [F.count_if(fault).alias(name) for name, fault in faults.items()]
         new_failures = (
@@ -69,9 +73,10 @@ class HourlyVolumeSink:
 
     def __init__(self, spark: SparkSession, root: str):
         path, keys = files.join(root, "hourly_volume"), ["hour_start", "currency"]
-        self.table = MergeTable(spark, path, VOLUME_SCHEMA, keys, match_nulls=True)
+        by_year = Partitioning("year", "hour_start", F.year)
+        self.table = ParquetTable(spark, path, VOLUME_SCHEMA, keys, by_year, match_nulls=True)
 
-    def __call__(self, changed_hours: DataFrame, label: str) -> None:
+    def __call__(self, changed_hours: DataFrame, label: Label) -> None:
         # The totals are absolute, so a repeat does no harm, whereas skipping the batch by its
         # label would leave Spark's own state for it unwritten.
         self.table.merge(changed_hours)

@@ -43,7 +43,7 @@ CITIES = ["Ambleford", "ambleford", "Ambleford ", "Øsby", "", None]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """Draw rows for all nine raw tables."""
+    """Draw rows for all raw tables."""
     rng = random.Random(seed)
     pick = rng.choice
 
@@ -129,4 +129,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "securities_next": next_extract(securities, security, [15]),
         "trades": with_copies(trades),
         "trades_delta": with_copies(batches),
+        "account_extracts": [
+            (*row, date(year, 12, 31))
+            for year in range(2021, 2026)
+            for row in next_extract(accounts, account, [])
+        ],
     }

@@ -30,7 +30,7 @@ def test_a_restarted_run_reports_what_building_and_testing_do(spark, awkward, aw
     )
 
 
-def test_a_warehouse_through_several_runs(spark, tmp_path, capsys):
+def test_a_warehouse_through_several_runs(spark, tmp_path):
     source = write_tables(tmp_path / "source", **CLEAN_SOURCE)
     run, warehouse = f"run --source {source} --root {tmp_path}", tmp_path / "warehouse"
 
@@ -55,9 +55,12 @@ def test_a_warehouse_through_several_runs(spark, tmp_path, capsys):
     assert command(f"{build} --full-refresh") == cli.SUCCESS and stored_ids() == [1, 2, 3, 4]
     assert command(f"test --warehouse {warehouse}") == cli.DATA_TESTS_FAILED
 
-    capsys.readouterr()
     assert command(f"compact --warehouse {warehouse}") == cli.SUCCESS
-    assert "00000001-snapshot" in capsys.readouterr().out
+    assert stored_ids() == [1, 2, 3, 4]
+
+    write_tables(source, **{**CLEAN_SOURCE, "trades": [trade(5, "2028-01-01")]})
+    wider = "--full-refresh --calendar 2020-01-01 2028-12-31"
+    assert command(f"{run} --run-id wednesday {wider}") == cli.SUCCESS and stored_ids() == [5]
 
 
 def test_jobs_are_listed_and_documented_with_their_purpose(capsys):

@@ -4,21 +4,23 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from starledger.maintenance.account_history import dim_account_history
 from starledger.maintenance.batches import Batch, trade_table
-from starledger.maintenance.dimension_updates import dim_customer_incremental
+from starledger.maintenance.dimension_updates import dim_account_upsert, dim_customer_incremental
 from starledger.maintenance.fact_loads import (
     LoggedFactLoader,
     fact_load_resume,
     fact_trades_full_refresh,
     fact_trades_incremental,
 )
-from starledger.maintenance.late_keys import REPAIRABLE_FACT_SCHEMA, repair_fact_keys
+from starledger.maintenance.late_keys import repair_fact_keys
 from starledger.maintenance.trade_tables import MonthlyTotals, monthly_totals, reload_period
 from starledger.operators.incremental import newer_than
 from starledger.plans.dimensions import account_dimension, security_dimension
-from starledger.plans.facts import fact_loader, fact_table
+from starledger.plans.facts import fact_loader, fact_table, read_fact
+from starledger.sources.journal import Label
 from starledger.sources.schemas import TRADES
-from tests.support import assert_same_rows, expected, micros, query, raw, trade
+from tests.support import assert_same_rows, expected, micros, query, raw, trade, write_tables
 
 MARK = "2024-03-15 10:00"
 STORED = [trade(1, "2024-02-29"), trade(2, MARK)]
@@ -67,6 +69,21 @@ def test_a_correction_can_lower_the_mark(loader, trades):
     assert loader.mark() == micros("2024-02-29")
 
 
+def test_a_time_sent_in_nanoseconds_moves_the_mark_and_breaks_nothing(loader, trades):
+    corrupt = (*trade(8, None)[:-1], micros(MARK) * 1000)
+    loader.load(trades([corrupt]))
+    loader.load(trades(ARRIVING), lookback=timedelta(days=7))
+    assert loader.mark() == corrupt[-1]
+    assert_same_rows(prices(loader), [(1, 1.0), (2, 1.0), (8, 1.0)])
+
+
+def test_a_later_row_in_a_batch_that_was_loaded_before_is_taken(spark, tmp_path):
+    for batch in ([trade(5, "2024-04-01")], [trade(5, "2024-04-01"), trade(6, "2024-04-02")]):
+        source = write_tables(tmp_path, trades=STORED, trades_delta=[(*row, 1) for row in batch])
+        fact = fact_trades_incremental(spark, source, tmp_path / "marts")
+    assert_same_rows(fact.select("trade_bk"), [(1,), (2,), (5,), (6,)])
+
+
 def test_a_negative_lookback_is_refused(trades):
     with pytest.raises(ValueError, match="negative"):
         newer_than(trades([]), "trade_timestamp", 0, timedelta(hours=-1))
@@ -80,19 +97,20 @@ def test_an_emptied_fact_takes_everything(loader, trades):
 
 
 def test_an_unfinished_batch_moves_neither_mark_nor_log(loader, trades, tmp_path):
-    logged, batch = LoggedFactLoader(loader, str(tmp_path / "log")), Batch(1, trades(ARRIVING))
+    logged = LoggedFactLoader(loader, str(tmp_path / "log"))
+    batch = Batch(1, trades(ARRIVING), Label("batch-1"))
     logged.prepare(batch)
-    assert loader.mark() == micros(MARK) and logged.log().isEmpty()
+    assert loader.mark() == micros(MARK) and logged.log([batch]).isEmpty()
     logged.load(batch)
     logged.load(batch)
-    assert_same_rows(logged.log(), [(1, datetime.fromisoformat(MARK), 7, 2, 1, 3)])
+    assert_same_rows(logged.log([batch]), [(1, datetime.fromisoformat(MARK), 7, 2, 1, 3)])
 
 
 def test_a_resumed_load_stores_the_fact_of_an_uninterrupted_one(spark, awkward_dir, tmp_path):
     for _ in range(2):
         log = fact_load_resume(spark, awkward_dir, tmp_path)
     assert_same_rows(log, expected(fact_load_resume, awkward_dir))
-    stored = fact_table(spark, tmp_path).read()
+    stored = read_fact(fact_table(spark, tmp_path))
     assert_same_rows(stored, expected(fact_trades_incremental, awkward_dir))
 
 
@@ -101,7 +119,7 @@ def test_backfill_keeps_other_periods_and_can_empty_its_own(spark, trades, tmp_p
     inside = [trade(1, "2024-03-02"), trade(None, "2024-03-31 23:59")]
     moved_in = [trade(3, "2024-03-05"), trade(None, "2024-03-06")]
     period = date(2024, 3, 2), date(2024, 3, 31)
-    table = trade_table(spark, tmp_path, TRADES)
+    table = trade_table(spark, tmp_path / "trades", TRADES)
     table.replace(trades([*outside, *inside, trade(3, "2021-01-01")]))
     for _ in range(2):
         reload_period(table, trades([*moved_in, trade(9, "2024-04-01")]), *period)
@@ -113,12 +131,12 @@ def test_backfill_keeps_other_periods_and_can_empty_its_own(spark, trades, tmp_p
 def test_totals_count_a_batch_once_if_stopped_between_commits(spark, trades, tmp_path, monkeypatch):
     batch = [trade(1, "2024-04-01", quantity=5), trade(None, None, security=None)]
     stopped = MonthlyTotals(spark, tmp_path)
-    stopped.apply(trades(STORED), "initial")
+    stopped.apply(trades(STORED), Label("initial"))
     monkeypatch.setattr(stopped.trades, "commit", lambda load: None)
-    stopped.apply(trades(batch), "batch-1")
+    stopped.apply(trades(batch), Label("batch-1"))
 
     resumed = MonthlyTotals(spark, tmp_path)
-    resumed.apply(trades(batch), "batch-1")
+    resumed.apply(trades(batch), Label("batch-1"))
     assert_same_rows(resumed.trades.read(), [STORED[1], *batch])
     assert_same_rows(resumed.totals.read(), monthly_totals(trades([STORED[1], *batch])))
 
@@ -133,7 +151,7 @@ def test_a_repair_writes_the_keys_and_keeps_rows_and_measures(spark, awkward_dir
                    UNION SELECT security_id FROM securities_next) s ON s.id = security_id
     """
     repair_fact_keys(spark, awkward_dir, tmp_path)
-    stored = fact_table(spark, tmp_path / "repairable", REPAIRABLE_FACT_SCHEMA).read()
+    stored = read_fact(fact_table(spark, tmp_path))
     assert_same_rows(
         stored.select("trade_bk", "quantity", "price", "account_sk", "security_sk"),
         query(awkward_dir, keyed_by_either_extract),
@@ -146,6 +164,22 @@ def test_applying_feed_rows_twice_changes_nothing(spark, awkward_dir, tmp_path):
     assert_same_rows(versions, expected(dim_customer_incremental, awkward_dir))
 
 
+def test_a_retried_upsert_gives_the_same_report(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        report = dim_account_upsert(spark, awkward_dir, tmp_path)
+    assert_same_rows(report, expected(dim_account_upsert, awkward_dir))
+    stored = spark.read.parquet(str(tmp_path / "merged_dim_account")).drop("id_range")
+    assert_same_rows(stored, report.drop("outcome"))
+
+
+def test_adding_account_extracts_one_by_one_equals_a_full_build(spark, awkward, tmp_path):
+    for last_year in (2022, 2025, 2025):
+        extracts = [row for row in awkward["account_extracts"] if row[-1].year <= last_year]
+        source = write_tables(tmp_path, account_extracts=extracts)
+        history = dim_account_history(spark, source, tmp_path / "marts")
+    assert_same_rows(history, expected(dim_account_history, source))
+
+
 def test_a_full_refresh_keeps_no_earlier_rows(spark, loader, trades, awkward_dir, tmp_path):
     loader.load(trades(ARRIVING))
     refreshed = fact_trades_full_refresh(spark, awkward_dir, tmp_path)

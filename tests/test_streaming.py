@@ -6,12 +6,14 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starledger.sources.merge_table import MergeTable
+from starledger.sources.journal import Label
+from starledger.sources.landing import LandingZone
+from starledger.sources.parquet_table import ParquetTable
 from starledger.streaming import arrivals
-from starledger.streaming.accounts import stream_positions, stream_trading_sessions
+from starledger.streaming.accounts import PositionSink, stream_positions, stream_trading_sessions
 from starledger.streaming.marts import CustomerVersionSink, stream_dim_customer, stream_fact_trades
 from starledger.streaming.monitoring import stream_hourly_volume, stream_trade_checks
-from tests.support import assert_same_rows, expected, trade, write_file
+from tests.support import assert_same_rows, data_files, expected, raw, trade, write_file
 
 STREAMED_TABLES = {
     stream_fact_trades: ["trades", "trades_delta"],
@@ -26,7 +28,7 @@ DELIVERIES = 3
 
 def run_until_stopped(job, arguments, after_commit):
     """Run a job and stop it at its first commit: just before, or just after."""
-    commit = MergeTable.commit
+    commit = ParquetTable.commit
 
     def stop(table, load):
         if after_commit:
@@ -34,7 +36,7 @@ def run_until_stopped(job, arguments, after_commit):
         raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(MergeTable, "commit", stop)
+        patch.setattr(ParquetTable, "commit", stop)
         with pytest.raises(StreamingQueryException, match="stopped by the test"):
             job(*arguments)
 
@@ -76,6 +78,24 @@ def test_a_late_trade_joins_two_stored_sessions(spark, tmp_path):
         assert [row.trade_count for row in sessions.orderBy("session_start").collect()] == sizes
 
 
+def test_a_folder_that_is_replaced_in_full_cannot_feed_a_stream(spark, tmp_path):
+    zone = LandingZone(spark, tmp_path)
+    zone.publish({"trades": raw(spark, "trades", [trade(1, "2024-03-01")])})
+    with pytest.raises(ValueError, match="append-only"):
+        stream_positions(spark, zone.folder)
+
+
+def test_a_delivery_reads_only_the_state_that_it_touches(spark, tmp_path):
+    sink, recent = PositionSink(spark, tmp_path), trade(2, "2024-03-01")
+    sink(raw(spark, "trades", [trade(1, "2021-01-04", account=2**16), recent]), Label("first"))
+    # The other month and the other range of accounts are made unreadable for the test.
+    for folder in ("seen/trade_month=202101", "positions/id_range=1"):
+        (file,) = data_files(tmp_path / folder)
+        file.write_bytes(b"unreadable")
+    sink(raw(spark, "trades", [recent, trade(3, "2024-03-02")]), Label("second"))
+    assert_same_rows(sink.table.read("id_range = 0"), [(10, 1, 2, 2)])
+
+
 def test_a_running_stream_takes_arriving_files_of_any_age(at_scale, awkward, awkward_dir, tmp_path):
     feed, root = awkward["customer_history"], str(tmp_path / "out")
     write_file(tmp_path / "customer_history" / "first.parquet", "customer_history", feed[::2])
