@@ -2,7 +2,8 @@
 
 A corpus is a DataFrame with ``doc_id`` and ``text``. It may have any other columns: operators
 that return documents carry them through, except that an output column replaces an input column
-of the same name. Nothing else in the library depends on this package.
+of the same name. Texts are always processed whole, however long, and an empty table gives an
+empty result. Nothing else in the library depends on this package.
 """
 
 import sys

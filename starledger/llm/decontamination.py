@@ -78,7 +78,10 @@ def find_passages(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: PassageMatching = PassageMatching()
 ) -> DataFrame:
-    """Add to every row its benchmark ``passages``, by item, and whether it is ``contaminated``."""
+    """Add to every row its benchmark ``passages``, by item, and whether it is ``contaminated``.
+
+    Repeated rows and other columns all stay. With an empty benchmark, every row is clean.
+    """
     passages = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits")))
     per_document = find_passages(docs, benchmark, matching).groupBy("document")
     found = materialize(per_document.agg(passages.alias("found")))

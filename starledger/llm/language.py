@@ -88,7 +88,11 @@ def keep_languages(
     languages: Collection[str] | None = None,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """Keep the rows whose text resembles one of ``languages``, by default any learned one."""
+    """Keep the rows whose text resembles one of ``languages``, by default any learned one.
+
+    Null, empty and letterless texts go. Each row is judged by its text alone and keeps its other
+    columns, so repeated rows share their fate. If no language was learned, nothing stays.
+    """
     guess = guess_language(F.col("text"), prototypes)
     wanted = prototypes.languages if languages is None else list(languages)
     return docs.where(guess["lang_pred"].isin(wanted) & (guess["score"] >= min_score))

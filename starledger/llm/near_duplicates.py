@@ -83,7 +83,8 @@ def near_duplicate_groups(
     """Give each row its ``doc_id``, ``fingerprint`` and the least id linked to it by any chain.
 
     That is its ``component_id``; it is null only if no document of the group has an id. Texts
-    without words share the fingerprint zero and so form a group.
+    without words, null included, share the fingerprint zero and so form a group. A repeated row is
+    repeated in the result, and an empty corpus gives no rows.
     """
     prints = _fingerprinted(docs, shingle_words)
     return lookup(prints, _group_leaders(prints, radius), ["fingerprint"]).select(
@@ -94,7 +95,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
-    """Keep one row of each group of near duplicates, that with the least id, even if it repeats."""
+    """Keep one row of each group of near duplicates, that with the least id, even if it repeats.
+
+    A null id ranks last, and a hash of the text breaks ties. Of all texts without words, one stays.
+    """
     leaders = _group_leaders(_fingerprinted(docs, shingle_words), radius)
     packed = docs.select(document_key().alias("leader"), F.struct("*").alias("row"))
     once = packed.groupBy("leader").agg(F.first("row").alias("row"))

@@ -105,7 +105,7 @@ STYLE_RULES = (
     Rule("few_letters", lambda text: _count(text, r"[^\p{L}\p{M}\s]") > 0.4 * F.length(text)),
     Rule("word_length", _has_odd_word_length),
     Rule("duplicate_lines", lambda text: duplicate_lines(text) > 0.5 * F.size(_lines(text))),
-    Rule("broken_encoding", lambda text: _count(text, r"[�\x00]") > 0.01 * F.length(text)),
+    Rule("broken_encoding", lambda text: _count(text, r"[\uFFFD\x00]") > 0.01 * F.length(text)),
 )
 RULES = BASE_RULES + STYLE_RULES
 
@@ -165,7 +165,8 @@ def apply_rules(
     """Add ``rejected_by`` and ``kept`` to every row, each judged on its own whole text.
 
     Null and empty texts are too short. If several rules would reject a document, which of them
-    is named depends on their measured order.
+    is named depends on their measured order. Repeated rows all stay and get equal verdicts. Other
+    columns are carried through, and an empty corpus gives no rows.
     """
     ordered = order_rules(profile_rules(docs, rules, sample_size))
     judged = docs.withColumn("rejected_by", first_rejection(F.col("text"), ordered))

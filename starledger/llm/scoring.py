@@ -42,24 +42,24 @@ SCORES_SCHEMA = "doc_id long, copies long, n_words long, log_score double"
 
 def score_documents(
     docs: DataFrame,
-    reference: DataFrame | None = None,
+    training: DataFrame | None = None,
     order: int = ORDER,
     backoff: float = BACKOFF,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Give each row its ``doc_id``, ``n_words``, ``log_score`` (base 10) and ``perplexity``.
 
-    Counts are over all of ``reference``. By default they are over all of ``docs`` but the document
+    Counts are over all of ``training``. By default they are over all of ``docs`` but the document
     being scored, which would otherwise vouch for each of its own n-grams. Rows equal in id and text
     count once and get equal scores.
 
     Words are split at white space, lower-cased and stripped of punctuation. An unseen word backs
     off once more, to one over the counted words plus one. A null or empty text has no words, a
-    ``log_score`` of 0 and a null ``perplexity``.
+    ``log_score`` of 0 and a null ``perplexity``. An empty corpus gives no rows.
     """
-    corpus = _with_roles(docs, counted=reference is None, scored=True)
-    if reference is not None:
-        corpus = corpus.union(_with_roles(reference, counted=True, scored=False))
+    corpus = _with_roles(docs, counted=training is None, scored=True)
+    if training is not None:
+        corpus = corpus.union(_with_roles(training, counted=True, scored=False))
     size = corpus.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
     block_count = math.ceil(size / block_bytes)
     model = _ShardedModel(order, backoff, shards=min(block_count, MAX_SHARDS))

@@ -111,6 +111,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFra
     A listed rule fits its host and all subdomains, where the path starts with the rule's. The
     longest one decides, and block wins a tie. Without one, a URL is blocked if it has all tokens of
     a mined rule, of which the most confident is named. All others, null included, are allowed.
+    Repeated rows and other columns all stay, and either table of rules may be empty.
     """
     keyed = pages.select(_url_key().alias("key"), "url", F.struct("*").alias("row"))
     urls = materialize(keyed.select("key", "url").distinct())

@@ -56,7 +56,7 @@ def write_archives(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, those with the least id are
     responses, and the others are revisits that refer to them. A null id ranks last, a null ``html``
-    is an empty payload, and a null ``url`` is written as ``about:blank``.
+    is an empty payload, and a null ``url`` is written as ``about:blank``. No pages give no files.
 
     Every attempt of a task writes files of its own and replaces none. The list has the ``path``
     and ``length`` only of those that Spark accepted, so read through it, not by listing the folder.
