@@ -49,6 +49,8 @@ def erase(platform: Platform, customers: DataFrame) -> None:
         stored = {path: spark.read.parquet(path) for path in paths if files.exists(spark, path)}
         for path, redacted in warehouse.erased.redact(stored).items():
             replace_table(materialize(redacted), path)
+    if warehouse.schema:
+        spark.catalog.refreshTable(f"{warehouse.schema}.dim_customer")
 
 
 def erase_former_customers(

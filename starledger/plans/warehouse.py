@@ -111,6 +111,8 @@ class Warehouse:
         loader = fact_loader(self.fact, dimensions["dim_account"], dimensions["dim_security"])
         trades = conform(sources["trades"], "trades")
         loader.load(trades, lookback=options.lookback, full_refresh=options.full_refresh)
+        if self.schema and not self.spark.catalog.tableExists(self.fact.name):
+            self.fact.register()
         return {**views, **dimensions, "fact_trades": read_fact(self.fact)}
 
     def is_built(self) -> bool:

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     # A run has many similar stages: keep their compiled code, and build their plans faster.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Listing a folder per month is quicker than starting a job to do so.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starledger.runtime import files
 
-DONE = "done-"
+DONE, GENERATION = "done-", "_generation"
 
 
 class ChangedBatchError(ValueError):
@@ -76,6 +76,15 @@ class Journal:
             raise ChangedBatchError(f"{label.name} has changed since it was loaded")
         return bool(markers)
 
+    def generation(self) -> str:
+        """Give a name that labels can include, so as to be forgotten with ``start_generation``."""
+        path = files.join(self.root, GENERATION)
+        return files.read_text(self.spark, path) if files.exists(self.spark, path) else ""
+
+    def start_generation(self) -> None:
+        """Change that name, as is due when a table's whole content is replaced."""
+        files.write_text(self.spark, files.join(self.root, GENERATION), uuid.uuid4().hex)
+
     def has_begun(self) -> bool:
         """Tell whether any load was ever committed."""
         return files.exists(self.spark, self._latest)

@@ -41,10 +41,14 @@ class IncrementalLoader:
         without a key would be added twice.
         """
         if full_refresh or not self.table.exists():
-            label = Label.of("source", source)
-            self.table.commit(self.table.stage_replacement(self.transform(source), label))
+            self.table.journal.start_generation()
+            staged = self.table.stage_replacement(self.transform(source), self._label(source))
+            self.table.commit(staged)
             return
         mark = self.mark()
         passing = newer_than(source, self.time_column, mark, lookback)
-        label = Label.of("source", source) if lookback or mark is None else None
+        label = self._label(source) if lookback or mark is None else None
         self.table.merge(self.transform(passing), label)
+
+    def _label(self, source: DataFrame) -> Label:
+        return Label.of(f"source-{self.table.journal.generation()}", source)

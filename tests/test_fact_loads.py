@@ -84,6 +84,13 @@ def test_a_later_row_in_a_batch_that_was_loaded_before_is_taken(spark, tmp_path)
     assert_same_rows(fact.select("trade_bk"), [(1,), (2,), (5,), (6,)])
 
 
+def test_a_source_is_no_repeat_once_a_full_refresh_has_dropped_it(loader, trades):
+    for _ in range(2):
+        loader.load(trades(STORED), full_refresh=True)
+        loader.load(trades([trade(3, MARK)]), lookback=timedelta(days=1))
+    assert_same_rows(prices(loader), [(1, 1.0), (2, 1.0), (3, 1.0)])
+
+
 def test_a_negative_lookback_is_refused(trades):
     with pytest.raises(ValueError, match="negative"):
         newer_than(trades([]), "trade_timestamp", 0, timedelta(hours=-1))
