@@ -16,7 +16,7 @@ PARTITION_BYTES_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 # Size limits are on compressed bytes. Once decoded, rows may take this many times as much.
 MAX_EXPANSION = 8
-VALUE_BYTES = 16
+VALUE_BYTES, MIN_ROW_BYTES = 16, 64
 
 # A key is hot when it holds more than one slice of its table. There are as many slices as
 # shuffle partitions, within these limits.
@@ -112,7 +112,8 @@ def _is_within(rows: DataFrame, limit: int) -> bool:
     """Check rows as well as bytes, because millions of copies compress to almost nothing."""
     if estimated_bytes(rows) > limit:
         return False
-    return _input_rows(rows) * len(rows.columns) * VALUE_BYTES <= MAX_EXPANSION * limit
+    row_bytes = max(len(rows.columns) * VALUE_BYTES, MIN_ROW_BYTES)
+    return _input_rows(rows) * row_bytes <= MAX_EXPANSION * limit
 
 
 def _input_rows(rows: DataFrame) -> int:

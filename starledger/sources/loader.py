@@ -3,10 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from operator import call
 
 from pyspark.sql import DataFrame
 
 from starledger.operators.incremental import high_water_mark, newer_than
+from starledger.runtime.session import run_together
 from starledger.sources.journal import Label
 from starledger.sources.parquet_table import ParquetTable
 
@@ -41,14 +43,19 @@ class IncrementalLoader:
         without a key would be added twice.
         """
         if full_refresh or not self.table.exists():
-            self.table.journal.start_generation()
-            staged = self.table.stage_replacement(self.transform(source), self._label(source))
-            self.table.commit(staged)
+            self._rebuild(source)
             return
         mark = self.mark()
         passing = newer_than(source, self.time_column, mark, lookback)
         label = self._label(source) if lookback or mark is None else None
         self.table.merge(self.transform(passing), label)
 
+    def _rebuild(self, source: DataFrame) -> None:
+        self.table.journal.start_generation()
+        rows = self.transform(source)
+        steps = lambda: self.table.stage_replacement(rows), lambda: self._label(source)
+        staged, label = run_together(self.table.spark, call, steps).values()
+        self.table.commit(staged._replace(label=label))
+
     def _label(self, source: DataFrame) -> Label:
         return Label.of(f"source-{self.table.journal.generation()}", source)

@@ -190,13 +190,13 @@ class ParquetTable:
 
     def _stage(self, stored: DataFrame, label: Label | None, replaces: list | None) -> StagedLoad:
         load = StagedLoad(label or Label.new(), f"staged-{uuid.uuid4().hex}", replaces)
-        staging = self.journal.folder(load.label, load.staging)
+        staging = files.join(self.journal.root, load.staging)
         self._own_staging.callback(files.create_folder(self.spark, staging))
         self._writer(stored).mode("append").save(staging)
         return load
 
     def _publish(self, load: StagedLoad) -> None:
-        staging = self.journal.folder(load.label, load.staging)
+        staging = files.join(self.journal.root, load.staging)
         if load.replaces != [] and not files.exists(self.spark, staging):
             raise FileNotFoundError(f"{staging} is needed to finish a load of {self.path}")
         staged = set(self._partitions_in(staging))

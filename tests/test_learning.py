@@ -129,7 +129,7 @@ def test_day_scores_equal_a_sliding_window_over_earlier_days(spark, awkward_dir)
         SELECT account_id, currency, make_timestamp(trade_timestamp)::DATE AS day, count(*) AS n,
                (n - avg(n) OVER earlier) / greatest(stddev_pop(n) OVER earlier, 1)
         FROM trades LEFT JOIN (SELECT DISTINCT * FROM securities) USING (security_id)
-        WHERE account_id + security_id IS NOT NULL AND year(day) BETWEEN 2020 AND 2027
+        WHERE account_id + security_id IS NOT NULL AND day IS NOT NULL
           AND trade_type IN ('BUY', 'SELL') AND quantity > 0 AND price > 0
         GROUP BY account_id, currency, day
         WINDOW earlier AS (PARTITION BY account_id, currency ORDER BY day
