@@ -2,7 +2,6 @@
 
 import string
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,47 +39,3 @@ def map_windows(words: Column, length: int, each: Callable[[Column, Column], Col
         return F.transform(firsts, window)
 
     return let(words, over)
-
-
-def simhash(hashes: Column) -> Column:
-    """Give the 64 bits that are each set in over half of an array of hashes; none give zero."""
-
-    def vote(bound: Column) -> Column:
-        count = F.size(bound)
-        return (
-            F.when(count < 2**4, _majority(bound, 4))
-            .when(count < 2**8, _majority(bound, 8))
-            .when(count < 2**16, _majority(bound, 16))
-            .otherwise(_majority(bound, 32))
-        )
-
-    return let(hashes, vote)
-
-
-def block_masks(blocks: int) -> list[int]:
-    """Deal the bits of a fingerprint into blocks, each given as a signed 64-bit mask."""
-    masks = (sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks))
-    return [mask - 2**64 if mask >= 2**63 else mask for mask in masks]
-
-
-def _majority(hashes: Column, width: int) -> Column:
-    """Count votes in counters of ``width`` bits, packed side by side into long integers.
-
-    That takes ``width`` passes over the array instead of 64. Each counter is then raised so that
-    its top bit is set exactly if it holds a majority.
-    """
-    ones = F.lit(sum(1 << bit for bit in range(0, 64, width)))
-    headroom = (2 ** (width - 1) - 1 - F.shiftright(F.size(hashes), 1)).cast("long")
-    # Counting up from the least long lets the top counter fill without an overflow.
-    sign = F.lit(-(2**63))
-
-    def winners(shift: int) -> Column:
-        votes = F.aggregate(
-            hashes,
-            sign + headroom * ones,
-            lambda total, value: total + F.shiftright(value, shift).bitwiseAND(ones),
-        )
-        top_bits = F.shiftrightunsigned(votes.bitwiseXOR(sign), width - 1).bitwiseAND(ones)
-        return F.shiftleft(top_bits, shift)
-
-    return reduce(lambda bits, more: bits.bitwiseOR(more), map(winners, range(width)))

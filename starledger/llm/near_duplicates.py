@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starledger.llm.arrays import text_chunks
 from starledger.llm.corpus import document_key, read_table
-from starledger.llm.expressions import block_masks
+from starledger.llm.simhash import block_masks
 from starledger.operators.components import connected_components
 from starledger.operators.joins import lookup
 from starledger.runtime.scratch import materialize
