@@ -4,7 +4,8 @@ FP-growth finds the combinations of URL tokens that go with unwanted pages. Thos
 support and confidence become rules, matched through an index from each token to its rules.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from starledger.llm.corpus import read_table
 from starledger.llm.expressions import lower_ascii
-from starledger.operators.frames import literal_rows
-from starledger.operators.joins import lookup
+from starledger.operators.frames import literal_rows, union_all
+from starledger.operators.joins import lookup, without_keys_of
 from starledger.runtime.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -58,14 +59,16 @@ def mine_rules(
     min_support: float = 0.001,
     min_urls: int = 10,
     min_confidence: float = 0.7,
-    basket_tokens: int = 8,
+    rule_tokens: int = 8,
 ) -> DataFrame:
     """Mine the sets of ``tokens`` that predict ``unwanted``, from every labelled ``url``.
 
     A URL counts once, as unwanted if any of its labels says so; null labels are ignored. A rule
     needs ``min_support`` of the URLs, and ``min_urls`` of them, to be unwanted ones that match it.
-    A rule that contains another is dropped. FP-growth is exponential in the size of a basket, so a
-    URL's basket has the ``basket_tokens`` frequent tokens that most often go with unwanted pages.
+    It has at most ``rule_tokens`` tokens, and one that contains another rule is dropped.
+
+    FP-growth is exponential in the size of a basket, so it takes the URLs with up to that many
+    frequent tokens. Rules that fit a longer URL are grown token by token and counted on all URLs.
     """
     urls = materialize(
         labelled.where(F.col("unwanted").isNotNull())
@@ -76,30 +79,20 @@ def mine_rules(
     total = urls.count()
     needed = max(min_support * total, min_urls)
     uses = urls.select("key", "unwanted", F.explode("tokens").alias("token"))
-    frequent = (
-        uses.groupBy("token")
-        .agg(F.count_if("unwanted").alias("hits"), F.count("*").alias("urls"))
-        .where(F.col("hits") >= needed)
-        .select("token", (F.col("hits") / F.col("urls")).alias("rate"))
-    )
-    ranked = F.sort_array(F.collect_list(F.struct("rate", "token")), asc=False)["token"]
-    items = F.array_append(F.slice(ranked, 1, basket_tokens), F.when(F.col("unwanted"), BLOCK))
+    frequent = uses.where("unwanted").groupBy("token").count().where(F.col("count") >= needed)
     baskets = materialize(
-        lookup(uses, frequent, ["token"], "inner")
+        lookup(uses, frequent.select("token"), ["token"], "left_semi")
         .groupBy("key", "unwanted")
-        .agg(F.array_compact(items).alias("items"))
-    )
-    if (size := baskets.count()) == 0:
-        return literal_rows(labelled.sparkSession, [], MINED_SCHEMA)
-    # The margin keeps the count that FP-growth derives from this share from being rounded up.
-    model = FPGrowth(minSupport=(needed - 1e-6) / size, minConfidence=min_confidence).fit(baskets)
-    rules = materialize(
-        model.associationRules.where(F.col("consequent")[0] == BLOCK).select(
-            F.sort_array("antecedent").alias("tokens"),
-            (F.col("support") * size / total).alias("support"),
-            "confidence",
-        )
+        .agg(F.collect_list("token").alias("tokens"))
     )
+    is_long = F.size("tokens") > rule_tokens
+    rules = _fp_growth(baskets.where(~is_long), needed, min_confidence)
+    if not (long := baskets.where(is_long)).isEmpty():
+        fully_counted = without_keys_of(rules, _matches(long, rules.select("tokens")), ["tokens"])
+        grown = islice(_grown_rules(long, baskets, needed, min_confidence), rule_tokens)
+        rules = union_all([fully_counted, *grown])
+    support = (F.col("hits") / max(total, 1)).alias("support")
+    rules = materialize(rules.select("tokens", support, "confidence"))
     contained = _matches(rules.select(F.col("tokens").alias("key"), "tokens"), rules)
     redundant = contained.where(F.col("key") != F.col("tokens")).select("key")
     return materialize(rules.join(redundant.toDF("tokens"), "tokens", "left_anti"))
@@ -156,12 +149,53 @@ def _url_key() -> Column:
     return F.unhex(F.md5(F.coalesce("url", F.lit(""))))
 
 
+def _fp_growth(baskets: DataFrame, needed: float, min_confidence: float) -> DataFrame:
+    """Give the sorted ``tokens``, unwanted ``hits`` and ``confidence`` of the baskets' rules."""
+    if (size := baskets.count()) < max(needed, 1):
+        schema = "tokens array<string>, hits long, confidence double"
+        return literal_rows(baskets.sparkSession, [], schema)
+    items = F.when(F.col("unwanted"), F.array_append("tokens", BLOCK)).otherwise(F.col("tokens"))
+    # The margin keeps the count that FP-growth derives from this share from being rounded up.
+    miner = FPGrowth(minSupport=(needed - 1e-6) / size, minConfidence=min_confidence)
+    rules = miner.fit(baskets.select(items.alias("items"))).associationRules
+    return materialize(
+        rules.where(F.col("consequent")[0] == BLOCK).select(
+            F.sort_array("antecedent").alias("tokens"),
+            F.round(F.col("support") * size).cast("long").alias("hits"),
+            "confidence",
+        )
+    )
+
+
+def _grown_rules(
+    long: DataFrame, baskets: DataFrame, needed: float, min_confidence: float
+) -> Iterator[DataFrame]:
+    """Give the rules that fit a ``long`` basket, by rising length, counted on all ``baskets``.
+
+    Only sets that are frequent but not yet confident can grow into a rule that contains no other.
+    """
+    uses = long.select("key", F.explode("tokens").alias("token"))
+    proposed = uses.select(F.array("token").alias("tokens"))
+    hits, is_confident = F.count_if("unwanted"), F.col("confidence") >= min_confidence
+    while not (proposed := materialize(proposed.distinct())).isEmpty():
+        counted = materialize(
+            lookup(_matches(baskets, proposed), baskets.select("key", "unwanted"), ["key"])
+            .groupBy("tokens")
+            .agg(hits.alias("hits"), (hits / F.count("*")).alias("confidence"))
+            .where(F.col("hits") >= needed)
+        )
+        yield counted.where(is_confident)
+        weak = _matches(long, counted.where(~is_confident).select("tokens"))
+        grown = lookup(weak, uses, ["key"], "inner", where=F.col("token") > F.array_max("tokens"))
+        proposed = grown.select(F.array_append("tokens", F.col("token")).alias("tokens"))
+
+
 def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     """Pair each ``key`` with the rules of which it has every token."""
-    index = rules.select(F.explode("tokens").alias("token"), "tokens", "confidence")
+    index = rules.withColumn("token", F.explode("tokens"))
     uses = token_sets.select("key", F.explode("tokens").alias("token"))
-    hits = lookup(uses, index, ["token"], "inner").groupBy("key", "tokens", "confidence").count()
-    return hits.where(F.col("count") == F.size("tokens"))
+    found = lookup(uses, index, ["token"], "inner").groupBy("key", *rules.columns).count()
+    return found.where(F.col("count") == F.size("tokens"))
 
 
 def _longest_listed(urls: DataFrame, listed: DataFrame) -> DataFrame:

@@ -4,13 +4,16 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from starledger.llm import urls
 from starledger.operators.frames import literal_rows
 from tests.llm.texts import keeps_clashes, with_clashes
 from tests.support import assert_same_rows, rows_of
 
 
-def test_mined_rules_are_the_least_combinations_with_support_and_confidence(spark):
+@pytest.mark.parametrize("rule_tokens", [8, 2])
+def test_mined_rules_are_the_least_combinations_with_support_and_confidence(spark, rule_tokens):
     rng, labelled, matched, unwanted = random.Random(3), [], Counter(), Counter()
     for number in range(600):
         site = rng.choice(["casino", "free", "news", "shop"])
@@ -23,8 +26,8 @@ def test_mined_rules_are_the_least_combinations_with_support_and_confidence(spar
         unwanted.update(subsets * is_bad)
     strong = [s for s in unwanted if unwanted[s] >= 10 and unwanted[s] >= 0.7 * matched[s]]
     least = [s for s in strong if not any(set(other) < set(s) for other in strong)]
-    rows = labelled * 2 + [(None, None)]
-    mined = rows_of(urls.mine_rules(literal_rows(spark, rows, "url string, unwanted boolean")))
+    rows = literal_rows(spark, labelled * 2 + [(None, None)], "url string, unwanted boolean")
+    mined = rows_of(urls.mine_rules(rows, rule_tokens=rule_tokens))
     assert sorted(least) == [("host:casino",), ("host:free", "path:win")]
     assert_same_rows(
         [(tuple(tokens), *figures) for tokens, *figures in mined],
