@@ -81,9 +81,9 @@ def mine_rules(
     uses = urls.select("key", "unwanted", F.explode("tokens").alias("token"))
     frequent = uses.where("unwanted").groupBy("token").count().where(F.col("count") >= needed)
     baskets = materialize(
-        lookup(uses, frequent.select("token"), ["token"], "left_semi")
+        lookup(uses, frequent, ["token"], "inner")
         .groupBy("key", "unwanted")
-        .agg(F.collect_list("token").alias("tokens"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
     )
     is_long = F.size("tokens") > rule_tokens
     rules = _fp_growth(baskets.where(~is_long), needed, min_confidence)
@@ -172,22 +172,40 @@ def _grown_rules(
 ) -> Iterator[DataFrame]:
     """Give the rules that fit a ``long`` basket, by rising length, counted on all ``baskets``.
 
-    Only sets that are frequent but not yet confident can grow into a rule that contains no other.
+    Baskets list their rarest token first, and sets grow in that order. A set is grown further only
+    if it is frequent, not yet confident, and its last token ruled out some URL: no other can
+    become a rule that contains no smaller one.
     """
-    uses = long.select("key", F.explode("tokens").alias("token"))
-    proposed = uses.select(F.array("token").alias("tokens"))
-    hits, is_confident = F.count_if("unwanted"), F.col("confidence") >= min_confidence
-    while not (proposed := materialize(proposed.distinct())).isEmpty():
+    tally = F.count_if("unwanted").alias("hits"), F.count("*").alias("urls")
+    everything, long = (
+        materialize(rows.groupBy(F.col("tokens").alias("basket")).agg(*tally))
+        for rows in (baskets, long)
+    )
+    hits, urls, token = F.col("hits"), F.col("urls"), F.col("token")
+    is_confident = hits / urls >= min_confidence
+    proposed = long.select(F.explode("basket").alias("token")).select(F.array(token), F.lit(0))
+    while not (proposed := materialize(proposed.toDF("tokens", "before").distinct())).isEmpty():
         counted = materialize(
-            lookup(_matches(baskets, proposed), baskets.select("key", "unwanted"), ["key"])
-            .groupBy("tokens")
-            .agg(hits.alias("hits"), (hits / F.count("*")).alias("confidence"))
-            .where(F.col("hits") >= needed)
+            _containing(everything, proposed)
+            .groupBy("tokens", "before")
+            .agg(F.sum(hits).alias("hits"), F.sum(urls).alias("urls"))
+            .where((hits >= needed) & (urls != F.col("before")))
         )
-        yield counted.where(is_confident)
-        weak = _matches(long, counted.where(~is_confident).select("tokens"))
-        grown = lookup(weak, uses, ["key"], "inner", where=F.col("token") > F.array_max("tokens"))
-        proposed = grown.select(F.array_append("tokens", F.col("token")).alias("tokens"))
+        rules = counted.where(is_confident).select(F.sort_array("tokens"), hits, hits / urls)
+        yield rules.toDF("tokens", "hits", "confidence")
+        weak = counted.where(~is_confident).select("tokens", urls.alias("before"))
+        last = F.array_position("basket", F.element_at("tokens", -1)).cast("int")
+        later = F.explode(F.slice("basket", last + 1, F.size("basket")))
+        grown = _containing(long, weak).withColumn("token", later)
+        proposed = grown.select(F.array_append("tokens", token), "before")
+
+
+def _containing(baskets: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pair each ``basket`` with the sets of ``tokens`` in it, indexed by their first token."""
+    fits = F.size(F.array_except("tokens", "basket")) == 0
+    uses = baskets.withColumn("token", F.explode("basket"))
+    index = sets.withColumn("token", F.col("tokens")[0])
+    return lookup(uses, index, ["token"], "inner", where=fits)
 
 
 def _matches(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
