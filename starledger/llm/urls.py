@@ -5,7 +5,6 @@ support and confidence become rules, matched through an index from each token to
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,10 +64,11 @@ def mine_rules(
 
     A URL counts once, as unwanted if any of its labels says so; null labels are ignored. A rule
     needs ``min_support`` of the URLs, and ``min_urls`` of them, to be unwanted ones that match it.
-    It has at most ``rule_tokens`` tokens, and one that contains another rule is dropped.
+    It may have any number of tokens, and one that contains another rule is dropped.
 
-    FP-growth is exponential in the size of a basket, so it takes the URLs with up to that many
-    frequent tokens. Rules that fit a longer URL are grown token by token and counted on all URLs.
+    FP-growth is exponential in the size of a basket, so it takes the URLs with up to
+    ``rule_tokens`` frequent tokens. Rules that fit a longer URL are grown token by token, until
+    none can grow, and counted on all URLs. The result is the same for any ``rule_tokens``.
     """
     urls = materialize(
         labelled.where(F.col("unwanted").isNotNull())
@@ -89,7 +89,7 @@ def mine_rules(
     rules = _fp_growth(baskets.where(~is_long), needed, min_confidence)
     if not (long := baskets.where(is_long)).isEmpty():
         fully_counted = without_keys_of(rules, _matches(long, rules.select("tokens")), ["tokens"])
-        grown = islice(_grown_rules(long, baskets, needed, min_confidence), rule_tokens)
+        grown = _grown_rules(long, baskets, needed, min_confidence)
         rules = union_all([fully_counted, *grown])
     support = (F.col("hits") / max(total, 1)).alias("support")
     rules = materialize(rules.select("tokens", support, "confidence"))

@@ -35,6 +35,18 @@ def test_mined_rules_are_the_least_combinations_with_support_and_confidence(spar
     )
 
 
+def test_a_rule_may_need_more_tokens_than_fp_growth_takes(spark):
+    # The URLs are made up for the test. Any eight of the words are unwanted only half of the time.
+    words = list("abcdefghi")
+    labelled = [
+        (f"http://192.0.2.1/{'/'.join(path)}/{number}", path == words)
+        for path in [words, *combinations(words, 8)]
+        for number in range(10)
+    ]
+    mined = urls.mine_rules(literal_rows(spark, labelled, "url string, unwanted boolean"))
+    assert mined.collect() == [([f"path:{word}" for word in words], 0.1, 1.0)]
+
+
 def test_the_longest_listed_rule_decides_before_any_mined_one(any_scale):
     deep = "a." * 20_000 + "com"
     cases = [
