@@ -5,8 +5,10 @@ windows are indexed by q-grams and sent to the executors, and the corpus is sear
 without a shuffle. A large benchmark is searched one bounded block at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,27 +33,87 @@ class PassageMatching:
     """What counts as a passage of an item, in lower-cased letters, digits and single spaces.
 
     It is any of the item's windows, which start every ``stride`` characters, with at most
-    ``error_rate`` of its characters edited. An item shorter than a window is one window. One
-    shorter than ``min_chars`` would match by chance and is ignored.
+    ``error_rate`` of its characters edited. A run of ``excerpt_words`` words that holds no such
+    window is a window of its own, and so is an item shorter than a window.
+
+    Short windows would match by chance. One under ``min_chars`` must therefore occur unedited and
+    as whole words, and one under ``Q`` characters as a whole line.
     """
 
     window: int = 64
     stride: int = 16
     error_rate: float = 0.1
     min_chars: int = 32
+    excerpt_words: int = 13
 
     def __post_init__(self) -> None:
         if not (Q <= self.min_chars <= self.window and 0 < self.stride <= self.window):
             raise ValueError(f"Windows must hold min_chars, at least {Q}, and leave no gaps")
-
-    def windows(self, item: str) -> list[np.ndarray]:
-        """Cut an item into the patterns to search for; the last one ends where the item does."""
-        letters = np.trim_zeros(_normalised([item], gap=1)[0])
-        letters = letters[:-1] if len(letters) and letters[-1] == SPACE else letters
-        if len(letters) < self.min_chars:
+        if self.excerpt_words < 1:
+            raise ValueError("An excerpt must have at least one word")
+
+    def windows(self, item: str) -> list[str]:
+        """Cut an item into the distinct normalised patterns to search for."""
+        letters = _normalised([item], gap=1)[0]
+        starts, ends = (places.tolist() for places in _word_bounds(letters))
+        if not starts:
             return []
-        last = max(len(letters) - self.window, 0)
-        return [letters[at : at + self.window] for at in [*range(0, last, self.stride), last]]
+        last = max(ends[-1] - self.window, starts[0])
+        firsts = [*range(starts[0], last, self.stride), last]
+        spans = [(first, ends[-1]) for first in firsts]
+        for start, end in zip(starts, ends[self.excerpt_words - 1 :]):
+            if start > last or firsts[bisect_left(firsts, start)] + self.window > end:
+                spans.append((start, end))
+        plain = _spelt(letters)
+        return sorted({plain[start : min(start + self.window, end)] for start, end in spans})
+
+
+class _WindowIndex:
+    """A block of windows: the long ones indexed by q-grams, the short ones by their text."""
+
+    def __init__(self, item_ids: Sequence, windows: Sequence[str], matching: PassageMatching):
+        self.item_ids = pa.array(item_ids, pa.int64())
+        is_long = np.array([len(window) >= matching.min_chars for window in windows])
+        self.long, self.short = np.flatnonzero(is_long), {}
+        for number in np.flatnonzero(~is_long):
+            self.short.setdefault(windows[number], []).append(number)
+        self.short_lengths = set(map(len, self.short))
+        patterns = [code_points([windows[number]], gap=0)[0] for number in self.long]
+        self.grams = PatternIndex(patterns, matching.error_rate) if patterns else None
+        self.gap = int(self.grams.stride) if patterns else 1
+
+    def search(self, texts: Sequence[str]) -> Iterator[tuple]:
+        """Give arrays of the row, item, start, end and edits of the windows in some texts."""
+        letters, origins, text_starts = _normalised(texts, self.gap)
+        lengths = np.array([len(text) for text in texts])
+        aligned = self.grams.search(letters) if self.grams else ()
+        found = ((self.long[patterns], *places) for patterns, *places in aligned)
+        if self.short:
+            lines = np.cumsum(code_points(texts, self.gap)[0] == ord("\n"))[origins]
+            found = chain(found, self._search_short(letters, lines))
+        for windows, starts, ends, edits in found:
+            rows = np.searchsorted(text_starts, origins[(starts + ends) // 2], "right") - 1
+            places = origins.take([starts, ends - 1], mode="clip") - text_starts[rows]
+            start, last = places.clip(0, lengths[rows] - 1)
+            yield rows, self.item_ids.take(windows), start, last + 1, edits.astype(np.int64)
+
+    def _search_short(self, letters: np.ndarray, lines: np.ndarray) -> Iterator[np.ndarray]:
+        """Look up every run of whole words, or whole line, that is as long as a short window."""
+        plain, (starts, ends) = _spelt(letters), _word_bounds(letters)
+        is_break = np.diff(lines[starts], prepend=-1, append=-1) != 0
+        line_bounds = starts[is_break[:-1]], ends[is_break[1:]]
+        for length in self.short_lengths:
+            firsts, lasts = (starts, ends) if length >= Q else line_bounds
+            firsts = np.intersect1d(firsts, lasts - length, assume_unique=True)
+            if length < Q:
+                firsts = firsts[lines[firsts] == lines[firsts + length - 1]]
+            found = [
+                (number, start, start + length, 0)
+                for start in firsts.tolist()
+                for number in self.short.get(plain[start : start + length], ())
+            ]
+            if found:
+                yield np.array(found).T
 
 
 def find_passages(
@@ -70,7 +132,7 @@ def find_passages(
     keyed = texts.select(document_key().alias("document"), "text")
     found = [literal_rows(docs.sparkSession, [], MATCH_SCHEMA)]
     for item_ids, windows in _window_blocks(benchmark, matching, block_windows):
-        found.append(_search(keyed, item_ids, PatternIndex(windows, matching.error_rate)))
+        found.append(_search(keyed, _WindowIndex(item_ids, windows, matching)))
     extent = F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
     return union_all(found).groupBy("document", "item_id").agg(*extent)
 
@@ -108,7 +170,7 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def _window_blocks(
     benchmark: DataFrame, matching: PassageMatching, size: int
-) -> Iterator[tuple[list, list[np.ndarray]]]:
+) -> Iterator[tuple[list, list[str]]]:
     """Stream the benchmark's windows, with their items' ids, in blocks of at most ``size``."""
     item_ids, windows = [], []
     for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
@@ -122,29 +184,26 @@ def _window_blocks(
         yield item_ids, windows
 
 
-def _search(keyed: DataFrame, item_ids: list, index: PatternIndex) -> DataFrame:
-    items = pa.array(item_ids, pa.int64())
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in text_chunks(batch["text"]):
-                letters, origins, text_starts = _normalised(texts, gap=int(index.stride))
-                lengths = np.array([len(text) for text in texts])
-                for windows, starts, ends, edits in index.search(letters):
-                    rows = np.searchsorted(text_starts, origins[(starts + ends) // 2], "right") - 1
-                    places = origins.take([starts, ends - 1], mode="clip") - text_starts[rows]
-                    start, last = places.clip(0, lengths[rows] - 1)
-                    yield pa.record_batch(
-                        {
-                            "document": batch["document"].take(first + rows),
-                            "item_id": items.take(windows),
-                            "start": start,
-                            "end": last + 1,
-                            "edits": edits.astype(np.int64),
-                        }
-                    )
-
-    return materialize(keyed.mapInArrow(search, MATCH_SCHEMA))
+def _search(keyed: DataFrame, index: _WindowIndex) -> DataFrame:
+    return materialize(keyed.mapInArrow(lambda batches: _matches(batches, index), MATCH_SCHEMA))
+
+
+def _matches(batches: Iterable[pa.RecordBatch], index: _WindowIndex) -> Iterator[pa.RecordBatch]:
+    names = ["document", "item_id", "start", "end", "edits"]
+    for batch in batches:
+        for first, texts in text_chunks(batch["text"]):
+            for rows, *found in index.search(texts):
+                yield pa.record_batch([batch["document"].take(first + rows), *found], names)
+
+
+def _word_bounds(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give the starts and ends of the words in normalised characters."""
+    edges = np.flatnonzero(np.diff(letters > SPACE)) + 1
+    return edges[::2], edges[1::2]
+
+
+def _spelt(letters: np.ndarray) -> str:
+    return letters.tobytes().decode("utf-32-le")
 
 
 def _plain_character(character: str) -> int:

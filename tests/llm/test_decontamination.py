@@ -53,8 +53,9 @@ def test_whole_edited_and_partial_passages_go_and_clean_documents_stay(spark):
         (3, f"{prose(11, 30)} {edited} {prose(12, 30)}"),
         (4, f"{prose(13, 30)} {item[50:130]}"),
         (None, f"«{ITEMS[2]}»"),
+        (5, ITEMS[5]),
     ]
-    clean = [(6, item[:40]), (7, item[40:80]), (8, ITEMS[5]), *odd_rows()]
+    clean = [(6, item[:40]), (7, item[40:80]), (8, f"th {ITEMS[5]}"), *odd_rows()]
     docs = corpus(spark, leaks + clean).coalesce(1)
     flagged = flag_contaminated(docs, benchmark(spark)).collect()
     assert_same_rows([row[:2] for row in flagged if row.contaminated], leaks)
@@ -66,6 +67,25 @@ def test_whole_edited_and_partial_passages_go_and_clean_documents_stay(spark):
     assert_same_rows(in_blocks.collect(), find_passages(docs, benchmark(spark)).collect())
 
 
+def test_every_excerpt_of_thirteen_words_is_found(spark):
+    rng, items, excerpts = random.Random(5), {}, []
+    for width in range(1, 6):
+        words = ["".join(rng.choices("abcdefghijklmnop", k=width)) for _ in range(40)]
+        items[width] = " ".join(words)
+        excerpts += [(width, " ".join(words[at : at + 13])) for at in range(28)]
+    docs = corpus(spark, [(n, f"zzz {text} zzz") for n, (_, text) in enumerate(excerpts)])
+    found = find_passages(docs, benchmark(spark, items)).select("document.doc_id", "item_id")
+    assert_same_rows(found, [(n, item_id) for n, (item_id, _) in enumerate(excerpts)])
+
+
+def test_short_items_match_as_whole_words_and_tiny_ones_as_whole_lines(spark):
+    rows = ["ou THIN, ster ed", "thin stern", "thin stor", "ou\n- An er!\nth", "an er th", "an\ner"]
+    docs = corpus(spark, list(enumerate(rows)))
+    found = find_passages(docs, benchmark(spark, {1: "Thin ster?", 2: "an er"}))
+    places = found.select("document.doc_id", "item_id", "start", "end", "edits")
+    assert_same_rows(places, [(0, 1, 3, 13, 0), (3, 2, 5, 10, 0)])
+
+
 def test_empty_tables_contaminate_nothing(spark):
     assert decontaminate(corpus(spark, [(1, ITEMS[1])]), benchmark(spark, {})).count() == 1
     assert flag_contaminated(corpus(spark, []), benchmark(spark)).isEmpty()
