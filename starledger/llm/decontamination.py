@@ -1,27 +1,35 @@
 """Finding benchmark passages in documents, even if they were recased, repunctuated or edited.
 
 Each item is cut into overlapping windows, so that a part of it is found as well as the whole. The
-windows are indexed by q-grams and sent to the executors, and the corpus is searched where it lies,
-without a shuffle. A large benchmark is searched one bounded block at a time.
+executors cut the windows and store them in blocks in the shared folder. The corpus is read once and
+searched where it lies, without a shuffle, by tasks that load and index one block at a time.
 """
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
+from math import ceil
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starledger.llm.arrays import code_points, map_characters, text_chunks
 from starledger.llm.corpus import document_key, read_table
 from starledger.llm.qgrams import PatternIndex, Q
-from starledger.operators.frames import literal_rows, union_all
-from starledger.runtime.scratch import materialize
+from starledger.operators.frames import literal_rows
+from starledger.runtime import files
+from starledger.runtime.scratch import materialize, new_folder
 
 BLOCK_WINDOWS = 2**16
+# A task holds about this much of the corpus while it goes through the blocks.
+HELD_BYTES = 2**26
 SPACE = ord(" ")
 MATCH_SCHEMA = """
     document struct<doc_id: long, text_hash: long>, item_id long, start long, end long, edits long
@@ -130,11 +138,9 @@ def find_passages(
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     keyed = texts.select(document_key().alias("document"), "text")
-    found = [literal_rows(docs.sparkSession, [], MATCH_SCHEMA)]
-    for item_ids, windows in _window_blocks(benchmark, matching, block_windows):
-        found.append(_search(keyed, _WindowIndex(item_ids, windows, matching)))
+    found = _search(keyed, _window_blocks(benchmark, matching, block_windows), matching)
     extent = F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")
-    return union_all(found).groupBy("document", "item_id").agg(*extent)
+    return found.groupBy("document", "item_id").agg(*extent)
 
 
 def flag_contaminated(
@@ -168,24 +174,58 @@ def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return flag_contaminated(docs, benchmark).select("doc_id", "contaminated", "passages")
 
 
-def _window_blocks(
-    benchmark: DataFrame, matching: PassageMatching, size: int
-) -> Iterator[tuple[list, list[str]]]:
-    """Stream the benchmark's windows, with their items' ids, in blocks of at most ``size``."""
-    item_ids, windows = [], []
-    for item_id, text in benchmark.select("item_id", "text").toLocalIterator():
-        for window in matching.windows(text or ""):
-            item_ids.append(item_id)
-            windows.append(window)
-            if len(windows) == size:
-                yield item_ids, windows
-                item_ids, windows = [], []
-    if windows:
-        yield item_ids, windows
-
-
-def _search(keyed: DataFrame, index: _WindowIndex) -> DataFrame:
-    return materialize(keyed.mapInArrow(lambda batches: _matches(batches, index), MATCH_SCHEMA))
+def _window_blocks(benchmark: DataFrame, matching: PassageMatching, size: int) -> list[str]:
+    """Store the benchmark's windows, with their items' ids, in folders of about ``size`` each."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in text_chunks(batch["text"]):
+                cuts = pa.array(map(matching.windows, texts), pa.list_(pa.string()))
+                item_ids = batch["item_id"][first:].take(cuts.value_parent_indices())
+                yield pa.record_batch({"item_id": item_ids, "window": cuts.flatten()})
+
+    items = benchmark.select(F.col("item_id").cast("long"), "text")
+    windows = materialize(items.mapInArrow(cut, "item_id long, window string").distinct())
+    if not (count := ceil(windows.count() / size)):
+        return []
+    folder = files.join(new_folder(benchmark.sparkSession), "windows")
+    dealt = windows.withColumn("block", F.pmod(F.xxhash64("item_id", "window"), F.lit(count)))
+    dealt.repartition("block").write.partitionBy("block").parquet(folder)
+    filled = dealt.select("block").distinct().collect()
+    return [files.join(folder, f"block={block}") for (block,) in filled]
+
+
+def _search(keyed: DataFrame, blocks: Sequence[str], matching: PassageMatching) -> DataFrame:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        load = lru_cache(maxsize=1)(_load_block)
+        for held in _held_batches(batches):
+            for block in blocks:
+                yield from _matches(held, load(block, matching))
+
+    if not blocks:
+        return literal_rows(keyed.sparkSession, [], MATCH_SCHEMA)
+    return materialize(keyed.mapInArrow(search, MATCH_SCHEMA))
+
+
+def _load_block(folder: str, matching: PassageMatching) -> _WindowIndex:
+    # Spark leaves paths unescaped, whereas Arrow wants a proper URI.
+    uri = folder if folder.startswith("/") else quote(folder, safe=":/@")
+    system, path = FileSystem.from_uri(uri)
+    block = pq.read_table(path, filesystem=system, partitioning=None, use_threads=False)
+    return _WindowIndex(block["item_id"].to_pylist(), block["window"].to_pylist(), matching)
+
+
+def _held_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Gather batches up to ``HELD_BYTES``, so that a block is not indexed anew for each."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= HELD_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
 def _matches(batches: Iterable[pa.RecordBatch], index: _WindowIndex) -> Iterator[pa.RecordBatch]:

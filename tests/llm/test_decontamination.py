@@ -86,6 +86,22 @@ def test_short_items_match_as_whole_words_and_tiny_ones_as_whole_lines(spark):
     assert_same_rows(places, [(0, 1, 3, 13, 0), (3, 2, 5, 10, 0)])
 
 
+def test_a_benchmark_of_many_blocks_takes_one_pass_over_the_corpus(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    items = {number: prose(number, 30) for number in range(6)}
+    docs = corpus(spark, list(items.items())).select("doc_id", "text")
+    watched = docs.mapInArrow(counted, docs.schema)
+    found = find_passages(watched, benchmark(spark, items), block_windows=16)
+    assert_same_rows(found.select("document.doc_id", "item_id"), [(n, n) for n in items])
+    assert read.value == len(items)
+
+
 def test_empty_tables_contaminate_nothing(spark):
     assert decontaminate(corpus(spark, [(1, ITEMS[1])]), benchmark(spark, {})).count() == 1
     assert flag_contaminated(corpus(spark, []), benchmark(spark)).isEmpty()
