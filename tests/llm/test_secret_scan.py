@@ -63,12 +63,17 @@ def test_the_tagger_adds_what_the_patterns_miss_and_leaves_prose_alone(spark, ta
 
 def test_patterns_drop_short_matches_without_looking_inside_them():
     assert not secret_scan.pattern_spans("token=token = abcdefgh, ſecret=abcdefgh AKIA" + "A" * 15)
-    assert secret_scan.pattern_spans("Api_Key':'a+b/c=") == [("assign", 10, 16)]
+    assert secret_scan.pattern_spans("Api_Key':'a+b/c=") == [("assign", 0, 16)]
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long():
+    text = "😀 password = short, secret: 'AKIA" + "Q7" * 8 + "'"
+    assert secret_scan.pattern_spans(text) == [("assign", 20, 49), ("access", 29, 49)]
 
 
 def test_the_report_orders_spans_and_digests_those_of_the_patterns(spark, tmp_path):
     rows = [(1, "é AKIA" + "Q7" * 8 + ' TOKEN = "' + "0f" * 12 + '"'), (2, None)]
-    spans = "access:2:22,assign:32:56,hex:32:56"
+    spans = "access:2:22,assign:23:56,hex:32:56"
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (spans, "")]
     corpus(spark, rows).write.parquet(str(tmp_path / "documents"))
     assert_same_rows(
