@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starledger.functions.trading import signed_quantity
-from starledger.operators.joins import enrich, lookup
+from starledger.operators.frames import union_all
+from starledger.operators.joins import enrich
 from starledger.operators.ordered import lower_median
 from starledger.plans.staging import stage_trades
 from starledger.portfolio.positions import HOLDING, priced_movements
 from starledger.runtime.scratch import materialize
 from starledger.sources.raw import read_sources
 
+# The price falls that are broadcast at once, and the products of holding and fall in one task.
+FALLS_PER_PASS, FALLS_PER_TASK = 2**22, 2**24
+
 
 def weekdays_through(day: date, number: int) -> list[date]:
     """List the last ``number`` days from Monday to Friday up to and including ``day``, in order."""
@@ -58,18 +62,31 @@ def value_at_risk(
     moves = price_moves(used, weekdays_through(day, scenarios + 1))
     moves = materialize(enrich(moves, securities, "security_id", ["currency"]))
     holdings = used.groupBy(HOLDING).agg(F.sum(signed_quantity()).alias("units")).where("units > 0")
+    holdings, rank = materialize(holdings), math.floor(scenarios * (1 - confidence)) + 1
+    # Falls go to the holdings, never through a shuffle. Many securities take several passes.
+    fitting = FALLS_PER_PASS // max(moves.count(), 1)
+    step = min(max(fitting, 1), scenarios)
+    tasks = math.ceil(holdings.count() * step / FALLS_PER_TASK)
+    cores = trades.sparkSession.sparkContext.defaultParallelism
     # An account has at most a row per security. Gathering them spares the scenarios a shuffle.
-    valued = lookup(holdings.repartition("account_id"), moves, ["security_id"], "inner")
-    value, rank = F.col("units") * F.col("price"), math.floor(scenarios * (1 - confidence)) + 1
+    holdings = holdings.repartition(max(tasks, cores), "account_id")
+
+    def worst_losses(first: int) -> DataFrame:
+        size, value = min(step, scenarios - first), F.col("units") * F.col("price")
+        some = moves.withColumn("falls", F.slice("falls", first + 1, size))
+        losses = F.array(*(F.expr(f"sum(units * price * falls[{at}])") for at in range(size)))
+        worst = F.slice(F.sort_array(losses, asc=False), 1, rank)
+        return (
+            holdings.join(F.broadcast(some) if fitting else some, "security_id")
+            .groupBy("account_id", "currency")
+            .agg(F.sum(value).alias("value"), worst.alias("losses"))
+        )
+
+    losses = F.sort_array(F.flatten(F.collect_list("losses")), asc=False)
     return (
-        valued.select("*", F.posexplode("falls").alias("scenario", "fall"))
-        .groupBy("account_id", "currency", "scenario")
-        .agg(F.sum(value).alias("value"), F.sum(value * F.col("fall")).alias("loss"))
+        union_all(map(worst_losses, range(0, scenarios, step)))
         .groupBy("account_id", "currency")
-        .agg(
-            F.max("value").alias("market_value"),
-            F.sort_array(F.collect_list("loss"), asc=False)[rank - 1].alias("value_at_risk"),
-        )
+        .agg(F.max("value").alias("market_value"), losses[rank - 1].alias("value_at_risk"))
     )
 
 
