@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starledger.operators.skew import small_tasks
 from starledger.runtime import files
 from starledger.runtime.scratch import scratch_scope
 from starledger.sources.journal import Label
@@ -14,6 +15,9 @@ from starledger.sources.tables import REPLACED_IN_FULL, replace_table
 # A backlog is worked off in micro-batches of at most this size.
 MAX_BATCH_BYTES = 256 * 1024**3
 
+# Sinks group and sort by nearly unique keys, so each of their tasks takes little of a batch.
+TASK_BYTES = 16 * 1024**2
+
 # Spark would otherwise ignore a file that arrives a week older than the newest one seen.
 MAX_FILE_AGE = "36500d"
 
@@ -54,13 +58,15 @@ def start(rows: DataFrame, sink: Sink, root: str, every: str | None = None) -> S
             sink(batch, Label(f"{name}-{number}"))
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return (
-        rows.writeStream.foreachBatch(process)
-        .outputMode("update")
-        .option("checkpointLocation", files.join(root, "checkpoint"))
-        .trigger(**trigger)
-        .start()
-    )
+    # A stream keeps the settings that it was started with, and a backlog can be of any size.
+    with small_tasks(rows.sparkSession, TASK_BYTES):
+        return (
+            rows.writeStream.foreachBatch(process)
+            .outputMode("update")
+            .option("checkpointLocation", files.join(root, "checkpoint"))
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def catch_up(rows: DataFrame, sink: Sink, root: str) -> None:
