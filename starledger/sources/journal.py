@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starledger.runtime import files
 
-DONE, GENERATION = "done-", "_generation"
+DONE, OVERWRITTEN, GENERATION = "done-", "overwritten-", "_generation"
 
 
 class ChangedBatchError(ValueError):
@@ -93,6 +93,14 @@ class Journal:
         """Commit a load: from now on it will be published, if need be by a later run."""
         files.write_text(self.spark, self._latest, json.dumps(load))
 
+    def note_overwritten(self, load: StagedLoad) -> None:
+        """Note that a load's old rows are gone, so that only files remain to be added."""
+        files.create_marker(self.spark, self.folder(load.label, OVERWRITTEN + load.staging))
+
+    def is_overwritten(self, load: StagedLoad) -> bool:
+        """Tell whether publishing a load has come that far."""
+        return files.exists(self.spark, self.folder(load.label, OVERWRITTEN + load.staging))
+
     def finish(self, load: StagedLoad) -> None:
         """Note that a load has been published."""
         files.create_marker(self.spark, self.folder(load.label, DONE + load.label.fingerprint))

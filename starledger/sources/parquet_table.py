@@ -3,6 +3,8 @@
 A merge rewrites the partitions that hold a replaced row, and adds files to the others. Its output
 is staged beside the table, committed in a journal, and only then published with Spark's partition
 overwrite. Publishing can be repeated, so the next use of the table finishes one that was cut short.
+Of a large load, only a few rows per partition go through the overwrite. The files of the others
+follow as they are, so that they are written once.
 
 Between loads, any Parquet reader sees exactly the current rows. Only one process at a time may use
 this class on a table, and a scan made before a load must be made again after it.
@@ -20,7 +22,7 @@ from starledger.functions.nulls import all_present, holds
 from starledger.operators.frames import literal_rows
 from starledger.operators.joins import lookup
 from starledger.operators.sieve import sieve, sieved_out
-from starledger.operators.skew import is_small
+from starledger.operators.skew import fits_one_task, is_small, small_tasks
 from starledger.runtime import files
 from starledger.runtime.scratch import materialize, scratch_scope
 from starledger.sources.journal import Journal, Label, StagedLoad
@@ -28,6 +30,10 @@ from starledger.sources.tables import TABLE_FILES
 
 IDS_PER_RANGE, ID_RANGES = 2**16, 1024
 
+# A large load is staged in two shares per partition. The lead has one in so many of the rows.
+SHARE, LEAD, BULK = "staged_share", 0, 1
+ROWS_PER_LEAD = 256
+
 
 class Partitioning(NamedTuple):
     """An integer partition column, derived from another column. Where it would be null, it is 0."""
@@ -51,7 +57,8 @@ class ParquetTable:
     """A stored table with a declared schema, merged on ``keys``. Without keys, merges append.
 
     Writes take an optional label. One that the table has taken is skipped, so a retry counts once.
-    With a ``name``, the table is kept registered in the session's catalog.
+    With a ``name``, the table is kept registered in the session's catalog. When it is written
+    whole, its files are sorted by ``order``, so that repeated values compress.
     """
 
     def __init__(
@@ -64,9 +71,10 @@ class ParquetTable:
         *,
         match_nulls: bool = False,
         name: str | None = None,
+        order: Sequence[str] = (),
     ):
         self.spark, self.path, self.keys, self.name = spark, str(path), list(keys), name
-        self.partitioning, self.match_nulls = partitioning, match_nulls
+        self.partitioning, self.match_nulls, self.order = partitioning, match_nulls, list(order)
         self.journal = Journal(spark, self.path)
         self._empty = literal_rows(spark, [], schema)
         self._partition = F.col(partitioning.name)
@@ -105,10 +113,15 @@ class ParquetTable:
         for value in reversed(self._partitions_in(self.path)) if self.exists() else ():
             yield self.spark.read.schema(self._empty.schema).parquet(self._folder(self.path, value))
 
-    def replace(self, rows: DataFrame, label: Label | None = None) -> None:
-        """Make ``rows``, which may be computed from the table, its whole content."""
+    def replace(
+        self, rows: DataFrame, label: Label | None = None, *, gathered: bool = False
+    ) -> None:
+        """Make ``rows``, which may be computed from the table, its whole content.
+
+        Rows that come ``gathered`` by partition are not shuffled again.
+        """
         if not self.has_taken(label):
-            self.commit(self.stage_replacement(rows, label))
+            self.commit(self.stage_replacement(rows, label, gathered=gathered))
 
     def merge(
         self,
@@ -132,10 +145,14 @@ class ParquetTable:
         changed = self._as_stored(change(self.read(self._partition.isin(partitions))))
         self.commit(self._stage(changed, None, partitions))
 
-    def stage_replacement(self, rows: DataFrame, label: Label | None = None) -> StagedLoad:
+    def stage_replacement(
+        self, rows: DataFrame, label: Label | None = None, *, gathered: bool = False
+    ) -> StagedLoad:
         """Write the files for ``replace``. A first load has nothing to lose and goes in place."""
-        # Rebalancing splits a heavy partition over many tasks and packs light ones together.
-        stored = self._as_stored(rows).hint("rebalance", self.partitioning.name)
+        stored = self._as_stored(rows)
+        if not gathered:
+            # Rebalancing splits a heavy partition over many tasks and packs light ones together.
+            stored = stored.hint("rebalance", self.partitioning.name)
         if self.exists():
             return self._stage(stored, label, None)
         own_names = (*TABLE_FILES, f"{self.partitioning.name}=")
@@ -143,7 +160,9 @@ class ParquetTable:
             raise ValueError(f"Loading {self.path} would destroy files that are not part of it")
         if files.reads_from(rows, self.path):
             raise ValueError(f"Loading {self.path} would destroy the data that it is computed from")
-        self._writer(stored).mode("overwrite").save(self.path)
+        stored = stored.sortWithinPartitions(self._partition, *self.order)
+        with small_tasks(self.spark):
+            self._writer(stored).mode("overwrite").save(self.path)
         return StagedLoad(label or Label.new(), "in-place", [])
 
     def stage_merge(
@@ -192,7 +211,15 @@ class ParquetTable:
         load = StagedLoad(label or Label.new(), f"staged-{uuid.uuid4().hex}", replaces)
         staging = files.join(self.journal.root, load.staging)
         self._own_staging.callback(files.create_folder(self.spark, staging))
-        self._writer(stored).mode("append").save(staging)
+        folders = [self.partitioning.name]
+        if replaces != [] and not fits_one_task(self._scan(self.path)):
+            is_lead = F.monotonically_increasing_id() % ROWS_PER_LEAD == 0
+            stored = stored.withColumn(SHARE, F.when(is_lead, LEAD).otherwise(BULK))
+            folders.append(SHARE)
+        if replaces is None:
+            stored = stored.sortWithinPartitions(*folders, *self.order)
+        with small_tasks(self.spark):
+            self._writer(stored).partitionBy(*folders).mode("append").save(staging)
         return load
 
     def _publish(self, load: StagedLoad) -> None:
@@ -200,15 +227,16 @@ class ParquetTable:
         if load.replaces != [] and not files.exists(self.spark, staging):
             raise FileNotFoundError(f"{staging} is needed to finish a load of {self.path}")
         staged = set(self._partitions_in(staging))
-        if load.replaces is None:
-            self._writer(self._scan(staging)).mode("overwrite").save(self.path)
-        else:
-            if rewritten := sorted(staged.intersection(load.replaces)):
-                writer = self._writer(self._scan(staging).where(self._partition.isin(rewritten)))
-                writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
-            for value in staged.difference(load.replaces):
-                source, target = self._folder(staging, value), self._folder(self.path, value)
-                files.move_contents(self.spark, source, target)
+        rewritten = staged if load.replaces is None else staged.intersection(load.replaces)
+        shares = {value: self._shares_in(self._folder(staging, value)) for value in sorted(staged)}
+        leads = [shares[value].pop(0) for value in sorted(rewritten)]
+        if not self.journal.is_overwritten(load) and (leads or load.replaces is None):
+            self._overwrite(leads, "static" if load.replaces is None else "dynamic")
+            # Overwriting again would lose the files that are moved in from here on.
+            self.journal.note_overwritten(load)
+        for value, folders in shares.items():
+            for folder in folders:
+                files.move_contents(self.spark, folder, self._folder(self.path, value))
         # Dynamic overwrite passes over a partition that ends up empty, and a table without any
         # file would have no schema for its readers.
         emptied = set(load.replaces or ()) - staged if self._partitions_in(self.path) else {0}
@@ -217,6 +245,19 @@ class ParquetTable:
         self.register()
         self.journal.finish(load)
 
+    def _shares_in(self, folder: str) -> list[str]:
+        """List the folders that hold the files of a staged partition, the lead first."""
+        shares = [name for name in files.names_in(self.spark, folder) if name.startswith(SHARE)]
+        return [files.join(folder, name) for name in shares] or [folder]
+
+    def _overwrite(self, folders: Sequence[str], mode: str) -> None:
+        reader = self.spark.read.schema(self._empty.schema)
+        stored = self._as_stored(reader.parquet(*folders) if folders else self._empty)
+        if any(folder.endswith(f"{SHARE}={LEAD}") for folder in folders):
+            stored = stored.hint("rebalance", self.partitioning.name)
+        writer = self._writer(stored).option("partitionOverwriteMode", mode)
+        writer.mode("overwrite").save(self.path)
+
     def _matching(self, stored: DataFrame, wanted: DataFrame, null_safe: bool) -> DataFrame:
         if self.partitioning.source in wanted.columns:
             stored = stored.where(self._partition.isin(self._partitions_of(wanted)))
@@ -225,7 +266,7 @@ class ParquetTable:
 
     def _writer(self, stored: DataFrame) -> DataFrameWriter:
         writer = stored.write.format("parquet").partitionBy(self.partitioning.name)
-        return writer.option("partitionOverwriteMode", "static")
+        return writer.options(partitionOverwriteMode="static", compression=files.COMPRESSION)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self._empty.schema))

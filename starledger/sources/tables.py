@@ -26,6 +26,7 @@ def replace_table(rows: DataFrame, path: str, name: str | None = None) -> DataFr
     if not all(entry.startswith(TABLE_FILES) for entry in files.names_in(rows.sparkSession, path)):
         raise ValueError(f"Replacing {path} would destroy files that are not part of a table")
     writer = rows.write.format("parquet").mode("overwrite").option("path", path)
+    writer = writer.option("compression", files.COMPRESSION)
     spark = rows.sparkSession
     if name is None:
         writer.save()

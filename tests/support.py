@@ -99,6 +99,11 @@ def physical_plan(rows) -> str:
 
 def shuffled_rows(spark, action) -> int:
     """Count the rows that the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark, action) -> list:
+    """Run an action and give the metrics of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured by a test")
     try:
@@ -109,7 +114,7 @@ def shuffled_rows(spark, action) -> int:
     engine.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(engine.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+    return [engine.statusStore().lastStageAttempt(n) for n in stages]
 
 
 def data_files(folder) -> set[Path]:

@@ -9,7 +9,7 @@ from starledger.operators.frames import literal_rows
 from starledger.runtime import files
 from starledger.sources.journal import ChangedBatchError, Journal, Label
 from starledger.sources.parquet_table import ParquetTable, Partitioning
-from tests.support import assert_same_rows, data_files, physical_plan, shuffled_rows
+from tests.support import assert_same_rows, data_files, physical_plan, shuffled_rows, stages_of
 
 SCHEMA = "id int, value int"
 BY_TENS = Partitioning("tens", "value", lambda value: F.floor(value / 10))
@@ -139,3 +139,30 @@ def test_a_merge_without_broadcasts_shuffles_the_batch_and_not_the_table(at_scal
     batch = at_scale.range(199_950, 200_050).withColumn("value", F.lit(0))
     assert shuffled_rows(at_scale, lambda: stored.merge(batch)) < 3000
     assert plain_read(stored).count() == 200_050
+
+
+def test_a_large_merge_writes_the_rows_that_stay_about_once(at_scale, tmp_path):
+    stored = open_table(at_scale, tmp_path / "large")
+    first = at_scale.range(50_000).withColumn("value", F.col("id") % 40)
+    stored.replace(first)
+    stages = stages_of(at_scale, lambda: stored.merge(first.where("id < 40")))
+    assert sum(stage.outputRecords() for stage in stages) < 52_000
+    assert_same_rows(plain_read(stored), first)
+
+
+@pytest.mark.parametrize("write", ["merge", "replace"])
+def test_a_large_load_stopped_between_two_moves_loses_no_row(at_scale, tmp_path, write):
+    def move_and_stop(*arguments, move=files.move_contents):
+        move(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    stored = open_table(at_scale, tmp_path / "large")
+    first = at_scale.range(2000).withColumn("value", F.col("id") % 40)
+    batch = first.where("id < 1000").withColumn("value", 49 - F.col("value"))
+    stored.replace(first)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(files, "move_contents", move_and_stop)
+        getattr(stored, write)(batch, Label("batch-1"))
+    assert open_table(at_scale, stored.path).has_taken(Label("batch-1"))
+    wanted = batch.union(first.where("id >= 1000")) if write == "merge" else batch
+    assert_same_rows(plain_read(stored), wanted)
