@@ -1,16 +1,19 @@
 """The trade fact, and the incremental load that keeps it up to date."""
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starledger.functions.dates import date_key, month_key
+from starledger.functions.dates import date_from_epoch_micros, date_key, month_key, to_epoch_micros
+from starledger.functions.keys import surrogate_key
+from starledger.functions.nulls import all_present, differs
 from starledger.operators.joins import lookup
+from starledger.operators.skew import is_small, rereadable
 from starledger.plans.dimensions import account_dimension, security_dimension
 from starledger.plans.staging import stage_trades
 from starledger.runtime import files
-from starledger.runtime.scratch import output_folder
+from starledger.runtime.scratch import materialize, output_folder
 from starledger.sources.loader import IncrementalLoader
 from starledger.sources.parquet_table import ParquetTable, Partitioning
 from starledger.sources.raw import read_sources
@@ -40,16 +43,46 @@ def with_fact_keys(trades: DataFrame, dim_account: DataFrame, dim_security: Data
     Account and security keys are looked up, not hashed again, so that a trade without a parent
     shows up as a null key. The date key needs no join.
     """
-    account_keys = dim_account.select(F.col("account_bk").alias("account_id"), "account_sk")
-    security_keys = dim_security.select(F.col("security_bk").alias("security_id"), "security_sk")
     # Accounts come first and staging last: if accounts need a shuffle, it moves the narrowest rows.
-    keyed = lookup(lookup(trades, account_keys, ["account_id"]), security_keys, ["security_id"])
-    return (
-        stage_trades(keyed)
-        .withColumnRenamed("trade_id", "trade_bk")
-        .withColumn("date_sk", date_key(F.col("trade_date")))
-        .withColumn("streamed_batch", F.lit(None).cast("bigint"))
+    keyed = lookup(trades, _keys_of(dim_account, "account"), ["account_id"])
+    return _staged(lookup(keyed, _keys_of(dim_security, "security"), ["security_id"]))
+
+
+def fact_rows_by_month(
+    trades: DataFrame, dim_account: DataFrame, dim_security: DataFrame
+) -> DataFrame:
+    """Give the rows of ``with_fact_keys`` gathered by month, shuffling them before they get keys.
+
+    A dimension too large to broadcast is joined to the distinct ids, not to the trades. Nearly all
+    ids turn out to have one row, whose key is their hash, so the trades look up only the rest.
+    Should even those be many, that join comes before the gathering.
+    """
+    tables = {
+        entity: _keys_of(dimension, entity)
+        for entity, dimension in (("account", dim_account), ("security", dim_security))
+    }
+    large = [entity for entity, keys in tables.items() if not is_small(keys)]
+    trades = rereadable(trades) if large else trades
+    tables |= {entity: _irregular_keys(trades, tables[entity]) for entity in large}
+
+    def add_key(rows: DataFrame, entity: str) -> DataFrame:
+        source_id, key = tables[entity].columns
+        if entity not in large:
+            return lookup(rows, tables[entity], [source_id])
+        rows = lookup(rows, tables[entity].withColumn("_listed", F.lit(True)), [source_id])
+        is_regular = all_present(source_id) & F.col("_listed").isNull()
+        found = F.when(is_regular, surrogate_key(source_id)).otherwise(F.col(key))
+        return rows.withColumn(key, found).drop("_listed")
+
+    shuffled = [entity for entity in large if not is_small(tables[entity])]
+    micros = to_epoch_micros(F.col("trade_timestamp"), trades.schema["trade_timestamp"].dataType)
+    gathered = (
+        reduce(add_key, shuffled, trades)
+        .withColumn("_month", month_key(date_from_epoch_micros(micros)))
+        .hint("rebalance", "_month")
+        .drop("_month")
     )
+    return _staged(reduce(add_key, [name for name in tables if name not in shuffled], gathered))
 
 
 def trade_fact(trades: DataFrame, dim_account: DataFrame, dim_security: DataFrame) -> DataFrame:
@@ -65,8 +98,8 @@ def fact_table(spark: SparkSession, root: str, name: str | None = None) -> Parqu
     """Open the stored fact under a warehouse folder, partitioned by ``trade_month`` (yyyymm)."""
     schema = ", ".join(f"{column} {data_type}" for column, data_type in STORED_COLUMNS.items())
     by_month = Partitioning("trade_month", "trade_timestamp", month_key)
-    path = files.join(root, "fact_trades")
-    return ParquetTable(spark, path, schema, ["trade_bk"], by_month, name=name)
+    path, by_id = files.join(root, "fact_trades"), ["account_id", "security_id"]
+    return ParquetTable(spark, path, schema, ["trade_bk"], by_month, name=name, order=by_id)
 
 
 def read_fact(table: ParquetTable) -> DataFrame:
@@ -78,8 +111,9 @@ def fact_loader(
     table: ParquetTable, dim_account: DataFrame, dim_security: DataFrame
 ) -> IncrementalLoader:
     """Make the loader that merges raw trades into a fact, with keys from the given dimensions."""
-    to_fact_rows = partial(with_fact_keys, dim_account=dim_account, dim_security=dim_security)
-    return IncrementalLoader(table, "trade_timestamp", to_fact_rows)
+    parents = {"dim_account": dim_account, "dim_security": dim_security}
+    transforms = (partial(keyed, **parents) for keyed in (with_fact_keys, fact_rows_by_month))
+    return IncrementalLoader(table, "trade_timestamp", *transforms)
 
 
 def rebuild_parents(root: str, accounts: DataFrame, securities: DataFrame) -> dict[str, DataFrame]:
@@ -116,3 +150,28 @@ def fact_trades(spark: SparkSession, source_dir: str, out_dir: str | None = None
     """
     root = output_folder(spark, out_dir)
     return read_fact(load_extract(spark, source_dir, root, full_refresh=True).table)
+
+
+def _keys_of(dimension: DataFrame, entity: str) -> DataFrame:
+    return dimension.select(F.col(f"{entity}_bk").alias(f"{entity}_id"), f"{entity}_sk")
+
+
+def _irregular_keys(trades: DataFrame, keys: DataFrame) -> DataFrame:
+    """Look up every traded id; keep those with no key, several, or one that is not their hash."""
+    source_id, key = keys.columns
+    traded = trades.select(source_id).where(all_present(source_id)).distinct()
+    return materialize(
+        traded.join(keys, source_id, "left")
+        .withColumn("_rows", F.count("*").over(Window.partitionBy(source_id)))
+        .where((F.col("_rows") > 1) | differs(F.col(key), surrogate_key(source_id)))
+        .drop("_rows")
+    )
+
+
+def _staged(keyed: DataFrame) -> DataFrame:
+    return (
+        stage_trades(keyed)
+        .withColumnRenamed("trade_id", "trade_bk")
+        .withColumn("date_sk", date_key(F.col("trade_date")))
+        .withColumn("streamed_batch", F.lit(None).cast("bigint"))
+    )

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame
@@ -18,12 +19,14 @@ class IncrementalLoader:
     """Turns source rows into rows of ``table`` with ``transform``, and merges the new ones.
 
     Source and table both have ``time_column``, as epoch microseconds or as a timestamp. The table
-    must be partitioned by periods of that time.
+    must be partitioned by periods of that time. If there is a ``gathering_transform``, full loads
+    use it: it gives the same rows, already gathered by partition.
     """
 
     table: ParquetTable
     time_column: str
     transform: Callable[[DataFrame], DataFrame]
+    gathering_transform: Callable[[DataFrame], DataFrame] | None = None
 
     def mark(self) -> int | None:
         """Find the latest stored time in epoch microseconds, in the last partition that has one."""
@@ -52,8 +55,9 @@ class IncrementalLoader:
 
     def _rebuild(self, source: DataFrame) -> None:
         self.table.journal.start_generation()
-        rows = self.transform(source)
-        steps = lambda: self.table.stage_replacement(rows), lambda: self._label(source)
+        rows = (self.gathering_transform or self.transform)(source)
+        stage = partial(self.table.stage_replacement, rows, gathered=bool(self.gathering_transform))
+        steps = stage, lambda: self._label(source)
         staged, label = run_together(self.table.spark, call, steps).values()
         self.table.commit(staged._replace(label=label))
 
