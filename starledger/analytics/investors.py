@@ -172,4 +172,7 @@ def _owned_trades(
 ) -> DataFrame:
     """Stage the calendar's trades in known accounts and securities, each with its owner."""
     known = enrich(trades_between(trades), securities, "security_id", [security_column])
-    return enrich(known, accounts, "account_id", ["customer_id", *account_columns])
+    owned = enrich(known, accounts, "account_id", ["customer_id", *account_columns])
+    # A further join may store these rows, and could then no longer leave columns unread.
+    measures = "trade_date", "quantity", "price"
+    return owned.select("customer_id", *account_columns, security_column, *measures)

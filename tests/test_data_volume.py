@@ -1,11 +1,25 @@
 """How much the jobs shuffle, store and hand to one task."""
 
+from starledger.analytics.investors import trading_by_city
 from starledger.operators import skew
+from starledger.runtime.scratch import materialize
 from starledger.streaming.arrivals import catch_up, read_arrivals
 
 TASK_SIZES = ("spark.sql.files.maxPartitionBytes", skew.PARTITION_BYTES_SETTING)
 
 
+def test_trades_are_stored_between_joins_without_unused_columns(at_scale, awkward_dir, monkeypatch):
+    stored = set()
+
+    def store(rows):
+        stored.update(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(skew, "materialize", store)
+    trading_by_city(at_scale, awkward_dir)
+    assert "price" in stored and not stored & {"trade_id", "trade_timestamp", "gross_amount"}
+
+
 def test_a_stream_runs_small_tasks_and_leaves_the_session_as_it_was(spark, awkward_dir, tmp_path):
     before, seen = [spark.conf.get(name) for name in TASK_SIZES], set()
 
