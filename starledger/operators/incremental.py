@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from starledger.functions.dates import micros_in, to_epoch_micros
 from starledger.operators.frames import union_all
 from starledger.operators.joins import lookup, without_keys_of
+from starledger.operators.sieve import sieve, sieved_out
+from starledger.operators.skew import is_small, measured, rereadable
 
 
 def high_water_mark(rows: DataFrame, time_column: str) -> int | None:
@@ -47,6 +49,14 @@ def apply_batches(
 
     ``batch_column`` tells which batch supplied a row, and is null for rows of the target.
     """
-    last_batch = batches.groupBy(*keys).agg(F.max(batch_column).alias("_last_batch"))
+    last_batch = measured(batches.groupBy(*keys).agg(F.max(batch_column).alias("_last_batch")))
     superseded = ~F.col(batch_column).eqNullSafe(F.col("_last_batch"))
-    return lookup(union_all([target, batches]), last_batch, keys, "left_anti", where=superseded)
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return lookup(union_all([rows, batches]), last_batch, keys, "left_anti", where=superseded)
+
+    if is_small(last_batch):
+        return merged(target)
+    # A sieve spares a shuffle to most rows of the target, which no batch touches.
+    touched = rereadable(merged(sieve(target, last_batch, keys)))
+    return union_all([sieved_out(target, last_batch, keys), touched])

@@ -2,8 +2,10 @@
 
 from starledger.analytics.investors import trading_by_city
 from starledger.operators import skew
+from starledger.operators.incremental import apply_batches
 from starledger.runtime.scratch import materialize
 from starledger.streaming.arrivals import catch_up, read_arrivals
+from tests.support import assert_same_rows, shuffled_rows
 
 TASK_SIZES = ("spark.sql.files.maxPartitionBytes", skew.PARTITION_BYTES_SETTING)
 
@@ -20,6 +22,17 @@ def test_trades_are_stored_between_joins_without_unused_columns(at_scale, awkwar
     assert "price" in stored and not stored & {"trade_id", "trade_timestamp", "gross_amount"}
 
 
+def test_applying_batches_shuffles_only_the_rows_that_they_touch(at_scale):
+    target, found = at_scale.range(50_000), []
+    batches = at_scale.range(49_990, 50_010).withColumn("batch", F.lit(1))
+
+    def apply():
+        found.extend(apply_batches(target, batches, ["id"], "batch").collect())
+
+    assert shuffled_rows(at_scale, apply) < 1000
+    assert_same_rows(found, [(n, None if n < 49_990 else 1) for n in range(50_010)])
+
+
 def test_a_stream_runs_small_tasks_and_leaves_the_session_as_it_was(spark, awkward_dir, tmp_path):
     before, seen = [spark.conf.get(name) for name in TASK_SIZES], set()
 
