@@ -1,8 +1,11 @@
 """Building the warehouse from named tables, and publishing its marts for plain SQL."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starledger.functions.nulls import sum_or_zero
 from starledger.operators.frames import aggregate_into_rows, union_all
 from starledger.plans.warehouse import Warehouse
 from starledger.runtime import files
@@ -13,18 +16,32 @@ from starledger.sources.tables import create_schema
 
 
 def profile_columns(model: str, rows: DataFrame) -> DataFrame:
-    """Count the rows, nulls and exact distinct values of every column, in one scan."""
-    columns = [
-        {
-            "model": F.lit(model),
-            "column_name": F.lit(name),
-            "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(name),
-            "distinct_count": F.count_distinct(name),
-        }
-        for name in rows.columns
-    ]
-    return aggregate_into_rows(rows, columns)
+    """Count the rows, nulls and exact distinct values of every column, reading each once.
+
+    Columns of one type share a count per value, so a shuffled row holds one value, not a slot for
+    every column.
+    """
+
+    def profile(names: list[str]) -> DataFrame:
+        cells = rows.select(F.posexplode(F.array(*names)).alias("place", "value"))
+        count, is_null = F.col("count"), F.col("value").isNull()
+        places = {name: F.col("place") == place for place, name in enumerate(names)}
+        columns = [
+            {
+                "model": F.lit(model),
+                "column_name": F.lit(name),
+                "row_count": sum_or_zero(F.when(is_its, count)),
+                "null_count": sum_or_zero(F.when(is_its & is_null, count)),
+                "distinct_count": F.count_if(is_its & ~is_null),
+            }
+            for name, is_its in places.items()
+        ]
+        return aggregate_into_rows(cells.groupBy("place", "value").count(), columns)
+
+    by_type = defaultdict(list)
+    for name, data_type in rows.dtypes:
+        by_type[data_type].append(name)
+    return union_all(map(profile, by_type.values()))
 
 
 def publish_sql_warehouse(

@@ -3,9 +3,10 @@
 from starledger.analytics.investors import trading_by_city
 from starledger.operators import skew
 from starledger.operators.incremental import apply_batches
+from starledger.plans import publishing
 from starledger.runtime.scratch import materialize
 from starledger.streaming.arrivals import catch_up, read_arrivals
-from tests.support import assert_same_rows, shuffled_rows
+from tests.support import assert_same_rows, physical_plan, shuffled_rows
 
 TASK_SIZES = ("spark.sql.files.maxPartitionBytes", skew.PARTITION_BYTES_SETTING)
 
@@ -33,6 +34,13 @@ def test_applying_batches_shuffles_only_the_rows_that_they_touch(at_scale):
     assert_same_rows(found, [(n, None if n < 49_990 else 1) for n in range(50_010)])
 
 
+def test_a_mart_profile_shuffles_one_value_per_row(spark):
+    rows = spark.range(9).selectExpr("id", "nullif(id % 3, 0) AS third", "string(id % 2) AS half")
+    profile = publishing.profile_columns("mart", rows).drop("model")
+    assert "Expand" not in physical_plan(profile)
+    assert_same_rows(profile, [("id", 9, 0, 9), ("third", 9, 3, 2), ("half", 9, 0, 2)])
+
+
 def test_a_stream_runs_small_tasks_and_leaves_the_session_as_it_was(spark, awkward_dir, tmp_path):
     before, seen = [spark.conf.get(name) for name in TASK_SIZES], set()
 
