@@ -9,8 +9,9 @@ from starledger.maintenance.dimension_updates import VERSION_SCHEMA
 from starledger.operators.dimensions import effective_versions
 from starledger.operators.frames import latest_per_key
 from starledger.operators.joins import join_on
+from starledger.operators.skew import measured
 from starledger.plans.dimensions import account_dimension, security_dimension, with_valid_to_as_text
-from starledger.plans.facts import fact_table, read_fact, with_fact_keys
+from starledger.plans.facts import fact_rows_by_month, fact_table, read_fact, with_fact_keys
 from starledger.quality.screening import TRADE_PRECEDENCE
 from starledger.runtime import files
 from starledger.runtime.scratch import output_folder
@@ -38,15 +39,18 @@ class FactSink:
         has_id, rank = all_present("trade_id"), F.struct("streamed_batch", *TRADE_PRECEDENCE)
         reject(batch.where(~has_id), self.root, label)
         best = latest_per_key(batch.where(has_id), ["trade_id"], ["batch_no", *TRADE_PRECEDENCE])
-        winners = with_fact_keys(best, self.dim_account, self.dim_security).withColumn(
-            "streamed_batch", F.coalesce("batch_no", F.lit(BEFORE_ALL_BATCHES))
-        )
-        if self.table.exists():
-            arrived = batch.select(F.col("trade_id").alias("trade_bk"))
-            holders = self.table.read_matching(arrived).where(all_present("streamed_batch"))
-            holders = holders.select("trade_bk", rank.alias("stored_rank"))
-            is_beaten = rank <= F.col("stored_rank")
-            winners = join_on(winners, holders, self.table.keys, "left_anti", where=is_beaten)
+        parents = self.dim_account, self.dim_security
+        ranked = {"streamed_batch": F.coalesce("batch_no", F.lit(BEFORE_ALL_BATCHES))}
+        if not self.table.exists():
+            winners = fact_rows_by_month(measured(best), *parents).withColumns(ranked)
+            self.table.replace(winners, label, gathered=True)
+            return
+        winners = with_fact_keys(best, *parents).withColumns(ranked)
+        arrived = batch.select(F.col("trade_id").alias("trade_bk"))
+        holders = self.table.read_matching(arrived).where(all_present("streamed_batch"))
+        holders = holders.select("trade_bk", rank.alias("stored_rank"))
+        is_beaten = rank <= F.col("stored_rank")
+        winners = join_on(winners, holders, self.table.keys, "left_anti", where=is_beaten)
         self.table.merge(winners, label)
 
 
