@@ -20,10 +20,12 @@ from starledger.operators.checks import (
 )
 from starledger.operators.frames import union_all
 from starledger.operators.joins import enrich, lookup
+from starledger.operators.sieve import sieve
+from starledger.operators.skew import is_small
 from starledger.plans.dimensions import account_dimension, security_dimension
 from starledger.plans.staging import stage_trades
 from starledger.plans.warehouse import FACT_DIMENSIONS, ROW_KEYS, Warehouse, plan_marts
-from starledger.runtime.scratch import output_folder
+from starledger.runtime.scratch import materialize, output_folder
 from starledger.sources.raw import read_extract, read_source, read_sources
 from starledger.sources.schemas import ACCOUNT_STATUSES, ACCOUNT_TYPES, TRADE_TYPES
 
@@ -40,10 +42,21 @@ def early_trades(marts: Tables) -> DataFrame:
 
 
 def early_trade_counts(marts: Tables) -> DataFrame:
-    """Count those rows per account and day before the join, which leaves it no hot key."""
-    day = F.col("trade_timestamp").cast("date").alias("day")
-    days = marts["fact_trades"].groupBy("account_sk", day).agg(F.count("*").alias("n_records"))
-    return days.join(marts["dim_account"], "account_sk").where("day < opened_date")
+    """Count those rows, shuffling at most the trades of accounts whose first one is too early.
+
+    These are counted per account and day before the join, which leaves it no hot key.
+    """
+    day, key = F.col("trade_timestamp").cast("date").alias("day"), "account_sk"
+    traded, too_early = marts["fact_trades"].select(key, day), F.expr("day < opened_date")
+    openings = marts["dim_account"].select(key, "opened_date")
+    if not is_small(openings):
+        firsts = traded.groupBy(key).agg(F.min("day").alias("day"))
+        openings = materialize(firsts.join(openings, key).where(too_early).drop("day"))
+    if is_small(openings):
+        early = traded.join(F.broadcast(openings), key).where(too_early)
+        return early.agg(F.count("*").alias("n_records"))
+    days = sieve(traded, openings, [key]).groupBy(key, "day").agg(F.count("*").alias("n_records"))
+    return days.join(openings, key).where(too_early).select("n_records")
 
 
 MART_CHECKS = (

@@ -4,6 +4,7 @@ from starledger.analytics.investors import trading_by_city
 from starledger.operators import skew
 from starledger.operators.incremental import apply_batches
 from starledger.plans import publishing
+from starledger.quality.mart_tests import early_trade_counts
 from starledger.runtime.scratch import materialize
 from starledger.streaming.arrivals import catch_up, read_arrivals
 from tests.support import assert_same_rows, physical_plan, shuffled_rows
@@ -49,3 +50,13 @@ def test_a_stream_runs_small_tasks_and_leaves_the_session_as_it_was(spark, awkwa
 
     catch_up(read_arrivals(spark, awkward_dir, "trades"), sink, str(tmp_path))
     assert seen == {str(16 * 1024**2)} and [spark.conf.get(name) for name in TASK_SIZES] == before
+
+
+def test_only_accounts_with_an_early_trade_are_counted_by_day(at_scale):
+    key, day = "string(id % 50) AS account_sk", "date_add(date'2024-01-01', int(id / 50))"
+    opened = "if(id = 7, date'2024-01-04', date'2024-01-01') AS opened_date"
+    trades = at_scale.range(0, 50_000, 1, 2).selectExpr(key, f"{day} AS trade_timestamp")
+    marts = {"fact_trades": trades, "dim_account": at_scale.range(50).selectExpr(key, opened)}
+    found = []
+    assert shuffled_rows(at_scale, lambda: found.extend(early_trade_counts(marts).collect())) < 5000
+    assert sum(row.n_records for row in found) == 3
