@@ -8,7 +8,7 @@ from starledger.functions.nulls import all_present
 from starledger.operators.frames import union_all
 from starledger.operators.joins import enrich
 from starledger.plans.dimensions import account_dimension, security_dimension
-from starledger.plans.facts import fact_table, rebuild_parents, with_fact_keys
+from starledger.plans.facts import fact_rows_by_month, fact_table, rebuild_parents
 from starledger.plans.staging import stage_trades
 from starledger.runtime import files
 from starledger.runtime.scratch import materialize, output_folder
@@ -91,7 +91,7 @@ def repair_fact_keys(spark: SparkSession, source_dir: str, out_dir: str | None =
     table = fact_table(spark, root)
     if not table.exists():
         parents = account_dimension(accounts.distinct()), security_dimension(securities.distinct())
-        table.replace(with_fact_keys(trades, *parents))
+        table.replace(fact_rows_by_month(trades, *parents), gathered=True)
     report = repair_keys(table, **rebuild_parents(root, accounts_next, securities_next))
     return report.select(
         "trade_bk", "trade_timestamp", "account_sk", "security_sk", "keys_filled", "resolved"
