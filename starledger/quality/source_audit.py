@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from starledger.functions.nulls import all_of, holds
 from starledger.operators.frames import aggregate_into_rows, literal_rows, union_all
 from starledger.operators.joins import lookup
+from starledger.operators.skew import small_tasks
+from starledger.runtime.scratch import materialize
 from starledger.sources.raw import read_extract, read_sources
 
 MAX_ACCOUNTS_PER_CUSTOMER = 3
 
+# A task of the profile holds a counter for nearly every cell of its columns of ids and times.
+PROFILE_TASK_BYTES = 16 * 1024**2
+
 
 def score_rules(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Count, in one scan, the rows that each rule examines and rejects.
@@ -81,6 +86,8 @@ def profile_columns(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Dat
             F.max(F.length(text)).alias("max_length"),
         )
     )
+    with small_tasks(spark, PROFILE_TASK_BYTES):
+        measures = materialize(measures)
     # Starting from the list of columns keeps empty tables in the profile.
     schema = "column_no int, table_name string, data_type string, column_name string"
     return (

@@ -1,9 +1,12 @@
 """How much the jobs shuffle, store and hand to one task."""
 
+from pyspark.sql import functions as F
+
 from starledger.analytics.investors import trading_by_city
 from starledger.operators import skew
 from starledger.operators.incremental import apply_batches
 from starledger.plans import publishing
+from starledger.quality import source_audit
 from starledger.quality.mart_tests import early_trade_counts
 from starledger.runtime.scratch import materialize
 from starledger.streaming.arrivals import catch_up, read_arrivals
@@ -60,3 +63,15 @@ def test_only_accounts_with_an_early_trade_are_counted_by_day(at_scale):
     found = []
     assert shuffled_rows(at_scale, lambda: found.extend(early_trade_counts(marts).collect())) < 5000
     assert sum(row.n_records for row in found) == 3
+
+
+def test_the_source_profile_counts_its_values_in_small_tasks(spark, monkeypatch):
+    seen = set()
+
+    def store(rows):
+        seen.update(map(spark.conf.get, TASK_SIZES))
+        return materialize(rows)
+
+    monkeypatch.setattr(source_audit, "materialize", store)
+    profile = source_audit.profile_columns(spark, {"numbers": spark.range(5)})
+    assert seen == {str(16 * 1024**2)} and profile.first().distinct_count == 5
