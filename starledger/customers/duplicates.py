@@ -120,7 +120,8 @@ def _similarity_keys(suspects: DataFrame) -> DataFrame:
         _rule("similar_name", ["birth_date"], name_keys),
         _rule("similar_birth_date", ["first_name", "last_name"], birth_keys),
     ]
-    named = lookup(suspects, typo_keys, ["customer_id"])
+    # Size estimates ignore that each name becomes many keys, and would have them all broadcast.
+    named = lookup(suspects, materialize(typo_keys), ["customer_id"])
     return _apply_rules(named, rules).withColumn("near", F.explode("near"))
 
 
