@@ -71,13 +71,20 @@ class PatternIndex:
 
     def _full_bands(self, owners: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
         """Count q-grams in bands two strides wide, and keep the bands that satisfy the lemma."""
-        count = len(self.patterns)
-        cells = diagonals // self.stride * count + owners
-        cells, shared = np.unique(np.concatenate([cells, cells - count]), return_counts=True)
-        could_do = shared >= self.min_shared.min()
-        bands, patterns = np.divmod(cells[could_do], count)
-        is_full = shared[could_do] >= self.min_shared[patterns]
-        return patterns[is_full], bands[is_full] * self.stride
+        strides = diagonals // self.stride
+        # Each pattern gets a range of cells, with an unused one on either side.
+        first = strides.min(initial=0) - 1
+        span = strides.max(initial=0) - first + 2
+        narrowest = np.int32 if span * len(self.patterns) < 2**31 else np.int64
+        cells = np.sort((owners * span + (strides - first)).astype(narrowest))
+        patterns = cells // narrowest(span)
+        # In sorted order, a band is full if the last q-gram that it needs still lies inside it.
+        lasts = np.arange(-1, len(cells) - 1) + self.min_shared[patterns]
+        reach = cells.take(lasts, mode="clip") - cells
+        is_full = (reach <= 1) & (lasts < len(cells))
+        full = np.union1d(cells[is_full], cells[is_full & (reach == 0)] - 1)
+        patterns, bands = np.divmod(full, span)
+        return patterns, (bands + first) * self.stride
 
     def _align(
         self, text: np.ndarray, patterns: np.ndarray, first_diagonals: np.ndarray
