@@ -22,7 +22,7 @@ from starledger.functions.nulls import all_present, holds
 from starledger.operators.frames import literal_rows
 from starledger.operators.joins import lookup
 from starledger.operators.sieve import sieve, sieved_out
-from starledger.operators.skew import fits_one_task, is_small, small_tasks
+from starledger.operators.skew import exceeds_one_partition, is_small, small_tasks
 from starledger.runtime import files
 from starledger.runtime.scratch import materialize, scratch_scope
 from starledger.sources.journal import Journal, Label, StagedLoad
@@ -212,7 +212,7 @@ class ParquetTable:
         staging = files.join(self.journal.root, load.staging)
         self._own_staging.callback(files.create_folder(self.spark, staging))
         folders = [self.partitioning.name]
-        if replaces != [] and not fits_one_task(self._scan(self.path)):
+        if replaces != [] and exceeds_one_partition(self._scan(self.path)):
             is_lead = F.monotonically_increasing_id() % ROWS_PER_LEAD == 0
             stored = stored.withColumn(SHARE, F.when(is_lead, LEAD).otherwise(BULK))
             folders.append(SHARE)
