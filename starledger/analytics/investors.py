@@ -171,8 +171,9 @@ def _owned_trades(
     *account_columns: str,
 ) -> DataFrame:
     """Stage the calendar's trades in known accounts and securities, each with its owner."""
-    known = enrich(trades_between(trades), securities, "security_id", [security_column])
+    # Rows may be stored between the joins, and could then no longer leave columns unread.
+    columns = "account_id", "security_id", "trade_date", "quantity", "price"
+    staged = trades_between(trades).select(*columns)
+    known = enrich(staged, securities, "security_id", [security_column]).drop("security_id")
     owned = enrich(known, accounts, "account_id", ["customer_id", *account_columns])
-    # A further join may store these rows, and could then no longer leave columns unread.
-    measures = "trade_date", "quantity", "price"
-    return owned.select("customer_id", *account_columns, security_column, *measures)
+    return owned.drop("account_id")
