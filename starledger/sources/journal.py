@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starledger.runtime import files
 
-DONE, OVERWRITTEN, GENERATION = "done-", "overwritten-", "_generation"
+DONE, PREPARED, OVERWRITTEN, GENERATION = "done-", "prepared-", "overwritten-", "_generation"
 
 
 class ChangedBatchError(ValueError):
@@ -89,6 +89,17 @@ class Journal:
         """Tell whether any load was ever committed."""
         return files.exists(self.spark, self._latest)
 
+    def note_prepared(self, load: StagedLoad, basis: str) -> None:
+        """Note that a load is wholly staged; ``basis`` names all that it was computed from."""
+        files.write_text(self.spark, self.folder(load.label, PREPARED + basis), json.dumps(load))
+
+    def prepared(self, label: Label, basis: str) -> StagedLoad | None:
+        """Give the load that was staged from the same ``basis``, if its files are still there."""
+        load = self._read_load(self.folder(label, PREPARED + basis))
+        if load is None or load.label != label:
+            return None
+        return load if files.exists(self.spark, files.join(self.root, load.staging)) else None
+
     def begin(self, load: StagedLoad) -> None:
         """Commit a load: from now on it will be published, if need be by a later run."""
         files.write_text(self.spark, self._latest, json.dumps(load))
@@ -108,10 +119,13 @@ class Journal:
 
     def unfinished(self) -> StagedLoad | None:
         """Give the load that was committed but not wholly published, if there is one."""
-        if not self.has_begun():
+        return self._read_load(self._latest)
+
+    def _read_load(self, path: str) -> StagedLoad | None:
+        if not files.exists(self.spark, path):
             return None
         try:
-            label, *rest = json.loads(files.read_text(self.spark, self._latest))
+            label, *rest = json.loads(files.read_text(self.spark, path))
         except json.JSONDecodeError:
             # The record was cleared, or cut short before anything was published.
             return None

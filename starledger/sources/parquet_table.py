@@ -10,6 +10,7 @@ Between loads, any Parquet reader sees exactly the current rows. Only one proces
 this class on a table, and a scan made before a load must be made again after it.
 """
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack
@@ -190,6 +191,18 @@ class ParquetTable:
             rest = stored.where(self._partition.isin(touched) & ~holds(is_deleted))
             return self._stage(_without(rest, keys).union(incoming), label, touched)
 
+    def prepare_merge(self, rows: DataFrame, label: Label) -> StagedLoad:
+        """Stage a merge, or take up the files that a stopped run had finished staging for it.
+
+        They are taken only if neither the table's files nor ``rows`` have changed since.
+        """
+        inputs = [Label.of("rows", rows).name, *sorted(self._stored().inputFiles())]
+        basis = hashlib.sha256("\n".join(inputs).encode()).hexdigest()
+        if (load := self.journal.prepared(label, basis)) is None:
+            load = self.stage_merge(rows, label)
+            self.journal.note_prepared(load, basis)
+        return load
+
     def commit(self, load: StagedLoad) -> None:
         """Make a staged load count, publish it, and remove the staging folders that were made."""
         self.journal.begin(load)

@@ -166,3 +166,16 @@ def test_a_large_load_stopped_between_two_moves_loses_no_row(at_scale, tmp_path,
     assert open_table(at_scale, stored.path).has_taken(Label("batch-1"))
     wanted = batch.union(first.where("id >= 1000")) if write == "merge" else batch
     assert_same_rows(plain_read(stored), wanted)
+
+
+@pytest.mark.parametrize("change", [None, "rows", "table"])
+def test_a_prepared_merge_is_taken_up_again_unless_its_inputs_changed(spark, table, rows, change):
+    stopped = table.prepare_merge(rows((1, 12)), Label("batch-1"))
+    resumed, added = open_table(spark, table.path), [(5, 15)] if change == "table" else []
+    if added:
+        resumed.merge(rows(*added))
+    row = (1, 13) if change == "rows" else (1, 12)
+    load = resumed.prepare_merge(rows(row), Label("batch-1"))
+    resumed.commit(load)
+    assert (load == stopped) == (change is None)
+    assert_same_rows(plain_read(table), [*FIRST_ROWS[2:], *added, row])
