@@ -99,7 +99,10 @@ def fact_table(spark: SparkSession, root: str, name: str | None = None) -> Parqu
     schema = ", ".join(f"{column} {data_type}" for column, data_type in STORED_COLUMNS.items())
     by_month = Partitioning("trade_month", "trade_timestamp", month_key)
     path, by_id = files.join(root, "fact_trades"), ["account_id", "security_id"]
-    return ParquetTable(spark, path, schema, ["trade_bk"], by_month, name=name, order=by_id)
+    varied = ["trade_bk", "account_sk", "account_id", "gross_amount", "trade_timestamp"]
+    return ParquetTable(
+        spark, path, schema, ["trade_bk"], by_month, name=name, order=by_id, varied=varied
+    )
 
 
 def read_fact(table: ParquetTable) -> DataFrame:

@@ -35,6 +35,9 @@ IDS_PER_RANGE, ID_RANGES = 2**16, 1024
 SHARE, LEAD, BULK = "staged_share", 0, 1
 ROWS_PER_LEAD = 256
 
+# Only Parquet's second page format has delta encodings. Longer pages compress better.
+DELTA_PAGES = {"parquet.writer.version": "v2", "parquet.page.row.count.limit": str(2**17)}
+
 
 class Partitioning(NamedTuple):
     """An integer partition column, derived from another column. Where it would be null, it is 0."""
@@ -59,7 +62,8 @@ class ParquetTable:
 
     Writes take an optional label. One that the table has taken is skipped, so a retry counts once.
     With a ``name``, the table is kept registered in the session's catalog. When it is written
-    whole, its files are sorted by ``order``, so that repeated values compress.
+    whole, its files are sorted by ``order``, so that repeated values compress. The ``varied``
+    columns have too many values for a dictionary, and get Parquet's delta encodings instead.
     """
 
     def __init__(
@@ -73,6 +77,7 @@ class ParquetTable:
         match_nulls: bool = False,
         name: str | None = None,
         order: Sequence[str] = (),
+        varied: Sequence[str] = (),
     ):
         self.spark, self.path, self.keys, self.name = spark, str(path), list(keys), name
         self.partitioning, self.match_nulls, self.order = partitioning, match_nulls, list(order)
@@ -80,6 +85,8 @@ class ParquetTable:
         self._empty = literal_rows(spark, [], schema)
         self._partition = F.col(partitioning.name)
         self._own_staging = ExitStack()
+        plain = {f"parquet.enable.dictionary#{column}": "false" for column in varied}
+        self._encodings = DELTA_PAGES | plain if varied else {}
 
     def exists(self) -> bool:
         """Tell whether any load has been committed, and finish publishing it if need be."""
@@ -279,6 +286,7 @@ class ParquetTable:
 
     def _writer(self, stored: DataFrame) -> DataFrameWriter:
         writer = stored.write.format("parquet").partitionBy(self.partitioning.name)
+        writer = writer.options(**self._encodings)
         return writer.options(partitionOverwriteMode="static", compression=files.COMPRESSION)
 
     def _as_stored(self, rows: DataFrame) -> DataFrame:
