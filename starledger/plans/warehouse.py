@@ -11,6 +11,7 @@ from starledger.functions.dates import CALENDAR_FIRST_DAY, CALENDAR_LAST_DAY
 from starledger.functions.nulls import sum_or_zero
 from starledger.operators.dimensions import calendar
 from starledger.operators.frames import literal_rows, union_all
+from starledger.operators.skew import small_tasks
 from starledger.plans.dimensions import account_dimension, customer_dimension, security_dimension
 from starledger.plans.facts import fact_loader, fact_table, read_fact, trade_fact
 from starledger.plans.staging import register_views
@@ -165,23 +166,36 @@ def business_keys(marts: Mapping[str, DataFrame], *names: str) -> DataFrame:
 
 
 def compare_builds(keys_before: DataFrame, keys_after: DataFrame) -> DataFrame:
-    """Count each mart's rows in two builds, and the business keys that came and went."""
-    rows = union_all(
-        [keys_before.withColumn("before", F.lit(1)), keys_after.withColumn("after", F.lit(1))]
+    """Count each mart's rows in two builds, and the business keys that came and went.
+
+    Keys are shuffled as the bits of 64-bit words, so that neighbouring ids share a row.
+    """
+    key, is_new = F.col("key").cast("long"), F.col("is_new")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+    builds = {False: keys_before, True: keys_after}
+    rows = union_all(keys.withColumn("is_new", F.lit(new)) for new, keys in builds.items())
+    per_word = rows.groupBy("model", F.shiftright(key, 6).alias("word")).agg(
+        F.count_if(~is_new).alias("before"),
+        F.count_if(is_new).alias("after"),
+        F.bit_or(F.when(~is_new, bit).otherwise(0)).alias("old_keys"),
+        F.bit_or(F.when(is_new, bit).otherwise(0)).alias("new_keys"),
     )
-    per_key = rows.groupBy("model", "key").agg(
-        F.count("before").alias("before"), F.count("after").alias("after")
+    changes = per_word.withColumns(
+        {
+            "added": F.expr("bit_count(new_keys & ~old_keys)"),
+            "removed": F.expr("bit_count(old_keys & ~new_keys)"),
+        }
     )
     # A keyless row per mart keeps empty marts in the report.
     every_mart = literal_rows(rows.sparkSession, [[name] for name in ROW_KEYS], "model string")
     return (
-        union_all([per_key, every_mart])
+        union_all([changes, every_mart])
         .groupBy("model")
         .agg(
             sum_or_zero("before").alias("rows_before"),
             sum_or_zero("after").alias("rows_after"),
-            F.count(F.when(F.col("before") == 0, F.col("key"))).alias("keys_added"),
-            F.count(F.when(F.col("after") == 0, F.col("key"))).alias("keys_removed"),
+            sum_or_zero("added").alias("keys_added"),
+            sum_or_zero("removed").alias("keys_removed"),
         )
     )
 
@@ -204,5 +218,7 @@ def refresh_warehouse(
     before = warehouse.build(read_extract(spark, source_dir))
     # The next run replaces the files that these keys are read from.
     keys_before = materialize(business_keys(before, *BUSINESS_KEYS))
-    later = read_later_extract(spark, source_dir)
-    return compare_builds(keys_before, business_keys(warehouse.build(later), *BUSINESS_KEYS))
+    after = warehouse.build(read_later_extract(spark, source_dir))
+    # Bare keys compress so well that a split of the usual size holds more than a task can group.
+    with small_tasks(spark, 16 * 1024**2):
+        return materialize(compare_builds(keys_before, business_keys(after, *BUSINESS_KEYS)))
