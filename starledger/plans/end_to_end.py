@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starledger.maintenance.batches import current_source
 from starledger.operators.frames import row_counts, union_all
+from starledger.operators.skew import small_tasks
 from starledger.plans.warehouse import BuildOptions, Warehouse
 from starledger.quality.mart_tests import check_marts
 from starledger.runtime import files
@@ -138,7 +139,10 @@ class Run:
     def _test(self) -> None:
         marts = self.platform.warehouse.marts()
         sizes = row_counts(marts).toDF("model", "model_rows")
-        replace_table(check_marts(marts).join(sizes, "model").repartition(1), self._report_dir())
+        # A test of uniqueness holds every key of its task, and spills them if they are too many.
+        with small_tasks(self.platform.spark, 16 * 1024**2):
+            report = check_marts(marts).join(sizes, "model")
+            replace_table(report.repartition(1), self._report_dir())
 
     def _report_dir(self) -> str:
         return files.join(self.platform.history_dir, f"run_id={self.run_id}")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from starledger.analytics.investors import trading_by_city
 from starledger.operators import skew
 from starledger.operators.incremental import apply_batches
-from starledger.plans import publishing
+from starledger.plans import end_to_end, publishing
 from starledger.quality import source_audit
 from starledger.quality.mart_tests import early_trade_counts
 from starledger.runtime.scratch import materialize
+from starledger.sources.raw import read_extract
 from starledger.streaming.arrivals import catch_up, read_arrivals
 from tests.support import assert_same_rows, physical_plan, shuffled_rows
 
@@ -75,3 +76,15 @@ def test_the_source_profile_counts_its_values_in_small_tasks(spark, monkeypatch)
     monkeypatch.setattr(source_audit, "materialize", store)
     profile = source_audit.profile_columns(spark, {"numbers": spark.range(5)})
     assert seen == {str(16 * 1024**2)} and profile.first().distinct_count == 5
+
+
+def test_a_run_tests_its_marts_in_small_tasks(spark, empty_dir, tmp_path, monkeypatch):
+    seen = set()
+
+    def store(*_):
+        seen.update(map(spark.conf.get, TASK_SIZES))
+
+    monkeypatch.setattr(end_to_end, "replace_table", store)
+    platform = end_to_end.Platform(spark, str(tmp_path))
+    end_to_end.Run(platform, read_extract(spark, empty_dir), "1").execute()
+    assert seen == {str(16 * 1024**2)}
