@@ -10,6 +10,7 @@ from starledger.functions.nulls import sum_or_zero
 from starledger.functions.trading import gross_value
 from starledger.operators.dimensions import calendar
 from starledger.operators.joins import enrich
+from starledger.operators.skew import estimated_bytes
 from starledger.plans.dimensions import account_dimension, security_dimension
 from starledger.plans.staging import trades_between
 from starledger.plans.warehouse import BUSINESS_KEYS, FACT_DIMENSIONS, ROW_KEYS, Warehouse
@@ -38,7 +39,10 @@ def join_star(marts: Mapping[str, DataFrame], attributes: Sequence[str]) -> Data
 
     Trades that lack any of the three dimension rows drop out.
     """
-    return _join_dimensions(marts["fact_trades"], marts, ROW_KEYS, attributes)
+    # Hashed keys hardly compress. The smaller dimension's is spent before the larger one's shuffle.
+    hashed = sorted(("dim_account", "dim_security"), key=lambda name: estimated_bytes(marts[name]))
+    order = [*hashed, "dim_date"]
+    return _join_dimensions(marts["fact_trades"], marts, ROW_KEYS, attributes, order)
 
 
 def join_star_from_sources(
@@ -113,9 +117,13 @@ def _join_dimensions(
     dimensions: Mapping[str, DataFrame],
     keys: Mapping[str, str],
     attributes: Sequence[str],
+    order: Sequence[str] = FACT_DIMENSIONS,
 ) -> DataFrame:
+    """Join the dimensions in an ``order``, which does not affect that of the columns."""
+    columns, wanted = list(fact.columns), {}
     for name in FACT_DIMENSIONS:
-        dimension = dimensions[name]
-        wanted = [c for c in dimension.columns if c in attributes and c not in fact.columns]
-        fact = enrich(fact, dimension, keys[name], wanted)
-    return fact
+        wanted[name] = [c for c in dimensions[name].columns if c in attributes and c not in columns]
+        columns += wanted[name]
+    for name in order:
+        fact = enrich(fact, dimensions[name], keys[name], wanted[name])
+    return fact.select(columns)
