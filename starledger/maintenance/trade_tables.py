@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from starledger.functions.dates import falls_between, from_epoch_micros, month_key, to_epoch_micros
 from starledger.functions.money import money
-from starledger.functions.nulls import sum_or_zero
+from starledger.functions.nulls import differs, sum_or_zero
 from starledger.functions.trading import trade_cents
 from starledger.maintenance.batches import current_source, in_batches, raw_trade_month, trade_table
 from starledger.operators.frames import sum_per_key, union_all
+from starledger.operators.joins import lookup
 from starledger.runtime import files
-from starledger.runtime.scratch import output_folder
-from starledger.sources.journal import Label
+from starledger.runtime.scratch import materialize, output_folder
+from starledger.sources.journal import Label, StagedLoad
 from starledger.sources.parquet_table import ParquetTable, Partitioning
 from starledger.sources.raw import read_sources
 from starledger.sources.schemas import TRADE_BATCHES, TRADES
@@ -58,6 +59,41 @@ def monthly_totals(trades: DataFrame, sign: int = 1) -> DataFrame:
     )
 
 
+class TradeLedger:
+    """Raw trades, merged by id without rewriting any that are stored.
+
+    Every merge is appended under the next ``load_no``. Reads give the rows of each trade's latest
+    load, and all rows without an id. Replaced rows keep their room on disk.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = trade_table(spark, path, f"{TRADES}, load_no bigint", keys=())
+
+    def merge(self, rows: DataFrame, label: Label) -> None:
+        """Replace the earlier rows of the trades in ``rows``, unless the label has been taken."""
+        if not self._table.has_taken(label):
+            last = self._table.read().agg(F.max("load_no")).first()[0] or 0
+            self.commit(self._table.stage_merge(rows.withColumn("load_no", F.lit(last + 1)), label))
+
+    def commit(self, load: StagedLoad) -> None:
+        """Make a staged merge count."""
+        self._table.commit(load)
+
+    def read(self) -> DataFrame:
+        """Give all current rows."""
+        return self._current(self._table.read())
+
+    def read_matching(self, other: DataFrame) -> DataFrame:
+        """Give the current rows of the trades in ``other``."""
+        return self._current(materialize(self._table.read_matching(other, ["trade_id"])))
+
+    @staticmethod
+    def _current(rows: DataFrame) -> DataFrame:
+        latest = rows.groupBy("trade_id").agg(F.max("load_no").alias("latest"))
+        is_replaced = differs(F.col("load_no"), F.col("latest"))
+        return lookup(rows, latest, ["trade_id"], "left_anti", where=is_replaced).drop("load_no")
+
+
 class MonthlyTotals:
     """Stored totals per month and security, with the trades whose share may need withdrawing."""
 
@@ -65,7 +101,7 @@ class MonthlyTotals:
         by_year = Partitioning("year", "month_start", F.year)
         path = files.join(root, "totals")
         self.totals = ParquetTable(spark, path, TOTALS_SCHEMA, TOTALS_KEY, by_year)
-        self.trades = trade_table(spark, files.join(root, "trades"), TRADES)
+        self.trades = TradeLedger(spark, files.join(root, "trades"))
 
     def apply(self, rows: DataFrame, label: Label) -> None:
         """Add a batch of trades to the totals and withdraw the earlier rows that it replaces.
