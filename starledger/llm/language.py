@@ -114,22 +114,8 @@ def bundle(texts: Sequence[str], owners: np.ndarray) -> np.ndarray:
     An n-gram counts by the square root of its frequency in a text, rounded up, so that a word
     repeated thousands of times does not drown the rest.
     """
-    grams, text_of = _letter_grams(texts)
-    encoded = pa.array(grams).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy()
-    cells = encoded.indices.to_numpy().astype(np.int64) * len(texts) + text_of
-    cells, counts = np.unique(cells, return_counts=True)
-    gram_of, text_of = np.divmod(cells, len(texts))
-    weights, height = np.ceil(np.sqrt(counts)), owners.max() + 1
-
-    profiles = np.zeros((height, DIMENSIONS))
-    for first in range(0, len(distinct), GRAMS_AT_ONCE):
-        vectors = gram_vectors(distinct[first : first + GRAMS_AT_ONCE])
-        part = slice(*np.searchsorted(gram_of, [first, first + GRAMS_AT_ONCE]))
-        places = owners[text_of[part]] * len(vectors) + gram_of[part] - first
-        matrix = np.bincount(places, weights[part], height * len(vectors)).reshape(height, -1)
-        profiles += matrix.astype(np.float32) @ vectors
-    return profiles
+    distinct, gram_of, text_of, weights = _weighted_grams(texts)
+    return _sum_vectors(distinct, gram_of, owners[text_of], weights, owners.max() + 1, np.float32)
 
 
 def gram_vectors(grams: np.ndarray) -> np.ndarray:
@@ -142,6 +128,34 @@ def gram_vectors(grams: np.ndarray) -> np.ndarray:
     return (1 - 2 * np.unpackbits(bits.view(np.uint8), axis=1).view(np.int8)).astype(np.float32)
 
 
+def _weighted_grams(texts: Sequence[str]) -> tuple[np.ndarray, ...]:
+    """List the distinct n-grams and, for each in turn, its number, its texts and its weights."""
+    grams, text_of = _letter_grams(texts)
+    encoded = pa.array(grams).dictionary_encode()
+    cells = encoded.indices.to_numpy().astype(np.int64) * len(texts) + text_of
+    cells, counts = np.unique(cells, return_counts=True)
+    return encoded.dictionary.to_numpy(), *np.divmod(cells, len(texts)), np.ceil(np.sqrt(counts))
+
+
+def _sum_vectors(
+    distinct: np.ndarray,
+    gram_of: np.ndarray,
+    owner_of: np.ndarray,
+    weights: np.ndarray,
+    height: int,
+    precision: type,
+) -> np.ndarray:
+    """Add weighted n-gram vectors, ordered by ``gram_of``, to the profiles of their owners."""
+    profiles = np.zeros((height, DIMENSIONS))
+    for first in range(0, len(distinct), GRAMS_AT_ONCE):
+        vectors = gram_vectors(distinct[first : first + GRAMS_AT_ONCE])
+        part = slice(*np.searchsorted(gram_of, [first, first + GRAMS_AT_ONCE]))
+        places = owner_of[part] * len(vectors) + gram_of[part] - first
+        matrix = np.bincount(places, weights[part], height * len(vectors)).reshape(height, -1)
+        profiles += matrix.astype(precision) @ vectors
+    return profiles
+
+
 def _letter_grams(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Pack every n-gram of lower-cased letters, with one space for all else, and name its text."""
     codes, starts = code_points([f" {text} " for text in texts], gap=0)
@@ -165,16 +179,24 @@ def _letter_or_space(character: str) -> int:
 
 
 def _bundle_per_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sums: dict[str, np.ndarray] = {}
+    """Sum the weights of a whole batch first, so that each n-gram's vector is made just once."""
+    for batch in filter(len, batches):
         labels = batch["lang"].to_numpy(zero_copy_only=False)
+        languages, owners = np.unique(labels, return_inverse=True)
+        height, tallies = len(languages), []
         for first, texts in text_chunks(batch["text"]):
-            languages, owners = np.unique(labels[first : first + len(texts)], return_inverse=True)
-            for language, profile in zip(languages, bundle(texts, owners).astype(np.int64)):
-                if profile.any():
-                    sums[language] = sums.get(language, 0) + profile
-        if sums:
-            yield pa.record_batch({"lang": list(sums), "profile": list(sums.values())})
+            distinct, gram_of, text_of, weights = _weighted_grams(texts)
+            cells = pa.array(gram_of * height + owners[first + text_of]).dictionary_encode()
+            gram_of, owner_of = np.divmod(cells.dictionary.to_numpy(), height)
+            totals = np.bincount(cells.indices.to_numpy(), weights)
+            tallies.append((distinct[gram_of], owner_of, totals))
+        grams, owner_of, weights = map(np.concatenate, zip(*tallies))
+        order = np.argsort(grams)
+        distinct, gram_of = np.unique(grams[order], return_inverse=True)
+        sums = _sum_vectors(distinct, gram_of, owner_of[order], weights[order], height, np.float64)
+        if (learned := sums.any(axis=1)).any():
+            profiles = list(sums[learned].astype(np.int64))
+            yield pa.record_batch({"lang": list(languages[learned]), "profile": profiles})
 
 
 def _unit_length(vectors: np.ndarray) -> np.ndarray:
